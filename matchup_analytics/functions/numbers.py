@@ -26,11 +26,6 @@ def share(part: Column, rest: Column) -> Column:
     return ratio(part, part + rest)
 
 
-def or_zero(value: Column | str) -> Column:
-    """Zero in place of null, for counts and sums over nothing."""
-    return F.coalesce(value, F.lit(0))
-
-
 def log_loss(probability: Column, happened: Column) -> Column:
     """The negative log of the probability given to what took place; ``happened`` is 0 or 1."""
     return -F.log(F.when(happened == 1, probability).otherwise(1 - probability))

@@ -17,11 +17,6 @@ def floor_time(timestamp: str, minutes: int = 60) -> Column:
     return midnight + F.expr("INTERVAL 1 MINUTE") * (minute_of_day - minute_of_day % minutes)
 
 
-def hour_number(timestamp: str) -> Column:
-    """Whole clock hours since 1970."""
-    return F.unix_date(F.col(timestamp).cast("date")).cast("bigint") * 24 + F.hour(timestamp)
-
-
 def seconds_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in seconds, microseconds included."""
     elapsed = (F.col(end) - F.col(start)).cast("interval second")

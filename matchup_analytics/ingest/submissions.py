@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.functions.times import hour_number
 from matchup_analytics.ingest.rejections import report_rejected
 from matchup_analytics.operators.sequences import latest, runs
 from matchup_analytics.schemas import GAMES
@@ -13,9 +12,6 @@ from matchup_analytics.store.table import Table
 
 SUBMISSION_ORDER = ("submitted_at", "submission_id")
 
-# Stands for the unknown time at which a stored row was written: before any real timestamp.
-_BEGINNING = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
-
 
 def storable(submissions: DataFrame) -> DataFrame:
     """Submissions that have every required column, with defaults filled in."""
@@ -40,14 +36,12 @@ def upsert_submissions(table: Table, submissions: DataFrame) -> DataFrame:
 def version_history(games: DataFrame, submissions: DataFrame) -> DataFrame:
     """Every distinct successive version of each game, with the period during which it held."""
     offered = storable(submissions)
-    stored = games.join(offered, "game_id", "left_semi").withColumn("submitted_at", F.expr(_BEGINNING))
-    timeline = offered.distinct().unionByName(stored, allowMissingColumns=True)
+    submitted_ids = offered.select("game_id").distinct()
+    # A stored row has no submitted_at, and nulls sort first.
+    timeline = offered.unionByName(games.join(submitted_ids, "game_id", "left_semi"), allowMissingColumns=True)
     values = [name for name in GAMES.columns if name != "game_id"]
-    revised = runs(timeline, GAMES.key, SUBMISSION_ORDER, hour_number("submitted_at"), values).selectExpr(
-        *GAMES.columns,
-        "run_no AS version",
-        f"nullif(first_at, {_BEGINNING}) AS valid_from",
-        "next_at AS valid_to",
+    revised = runs(timeline, GAMES.key, SUBMISSION_ORDER, values).selectExpr(
+        *GAMES.columns, "run_no AS version", "first_at AS valid_from", "next_at AS valid_to"
     )
-    untouched = games.join(offered, "game_id", "left_anti").withColumn("version", F.lit(1))
+    untouched = games.join(submitted_ids, "game_id", "left_anti").withColumn("version", F.lit(1))
     return revised.unionByName(untouched, allowMissingColumns=True).withColumn("is_current", F.isnull("valid_to"))

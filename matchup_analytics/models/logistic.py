@@ -1,8 +1,9 @@
 """Ridge logistic regression for the home win, for many training sets at once.
 
 Tuning and backtests need one model per season and feature set. Fitted one by one, each would scan the games
-a dozen times. Here every scan takes one Newton step for all models together, and about four scans suffice.
-Tasks reduce their games to gradients and Hessians; only their sums, a few hundred numbers, are collected.
+a dozen times. Here the games are packed once into dense blocks, every scan of the blocks takes one Newton step
+for all models together, and about four scans suffice. Tasks reduce their blocks to gradients and Hessians;
+only the sums of these, a few hundred numbers, are collected.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import ship_with_tasks, small_frame
+from matchup_analytics.runtime import checkpoint, ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
@@ -31,6 +32,9 @@ PENALTY = 0.005
 _LAST_STEP = 1e-3
 _MAX_SCANS = 100
 
+_BLOCK_SCHEMA = """season string, matrix binary,
+    moments array<struct<name: string, n: bigint, mean: double, variance: double, low: double, high: double>>"""
+
 
 class TrainingSet(NamedTuple):
     """Which columns a model uses, and the season before which it learns; ``None`` means from all."""
@@ -38,6 +42,9 @@ class TrainingSet(NamedTuple):
     features: tuple[str, ...]
     before_season: str | None = None
 
+    def includes(self, season: str) -> bool:
+        return self.before_season is None or season < self.before_season
+
 
 class Term(NamedTuple):
     """One feature of a model. It is standardised by ``mean`` and ``spread``; without spread it counts as 0."""
@@ -47,6 +54,11 @@ class Term(NamedTuple):
     spread: float
     weight: float = 0.0
 
+    @property
+    def slope(self) -> float:
+        """The change in log odds per unit of the feature."""
+        return self.weight / self.spread if self.spread else 0.0
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -58,17 +70,38 @@ class LogisticModel:
 
     def contributions(self) -> dict[str, Column]:
         """How far each feature moves the log odds from those of an average game; 0 where it is missing."""
-        return {term.feature: F.expr(_contribution(term)) for term in self.terms}
+        return {term.feature: F.expr(shift) for term, shift in zip(self.terms, self._shifts())}
 
     def probability(self) -> Column:
-        """The chance of a home win, kept strictly between 0 and 1."""
-        log_odds = " + ".join([f"{self.intercept!r}D", *map(_contribution, self.terms)])
-        return F.expr(f"1 / (1 + exp(-greatest(-35, least(35, {log_odds}))))")
+        """The chance of a home win."""
+        return _chance([f"{self.intercept!r}D", *self._shifts()])
 
     def weights(self) -> dict[str, float]:
         """The weight of each standardised feature."""
         return {term.feature: term.weight for term in self.terms}
 
+    def _shifts(self) -> list[str]:
+        return [_shift(term.feature, f"{term.mean!r}D", f"{term.slope!r}D") for term in self.terms]
+
+
+def score_each(
+    rows: DataFrame, on: Sequence[str], features: Sequence[str], models: Mapping[tuple, LogisticModel]
+) -> DataFrame:
+    """Add ``home_win_prob`` from the model filed under each row's ``on`` values; null where there is none.
+
+    The models travel as a small table, so the generated code does not grow with their number.
+    """
+    table = [
+        (*key, model.intercept, [term.mean for term in model.terms], [term.slope for term in model.terms])
+        for key, model in models.items()
+    ]
+    keys = ", ".join(f"{name} {kind}" for name, kind in rows.select(*on).dtypes)
+    schema = f"{keys}, intercept double, means array<double>, slopes array<double>"
+    shifts = [_shift(name, f"means[{place}]", f"slopes[{place}]") for place, name in enumerate(features)]
+    return rows.join(F.broadcast(small_frame(rows.sparkSession, table, schema)), list(on), "left").select(
+        *rows.columns, F.when(F.isnotnull("intercept"), _chance(["intercept", *shifts])).alias("home_win_prob")
+    )
+
 
 def to_frame(spark: SparkSession, model: LogisticModel) -> DataFrame:
     """A model as one row per feature, ready to be stored."""
@@ -86,24 +119,26 @@ def from_frame(stored: DataFrame) -> LogisticModel:
 
 def fit(examples: DataFrame, training: TrainingSet, penalty: float = PENALTY) -> LogisticModel | None:
     """Fit one model; there is none unless the training games hold both outcomes."""
+    if training.before_season is not None:
+        examples = examples.where(F.col("season") < training.before_season)
     return fit_all(examples, [training], penalty).get(training)
 
 
 def fit_all(
     examples: DataFrame, trainings: Collection[TrainingSet], penalty: float = PENALTY
 ) -> dict[TrainingSet, LogisticModel]:
-    """Fit a model for each training set that holds both outcomes.
-
-    ``examples`` has ``season``, the 0/1 label and the features. It is scanned repeatedly, so checkpoint it.
-    """
-    seasons = _season_moments(examples, {name for training in trainings for name in training.features})
-    starts = {training: _untrained(seasons, training) for training in trainings}
-    searches = {training: _Search(start, penalty) for training, start in starts.items() if start}
+    """Fit a model for each training set that holds both outcomes, from ``season``, the 0/1 label and features."""
+    columns = [LABEL, *sorted({name for training in trainings for name in training.features})]
+    numbers = examples.selectExpr("season", *(f"double({name}) AS {name}" for name in columns))
+    blocks = checkpoint(numbers.mapInPandas(_pack, _BLOCK_SCHEMA))
+    moments = _season_moments(blocks)
+    starts = {training: _untrained(moments, training) for training in trainings}
+    searches = {training: _Search(start, columns, penalty) for training, start in starts.items() if start}
     for _ in range(_MAX_SCANS):
         active = {training: search for training, search in searches.items() if not search.done}
         if not active:
             return {training: search.model() for training, search in searches.items()}
-        for search, sums in zip(active.values(), _scan(examples, active), strict=True):
+        for search, sums in zip(active.values(), _scan(blocks, active, len(columns)), strict=True):
             search.advance(sums)
     raise RuntimeError(f"Logistic regression did not converge within {_MAX_SCANS} scans")
 
@@ -111,25 +146,27 @@ def fit_all(
 class _Search:
     """Newton's method for one model, halving any step that turns out to raise the loss."""
 
-    def __init__(self, start: LogisticModel, penalty: float):
+    def __init__(self, start: LogisticModel, columns: Sequence[str], penalty: float):
         self.start = start
+        self.places = [columns.index(term.feature) for term in start.terms]
+        self.means = np.array([[term.mean] for term in start.terms])
+        self.spreads = np.array([[term.spread or np.inf] for term in start.terms])
         self.ridge = np.array([0.0] + [2 * penalty] * len(start.terms))
         self.coefficients = np.array([start.intercept] + [0.0] * len(start.terms))
         self.step = np.zeros_like(self.coefficients)
         self.loss = np.inf
         self.done = False
 
-    def sums_over(self, features: np.ndarray, label: np.ndarray) -> np.ndarray:
-        """The log loss of some games, its gradient and its Hessian, as one flat array."""
-        means = [term.mean for term in self.start.terms]
-        spreads = [term.spread or np.inf for term in self.start.terms]
-        standardised = (np.where(np.isfinite(features), features, means) - means) / spreads
-        design = np.column_stack([np.ones(len(label)), standardised])
-        log_odds = design @ self.coefficients
+    def sums_over(self, block: np.ndarray) -> np.ndarray:
+        """The log loss of a block's games, its gradient and its Hessian, as one flat array."""
+        label = block[0]
+        design = np.vstack([np.ones_like(label), (block[self.places] - self.means) / self.spreads])
+        design[np.isnan(design)] = 0
+        log_odds = self.coefficients @ design
         normaliser = np.logaddexp(0, log_odds)
         chance = np.exp(log_odds - normaliser)
-        hessian = (design.T * (chance * (1 - chance))) @ design
-        return np.concatenate([[np.sum(normaliser - label * log_odds)], (chance - label) @ design, hessian.ravel()])
+        hessian = (design * (chance * (1 - chance))) @ design.T
+        return np.concatenate([[np.sum(normaliser - label * log_odds)], design @ (chance - label), hessian.ravel()])
 
     def advance(self, sums: np.ndarray) -> None:
         """Move the coefficients, given the sums over all training games."""
@@ -151,12 +188,29 @@ class _Search:
         return replace(self.start, terms=terms, intercept=intercept)
 
 
-def _scan(examples: DataFrame, searches: Mapping[TrainingSet, _Search]) -> list[np.ndarray]:
-    """One pass over the games: for each search, its sums over its training set."""
-    features = sorted({name for training in searches for name in training.features})
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each season's part of a batch as one row: its columns back to back, NaN where missing, and their moments."""
+    for batch in batches:
+        names, blocks = batch.columns[1:], []
+        numbers = batch[names].to_numpy().T
+        for season, games in batch.groupby("season").indices.items():
+            block = numbers.take(games, axis=1)
+            block[np.isinf(block)] = np.nan
+            known = {name: values[~np.isnan(values)] for name, values in zip(names, block)}
+            moments = [
+                {"name": name, "n": len(x), "mean": x.mean(), "variance": x.var(), "low": x.min(), "high": x.max()}
+                for name, x in known.items()
+                if len(x)
+            ]
+            blocks.append({"season": season, "matrix": block.tobytes(), "moments": moments})
+        yield pd.DataFrame(blocks)
+
+
+def _scan(blocks: DataFrame, searches: Mapping[TrainingSet, _Search], width: int) -> list[np.ndarray]:
+    """One pass over the blocks: for each search, its sums over its training set."""
     cells = (
-        examples.selectExpr("season", *(f"double({name}) AS {name}" for name in (LABEL, *features)))
-        .mapInArrow(partial(_partial_sums, searches), "search bigint, sums array<double>")
+        blocks.select("season", "matrix")
+        .mapInArrow(partial(_partial_sums, searches, width), "search bigint, sums array<double>")
         .select("search", F.posexplode("sums").alias("cell", "value"))
         .groupBy("search", "cell")
         .sum("value")
@@ -168,59 +222,56 @@ def _scan(examples: DataFrame, searches: Mapping[TrainingSet, _Search]) -> list[
 
 
 def _partial_sums(
-    searches: Mapping[TrainingSet, _Search], batches: Iterator[pa.RecordBatch]
+    searches: Mapping[TrainingSet, _Search], width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
-        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names[1:]}
-        for number, (training, search) in enumerate(searches.items()):
-            chosen = slice(None)
-            if training.before_season is not None:
-                chosen = pc.less(batch["season"], training.before_season).to_numpy(zero_copy_only=False)
-            features = np.column_stack([values[name][chosen] for name in training.features])
-            totals[number] = totals.get(number, 0) + search.sums_over(features, values[LABEL][chosen])
+        for season, matrix in zip(batch["season"].to_pylist(), batch["matrix"]):
+            block = np.frombuffer(matrix.as_buffer()).reshape(width, -1)
+            for number, (training, search) in enumerate(searches.items()):
+                if training.includes(season):
+                    totals[number] = totals.get(number, 0) + search.sums_over(block)
     if totals:
         yield pa.record_batch({"search": list(totals), "sums": list(totals.values())})
 
 
-def _season_moments(examples: DataFrame, features: Collection[str]) -> list[Row]:
-    """One row per season, from which the scaling of any span of seasons follows."""
-    moments = [
-        F.expr(
-            f"""struct(count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance,
-                       min({value}) AS low, max({value}) AS high) AS {name}"""
+def _season_moments(blocks: DataFrame) -> list[Row]:
+    """One row per season and column, from which the scaling of any span of seasons follows."""
+    merged = (
+        blocks.select("season", F.inline("moments"))
+        .groupBy("season", "name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n * mean) AS total"),
+            F.expr("sum(n * (variance + mean * mean)) AS squares"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
-        for name, value in zip(features, map(_if_finite, features))
-    ]
-    totals = (F.count("*").alias("games"), F.sum(LABEL).alias("wins"))
-    return examples.groupBy("season").agg(*totals, *moments).collect()
+    )
+    return sorted(merged.collect())
 
 
-def _untrained(seasons: Sequence[Row], training: TrainingSet) -> LogisticModel | None:
+def _untrained(moments: Sequence[Row], training: TrainingSet) -> LogisticModel | None:
     """The model that always predicts the training share of home wins."""
-    cutoff = training.before_season
-    used = sorted((row for row in seasons if cutoff is None or row.season < cutoff), key=lambda row: row.season)
-    games, wins = sum(row.games for row in used), sum(row.wins for row in used)
-    if not 0 < wins < games:
+    used = [row for row in moments if training.includes(row.season)]
+    label, *terms = (_scaling(name, [row for row in used if row.name == name]) for name in (LABEL, *training.features))
+    if not label.spread:
         return None
-    terms = tuple(_scaling(name, [row[name] for row in used if row[name].n]) for name in training.features)
-    return LogisticModel(terms, float(np.log(wins / (games - wins))), games)
+    games = sum(row.n for row in used if row.name == LABEL)
+    return LogisticModel(tuple(terms), float(np.log(label.mean / (1 - label.mean))), games)
 
 
-def _scaling(feature: str, parts: Sequence[Row]) -> Term:
+def _scaling(name: str, parts: Sequence[Row]) -> Term:
     if not parts or min(part.low for part in parts) == max(part.high for part in parts):
-        return Term(feature, 0.0, 0.0)
-    counts = [part.n for part in parts]
-    mean = np.average([part.mean for part in parts], weights=counts)
-    variance = np.average([part.variance + (part.mean - mean) ** 2 for part in parts], weights=counts)
-    return Term(feature, float(mean), float(np.sqrt(variance)))
+        return Term(name, 0.0, 0.0)
+    n, total, squares = (sum(part[field] for part in parts) for field in ("n", "total", "squares"))
+    return Term(name, total / n, max(0.0, squares / n - (total / n) ** 2) ** 0.5)
 
 
-def _if_finite(feature: str) -> str:
-    return f"if(abs({feature}) < double('inf'), double({feature}), NULL)"
+def _shift(feature: str, mean: str, slope: str) -> str:
+    return f"if(abs({feature}) < double('inf'), ({feature} - {mean}) * {slope}, 0D)"
 
 
-def _contribution(term: Term) -> str:
-    if not term.spread:
-        return "0D"
-    return f"coalesce(({_if_finite(term.feature)} - {term.mean!r}D) * {term.weight / term.spread!r}D, 0D)"
+def _chance(log_odds_terms: Sequence[str]) -> Column:
+    """The logistic function, kept strictly between 0 and 1."""
+    return F.expr(f"1 / (1 + exp(-greatest(-700, least(35, {' + '.join(log_odds_terms)}))))")

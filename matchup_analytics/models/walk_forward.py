@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.functions.numbers import log_loss, squared_error
 from matchup_analytics.functions.prices import gain, valid_line
-from matchup_analytics.models.logistic import LogisticModel, TrainingSet, fit_all
-from matchup_analytics.models.win_models import RESULT_FEATURES, by_season, with_result_features
-from matchup_analytics.operators.form import FORM_RATES, daily_forms
-from matchup_analytics.operators.games import SIDES, completed, results
-from matchup_analytics.operators.matchups import attach_sides
+from matchup_analytics.models.logistic import LogisticModel, TrainingSet, fit_all, score_each
+from matchup_analytics.models.win_models import RESULT_FEATURES, result_features
+from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, with_forms
+from matchup_analytics.operators.games import SIDES, results
+from matchup_analytics.operators.matchups import diff_columns, pair_up, with_diffs
 from matchup_analytics.operators.odds import settled
 from matchup_analytics.runtime import checkpoint, small_frame
 
@@ -29,33 +29,34 @@ _TUNING_SCHEMA = """window_size int, test_season string, train_games bigint, tes
 
 def tune_window(games: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS) -> DataFrame:
     """Log loss and Brier score per form window and test season; ``is_best`` marks the best window overall."""
-    sides = attach_sides(completed(games), checkpoint(daily_forms(results(games), windows)), ["date"], ["forms"])
-    diffs = [
-        f"home_forms[{i}].{rate} - away_forms[{i}].{rate} AS {rate}_{size}"
-        for i, size in enumerate(windows)
-        for rate in FORM_RATES
-    ]
-    examples = checkpoint(sides.selectExpr("season", "home_win", *diffs))
-    feature_sets = [tuple(f"{rate}_{size}" for rate in FORM_RATES) for size in windows]
-    models = dict(zip(windows, _fit_per_season(examples, feature_sets)))
+    feature_sets = {size: tuple(f"{rate}_{size}_diff" for rate in FORM_RATES) for size in windows}
+    rates = {f"{rate}_{size}": f"forms[{place}].{rate}" for place, size in enumerate(windows) for rate in FORM_RATES}
+    forms = with_forms(results(games), windows).withColumns({name: F.expr(value) for name, value in rates.items()})
+    paired = with_diffs(pair_up(forms, ("game_id", "season", "home_win"), list(rates)), list(rates))
+    examples = checkpoint(paired.select("season", "home_win", *diff_columns(list(rates))))
+    fitted = _fit_per_season(examples, list(feature_sets.values()))
+    models = {(size, season): model for size, by_season in zip(windows, fitted) for season, model in by_season.items()}
 
-    chance, won = F.col("chance"), F.col("home_win")
-    forecasts = [F.struct(F.lit(size).alias("size"), by_season(models[size]).alias("chance")) for size in windows]
-    folds = (
-        examples.select("season", "home_win", F.inline(F.array(*forecasts)))
-        .where(chance.isNotNull())
+    per_window = ", ".join(f"{size}, {', '.join(features)}" for size, features in feature_sets.items())
+    stacked = examples.selectExpr(
+        "season", "home_win", f"stack({len(windows)}, {per_window}) AS (size, {', '.join(FORM_DIFFS)})"
+    )
+    chance, won = F.col("home_win_prob"), F.col("home_win")
+    folds = sorted(
+        score_each(stacked, ["size", "season"], FORM_DIFFS, models)
         .groupBy("size", "season")
         .agg(
-            F.count("*").alias("games"),
+            F.count(chance).alias("games"),
             F.avg(log_loss(chance, won)).alias("loss"),
             F.avg(squared_error(chance, won)).alias("brier"),
         )
+        .where("games > 0")
         .collect()
     )
-    best = min(sorted(windows), key=lambda size: sum(f.loss * f.games for f in sorted(folds) if f.size == size))
+    best = min(sorted(windows), key=lambda size: sum(fold.loss * fold.games for fold in folds if fold.size == size))
     rows = [
-        (size, season, models[size][season].train_games, test_games, loss, brier, size == best)
-        for size, season, test_games, loss, brier in sorted(folds)
+        (size, season, models[size, season].train_games, test_games, loss, brier, size == best)
+        for size, season, test_games, loss, brier in folds
     ]
     return small_frame(games.sparkSession, rows, _TUNING_SCHEMA)
 
@@ -65,16 +66,17 @@ def edge_backtest(games: DataFrame, odds: DataFrame, first_season: str = FIRST_B
 
     A season with nothing to learn from is forecast at even chances.
     """
-    examples = checkpoint(with_result_features(games).select("game_id", "season", "home_win", *RESULT_FEATURES))
+    examples = checkpoint(result_features(games).select("game_id", "season", "home_win", *RESULT_FEATURES))
     (models,) = _fit_per_season(examples, [RESULT_FEATURES], first_season)
     best = [F.max(F.when(valid_line(f"{s}_ml"), F.col(f"{s}_ml"))).alias(f"best_{s}_ml") for s in SIDES]
     lines = settled(odds, games.where(F.col("season") >= first_season)).groupBy("game_id").agg(*best)
     bets = checkpoint(
-        examples.join(lines, "game_id")
+        score_each(examples, ["season"], RESULT_FEATURES, {(season,): model for season, model in models.items()})
+        .join(lines.dropna(), "game_id")
         .withColumns(
             {
                 "home_win": F.col("home_win") == 1,
-                "model_prob": F.coalesce(by_season(models), F.lit(0.5)),
+                "model_prob": F.coalesce("home_win_prob", F.lit(0.5)),
                 "home_gain": gain("best_home_ml"),
                 "away_gain": gain("best_away_ml"),
             }

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.numbers import log_loss, squared_error
 from matchup_analytics.models import logistic
 from matchup_analytics.models.logistic import LogisticModel, TrainingSet
-from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, daily_form, with_matchup_form
-from matchup_analytics.operators.games import completed, results, unfinished
-from matchup_analytics.operators.history import daily_decayed_form
-from matchup_analytics.operators.matchups import attach_sides, diff_columns, with_diffs
+from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, both_forms, with_form
+from matchup_analytics.operators.games import appearances, completed, results, unfinished
+from matchup_analytics.operators.history import with_decayed_form
+from matchup_analytics.operators.matchups import attach_sides, diff_columns, pair_up, with_diffs
 from matchup_analytics.operators.odds import fair_consensus
 from matchup_analytics.operators.season import (
     SEASON_FEATURES,
@@ -42,18 +42,15 @@ PREGAME_FEATURES = (*RESULT_FEATURES, *diff_columns(_PRIOR_METRICS))
 _LABELLED = ("game_id", "season", "home_win")
 
 
-def with_result_features(games: DataFrame) -> DataFrame:
+def result_features(games: DataFrame) -> DataFrame:
     """Completed games with ten-game and long-run form, both from strictly earlier dates."""
-    team_log = results(games)
     belief = f"history_games / (history_games + {GAMES_TO_HALF_BELIEF})"
-    long_run = daily_decayed_form(team_log, LONG_HALF_LIFE_DAYS).selectExpr(
-        "team",
-        "date",
+    forms = with_decayed_form(with_form(results(games)), LONG_HALF_LIFE_DAYS).selectExpr(
+        "*",
         f"(decayed_win_pct - 0.5) * {belief} AS long_win_pct",
         f"(decayed_gf_per_game - decayed_ga_per_game) * {belief} AS long_goal_margin",
     )
-    days = checkpoint(daily_form(team_log, FORM_WINDOW).join(long_run, ["team", "date"]))
-    return with_diffs(attach_sides(completed(games), days, ["date"], _RESULT_METRICS), _RESULT_METRICS)
+    return with_diffs(pair_up(forms, (*_LABELLED, "home_team", "away_team"), _RESULT_METRICS), _RESULT_METRICS)
 
 
 def pregame_features(games: DataFrame, stats: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def pregame_features(games: DataFrame, stats: DataFrame) -> DataFrame:
         "team",
         *(f"if({name} > 1, {name} / 100, {name}) AS prior_{name}" for name in _SHARES),
     )
-    rows = with_result_features(games).withColumn("prior_season", prior_season())
+    rows = result_features(games).withColumn("prior_season", prior_season())
     sides = attach_sides(rows, shares, ["prior_season"], _PRIOR_METRICS)
     return with_diffs(sides, _PRIOR_METRICS).select(*_LABELLED, *PREGAME_FEATURES)
 
@@ -133,7 +130,8 @@ def explain_forecasts(games: DataFrame, stats: DataFrame, first_test_season: str
 def forecast_upcoming(games: DataFrame, root: str, window: int = FORM_WINDOW) -> DataFrame:
     """Train on all results, save the model, and use it as saved to write forecasts for unfinished games."""
     spark, fixture = games.sparkSession, ("game_id", "date", "home_team", "away_team")
-    rows = checkpoint(with_matchup_form(games, window).select(*fixture, "season", "home_win", *FORM_DIFFS))
+    columns = (*fixture, "season", "home_win")
+    rows = checkpoint(both_forms(appearances(games), columns, window).select(*columns, *FORM_DIFFS))
     model = logistic.fit(completed(rows), TrainingSet(FORM_DIFFS))
     if model:
         save(logistic.to_frame(spark, model), root, "form_model", ("place",))
@@ -150,12 +148,6 @@ def score(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
     return rows.withColumn("home_win_prob", model.probability())
 
 
-def by_season(models: dict[str, LogisticModel]) -> Column:
-    """The probability that the model for each row's ``season`` gives; null where there is no such model."""
-    choices = [F.when(F.col("season") == season, model.probability()) for season, model in models.items()]
-    return F.coalesce(*choices, F.lit(None).cast("double"))
-
-
 def _train_and_score(features: DataFrame, training: TrainingSet) -> tuple[LogisticModel | None, DataFrame]:
     examples = checkpoint(features.select(*_LABELLED, *training.features))
     model = logistic.fit(examples, training)

@@ -1,8 +1,7 @@
 """Form: a team's share of wins and its goals over its last few games.
 
-Form is defined per team and date, from strictly earlier dates, so it never sees the result it is meant to
-predict. It is worked out on a timeline that holds at most one window's worth of games per date and is then
-joined back to the games. A team with a huge number of games therefore never lands in one task.
+Form belongs to a team and a date and draws on strictly earlier dates, so it never sees the result that it is
+meant to predict, and a team's games on one date share it.
 """
 
 from __future__ import annotations
@@ -12,59 +11,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.games import appearances, completed, results, teams, unfinished
-from matchup_analytics.operators.matchups import attach_sides, diff_columns, side_columns, with_diffs
+from matchup_analytics.operators.games import GAME_ORDER, appearances, results
+from matchup_analytics.operators.hot_keys import over_dates
+from matchup_analytics.operators.matchups import diff_columns, pair_up, with_diffs
 from matchup_analytics.settings import FORM_WINDOW
 
-FORM_RATES = ("rolling_win_pct", "rolling_gf_per_game", "rolling_ga_per_game")
+# Each rate, with the column of the appearance log whose mean it is.
+_RATE_OF = {"rolling_win_pct": "team_win", "rolling_gf_per_game": "goals_for", "rolling_ga_per_game": "goals_against"}
+
+FORM_RATES = tuple(_RATE_OF)
 FORM_COLUMNS = (*FORM_RATES, "rolling_games_available")
 FORM_DIFFS = tuple(diff_columns(FORM_RATES))
-MATCHUP_FORM_COLUMNS = (*side_columns(FORM_COLUMNS), *FORM_DIFFS)
 
 
-def daily_forms(log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("team",)) -> DataFrame:
-    """For each group and date of an appearance log, ``forms``: one struct of form per window size.
+def with_forms(log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("team",)) -> DataFrame:
+    """Add to each appearance ``forms``: for each window size, its group's form before that date.
 
-    Unfinished appearances get their date a row, but take no place in any history.
+    Unfinished appearances are given their form too, but take no place in any history.
     """
     _require_positive(windows)
-    # Spark applies this rank limit before the shuffle as well, which is what tames a crowded date.
-    latest_first = Window.partitionBy(*by, "date").orderBy(
-        F.isnull("team_win"), F.desc("game_id"), F.desc("perspective")
-    )
-    kept = log.withColumn("recency", F.row_number().over(latest_first)).where(f"recency <= {max(windows)}")
-
-    in_order = Window.partitionBy(*by).orderBy("date", F.desc("recency"))
-    timeline = kept.select(
-        *by,
-        "date",
-        "team_win",
-        F.expr("if(team_win IS NULL, NULL, goals_for) AS goals_for"),
-        F.expr("if(team_win IS NULL, NULL, goals_against) AS goals_against"),
-        F.count("team_win").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("played"),
-        F.lag("date").over(in_order).alias("previous_date"),
-    )
+    in_order = Window.partitionBy(*by, "finished").orderBy(*GAME_ORDER)
 
-    def form(size: int) -> Column:
-        history = Window.partitionBy(*by).orderBy("played").rangeBetween(-size, -1)
-        values = (value.over(history).alias(name) for name, value in _form_aggregates().items())
-        return F.struct(F.lit(size).alias("window_size"), *values)
+    def running(total: Column, leaving_out: int = 0) -> Column:
+        return total.over(in_order.rowsBetween(Window.unboundedPreceding, -leaving_out))
 
-    return (
-        timeline.withColumn("forms", F.array(*map(form, windows)))
-        .where("date IS DISTINCT FROM previous_date")
-        .select(*by, "date", "forms")
-    )
+    def form_after(size: int) -> Column:
+        # A difference of two running sums takes constant time per row; Spark re-adds a sliding frame.
+        def recent(total: Column) -> Column:
+            return running(total) - F.zeroifnull(running(total, size))
+
+        rates = [F.try_divide(recent(F.sum(of)), recent(F.count(of))).alias(name) for name, of in _RATE_OF.items()]
+        available = recent(F.count("team_win")).alias("rolling_games_available")
+        return F.struct(F.lit(size).alias("window_size"), *rates, available)
 
+    def annotate(rows: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy(*by).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+        after = rows.withColumns({"played": running(F.count("team_win")), "forms": F.array(*map(form_after, windows))})
+        blank = F.array(*(F.expr(f"struct({size}, NULL, NULL, NULL, 0L)") for size in windows))
+        no_history = blank.cast(dict(after.dtypes)["forms"])
+        before = F.coalesce(F.max_by("forms", "played").over(earlier), no_history)
+        return after.withColumn("forms", before).drop("played")
 
-def daily_form(log: DataFrame, window: int) -> DataFrame:
-    """Each team's form at the start of each date on which it appears."""
-    return daily_forms(log, [window]).selectExpr("team", "date", "inline(forms)").drop("window_size")
+    def condense(rows: DataFrame) -> DataFrame:
+        return _last_games(rows, [*by, "day", "finished"], max(windows))
+
+    return over_dates(log.withColumn("finished", F.isnotnull("team_win")), by, annotate, condense).drop("finished")
 
 
 def with_form(log: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """Add to each appearance its team's form before that date."""
-    return log.join(daily_form(log, window), ["team", "date"])
+    """Add to each appearance the columns of its team's form before that date."""
+    return with_forms(log, [window]).selectExpr(*log.columns, *(f"forms[0].{name} AS {name}" for name in FORM_COLUMNS))
 
 
 def rolling_form(games: DataFrame, window: int = FORM_WINDOW, team: str | None = None) -> DataFrame:
@@ -74,62 +70,50 @@ def rolling_form(games: DataFrame, window: int = FORM_WINDOW, team: str | None =
 
 def form_variants(games: DataFrame, windows: Sequence[int] = (5, 10, 20)) -> DataFrame:
     """Form for several window sizes, over all games and over those on the same side, home or away."""
-    log = results(games)
-    overall = daily_forms(log, windows).withColumnRenamed("forms", "overall")
-    same_side = daily_forms(log, windows, ("team", "perspective")).withColumnRenamed("forms", "same_side")
+    overall = with_forms(results(games), windows).withColumnRenamed("forms", "overall")
     appearance = ("game_id", "team", "perspective")
     return (
-        log.join(overall, ["team", "date"])
-        .join(same_side, ["team", "date", "perspective"])
-        .selectExpr(*appearance, "stack(2, 'all', overall, 'same_side', same_side) AS (scope, forms)")
+        with_forms(overall, windows, ("team", "perspective"))
+        .selectExpr(*appearance, "stack(2, 'all', overall, 'same_side', forms) AS (scope, forms)")
         .selectExpr(*appearance, "scope", "inline(forms)")
         .select(*appearance, "window_size", "scope", *FORM_COLUMNS)
     )
 
 
-def with_matchup_form(games: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """Add both teams' form and its differences to every game, finished or not."""
-    return _attach(games, appearances(games), window)
+def both_forms(log: DataFrame, game_columns: Sequence[str], window: int = FORM_WINDOW) -> DataFrame:
+    """One row per game of an appearance log, with both teams' form and its differences."""
+    return with_diffs(pair_up(with_form(log, window), game_columns, FORM_COLUMNS), FORM_RATES)
 
 
 def matchup_form(games: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Completed games with both teams' form: the training rows of a forecaster."""
-    return with_matchup_form(completed(games), window).select(
-        "game_id", "season", "date", "home_team", "away_team", "home_win", *MATCHUP_FORM_COLUMNS
-    )
+    return both_forms(results(games), ("game_id", "season", "date", "home_team", "away_team", "home_win"), window)
 
 
 def upcoming_form(games: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Games without a result, with the same form columns that completed games have."""
-    fixtures = unfinished(games)
-    log = appearances(games).join(teams(fixtures), "team", "left_semi")
-    return _attach(fixtures, log, window).select(
-        "game_id", "date", "home_team", "away_team", *MATCHUP_FORM_COLUMNS
-    )
+    forms = both_forms(appearances(games), ("game_id", "date", "home_team", "away_team", "home_win"), window)
+    return forms.where("home_win IS NULL").drop("home_win")
 
 
 def current_form(log: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Each team's form after the last result in its log."""
     _require_positive([window])
-    latest_first = Window.partitionBy("team").orderBy(*map(F.desc, ("date", "game_id", "perspective")))
     return (
-        log.withColumn("recency", F.row_number().over(latest_first))
-        .where(F.col("recency") <= window)
+        _last_games(log, ["team"], window)
         .groupBy("team")
         .agg(
             F.max("date").alias("last_game_date"),
-            *(value.alias(name) for name, value in _form_aggregates().items()),
+            *(F.avg(of).alias(name) for name, of in _RATE_OF.items()),
+            F.count("*").alias("rolling_games_available"),
         )
     )
 
 
-def _attach(games: DataFrame, log: DataFrame, window: int) -> DataFrame:
-    return with_diffs(attach_sides(games, daily_form(log, window), ["date"], FORM_COLUMNS), FORM_RATES)
-
-
-def _form_aggregates() -> dict[str, Column]:
-    values = (F.avg("team_win"), F.avg("goals_for"), F.avg("goals_against"), F.count("team_win"))
-    return dict(zip(FORM_COLUMNS, values, strict=True))
+def _last_games(log: DataFrame, group: Sequence[str], games: int) -> DataFrame:
+    """Spark applies such a rank limit before the shuffle as well, so a crowded group arrives thinned out."""
+    recency = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, GAME_ORDER)))
+    return log.withColumn("recency", recency).where(F.col("recency") <= games).drop("recency")
 
 
 def _require_positive(windows: Sequence[int]) -> None:

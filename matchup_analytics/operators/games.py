@@ -9,6 +9,9 @@ from matchup_analytics.schemas import GAMES
 
 SIDES = ("home", "away")
 
+# The order of a team's appearances. Within a date it is arbitrary, but always the same.
+GAME_ORDER = ("date", "game_id", "perspective")
+
 
 def completed(games: DataFrame) -> DataFrame:
     """Games that have a result, with ``home_win`` as a 0/1 label."""

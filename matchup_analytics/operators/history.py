@@ -1,16 +1,14 @@
-"""What was known about a team, or a pair of teams, before each game.
-
-Every operator first reduces the games to one row per team and date. The windows then run over dates, not
-games, so their size is bounded by the calendar; the values are joined back to the games at the end.
-"""
+"""What was known about a team, or a pair of teams, before each game."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchup_analytics.functions.numbers import or_zero, ratio
-from matchup_analytics.operators.games import appearances, results
+from matchup_analytics.operators.games import GAME_ORDER, appearances, results
+from matchup_analytics.operators.hot_keys import Transform, over_dates
 from matchup_analytics.operators.sequences import runs
 
 HALF_LIFE_DAYS = 30.0
@@ -18,32 +16,32 @@ HALF_LIFE_DAYS = 30.0
 # Weights restart after this many half-lives, well before they could overflow a double.
 _ERA_HALF_LIVES = 256
 
-_DECAYED = {
-    "decayed_win_pct": "team_win",
-    "decayed_gf_per_game": "goals_for",
-    "decayed_ga_per_game": "goals_against",
+_DECAYED = {"decayed_win_pct": "team_win", "decayed_gf_per_game": "goals_for", "decayed_ga_per_game": "goals_against"}
+
+# What an appearance adds to the sum and to the count behind each mean.
+_RESULT_AMOUNTS = {
+    **{f"{name}_sum": name for name in _DECAYED.values()},
+    **{f"{name}_count": f"int({name} IS NOT NULL)" for name in _DECAYED.values()},
 }
 
+_APPEARANCE = ("game_id", "perspective", "team")
+
 
 def season_to_date(games: DataFrame) -> DataFrame:
     """Each team's record and goal rates in the season so far, before each of its completed games."""
-    log, group = results(games), ["team", "season"]
-    before = _earlier_dates(*group)
-    days = _daily_totals(log, *group).select(
-        *group,
-        "date",
-        or_zero(F.sum("team_win_count").over(before)).alias("games_before"),
-        or_zero(F.sum("team_win_sum").over(before)).alias("wins_before"),
-        _mean_over("goals_for", before).alias("gf_per_game"),
-        _mean_over("goals_against", before).alias("ga_per_game"),
-    )
-    return log.join(days, [*group, "date"]).select(
-        "game_id", "perspective", *group, "games_before", "wins_before", "gf_per_game", "ga_per_game"
-    )
+    before = _earlier_dates("team", "season")
+    values = {
+        "games_before": _total("team_win_count", before),
+        "wins_before": _total("team_win_sum", before),
+        "gf_per_game": _mean("goals_for", before),
+        "ga_per_game": _mean("goals_against", before),
+    }
+    annotated = _over_amounts(results(games), ["team", "season"], _RESULT_AMOUNTS, lambda rows: rows.withColumns(values))
+    return annotated.select(*_APPEARANCE, "season", *values)
 
 
-def daily_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
-    """Per team and date, means over all earlier results whose weight halves every ``half_life`` days.
+def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Add to each result its team's means over all earlier ones, whose weight halves every ``half_life`` days.
 
     Only ratios of weights matter, so fading the past equals inflating the present, and a running sum does
     the work of a self-join. To keep the inflated weights finite, time is cut into eras that each count from
@@ -51,58 +49,55 @@ def daily_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS) -> Dat
     """
     if half_life <= 0:
         raise ValueError(f"The half-life must be positive, got {half_life}")
-    age = F.unix_date("date") / half_life
-    days = (
-        _daily_totals(log, "team")
-        .withColumn("history_games", or_zero(F.sum("team_win_count").over(_earlier_dates("team"))))
-        .withColumn("era", F.floor(age / _ERA_HALF_LIVES))
-        .withColumn("weight", F.pow(2.0, age - F.col("era") * _ERA_HALF_LIVES))
-    )
-    so_far = Window.partitionBy("team", "era").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    age = F.col("day") / half_life
+    so_far = Window.partitionBy("team", "era").orderBy("day")
     era_before = Window.partitionBy("team").orderBy("era").rangeBetween(-1, -1)
+    before = _earlier_dates("team")
 
     def total(name: str) -> Column:
-        weighted = F.col(name) * F.col("weight")
-        brought_forward = or_zero(F.sum(weighted).over(era_before)) * 2.0**-_ERA_HALF_LIVES
-        return F.sum(weighted).over(so_far) + brought_forward
+        weighted = F.expr(f"sum({name} * weight)")
+        return F.zeroifnull(weighted.over(so_far)) + F.zeroifnull(weighted.over(era_before)) * 2.0**-_ERA_HALF_LIVES
 
     # A mean moves only on dates that add a value to it, and stands still until the next such date.
     closing = {
         name: F.when(F.col(f"{value}_count") > 0, total(f"{value}_sum") / total(f"{value}_count"))
         for name, value in _DECAYED.items()
     }
-    opening = [F.last(name, ignorenulls=True).over(_earlier_dates("team")).alias(name) for name in _DECAYED]
-    return days.withColumns(closing).select("team", "date", "history_games", *opening)
+    opening = {name: F.last(name, ignorenulls=True).over(before) for name in _DECAYED}
+
+    def annotate(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("era", F.floor(age / _ERA_HALF_LIVES))
+            .withColumn("weight", F.pow(2.0, age - F.col("era") * _ERA_HALF_LIVES))
+            .withColumns(closing)
+            .withColumns({**opening, "history_games": _total("team_win_count", before)})
+            .drop("era", "weight")
+        )
+
+    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate)
 
 
 def decayed_form(games: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Each team's fading form before each of its completed games."""
-    log = results(games)
-    return log.join(daily_decayed_form(log, half_life), ["team", "date"]).select(
-        "game_id", "perspective", "team", "history_games", *_DECAYED
-    )
-
-
-def daily_rest(log: DataFrame) -> DataFrame:
-    """Per team and date, the days since its last game and how crowded its last week was."""
-    by_date = Window.partitionBy("team").orderBy("day")
-    days = log.groupBy("team", "date").agg(F.count("*").alias("games")).withColumn("day", F.unix_date("date"))
-    rest_days = F.col("day") - F.lag("day").over(by_date)
-    return days.select(
-        "team",
-        "date",
-        rest_days.alias("rest_days"),
-        rest_days.eqNullSafe(1).alias("back_to_back"),
-        or_zero(F.sum("games").over(by_date.rangeBetween(-7, -1))).alias("games_last_7_days"),
-        F.expr("games - 1 AS other_games_same_day"),
-    )
+    return with_decayed_form(results(games), half_life).select(*_APPEARANCE, "history_games", *_DECAYED)
 
 
 def rest_and_congestion(games: DataFrame) -> DataFrame:
-    """How rested each team is before every game, played or scheduled."""
-    log = appearances(games).select("game_id", "perspective", "team", "date")
-    days = daily_rest(log)
-    return log.join(days, ["team", "date"]).select("game_id", "perspective", *days.drop("date").columns)
+    """The days since each team's last game and how crowded its week was, for played and scheduled games."""
+    by_day = Window.partitionBy("team").orderBy("day")
+    rest_days = F.col("day") - F.max("day").over(_earlier_dates("team"))
+
+    def games_until(days_back: int) -> Column:
+        return _total("games", by_day.rangeBetween(Window.unboundedPreceding, -days_back))
+
+    values = {
+        "rest_days": rest_days,
+        "back_to_back": rest_days.eqNullSafe(1),
+        "games_last_7_days": games_until(1) - games_until(8),
+        "other_games_same_day": games_until(0) - games_until(1) - 1,
+    }
+    annotated = _over_amounts(appearances(games), ["team"], {"games": "1"}, lambda rows: rows.withColumns(values))
+    return annotated.select(*_APPEARANCE, *values)
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
@@ -115,26 +110,21 @@ def head_to_head(games: DataFrame) -> DataFrame:
         "home_team < away_team AS first_hosts",
         "if(home_win IS NULL, NULL, bigint(home_score) - away_score) AS home_margin",
     )
+    amounts = {
+        "played": "int(home_win IS NOT NULL)",
+        "won": "int(home_win = first_hosts)",
+        "margin_sum": "if(first_hosts, home_margin, -home_margin)",
+        "margin_count": "int(home_margin IS NOT NULL)",
+    }
     pair = ["first_team", "second_team"]
     before = _earlier_dates(*pair)
-    days = (
-        fixtures.groupBy(*pair, "date")
-        .agg(
-            F.count("home_win").alias("played"),
-            F.expr("count_if(home_win = first_hosts) AS won"),
-            F.expr("sum(if(first_hosts, home_margin, -home_margin)) AS margin_sum"),
-            F.count("home_margin").alias("margin_count"),
-        )
-        .select(
-            *pair,
-            "date",
-            or_zero(F.sum("played").over(before)).alias("meetings"),
-            or_zero(F.sum("won").over(before)).alias("first_wins"),
-            _mean_over("margin", before).alias("first_margin"),
-            F.max(F.expr("if(played > 0, date, NULL)")).over(before).alias("last_meeting"),
-        )
-    )
-    return fixtures.join(days, [*pair, "date"]).selectExpr(
+    values = {
+        "meetings": _total("played", before),
+        "first_wins": _total("won", before),
+        "first_margin": _mean("margin", before),
+        "last_meeting": F.date_from_unix_date(F.expr("max(if(played > 0, day, NULL))").over(before)),
+    }
+    return _over_amounts(fixtures, pair, amounts, lambda rows: rows.withColumns(values)).selectExpr(
         "game_id",
         "home_team",
         "away_team",
@@ -147,8 +137,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def streaks(games: DataFrame) -> DataFrame:
     """Every team's history as alternating runs of wins and losses."""
-    order = ["date", "game_id", "perspective"]
-    return runs(results(games), ["team"], order, F.col("date"), ["team_win"]).selectExpr(
+    return runs(results(games), ["team"], GAME_ORDER, ["team_win"]).selectExpr(
         "team",
         "run_no AS streak_no",
         "team_win = 1 AS won",
@@ -159,16 +148,23 @@ def streaks(games: DataFrame) -> DataFrame:
     )
 
 
-def _daily_totals(log: DataFrame, *group: str) -> DataFrame:
-    values = ("team_win", "goals_for", "goals_against")
-    sums = [F.sum(name).alias(f"{name}_sum") for name in values]
-    counts = [F.count(name).alias(f"{name}_count") for name in values]
-    return log.groupBy(*group, "date").agg(*sums, *counts)
+def _over_amounts(log: DataFrame, group: Sequence[str], amounts: Mapping[str, str], annotate: Transform) -> DataFrame:
+    """Annotate by windows that only add up ``amounts``, for which a day's sums can stand in for its rows."""
+
+    def condense(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group, "day").agg(*(F.sum(name).alias(name) for name in amounts))
+
+    rows = log.selectExpr("*", *(f"{value} AS {name}" for name, value in amounts.items()))
+    return over_dates(rows, group, annotate, condense).drop(*amounts)
 
 
 def _earlier_dates(*group: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*group).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _total(amount: str, frame: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(frame))
 
 
-def _mean_over(name: str, frame: WindowSpec) -> Column:
-    return ratio(F.sum(f"{name}_sum").over(frame), F.sum(f"{name}_count").over(frame))
+def _mean(name: str, frame: WindowSpec) -> Column:
+    return F.try_divide(F.sum(f"{name}_sum").over(frame), F.sum(f"{name}_count").over(frame))

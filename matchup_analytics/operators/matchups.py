@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchup_analytics.operators.games import SIDES
 
@@ -42,6 +43,14 @@ def attach_sides(games: DataFrame, values: DataFrame, on: Sequence[str], names:
     return games
 
 
+def pair_up(log: DataFrame, game_columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Fold each game's two appearances into one row. Unlike a self-join, this evaluates the log once."""
+    values = [
+        F.expr(f"max(if(perspective = '{side}', {name}, NULL)) AS {side}_{name}") for side in SIDES for name in names
+    ]
+    return log.groupBy(*game_columns).agg(*values)
+
+
 def with_diffs(games: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add home minus away for each name; null if either side is."""
     return games.selectExpr("*", *(f"home_{name} - away_{name} AS {name}_diff" for name in names))

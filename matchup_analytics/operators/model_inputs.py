@@ -8,11 +8,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.form import FORM_DIFFS, with_matchup_form
-from matchup_analytics.operators.games import completed
+from matchup_analytics.operators.form import FORM_DIFFS, matchup_form
 from matchup_analytics.operators.matchups import attach_sides, diff_columns, with_diffs
 from matchup_analytics.operators.odds import consensus, market_consensus
 from matchup_analytics.operators.season import METRICS, season_rows, team_metrics
+from matchup_analytics.runtime import small_frame
 
 
 def game_model_inputs(
@@ -20,7 +20,7 @@ def game_model_inputs(
 ) -> DataFrame:
     """One row per completed game with season strength, recent form and what the markets expected."""
     metrics = team_metrics(games, season_rows(stats))
-    features = attach_sides(with_matchup_form(completed(games)), metrics, ["season"], METRICS)
+    features = attach_sides(matchup_form(games), metrics, ["season"], METRICS)
     prices = ("home_implied_prob", "away_implied_prob", "num_bookmakers", "market_home_prob", "num_markets")
     return (
         with_diffs(features, METRICS)
@@ -37,13 +37,16 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     A row is unfolded into its column pairs inside the task and folded into running moments at once, so the
     shuffle carries one row per column pair and task.
     """
-    pairs = list(combinations(sorted(variables), 2))
-    values = ", ".join(f"struct(double({a}) AS a, double({b}) AS b)" for a, b in pairs)
+    names = sorted(variables)
+    pairs = list(combinations(range(len(names)), 2))
+    places = ", ".join(f"struct({first} AS first, {second} AS second)" for first, second in pairs)
     moments = (
-        rows.selectExpr(f"posexplode(array({values})) AS (pair, value)")
-        .select("pair", "value.a", "value.b")
+        # Exploding the one array builds it once per row; as a plain column it would be rebuilt for every pair.
+        rows.selectExpr(f"explode(array(CAST(array({', '.join(names)}) AS array<double>))) AS values")
+        .selectExpr("values", f"inline(array({places}))")
+        .selectExpr("first", "second", "values[first] AS a", "values[second] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
+        .groupBy("first", "second")
         .agg(
             F.count("*").alias("games"),
             F.expr(
@@ -52,9 +55,9 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
             ),
         )
     )
-    names = rows.sparkSession.range(1).select(
-        F.posexplode(F.lit([list(pair) for pair in pairs])).alias("pair", "names")
-    )
-    return names.join(moments, "pair", "left").selectExpr(
-        "names[0] AS variable_a", "names[1] AS variable_b", "coalesce(games, 0) AS games", "correlation"
+    labels = [(first, second, names[first], names[second]) for first, second in pairs]
+    return (
+        small_frame(rows.sparkSession, labels, "first int, second int, variable_a string, variable_b string")
+        .join(moments, ["first", "second"], "left")
+        .selectExpr("variable_a", "variable_b", "zeroifnull(games) AS games", "correlation")
     )

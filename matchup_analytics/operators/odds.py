@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.functions.numbers import nan_to_null, or_zero, share, squared_error
+from matchup_analytics.functions.numbers import nan_to_null, share, squared_error
 from matchup_analytics.functions.prices import gain, implied_probability, is_probability, valid_line
 from matchup_analytics.operators.games import SIDES, completed
 
@@ -72,7 +72,7 @@ def market_gaps(market_odds: DataFrame, odds: DataFrame) -> DataFrame:
             "source",
             F.when(priced, share(F.col("home_prob"), F.col("away_prob"))).alias("market_prob"),
             "consensus_prob",
-            or_zero("num_bookmakers").alias("num_bookmakers"),
+            F.zeroifnull("num_bookmakers").alias("num_bookmakers"),
         )
         .selectExpr("*", "market_prob - consensus_prob AS gap")
     )

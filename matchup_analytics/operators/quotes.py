@@ -12,7 +12,7 @@ from matchup_analytics.functions.prices import (
     is_probability,
     valid_line,
 )
-from matchup_analytics.functions.times import hour_number, seconds_between
+from matchup_analytics.functions.times import seconds_between
 from matchup_analytics.operators.sequences import latest, running_totals, runs, with_previous
 from matchup_analytics.runtime import checkpoint
 
@@ -21,6 +21,9 @@ SERIES = ("game_id", "bookmaker")
 QUOTE_ORDER = ("fetched_at", "quote_id")
 LINES = ("home_ml", "away_ml")
 
+# A probability of 1 in whole units, each finer than a double can tell apart.
+_PRICE_UNITS = 2**58
+
 
 def keyed_quotes(quotes: DataFrame) -> DataFrame:
     """Quotes that name their game and their bookmaker."""
@@ -82,7 +85,7 @@ def line_movement(quotes: DataFrame) -> DataFrame:
     steps = _with_previous_quote(quotes, ["fetched_at", *LINES, "fair_prob"]).withColumn(
         "stood", seconds_between("previous.fetched_at", "fetched_at")
     )
-    close = F.max_by("fair_prob", F.struct(*QUOTE_ORDER))
+    close = F.expr("max(if(is_last, fair_prob, NULL))")
     time_weighted = ratio(F.expr("sum(previous.fair_prob * stood)"), F.sum("stood"))
     return steps.groupBy(*SERIES).agg(
         F.count("*").alias("quotes"),
@@ -97,8 +100,7 @@ def line_movement(quotes: DataFrame) -> DataFrame:
 
 def price_periods(quotes: DataFrame) -> DataFrame:
     """The feed compacted into periods during which a bookmaker's lines for a game stood still."""
-    polls = keyed_quotes(quotes).select(*SERIES, *QUOTE_ORDER, *LINES).distinct()
-    return runs(polls, SERIES, QUOTE_ORDER, hour_number("fetched_at"), LINES).selectExpr(
+    return runs(keyed_quotes(quotes), SERIES, QUOTE_ORDER, LINES).selectExpr(
         *SERIES, "run_no AS period_no", *LINES, "first_at AS valid_from", "next_at AS valid_to", "length AS polls"
     )
 
@@ -108,39 +110,34 @@ def consensus_at_ticks(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Ticks are never paired with quotes. Each quote becomes the change it makes to its game's sum of prices
     and count of bookmakers, and a running total over changes and ticks together gives every tick its
-    consensus. The sum is a decimal, so a price that is added and later taken away leaves no residue.
+    consensus. Prices are summed as whole units, so one that is added and later taken away leaves no residue.
     """
     changes = checkpoint(
         _with_previous_quote(quotes, ["fair_prob"])
         .where("fair_prob IS DISTINCT FROM previous.fair_prob")
         .selectExpr(
             "game_id",
-            "fetched_at",
-            """CAST(fair_prob AS decimal(17, 16))
-               - CAST(coalesce(previous.fair_prob, 0) AS decimal(17, 16)) AS price_sum""",
+            *QUOTE_ORDER,
+            f"""CAST(bigint(fair_prob * {_PRICE_UNITS}) - bigint(zeroifnull(previous.fair_prob) * {_PRICE_UNITS})
+                AS decimal(18, 0)) AS price_sum""",
             "bigint(previous IS NULL) AS num_bookmakers",
         )
     )
     tick_columns = ("tick_id", "game_id", "source", "fetched_at", "home_prob")
-    readings = (
-        usable_ticks(ticks)
-        .select(*tick_columns)
-        .distinct()
-        .selectExpr("*", "0BD AS price_sum", "0L AS num_bookmakers")
-    )
+    readings = usable_ticks(ticks).selectExpr(*tick_columns, "0BD AS price_sum", "0L AS num_bookmakers")
     events = readings.unionByName(changes, allowMissingColumns=True)
+    # Changes have no tick_id and nulls sort first, so a tick sees the quotes of its own instant.
     return (
-        running_totals(
-            events, ["game_id"], ["fetched_at"], hour_number("fetched_at"), ["price_sum", "num_bookmakers"]
-        )
+        running_totals(events, ["game_id"], ["fetched_at", "tick_id", "quote_id"], ["price_sum", "num_bookmakers"])
         .where("tick_id IS NOT NULL")
         .selectExpr(
-            *tick_columns, "num_bookmakers", "try_divide(double(price_sum), num_bookmakers) AS consensus_prob"
+            *tick_columns,
+            "num_bookmakers",
+            f"try_divide(double(price_sum) / {_PRICE_UNITS}, num_bookmakers) AS consensus_prob",
         )
     )
 
 
 def _with_previous_quote(quotes: DataFrame, carry: list[str]) -> DataFrame:
-    polls = usable_quotes(quotes).select(*SERIES, *QUOTE_ORDER, *LINES).distinct()
-    priced = polls.withColumn("fair_prob", fair_home_probability())
-    return with_previous(priced, SERIES, QUOTE_ORDER, hour_number("fetched_at"), carry)
+    polls = usable_quotes(quotes).withColumn("fair_prob", fair_home_probability())
+    return with_previous(polls.select(*dict.fromkeys([*SERIES, *QUOTE_ORDER, *carry])), SERIES, QUOTE_ORDER, carry)

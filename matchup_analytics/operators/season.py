@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchup_analytics.functions.numbers import nan_to_null, ratio, share
 from matchup_analytics.operators.games import completed, results
 from matchup_analytics.operators.matchups import attach_sides, diff_columns, side_columns, with_diffs
-from matchup_analytics.runtime import checkpoint_and_measure
+from matchup_analytics.runtime import checkpoint
 from matchup_analytics.schemas import GAMES
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,7 @@ def season_features(games: DataFrame, stats: DataFrame) -> DataFrame:
     The metrics cover the whole season, so they look ahead of the game. Several statistics rows for one
     team and season each give a row of their own; pass ``season_rows(stats)`` for one row per game.
     """
-    sides = attach_sides(completed(games), team_metrics(games, stats), ["season"], METRICS)
-    return with_diffs(sides, METRICS).select(*GAMES.columns, *SEASON_FEATURES)
+    return _compare_teams(games, team_metrics(games, stats))
 
 
 def prior_season() -> Column:
@@ -90,15 +89,22 @@ def null_audit(features: DataFrame, names: Sequence[str] = AUDITED_FEATURES) ->
     return counts.unpivot([], list(names), "feature", "null_count").where("null_count > 0")
 
 
-def build_and_report(features: DataFrame) -> DataFrame:
-    """Compute the features once, and log their row count and missing values from that same pass."""
-    null_counts = {name: _null_count(name) for name in SEASON_FEATURES}
-    built, counts = checkpoint_and_measure(features, rows_built=F.count("*"), **null_counts)
-    log.info("Built %d rows of season features", counts["rows_built"])
-    missing = {name: counts[name] for name in SEASON_FEATURES if counts[name]}
-    if missing:
+def build_and_report(games: DataFrame, stats: DataFrame) -> DataFrame:
+    """The season features, after logging their number of rows and their missing values.
+
+    Report and result share the team metrics. The wide rows are counted as they pass and never stored.
+    """
+    features = _compare_teams(games, checkpoint(team_metrics(games, stats).select("season", "team", *METRICS)))
+    rows, *nulls = features.agg(F.count("*"), *map(_null_count, SEASON_FEATURES)).first()
+    log.info("Built %d rows of season features", rows)
+    if missing := {name: count for name, count in zip(SEASON_FEATURES, nulls) if count}:
         log.warning("Season features with missing values: %s", missing)
-    return built
+    return features
+
+
+def _compare_teams(games: DataFrame, metrics: DataFrame) -> DataFrame:
+    sides = attach_sides(completed(games), metrics, ["season"], METRICS)
+    return with_diffs(sides, METRICS).select(*GAMES.columns, *SEASON_FEATURES)
 
 
 def _null_count(name: str) -> Column:

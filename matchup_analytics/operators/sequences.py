@@ -1,19 +1,22 @@
 """Order-dependent work on keys whose history may be far too long for one task.
 
-A window partitioned by key sends all of a key's rows to one task. These operators cut each key's history
-into slices of time, do the work inside the slices, and let only a summary of each slice meet in a window
-over the key. That window is bounded by the calendar, however many rows the key has.
+An ordinary key is handled by a window. The history of a hot key is cut into slices of equal size, wherever
+its rows lie in time; the window then runs inside each slice, and one summary row per slice carries over what
+the next slice needs to know.
 
-A ``time_slice`` is an expression that is never null and never falls as the ``order`` columns rise.
+The ``order`` columns must tell a key's different rows apart. Rows that are equal in every column count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchup_analytics.operators.hot_keys import split_hot_keys
+from matchup_analytics.runtime import checkpoint
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. As an aggregate it shrinks hot keys and repeats before the shuffle."""
@@ -22,93 +25,142 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return newest.select(*(name if name in key else f"newest.{name}" for name in rows.columns))
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], time_slice: Column, carry: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``, a struct of the ``carry`` columns of the key's preceding row; null for its first."""
-    carried = F.struct(*carry)
-    inside = Window.partitionBy(*key, "slice").orderBy(*order)
-    marked = (
-        rows.withColumn("slice", time_slice)
-        .withColumns({"previous": F.lag(carried).over(inside), "follower": F.lead("slice").over(inside)})
-        .withColumn("opens_slice", F.isnull("previous"))
-    )
-    # Among the first and last rows of all slices, a first row follows the last row of the slice before.
-    openers = (
-        marked.where("opens_slice OR follower IS NULL")
-        .withColumn("previous", F.lag(carried).over(Window.partitionBy(*key).orderBy(*order)))
-        .where("opens_slice")
-    )
-    return marked.where("NOT opens_slice").union(openers).select(*rows.columns, "previous")
-
-
-def running_totals(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], time_slice: Column, amounts: Sequence[str]
-) -> DataFrame:
-    """Replace each non-null amount by its sum over the key's rows up to this one, ties included."""
-    sliced = rows.withColumn("slice", time_slice)
-    earlier = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    brought_forward = (
-        sliced.groupBy(*key, "slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(*key, "slice", F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("before"))
-    )
-    inside = Window.partitionBy(*key, "slice").orderBy(*order)
-    return (
-        sliced.withColumns({name: F.sum(name).over(inside) for name in amounts})
-        .join(brought_forward, [*key, "slice"])
-        .withColumns({name: F.expr(f"{name} + coalesce(before.{name}, 0)") for name in amounts})
-        .select(*rows.columns)
-    )
-
-
-def runs(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], time_slice: Column, values: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of the preceding row's ``carry`` columns or null, and the flag ``is_last``."""
+    carried, key_slice = F.struct(*carry), [*key, "slice"]
+
+    def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = _in_order(group, order)
+        is_last = F.lead(F.lit(False), default=True).over(in_order)
+        return part.withColumns({"previous": F.lag(carried).over(in_order), "is_last": is_last})
+
+    def across(sliced: DataFrame, inside: DataFrame) -> DataFrame:
+        by_slice = _in_order(key, ["slice"])
+        slices = sliced.groupBy(*key_slice).agg(
+            F.lag(F.max_by(carried, F.struct(*order))).over(by_slice).alias("handed_over"),
+            F.lead("slice").over(by_slice).alias("next_slice"),
+        )
+        return inside.join(slices, key_slice).selectExpr(
+            *rows.columns, "coalesce(previous, handed_over) AS previous", "is_last AND next_slice IS NULL AS is_last"
+        )
+
+    return _by_key(rows, key, order, within, across)
+
+
+def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount, which must not be null, by its sum over the key's rows up to this one."""
+    key_slice = [*key, "slice"]
+
+    def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        so_far = _in_order(group, order).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+
+    def across(sliced: DataFrame, inside: DataFrame) -> DataFrame:
+        earlier = _in_order(key, ["slice"]).rowsBetween(Window.unboundedPreceding, -1)
+        brought_forward = [F.sum(F.sum(name)).over(earlier).alias(f"{name}_before") for name in amounts]
+        return (
+            inside.join(sliced.groupBy(*key_slice).agg(*brought_forward), key_slice)
+            .withColumns({name: F.expr(f"{name} + coalesce({name}_before, 0)") for name in amounts})
+            .select(*rows.columns)
+        )
+
+    return _by_key(rows, key, order, within, across)
+
+
+def runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Collapse consecutive rows with equal ``values`` into one row per run; two nulls are equal.
 
     Returns the key, the values, ``run_no`` from 1, ``length``, and from the first ``order`` column the
     run's ``first_at`` and ``last_at`` and the following run's start, ``next_at``.
     """
-    time, value, group = order[0], F.struct(*values), [*key, "slice"]
-    inside = Window.partitionBy(*group).orderBy(*order)
-    pieces = (
-        rows.withColumn("slice", time_slice)
-        .withColumn("starts", ~value.eqNullSafe(F.lag(value).over(inside)))
-        .withColumn("piece", F.count_if("starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*group, "piece", *values)
-        .agg(F.count("*").alias("length"), F.min(time).alias("first_at"), F.max(time).alias("last_at"))
-    )
-
-    # A slice that opens with the value on which the one before closed continues that run.
-    across = Window.partitionBy(*key).orderBy("slice")
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(across))
-    slices = (
-        pieces.groupBy(*group)
-        .agg(
-            F.min_by(value, "piece").alias("opening"),
-            F.max_by(value, "piece").alias("closing"),
-            F.max("piece").alias("pieces"),
-            F.min("first_at").alias("opens_at"),
+    time, value, key_slice = order[0], F.struct(*values), [*key, "slice"]
+
+    def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = _in_order(group, order)
+        marks = {
+            "mark": F.struct(F.row_number().over(in_order).alias("place"), F.col(time).alias("at")),
+            "starts": ~value.eqNullSafe(F.lag(value).over(in_order)),
+            "ends": ~value.eqNullSafe(F.lead(value).over(in_order)),
+            "next_at": F.lead(time).over(in_order),
+        }
+        # Once the inner rows of runs are gone, a run's start is its last row or the row before that.
+        counted = {
+            "start": F.when(F.col("starts"), F.col("mark")).otherwise(F.lag("mark").over(in_order)),
+            "run_no": F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+        return (
+            part.withColumns(marks)
+            .where("starts OR ends")
+            .withColumns(counted)
+            .where("ends")
+            .selectExpr(
+                *group,
+                *values,
+                "int(run_no) AS run_no",
+                "mark.place - start.place + 1L AS length",
+                "start.at AS first_at",
+                "mark.at AS last_at",
+                "next_at",
+            )
         )
-        .withColumn("new_runs", F.col("pieces") - continues.cast("int"))
-        .select(
-            *group,
-            (F.sum("new_runs").over(across) - F.col("pieces")).alias("runs_before"),
-            F.lead("opens_at").over(across).alias("next_slice_at"),
+
+    def across(_: DataFrame, inside: DataFrame) -> DataFrame:
+        pieces, by_slice = checkpoint(inside), _in_order(key, ["slice"])
+        # A slice that opens with the value on which the one before closed continues that run.
+        continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_slice))
+        slices = (
+            pieces.groupBy(*key_slice)
+            .agg(
+                F.min_by(value, "run_no").alias("opening"),
+                F.max_by(value, "run_no").alias("closing"),
+                F.count("*").alias("pieces"),
+                F.min("first_at").alias("opens_at"),
+            )
+            .withColumn("new_runs", F.col("pieces") - continues.cast("int"))
+            .select(
+                *key_slice,
+                (F.sum("new_runs").over(by_slice) - F.col("pieces")).alias("runs_before"),
+                F.lead("opens_at").over(by_slice).alias("next_slice_at"),
+            )
         )
-    )
-
-    next_piece_at = F.lead("first_at").over(Window.partitionBy(*group).orderBy("piece"))
-    return (
-        pieces.withColumn("next_piece_at", next_piece_at)
-        .join(slices, group)
-        .withColumn("next_at", F.coalesce("next_piece_at", "next_slice_at"))
-        .groupBy(*key, F.expr("int(runs_before + piece) AS run_no"), *values)
-        .agg(
-            F.sum("length").alias("length"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.expr("if(count(next_at) = count(*), max(next_at), NULL) AS next_at"),
+        return (
+            pieces.join(slices, key_slice)
+            .groupBy(*key, *values, F.expr("int(runs_before + run_no) AS run_no"))
+            .agg(
+                F.sum("length").alias("length"),
+                F.min_by("first_at", "slice").alias("first_at"),
+                F.max_by("last_at", "slice").alias("last_at"),
+                F.max_by(F.coalesce("next_at", "next_slice_at"), "slice").alias("next_at"),
+            )
         )
-    )
+
+    return _by_key(rows.select(*key, *order, *values), key, order, within, across)
+
+
+def _by_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    within: Callable[[DataFrame, Sequence[str]], DataFrame],
+    across: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Run ``within`` per key or, for a hot key, per slice; ``across`` gets the slices and those results to mend."""
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        # Once sorted, copies are neighbours, so dropping them needs no shuffle or hash table of its own.
+        place = F.struct(*order)
+        repeats = place.eqNullSafe(F.lag(place).over(_in_order(key, order)))
+        return within(part.withColumn("repeats", repeats).where("NOT repeats").drop("repeats"), key)
+
+    def hot(part: DataFrame) -> DataFrame:
+        # Range borders are drawn anew on every evaluation; the checkpoint pins them down.
+        ranges = part.distinct().repartitionByRange(*key, *order)
+        sliced = checkpoint(ranges.withColumn("slice", F.spark_partition_id()))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return across(sliced, within(sliced.repartitionById(tasks, "slice"), [*key, "slice"]))
+
+    return split_hot_keys(rows, key, ordinary, hot)
+
+
+def _in_order(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order)

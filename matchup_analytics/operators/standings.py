@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchup_analytics.functions.numbers import or_zero, ratio
+from matchup_analytics.functions.numbers import ratio
 from matchup_analytics.operators.games import appearances, completed, contests, results
 from matchup_analytics.operators.sequences import latest
 from matchup_analytics.runtime import checkpoint
@@ -27,8 +27,8 @@ def standings(games: DataFrame, directory: DataFrame) -> DataFrame:
             F.count("*").alias("games_played"),
             F.sum("team_win").alias("wins"),
             F.expr("count_if(team_win = 0 AND went_to_ot) AS ot_losses"),
-            or_zero(F.sum("goals_for")).alias("goals_for"),
-            or_zero(F.sum("goals_against")).alias("goals_against"),
+            F.zeroifnull(F.sum("goals_for")).alias("goals_for"),
+            F.zeroifnull(F.sum("goals_against")).alias("goals_against"),
         )
         .selectExpr(
             "*",

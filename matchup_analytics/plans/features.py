@@ -17,7 +17,7 @@ from matchup_analytics.store.table import save
 
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every completed game 15 home, away and difference features from its teams' season statistics."""
-    return season.build_and_report(season.season_features(*_games_and_stats(spark, data_dir)))
+    return season.build_and_report(*_games_and_stats(spark, data_dir))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

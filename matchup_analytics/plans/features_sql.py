@@ -21,7 +21,7 @@ FROM ({RESULTS}) GROUP BY season, team
 TEAM_METRICS = f"""
 SELECT game_id, team, season, home_games, away_games, games_played,
        goals_for / games_played AS gf_per_game, goals_against / games_played AS ga_per_game,
-       nullif(cf_pct, 'NaN') AS cf_pct, nullif(xgf_pct, 'NaN') AS xgf_pct,
+       if(isnan(cf_pct), NULL, cf_pct) AS cf_pct, if(isnan(xgf_pct), NULL, xgf_pct) AS xgf_pct,
        nullif(hdcf / nullif(hdcf + hdca, 0), 'NaN') AS hdcf_pct
 FROM team_game_stats LEFT JOIN ({GAMES_PLAYED}) USING (season, team)
 """

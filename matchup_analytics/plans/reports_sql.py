@@ -7,8 +7,9 @@ COMPLETED_GAMES = f"{COMPLETED} ORDER BY date"
 
 TEAM_STATS = """
 SELECT *, hdcf / nullif(hdcf + hdca, 0) AS hdcf_pct
-FROM (SELECT * EXCLUDE (game_id) REPLACE (nullif(cf_pct, 'NaN') AS cf_pct, nullif(xgf_pct, 'NaN') AS xgf_pct,
-             nullif(hdcf, 'NaN') AS hdcf, nullif(hdca, 'NaN') AS hdca) FROM team_game_stats)
+FROM (SELECT * EXCLUDE (game_id) REPLACE (
+          if(isnan(cf_pct), NULL, cf_pct) AS cf_pct, if(isnan(xgf_pct), NULL, xgf_pct) AS xgf_pct,
+          if(isnan(hdcf), NULL, hdcf) AS hdcf, if(isnan(hdca), NULL, hdca) AS hdca) FROM team_game_stats)
 ORDER BY season, team
 """
 

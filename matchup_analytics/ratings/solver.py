@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.functions.numbers import or_zero
 from matchup_analytics.operators.components import in_batches, with_leader
 from matchup_analytics.runtime import checkpoint, checkpoint_and_measure, ship_with_tasks
 
@@ -51,7 +50,7 @@ def solve(
     """
     grouped = with_leader(pairings, ["season"])
     sizes = grouped.groupBy("season", "leader").count()
-    total, largest = sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     oversized = sizes.where(F.col("count") > pairings_per_task)
 
     def in_tasks(rows: DataFrame) -> DataFrame:

@@ -8,3 +8,6 @@ FORM_WINDOW = 10
 
 # Models learn from the seasons before this one and are tested on the rest.
 FIRST_TEST_SEASON = "20242025"
+
+# The stretch of event time that shares a partition in the tables that streams keep rewriting.
+STREAM_PERIOD = "week"

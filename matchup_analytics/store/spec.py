@@ -34,7 +34,8 @@ class ColumnCheck(NamedTuple):
 class BySeason:
     """One partition per starting year. Seasons that name none share one, so partitions stay few."""
 
-    column: str = "season"
+    column = "season"
+    is_fine = False
 
     def label(self) -> Column:
         year = F.regexp_substr(F.col(self.column), F.lit("^[0-9]{4}"))
@@ -48,10 +49,18 @@ class ByPeriod:
     column: str
     unit: str
 
-    def label(self) -> Column:
+    @property
+    def is_fine(self) -> bool:
+        """Whether one write may well span dozens of partitions."""
+        return self.unit in ("day", "week")
+
+    def start(self) -> Column:
+        """The first day of the period in which a row lies."""
         day = F.col(self.column).cast("date")
-        start = day if self.unit == "day" else F.trunc(day, self.unit)
-        return F.coalesce(start.cast("string"), F.lit("other"))
+        return day if self.unit == "day" else F.trunc(day, self.unit)
+
+    def label(self) -> Column:
+        return F.coalesce(self.start().cast("string"), F.lit("other"))
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -163,8 +163,8 @@ class Table:
         refusal = F.raise_error(F.lit(f"Table {self.spec.name} requires {', '.join(self.spec.required)}"))
         label = F.when(self.spec.lacks_required(), refusal).otherwise(self.spec.partition())
         labelled = rows.withColumn(_PARTITION, label)
-        if self.spec.layout:
-            # Unlike repartitioning by label, rebalancing spreads a large partition over many tasks.
+        if self.spec.layout and self.spec.layout.is_fine:
+            # Otherwise every task leaves a sliver in every partition. Rebalancing still spreads a large one.
             labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.prices import fair_home_probability
-from matchup_analytics.functions.times import hour_number
 from matchup_analytics.operators.quotes import QUOTE_ORDER, SERIES, usable_quotes
 from matchup_analytics.operators.sequences import with_previous
+from matchup_analytics.settings import STREAM_PERIOD
 from matchup_analytics.store.spec import ByPeriod, TableSpec
 from matchup_analytics.store.table import Table
 from matchup_analytics.streaming.archive import arrived_late
-from matchup_analytics.streaming.feed_log import PERIOD, FeedLog
+from matchup_analytics.streaming.feed_log import FeedLog
 from matchup_analytics.streaming.runner import drain
 
 MIN_MOVE = 0.03
 
-_LAYOUT = ByPeriod("fetched_at", PERIOD)
+_LAYOUT = ByPeriod("fetched_at", STREAM_PERIOD)
 _SERIES_PERIOD = [*SERIES, "period"]
 
 ALERTS = TableSpec(
@@ -45,9 +45,9 @@ def follow_line_moves(quotes: DataFrame, root: str, min_move: float = MIN_MOVE)
     """
     timely = usable_quotes(quotes).where(~arrived_late())
     polls = timely.select(
-        *SERIES, *QUOTE_ORDER, fair_home_probability().alias("fair_prob"), _LAYOUT.label().alias("period")
+        *SERIES, *QUOTE_ORDER, fair_home_probability().alias("fair_prob"), _LAYOUT.start().alias("period")
     )
-    log = FeedLog(polls, root, "line_move_log", ("quote_id",))
+    log = FeedLog(polls, root, "line_move_log", ("quote_id",), "period")
     bookends = Table.for_rows(polls, root, "line_move_bookends", ("quote_id",), _LAYOUT)
     alerts = Table(quotes.sparkSession, root, ALERTS)
 
@@ -57,7 +57,7 @@ def follow_line_moves(quotes: DataFrame, root: str, min_move: float = MIN_MOVE)
         context = bookends.read().join(touched, list(SERIES), "left_semi").join(touched, _SERIES_PERIOD, "left_anti")
         timeline = fresh.withColumn("fresh", F.lit(True)).unionByName(context.withColumn("fresh", F.lit(False)))
         judged = (
-            with_previous(timeline, SERIES, QUOTE_ORDER, hour_number("fetched_at"), ["quote_id", "fair_prob", "fresh"])
+            with_previous(timeline, SERIES, QUOTE_ORDER, ["quote_id", "fair_prob", "fresh"])
             .where("fresh OR previous.fresh")
             .selectExpr("*", "previous.quote_id AS previous_quote_id", "previous.fair_prob AS previous_prob")
         )

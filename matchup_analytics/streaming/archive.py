@@ -26,8 +26,8 @@ def archive_quotes(quotes: DataFrame, root: str) -> DataFrame:
     )
     judged = quotes.withColumn("status", status)
     sound = F.col("status").isin("ok", "suspended")
-    archive = FeedLog(judged, root, "quote_archive", ("quote_id",))
-    quarantine = FeedLog(judged, root, "quote_quarantine", ("quote_id",))
+    archive = FeedLog(judged, root, "quote_archive", ("quote_id",), "fetched_at")
+    quarantine = FeedLog(judged, root, "quote_quarantine", ("quote_id",), "fetched_at")
     belongs = {archive: sound, quarantine: ~sound}
 
     def apply(batch: DataFrame) -> None:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from matchup_analytics.ingest.prices import latest_odds
 from matchup_analytics.operators.odds import consensus
 from matchup_analytics.schemas import ODDS
+from matchup_analytics.settings import STREAM_PERIOD
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
-from matchup_analytics.streaming.feed_log import PERIOD
 from matchup_analytics.streaming.runner import drain_updates
 
 
@@ -21,8 +21,8 @@ def follow_consensus(quotes: DataFrame, root: str) -> DataFrame:
     so the feed needs no deduplication. Each batch works out again only the games that it touches.
     """
     newest = latest_odds(quotes)
-    current = Table.for_rows(newest, root, "current_quotes", ODDS.key, ByPeriod("fetched_at", PERIOD))
-    layout = ByPeriod("last_fetched_at", PERIOD)
+    current = Table.for_rows(newest, root, "current_quotes", ODDS.key, ByPeriod("fetched_at", STREAM_PERIOD))
+    layout = ByPeriod("last_fetched_at", STREAM_PERIOD)
     table = Table.for_rows(_per_game(current.read()), root, "consensus", ("game_id",), layout)
 
     def apply(updates: DataFrame) -> None:

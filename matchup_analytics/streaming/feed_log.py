@@ -1,8 +1,8 @@
 """Remembering which rows of a feed have been seen, for ever, without streaming state.
 
 With no limit on lateness, deduplicating in the state store would keep every id of the feed on the executors.
-A log in Parquet, partitioned by event time, does the same job from cheap storage: a repeated row equals its
-original, so only the partitions that a batch touches need to be looked at.
+A log in Parquet does the same job from cheap storage. A repeated row equals its original, so a batch needs
+only the log's partitions for its own months, and inside them only the files that overlap its span of time.
 """
 
 from __future__ import annotations
@@ -15,36 +15,34 @@ from pyspark.sql import functions as F
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
 
-# The stretch of event time that shares a partition in the logs and in the tables derived from them.
-PERIOD = "week"
-
 
 class FeedLog:
-    """The distinct rows of a stream that has a ``fetched_at`` column, identified by ``key``."""
+    """The distinct rows of a stream, identified by ``key`` and filed under the event time in ``time``."""
 
-    def __init__(self, stream: DataFrame, root: str, name: str, key: tuple[str, ...]):
-        self.table = Table.for_rows(stream, root, name, key, ByPeriod("fetched_at", PERIOD))
+    def __init__(self, stream: DataFrame, root: str, name: str, key: tuple[str, ...], time: str):
+        self.table = Table.for_rows(stream, root, name, key, ByPeriod(time, "month"))
+        self._time = time
 
-    def record(self, batch: DataFrame) -> list[str] | None:
-        """Append the rows not seen before, and return the partitions of the batch; ``None`` means all."""
+    def record(self, batch: DataFrame) -> DataFrame:
+        """Append the rows not seen before, and return all logged rows within the batch's span of time."""
         spec = self.table.spec
         if self.table.is_empty():
             self.table.append(batch.distinct())
-            return None
-        row_id = F.col(spec.key[0])
-        partitions, lowest, highest = batch.agg(F.collect_set(spec.partition()), F.min(row_id), F.max(row_id)).first()
-        if partitions:
-            seen = self.table.read(partitions).where(row_id.between(lowest, highest))
+            return self.table.read()
+        ends = (F.min(self._time).cast("string"), F.max(self._time).cast("string"))
+        months, *span = batch.agg(F.collect_set(spec.partition()), *ends).first()
+        in_span = F.col(self._time).between(*(F.lit(end).cast(spec.columns[self._time]) for end in span))
+        if months:
+            seen = self.table.read(months).where(in_span)
             self.table.append(batch.distinct().join(seen, list(spec.key), "left_anti"))
-        return partitions
+        return self.table.read(months).where(in_span)
 
     def complete_groups(self, batch: DataFrame, group: Sequence[str]) -> DataFrame:
         """Record a batch, and return all rows ever seen of the groups that it touches.
 
-        A group must not span partitions. Working a group out afresh from its rows is safe to repeat and
+        The group includes the time column. Working a group out afresh from its rows is safe to repeat and
         indifferent to the order of arrival.
         """
-        partitions = self.record(batch)
-        if partitions is None:
-            return self.table.read()
-        return self.table.read(partitions).join(batch.select(*group).distinct(), list(group), "left_semi")
+        if self.table.is_empty():
+            return self.record(batch)
+        return self.record(batch).join(batch.select(*group).distinct(), list(group), "left_semi")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from matchup_analytics.functions.prices import fair_home_probability
 from matchup_analytics.functions.times import floor_time
 from matchup_analytics.operators.quotes import usable_quotes, usable_ticks
+from matchup_analytics.settings import STREAM_PERIOD
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
-from matchup_analytics.streaming.feed_log import PERIOD, FeedLog
+from matchup_analytics.streaming.feed_log import FeedLog
 from matchup_analytics.streaming.runner import drain
 
 _CANDLE = ("game_id", "source", "hour_start")
@@ -54,8 +55,8 @@ def _follow_hours(
     summarise: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     prices = prices.withColumn("hour_start", floor_time("fetched_at"))
-    log = FeedLog(prices, root, f"{name}_log", row_key)
-    table = Table.for_rows(summarise(log.table.read()), root, name, group, ByPeriod("hour_start", PERIOD))
+    log = FeedLog(prices, root, f"{name}_log", row_key, "hour_start")
+    table = Table.for_rows(summarise(log.table.read()), root, name, group, ByPeriod("hour_start", STREAM_PERIOD))
 
     def apply(batch: DataFrame) -> None:
         table.replace(batch.select(*group).distinct(), summarise(log.complete_groups(batch, group)))

@@ -25,7 +25,7 @@ def follow_sessions(quotes: DataFrame, root: str, gap_minutes: int = GAP_MINUTES
     polls = quotes.where("bookmaker IS NOT NULL").select(
         "quote_id", "bookmaker", "fetched_at", floor_time("fetched_at", gap_minutes).alias("slot_start")
     )
-    log = FeedLog(polls, root, "feed_session_log", ("quote_id",))
+    log = FeedLog(polls, root, "feed_session_log", ("quote_id",), "slot_start")
     slots = Table.for_rows(_slots(log.table.read()), root, "feed_slots", _SLOT, ByPeriod("slot_start", "quarter"))
     key = ("bookmaker", "first_fetched_at")
     sessions = Table.for_rows(_sessions(slots.read(), gap_minutes), root, "feed_sessions", key)
