@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from matchup_analytics.schemas import INPUT_COLUMNS
 
@@ -19,12 +20,13 @@ DUCKDB_TYPES = {
 
 
 def connect(data_dir):
-    """A DuckDB connection with a view for each input table of the folder."""
+    """A DuckDB connection that holds the folder's input tables.
+
+    They are copied in, because DuckDB trusts Parquet statistics, and those say nothing of NaN.
+    """
     connection = duckdb.connect()
     for name in INPUT_COLUMNS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.from_arrow(pq.read_table(Path(data_dir) / f"{name}.parquet")).create(name)
     return connection
 
 

@@ -1,14 +1,20 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
+from matchup_analytics.operators.hot_keys import HOT_ROWS_SETTING
 from matchup_analytics.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny stages, on which the optimising compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -16,12 +22,49 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", config)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configured(spark):
+    """A context manager that changes session settings for a while."""
+
+    @contextmanager
+    def configure(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+    return configure
+
+
+@pytest.fixture
+def hot_keys(configured):
+    """Keys count as hot from a few rows on, and are really spread over several partitions."""
+
+    def from_rows(rows):
+        return configured({HOT_ROWS_SETTING: rows, "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+    return from_rows
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A generated data set of a few thousand games, dirty in all the usual ways."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))

@@ -17,3 +17,40 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_data(spark, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+# The number of rows from which some, but not all, of each job's keys are hot in the awkward data.
+HOT_FROM = {
+    "rolling_form": 45,
+    "rolling_form_variants": 23,
+    "upcoming_game_form": 53,
+    "season_to_date_form": 6,
+    "decayed_form": 45,
+    "rest_and_congestion": 53,
+    "head_to_head_history": 6,
+    "team_streaks": 45,
+    "game_version_history": 12,
+    "line_movement": 24,
+    "line_price_periods": 30,
+    "market_asof_consensus": 24,
+}
+
+
+@pytest.mark.parametrize("name", HOT_FROM)
+def test_with_hot_keys(spark, awkward_dir, hot_keys, name):
+    with hot_keys(HOT_FROM[name]):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"schema_check"}))
+def test_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, empty_dir, STATEMENTS[name])
+    else:
+        assert result.collect() == []
