@@ -34,19 +34,20 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matchup_analytics").setLevel(logging.INFO)
-    return arguments.action(build_session(arguments.master), arguments)
+    return arguments.action(build_session(arguments.master, dict(arguments.conf)), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="matchup-analytics", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", help="a Spark setting, which overrides this program's defaults", **pairs)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made jobs")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--data", required=True, help="a folder of Parquet inputs, or a store")
     result.add_argument("--to", help="a new folder for the whole result as Parquet; else its head is printed")
-    pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
 
     run = commands.add_parser("run", parents=[result], help="run a ready-made job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -100,8 +101,8 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _job_options(job: Callable[..., DataFrame], given: dict[str, str]) -> dict[str, Any]:
     """Convert each option to the type of its default; lists are written with commas."""
-    parameters = inspect.signature(job).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    _session, _data_dir, *optional = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
     options = {}
     for name, text in given.items():
         if name not in defaults:

@@ -9,37 +9,36 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import schedules, summaries
-from matchup_analytics.sources.responses import FAILURES
+from matchup_analytics.sources.responses import FAILURES, in_seasons
 
 
 def source_failures(
     fetches: DataFrame, files: DataFrame, directory: DataFrame, seasons: Sequence[str] = SEASONS
 ) -> DataFrame:
     """Sources that failed or never arrived, and whether another attempt made up for them."""
-    configured = F.col("src_season").isin(list(seasons))
-    schedule = schedules.parse_documents(fetches.where(configured).distinct()).selectExpr(
-        "'schedule' AS kind", "src_season", "src_team AS subject", "coalesce(failure, 'ok') AS state"
+    schedule = schedules.parse_documents(in_seasons(fetches, seasons)).selectExpr(
+        "'schedule' AS kind", "fetch_id AS response_id", "src_season", "src_team AS subject", "failure"
     )
-    summary = summaries.parse_files(files.where(configured).distinct()).selectExpr(
-        "'summary' AS kind", "src_season", "league AS subject", "coalesce(failure, 'ok') AS state"
+    summary = summaries.parse_files(in_seasons(files, seasons)).selectExpr(
+        "'summary' AS kind", "file_id AS response_id", "src_season", "league AS subject", "failure"
     )
+    # Repeats are dropped after parsing, so no body is shuffled.
+    responses = schedule.unionByName(summary).distinct()
     expected = (
         directory.selectExpr("stack(2, 'schedule', abbr, 'summary', league) AS (kind, subject)")
         .where("subject IS NOT NULL")
         .withColumn("src_season", F.explode(F.lit(list(seasons))))
-        .withColumn("state", F.lit("expected"))
     )
     source = ("kind", "src_season", "subject")
-    counts = [F.count_if(F.col("state") == reason).alias(reason) for reason in FAILURES]
+    counts = [F.count_if(F.col("failure") == reason).alias(reason) for reason in FAILURES]
     return (
-        schedule.unionByName(summary)
-        .unionByName(expected)
+        responses.unionByName(expected, allowMissingColumns=True)
         .groupBy(*source)
         .agg(
             *counts,
             F.expr("0L AS never_fetched"),
-            F.expr("bool_or(state = 'ok') AS recovered"),
-            F.expr("bool_and(state = 'expected') AS silent"),
+            F.expr("count(response_id) > count(failure) AS recovered"),
+            F.expr("count(response_id) = 0 AS silent"),
         )
         .unpivot([*source, "recovered", "silent"], [*FAILURES, "never_fetched"], "reason", "failures")
         .where("failures > 0 OR silent AND reason = 'never_fetched'")
@@ -49,15 +48,15 @@ def source_failures(
 
 def invalid_records(fetches: DataFrame, files: DataFrame) -> DataFrame:
     """Every landed record that a load could not store, with the first reason and the record's content."""
-    entries = schedules.read_entries(fetches).selectExpr(
-        "'schedule' AS kind",
-        "fetch_id AS response_id",
-        "entry_no AS record_no",
-        "fault AS reason",
-        "to_json(entry) AS content",
+    entries = schedules.flatten(schedules.parse_documents(fetches)).selectExpr(
+        "'schedule'", "fetch_id", "entry_no", "fault", "to_json(entry)"
     )
-    lines = summaries.read_lines(files).selectExpr("'summary'", "file_id", "line_no", "fault", "line")
-    return entries.union(lines).where("reason IS NOT NULL")
+    lines = summaries.flatten(summaries.parse_files(files)).selectExpr(
+        "'summary'", "file_id", "line_no", "fault", "line"
+    )
+    records = entries.union(lines).toDF("kind", "response_id", "record_no", "reason", "content")
+    # Repeats are dropped last, so only the faulty records are shuffled.
+    return records.where("reason IS NOT NULL").distinct()
 
 
 def copy_conflicts(fetches: DataFrame) -> DataFrame:

@@ -17,17 +17,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matchup_analytics.ingest.staging import STEP, stage_games, stage_team_stats
+from matchup_analytics.ingest.staging import COUNTS, STEP, stage_games, stage_team_stats, tally
 from matchup_analytics.operators.sequences import latest
 from matchup_analytics.runtime import checkpoint, concurrently, small_frame
 from matchup_analytics.settings import SEASONS
+from matchup_analytics.sources.responses import in_seasons
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.table import Table
 
 log = logging.getLogger(__name__)
 
-_COUNTS = ("rows_fetched", "rows_merged", "rows_skipped")
-
 
 class Step(NamedTuple):
     """One season of one run: the unit that is written wholly or not at all."""
@@ -57,7 +56,7 @@ class LoadReport:
 
     def outcomes(self) -> DataFrame:
         """One row per run, table and season."""
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        counts = ", ".join(f"{name} bigint" for name in COUNTS)
         schema = f"run_no int, target string, season string, outcome string, {counts}"
         return small_frame(self._staged.sparkSession, self.steps, schema)
 
@@ -139,34 +138,24 @@ class _Load:
         self.table = table
         self.target = table.spec.name
         self.seasons = list(dict.fromkeys(seasons))
-        self.staged = checkpoint(stage(responses.where(F.col("src_season").isin(self.seasons))))
-        # The bare responses are added so that a run shows up even if nothing in it was asked for.
-        tallies = (
-            self.staged.unionByName(responses.select(*STEP), allowMissingColumns=True)
-            .groupBy(*STEP)
-            .agg(
-                *(F.sum(name).alias(name) for name in _COUNTS),
-                F.min("fault").alias("fault"),
-                F.count("skipped").alias("failures"),
-                F.min("skipped").alias("first_failure"),
-            )
-            .fillna(0, list(_COUNTS))
-        )
+        self.staged = checkpoint(stage(in_seasons(responses, self.seasons)))
+        # The bare run numbers are added so that a run shows up even if nothing in it was asked for.
+        tallies = tally(self.staged.unionByName(responses.select("run_no"), allowMissingColumns=True))
         self.tallies: dict[Step, Row] = {Step(row.run_no, row.src_season): row for row in tallies.collect()}
 
     def judge(self, step: Step) -> Outcome:
         """Decide whether a step that was reached may be written, and report what is wrong with it."""
         outcome = partial(Outcome, step.run_no, self.target, step.season)
-        tally = self.tallies.get(step)
-        if tally is None:
+        found = self.tallies.get(step)
+        if found is None:
             return outcome("committed", 0, 0, 0)
         where = f"Run {step.run_no}, {self.target}, season {step.season}"
-        if tally.failures:
-            log.warning("%s: skipped %d responses, first %s", where, tally.failures, tally.first_failure.asDict())
-        if tally.fault:
-            log.error("%s: the run ends at an invalid record, %s", where, tally.fault.asDict())
+        if found.failures:
+            log.warning("%s: skipped %d responses, first %s", where, found.failures, found.first_failure.asDict())
+        if found.fault:
+            log.error("%s: the run ends at an invalid record, %s", where, found.fault.asDict())
             return outcome("failed")
-        return outcome("committed", *(tally[name] for name in _COUNTS))
+        return outcome("committed", *(found[name] for name in COUNTS))
 
     def commit(self, steps: Sequence[Step]) -> None:
         """Write valid steps, given in order; where they disagree, the later one wins."""

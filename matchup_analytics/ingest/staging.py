@@ -19,12 +19,13 @@ from matchup_analytics.sources import schedules, summaries
 from matchup_analytics.sources.directory import listed_teams
 
 STEP = ("run_no", "src_season")
+COUNTS = ("rows_fetched", "rows_merged", "rows_skipped")
 
 
 def stage_games(fetches: DataFrame, directory: DataFrame) -> DataFrame:
     """The first final regular-season copy of each game per step, from the schedules of listed teams."""
     listed = listed_teams(directory).selectExpr("team AS src_team", "list_pos")
-    entries = schedules.flatten(schedules.parse_documents(fetches.join(listed, "src_team").distinct()))
+    entries = schedules.flatten(schedules.parse_documents(fetches.distinct().join(listed, "src_team")))
     values = [name for name in GAMES.columns if name != "game_id"]
     fault = _fault("list_pos", "fetch_id", "entry_no", F.to_json("entry"))
     copy = F.struct("list_pos", "fetch_id", "entry_no", *values, fault.alias("fault"))
@@ -70,6 +71,16 @@ def stage_team_stats(files: DataFrame) -> DataFrame:
     return as_season_rows(reduced)
 
 
+def tally(staged: DataFrame) -> DataFrame:
+    """One row per step: its counts, its first ``fault``, and its number of ``failures`` with the first of them."""
+    return staged.groupBy(*STEP).agg(
+        *(F.sum(name).alias(name) for name in COUNTS),
+        F.min("fault").alias("fault"),
+        F.count("skipped").alias("failures"),
+        F.min("skipped").alias("first_failure"),
+    )
+
+
 def as_season_rows(lines: DataFrame) -> DataFrame:
     """Give summary lines the key and types of stored statistics. Counts are truncated toward zero."""
     counts = {name: F.col(name).try_cast("int") for name in summaries.COUNTS}

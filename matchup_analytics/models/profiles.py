@@ -14,6 +14,8 @@ from matchup_analytics.operators.neighbours import ROWS_PER_TILE, nearest_of_oth
 from matchup_analytics.operators.season import METRICS, season_rows, team_metrics
 from matchup_analytics.runtime import checkpoint_and_measure
 
+_SEEDING_STEPS = (2, 5, 10, 20)
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -50,12 +52,20 @@ def style_clusters(profiles: Profiles, k: int = 4, seed: int = 1) -> DataFrame:
     """Each team-season's k-means cluster, and its distance to the mean of that cluster's rows."""
     if not profiles.size:
         return profiles.points.selectExpr("season", "team", "0 AS cluster", "0D AS distance")
-    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster")
-    points = profiles.points.withColumn("features", array_to_vector("point"))
-    members = k_means.fit(points).transform(points)
-    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(profiles.dimensions)))
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(profiles.dimensions))
-    centres = members.groupBy("cluster").agg(centre.alias("centre"))
+    points, axes = profiles.points.withColumn("features", array_to_vector("point")), range(profiles.dimensions)
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre")
+    # Among many copies a start can miss a rare point and leave a cluster empty; a more thorough one follows.
+    for steps in _SEEDING_STEPS:
+        k_means = KMeans(k=k, seed=seed, initSteps=steps, maxIter=100, tol=2e-3, predictionCol="cluster")
+        members = k_means.fit(points).transform(points)
+        centres, found = checkpoint_and_measure(
+            members.groupBy("cluster").agg(centre, F.expr("min(point) < max(point) AS varied")),
+            clusters=F.count("*"),
+            divisible=F.bool_or("varied"),
+        )
+        if found["clusters"] == k or not found["divisible"]:
+            break
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
     # There are only k centres, whatever the size of the data.
     return members.join(F.broadcast(centres), "cluster").selectExpr(
         "season", "team", "cluster", f"sqrt({squares}) AS distance"

@@ -62,4 +62,6 @@ def hot_games(quotes: DataFrame, min_share: float = 0.0045) -> DataFrame:
         .agg(F.count("*").alias("estimated_rows"))
     )
     weeks = counts.groupBy("week_start").agg(F.sum("estimated_rows").alias("week_rows"))
-    return counts.join(weeks, "week_start").where(F.col("estimated_rows") >= F.col("week_rows") * min_share)
+    # The calendar bounds the number of weeks.
+    shares = counts.join(F.broadcast(weeks), "week_start")
+    return shares.where(F.col("estimated_rows") >= F.col("week_rows") * min_share)

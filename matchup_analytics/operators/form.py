@@ -70,14 +70,12 @@ def rolling_form(games: DataFrame, window: int = FORM_WINDOW, team: str | None =
 
 def form_variants(games: DataFrame, windows: Sequence[int] = (5, 10, 20)) -> DataFrame:
     """Form for several window sizes, over all games and over those on the same side, home or away."""
-    overall = with_forms(results(games), windows).withColumnRenamed("forms", "overall")
     appearance = ("game_id", "team", "perspective")
-    return (
-        with_forms(overall, windows, ("team", "perspective"))
-        .selectExpr(*appearance, "stack(2, 'all', overall, 'same_side', forms) AS (scope, forms)")
-        .selectExpr(*appearance, "scope", "inline(forms)")
-        .select(*appearance, "window_size", "scope", *FORM_COLUMNS)
+    overall, same_side = (
+        with_forms(results(games), windows, by).selectExpr(*appearance, f"'{scope}' AS scope", "inline(forms)")
+        for scope, by in (("all", ["team"]), ("same_side", ["team", "perspective"]))
     )
+    return overall.union(same_side).select(*appearance, "window_size", "scope", *FORM_COLUMNS)
 
 
 def both_forms(log: DataFrame, game_columns: Sequence[str], window: int = FORM_WINDOW) -> DataFrame:

@@ -29,14 +29,15 @@ _APPEARANCE = ("game_id", "perspective", "team")
 
 def season_to_date(games: DataFrame) -> DataFrame:
     """Each team's record and goal rates in the season so far, before each of its completed games."""
-    before = _earlier_dates("team", "season")
+    group = ("team", "season")
+    before = _earlier_dates(*group)
     values = {
         "games_before": _total("team_win_count", before),
         "wins_before": _total("team_win_sum", before),
         "gf_per_game": _mean("goals_for", before),
         "ga_per_game": _mean("goals_against", before),
     }
-    annotated = _over_amounts(results(games), ["team", "season"], _RESULT_AMOUNTS, lambda rows: rows.withColumns(values))
+    annotated = _over_amounts(results(games), group, _RESULT_AMOUNTS, lambda rows: rows.withColumns(values))
     return annotated.select(*_APPEARANCE, "season", *values)
 
 

@@ -153,10 +153,10 @@ def _by_key(
         return within(part.withColumn("repeats", repeats).where("NOT repeats").drop("repeats"), key)
 
     def hot(part: DataFrame) -> DataFrame:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Range borders are drawn anew on every evaluation; the checkpoint pins them down.
-        ranges = part.distinct().repartitionByRange(*key, *order)
+        ranges = part.distinct().repartitionByRange(tasks, *key, *order)
         sliced = checkpoint(ranges.withColumn("slice", F.spark_partition_id()))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return across(sliced, within(sliced.repartitionById(tasks, "slice"), [*key, "slice"]))
 
     return split_hot_keys(rows, key, ordinary, hot)

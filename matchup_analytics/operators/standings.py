@@ -10,6 +10,7 @@ from matchup_analytics.operators.games import appearances, completed, contests,
 from matchup_analytics.operators.sequences import latest
 from matchup_analytics.runtime import checkpoint
 from matchup_analytics.sources.directory import with_league
+from matchup_analytics.sources.summaries import LINE_ORDER
 
 POINTS_PER_WIN = 2
 POINTS_PER_OVERTIME_LOSS = 1
@@ -112,8 +113,8 @@ def schedule_strength(games: DataFrame) -> DataFrame:
 def situation_splits(lines: DataFrame) -> DataFrame:
     """Summary lines spread into even-strength and special-teams columns; the newest line of each counts."""
     wanted = lines.where(F.isnotnull("team") & F.col("situation").isin(EVEN_STRENGTH, POWER_PLAY, PENALTY_KILL))
-    key, order = ["season", "team", "situation"], ["run_no", "file_id", "line_no"]
-    newest = latest(wanted.select(*key, *order, "goals_for", "goals_against", "xgf_pct"), key, order)
+    key = ["season", "team", "situation"]
+    newest = latest(wanted.select(*key, *LINE_ORDER, "goals_for", "goals_against", "xgf_pct"), key, LINE_ORDER)
 
     def during(situation: str, measure: str) -> Column:
         return F.max(F.when(F.col("situation") == situation, F.col(measure)))

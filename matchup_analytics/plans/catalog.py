@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from matchup_analytics.plans import features, loading, maintenance, markets, modelling, reports, streams
+from matchup_analytics.plans import features, loading, maintenance, markets, modelling, reports, steps, streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loading, maintenance, reports, features, markets, modelling, streams)
+    for module in (loading, maintenance, reports, features, markets, modelling, streams, steps)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

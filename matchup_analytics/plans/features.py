@@ -32,11 +32,6 @@ def feature_null_audit(
     return season.null_audit(season.season_features(*_games_and_stats(spark, data_dir)), features)
 
 
-def games_played(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every team's completed home, away and total games per season."""
-    return season.game_counts(read_input(spark, data_dir, "games"))
-
-
 def per_game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each statistics row its team's game counts and its goals for and against per game."""
     return season.team_metrics(*_games_and_stats(spark, data_dir)).select(

@@ -12,7 +12,7 @@ _METRIC_DIFFS = ", ".join(f"home.{name} - away.{name} AS {name}_diff" for name i
 _FORM_SIDES = ", ".join(f"{side}.{name} AS {side}_{name}" for side in ("home", "away") for name in _FORM)
 _FORM_DIFFS = ", ".join(f"home.{name} - away.{name} AS {name}_diff" for name in _RATES)
 
-GAMES_PLAYED = f"""
+GAME_COUNTS = f"""
 SELECT season, team, count(*) FILTER (perspective = 'home') AS home_games,
        count(*) FILTER (perspective = 'away') AS away_games, count(*) AS games_played
 FROM ({RESULTS}) GROUP BY season, team
@@ -23,7 +23,7 @@ SELECT game_id, team, season, home_games, away_games, games_played,
        goals_for / games_played AS gf_per_game, goals_against / games_played AS ga_per_game,
        if(isnan(cf_pct), NULL, cf_pct) AS cf_pct, if(isnan(xgf_pct), NULL, xgf_pct) AS xgf_pct,
        nullif(hdcf / nullif(hdcf + hdca, 0), 'NaN') AS hdcf_pct
-FROM team_game_stats LEFT JOIN ({GAMES_PLAYED}) USING (season, team)
+FROM team_game_stats LEFT JOIN ({GAME_COUNTS}) USING (season, team)
 """
 
 PER_GAME_RATES = f"SELECT * EXCLUDE (cf_pct, xgf_pct, hdcf_pct) FROM ({TEAM_METRICS})"

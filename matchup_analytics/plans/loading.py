@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.ingest import diagnostics, loads, staging
+from matchup_analytics.ingest import diagnostics, loads
 from matchup_analytics.operators import season
 from matchup_analytics.runtime import concurrently, output_folder
-from matchup_analytics.schemas import GAMES, TEAM_GAME_STATS
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import schedules, summaries
-from matchup_analytics.sources.directory import listed_teams
 from matchup_analytics.sources.inputs import read_input, read_inputs, working_store
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.table import save
@@ -83,50 +81,14 @@ def season_features_from_sources(
     return season.season_features(games.read(), stats.read())
 
 
-def scan_team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the directory's teams once each, in the order in which their schedules take precedence."""
-    return listed_teams(read_input(spark, data_dir, "team_directory")).orderBy("list_pos")
-
-
 def scan_schedule_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all readable schedules into typed entries, unfinished and non-regular games included."""
-    return _entries(spark, data_dir).select(*schedules.ENTRY_COLUMNS)
-
-
-def filter_final_regular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the schedule entries that a load considers: final regular-season games."""
-    return _entries(spark, data_dir).where("eligible").select(*schedules.ENTRY_COLUMNS)
-
-
-def normalize_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every storable schedule entry as the games row that it would become."""
-    storable = _entries(spark, data_dir).where("eligible AND fault IS NULL")
-    return storable.select("fetch_id", "entry_no", *GAMES.columns)
-
-
-def dedup_games(spark: SparkSession, data_dir: str, seasons: Sequence[str] = SEASONS) -> DataFrame:
-    """Show the copy of each game that a load keeps per run and season, with its fault if it has one."""
-    fetches, directory = read_inputs(spark, data_dir, "schedule_fetches", "team_directory")
-    staged = staging.stage_games(fetches.where(F.col("src_season").isin(list(seasons))), directory)
-    return staged.where("rows_merged > 0").selectExpr(
-        *staging.STEP, *GAMES.columns, "rows_fetched AS copies", "fault.reason AS fault"
-    )
+    return schedules.read_entries(read_input(spark, data_dir, "schedule_fetches")).select(*schedules.ENTRY_COLUMNS)
 
 
 def scan_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all readable season summaries, each by its own header, into typed lines."""
-    return _lines(spark, data_dir).select(*summaries.LINE_COLUMNS)
-
-
-def filter_situation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the summary lines that a load considers: totals over all situations."""
-    return _lines(spark, data_dir).where("eligible").select(*summaries.LINE_COLUMNS)
-
-
-def normalize_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every storable summary line as the statistics row that it would become."""
-    storable = _lines(spark, data_dir).where("eligible AND fault IS NULL")
-    return staging.as_season_rows(storable).select("file_id", "line_no", *TEAM_GAME_STATS.columns)
+    return summaries.read_lines(read_input(spark, data_dir, "summary_files")).select(*summaries.LINE_COLUMNS)
 
 
 def source_failures(spark: SparkSession, data_dir: str, seasons: Sequence[str] = SEASONS) -> DataFrame:
@@ -145,11 +107,3 @@ def invalid_source_records(spark: SparkSession, data_dir: str, output_dir: str |
 def schedule_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find games whose final copies disagree within one run."""
     return diagnostics.copy_conflicts(read_input(spark, data_dir, "schedule_fetches"))
-
-
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedules.read_entries(read_input(spark, data_dir, "schedule_fetches"))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.read_lines(read_input(spark, data_dir, "summary_files"))

@@ -8,8 +8,6 @@ from matchup_analytics.sources.summaries import COUNTS, FIELDS, LINE_COLUMNS, ME
 
 CONFIGURED_SEASONS = f"SELECT unnest({list(SEASONS)}) AS src_season"
 
-SCAN_TEAM_DIRECTORY = f"{LISTED_TEAMS} ORDER BY list_pos"
-
 _DOCUMENTS = """
 SELECT *, CASE WHEN http_status = 200 AND json_valid(body)
           THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END AS document
@@ -43,20 +41,13 @@ FROM fields
 
 SCAN_SCHEDULE_JSON = f"SELECT {', '.join(ENTRY_COLUMNS)} FROM ({SCHEDULE_ENTRIES})"
 
-FILTER_FINAL_REGULAR = f"{SCAN_SCHEDULE_JSON} WHERE eligible"
-
-NORMALIZE_GAMES = f"""
-SELECT fetch_id, entry_no, {GAME_COLUMNS} FROM ({SCHEDULE_ENTRIES}) WHERE eligible AND fault IS NULL
-"""
-
 REQUESTED_ENTRIES = f"""
 SELECT * FROM ({SCHEDULE_ENTRIES}) JOIN ({LISTED_TEAMS}) ON team = src_team
 WHERE src_season IN ({CONFIGURED_SEASONS})
 """
 
-DEDUP_GAMES = f"""
-SELECT run_no, src_season, {GAME_COLUMNS},
-       count(*) OVER (PARTITION BY run_no, src_season, game_id) AS copies, fault
+KEPT_GAMES = f"""
+SELECT *, count(*) OVER (PARTITION BY run_no, src_season, game_id) AS copies
 FROM ({REQUESTED_ENTRIES}) WHERE eligible
 QUALIFY row_number() OVER (PARTITION BY run_no, src_season, game_id ORDER BY list_pos, fetch_id, entry_no) = 1
 """
@@ -94,20 +85,16 @@ FROM (SELECT *, {_NUMBERS} FROM (SELECT *, {_TEXTS}
 
 SCAN_SEASON_CSV = f"SELECT {', '.join(LINE_COLUMNS)} FROM ({_SUMMARY_LINES})"
 
-FILTER_SITUATION = f"{SCAN_SEASON_CSV} WHERE situation = 'all'"
-
-_TEAM_TOTALS = f"""
+TEAM_TOTALS = f"""
 SELECT run_no, src_season, fault, file_id, line_no, season || '_' || team AS game_id, team, season,
        NULL::BOOLEAN AS is_home, {", ".join(f"trunc({name})::INT AS {name}" for name in COUNTS)},
        cf_pct, xgf_pct, hdcf, hdca
 FROM ({_SUMMARY_LINES}) WHERE situation = 'all' AND team IS NOT NULL
 """
 
-NORMALIZE_TEAM_STATS = f"SELECT * EXCLUDE (run_no, src_season, fault) FROM ({_TEAM_TOTALS}) WHERE fault IS NULL"
-
 _NO_FAULT_SO_FAR = "count(fault) OVER (PARTITION BY run_no ORDER BY src_season) = 0"
 
-_LOADED_GAMES = f"SELECT * FROM ({DEDUP_GAMES}) QUALIFY {_NO_FAULT_SO_FAR}"
+_LOADED_GAMES = f"SELECT * FROM ({KEPT_GAMES}) QUALIFY {_NO_FAULT_SO_FAR}"
 
 _LAST_GAME = "row_number() OVER (PARTITION BY game_id ORDER BY run_no DESC NULLS LAST, src_season DESC) = 1"
 
@@ -116,7 +103,7 @@ SELECT {GAME_COLUMNS} FROM (SELECT * FROM games UNION ALL BY NAME ({_LOADED_GAME
 """
 
 _LOADED_STATS = f"""
-SELECT * FROM ({_TEAM_TOTALS}) WHERE src_season IN ({CONFIGURED_SEASONS}) QUALIFY {_NO_FAULT_SO_FAR}
+SELECT * FROM ({TEAM_TOTALS}) WHERE src_season IN ({CONFIGURED_SEASONS}) QUALIFY {_NO_FAULT_SO_FAR}
 """
 
 _LAST_LINE = """row_number() OVER (
@@ -147,30 +134,36 @@ FROM (SELECT 'stopped' AS phase, * FROM stopped UNION ALL SELECT 'finished', * F
 GROUP BY phase, season
 """
 
+STEP_COUNTS = f"""
+SELECT run_no, 'team_game_stats' AS target, src_season, count(*) AS fetched,
+       count(team) FILTER (situation = 'all') AS merged,
+       count(*) FILTER (situation = 'all' AND team IS NULL) AS skipped
+FROM ({_SUMMARY_LINES}) GROUP BY ALL
+UNION ALL
+SELECT run_no, 'games', src_season, count(*), count(DISTINCT [game_id]) FILTER (eligible),
+       count(*) FILTER (eligible) - count(DISTINCT [game_id]) FILTER (eligible)
+FROM ({REQUESTED_ENTRIES}) GROUP BY ALL
+"""
+
+STEP_FAULTS = f"""
+SELECT run_no, 'team_game_stats' AS target, src_season, first(fault ORDER BY file_id, line_no) AS fault
+FROM ({TEAM_TOTALS}) WHERE fault IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT run_no, 'games', src_season, first(fault ORDER BY list_pos, fetch_id, entry_no)
+FROM ({KEPT_GAMES}) WHERE fault IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 INGEST_ALL = f"""
 WITH runs AS (SELECT run_no FROM schedule_fetches UNION SELECT run_no FROM summary_files),
 steps AS (
     SELECT *, unnest({list(SEASONS)}) AS src_season
     FROM (SELECT run_no, unnest(['team_game_stats', 'games']) AS target FROM runs)),
-counts AS (
-    SELECT run_no, 'team_game_stats' AS target, src_season, count(*) AS fetched,
-           count(team) FILTER (situation = 'all') AS merged,
-           count(*) FILTER (situation = 'all' AND team IS NULL) AS skipped
-    FROM ({_SUMMARY_LINES}) GROUP BY ALL
-    UNION ALL
-    SELECT run_no, 'games', src_season, count(*), count(DISTINCT game_id) FILTER (eligible),
-           count(*) FILTER (eligible) - count(DISTINCT game_id) FILTER (eligible)
-    FROM ({REQUESTED_ENTRIES}) GROUP BY ALL),
-faults AS (
-    SELECT run_no, 'team_game_stats' AS target, src_season, min(fault) AS fault
-    FROM ({_TEAM_TOTALS}) GROUP BY ALL
-    UNION ALL SELECT run_no, 'games', src_season, min(fault) FROM ({DEDUP_GAMES}) GROUP BY ALL),
 judged AS (
     SELECT *, CASE WHEN count(fault) OVER (PARTITION BY run_no ORDER BY target DESC, src_season
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 THEN 'not_reached'
                    WHEN fault IS NOT NULL THEN 'failed' ELSE 'committed' END AS outcome
-    FROM steps LEFT JOIN counts USING (run_no, target, src_season)
-               LEFT JOIN faults USING (run_no, target, src_season))
+    FROM steps LEFT JOIN ({STEP_COUNTS}) USING (run_no, target, src_season)
+               LEFT JOIN ({STEP_FAULTS}) USING (run_no, target, src_season))
 SELECT run_no, target, src_season AS season, outcome,
        if(outcome = 'committed', coalesce(fetched, 0), NULL) AS rows_fetched,
        if(outcome = 'committed', coalesce(merged, 0), NULL) AS rows_merged,

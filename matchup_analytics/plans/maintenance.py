@@ -57,11 +57,6 @@ def delete_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.delete_games(read_input(spark, data_dir, "game_removals"))
 
 
-def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the bookmaker feed to its newest quote per game and bookmaker, without writing anything."""
-    return prices.latest_odds(read_input(spark, data_dir, "odds_quotes"))
-
-
 def upsert_latest_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each bookmaker's newest quote per game into the odds table."""
     table = working_store(spark, data_dir, output_dir, "odds")["odds"]

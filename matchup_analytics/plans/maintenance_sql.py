@@ -5,8 +5,7 @@ from matchup_analytics.plans.shared_sql import (
     CORRECTED_GAMES,
     GAME_COLUMNS,
     HAS_REQUIRED_COLUMNS,
-    KEYED_QUOTES,
-    NEWEST_QUOTE,
+    NEWEST_ODDS,
     STORABLE_SUBMISSIONS,
 )
 from matchup_analytics.schemas import STORED_TABLES
@@ -48,14 +47,9 @@ DELETE_BY_KEY = " UNION ALL ".join(
     for name in STORED_TABLES
 )
 
-LATEST_QUOTES = f"""
-SELECT game_id, bookmaker, home_ml, away_ml, home_implied_prob, away_implied_prob, fetched_at
-FROM ({KEYED_QUOTES}) QUALIFY {NEWEST_QUOTE}
-"""
-
 UPSERT_LATEST_ODDS = f"""
 SELECT * EXCLUDE (is_stored)
-FROM (SELECT *, true AS is_stored FROM odds UNION ALL SELECT *, false FROM ({LATEST_QUOTES}))
+FROM (SELECT *, true AS is_stored FROM odds UNION ALL SELECT *, false FROM ({NEWEST_ODDS}))
 QUALIFY row_number() OVER (PARTITION BY game_id, bookmaker ORDER BY fetched_at DESC, is_stored) = 1
 """
 

@@ -12,7 +12,8 @@ from matchup_analytics.plans.shared_sql import (
 
 CONSENSUS_ODDS = """
 SELECT game_id, avg(if(isnan(home_implied_prob), NULL, home_implied_prob)) AS home_implied_prob,
-       avg(if(isnan(away_implied_prob), NULL, away_implied_prob)) AS away_implied_prob, count(DISTINCT bookmaker) AS num_bookmakers
+       avg(if(isnan(away_implied_prob), NULL, away_implied_prob)) AS away_implied_prob,
+       count(DISTINCT bookmaker) AS num_bookmakers
 FROM odds GROUP BY game_id
 """
 

@@ -54,3 +54,8 @@ WHERE game_id IS NOT NULL AND source IS NOT NULL AND home_prob BETWEEN 0 AND 1
 
 NEWEST_QUOTE = """row_number() OVER (
     PARTITION BY game_id, bookmaker ORDER BY fetched_at DESC, quote_id DESC) = 1"""
+
+NEWEST_ODDS = f"""
+SELECT game_id, bookmaker, home_ml, away_ml, home_implied_prob, away_implied_prob, fetched_at
+FROM ({KEYED_QUOTES}) QUALIFY {NEWEST_QUOTE}
+"""

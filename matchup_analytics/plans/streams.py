@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchup_analytics.runtime import output_folder
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources.inputs import read_input, stream_input, working_store
+from matchup_analytics.sources.responses import in_seasons
 from matchup_analytics.streaming import alerts, archive, consensus, games, hourly, sessions
 
 
@@ -18,7 +18,7 @@ def stream_ingest_games(
 ) -> DataFrame:
     """Keep the games table current from newly landed schedules, late corrections included."""
     store = working_store(spark, data_dir, output_dir, "games")
-    fetches = stream_input(spark, data_dir, "schedule_fetches").where(F.col("src_season").isin(list(seasons)))
+    fetches = in_seasons(stream_input(spark, data_dir, "schedule_fetches"), seasons)
     directory = read_input(spark, data_dir, "team_directory")
     return games.follow_schedules(fetches, directory, store["games"], store.root)
 

@@ -1,10 +1,10 @@
 """What the streaming jobs' tables hold once all input has arrived, in DuckDB SQL."""
 
 from matchup_analytics.plans.loading_sql import REQUESTED_ENTRIES
-from matchup_analytics.plans.maintenance_sql import LATEST_QUOTES
 from matchup_analytics.plans.shared_sql import (
     CORRECTED_GAMES,
     GAME_COLUMNS,
+    NEWEST_ODDS,
     PRICED_QUOTES,
     RESULTS,
     USABLE_QUOTES,
@@ -43,7 +43,7 @@ FROM ({PRICED_QUOTES}) GROUP BY ALL
 STREAM_CONSENSUS_ODDS = f"""
 SELECT game_id, avg(home_implied_prob) AS home_implied_prob, avg(away_implied_prob) AS away_implied_prob,
        count(*) AS num_bookmakers, max(fetched_at) AS last_fetched_at
-FROM ({LATEST_QUOTES}) GROUP BY game_id
+FROM ({NEWEST_ODDS}) GROUP BY game_id
 """
 
 STREAM_LINE_MOVE_ALERTS = f"""

@@ -108,6 +108,7 @@ def _replay(games: pd.DataFrame, rules: EloRules) -> pd.DataFrame:
     rating[sides] = before
     for today in np.split(np.arange(len(games)), np.flatnonzero(np.diff(games["day"])) + 1):
         before[:, today] = rating[sides[:, today]]
-        move = rules.k_factor * (home_win[today] - rules.expected(*before[:, today]))
+        with np.errstate(over="ignore"):
+            move = rules.k_factor * (home_win[today] - rules.expected(*before[:, today]))
         np.add.at(rating, sides[:, today], [move, -move])
     return games.assign(home_rating=before[0], away_rating=before[1])

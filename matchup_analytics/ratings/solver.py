@@ -145,9 +145,10 @@ def _solve_with_joins(pairings: DataFrame, outcome: str, saturating: bool) -> Da
             .agg(
                 F.expr("sum(surplus) AS residual"),
                 F.expr("sum(surplus) / sum(stiffness) AS scaled"),
-                F.expr(f"sum(if(opponent IS NULL, {_TOLERANCE} * stiffness, {_NOISE_PER_MEETING} * meetings)) AS slack"),
+                F.expr("sum(if(opponent IS NULL, stiffness, 0)) AS anchor"),
+                F.expr("sum(meetings) AS meetings"),
             ),
-            unsettled=F.expr("count_if(abs(residual) > slack)"),
+            unsettled=F.expr(f"count_if(abs(residual) > {_TOLERANCE} * anchor + {_NOISE_PER_MEETING} * meetings)"),
             progress=F.expr("sum(scaled * residual)"),
             novelty=F.expr("sum(scaled * (residual - old_residual))"),
             old_slope=F.expr("sum(residual * direction)"),

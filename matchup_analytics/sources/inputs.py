@@ -46,9 +46,9 @@ def stream_input(
 
 
 def working_store(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> Store:
-    """A store for a job to change. The named tables start as copies of the inputs, unless they exist."""
+    """A store for a job to change. Of the named tables, new ones start as copies of the inputs, if there are any."""
     store = Store(spark, output_folder(spark, output_dir))
-    return store.seed({name: read_input(spark, data_dir, name) for name in names})
+    return store.seed({name: read_input(spark, data_dir, name) for name in names if has_input(spark, data_dir, name)})
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -5,6 +5,8 @@ The landing folder is laid out as follows::
     teams.json
     schedules/run_no=1/src_season=20242025/src_team=ABC/<any name>.json
     summaries/run_no=1/src_season=20242025/league=L1/<any name>.csv
+
+Put a correction into a later run: among several files in one folder, the order is stable but arbitrary.
 """
 
 from __future__ import annotations

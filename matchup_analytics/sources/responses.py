@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HTTP_OK = 200
@@ -10,6 +12,11 @@ HTTP_OK = 200
 FAILURES = ("no_response", "http_error", "unreadable")
 
 
+def in_seasons(responses: DataFrame, seasons: Sequence[str]) -> DataFrame:
+    """The responses to requests for these seasons."""
+    return responses.where(F.col("src_season").isin(list(seasons)))
+
+
 def delivered_body() -> Column:
     """The body of a successful response. That of any other is not trusted, however good it looks."""
     return F.when(F.col("http_status") == HTTP_OK, F.col("body"))

@@ -27,6 +27,9 @@ MEASURES = (*COUNTS, "cf_pct", "xgf_pct", "hdcf", "hdca")
 # The situation whose line holds a team's totals.
 ALL_SITUATIONS = "all"
 
+# Where lines restate each other, the last in this order holds.
+LINE_ORDER = ("run_no", "file_id", "line_no")
+
 LINE_COLUMNS = ("file_id", "line_no", "run_no", "season", "league", "team", "situation", *MEASURES)
 
 

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import checkpoint, small_frame
+from matchup_analytics.runtime import checkpoint, concurrently, small_frame
 from matchup_analytics.store.files import Folder
 from matchup_analytics.store.spec import ByPeriod, BySeason, TableSpec, ddl
 
@@ -35,9 +35,11 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, f"{root}/{spec.name}")
-        if not self._version_files():
+        if published := [name for name in self._folder.names_in(_VERSIONS) if name.endswith(".json")]:
+            self._known = json.loads(self._folder.read_text(f"{_VERSIONS}/{published[-1]}"))
+            spec.require(self._known["definition"]["columns"])
+        else:
             self._publish({"number": 0, "definition": _definition(spec), "partitions": {}, "progress": None})
-        spec.require(self.definition["columns"])
 
     @classmethod
     def for_rows(
@@ -103,26 +105,28 @@ class Table:
     def upsert(self, rows: DataFrame, progress: Any = None) -> None:
         """Add rows or replace those with the same key, saving ``progress`` in the same commit."""
         batch = checkpoint(self._fit(rows))
-        offender = (
+        offenders = (
             batch.groupBy(*self.spec.key)
             .agg(F.count("*").alias("copies"), F.bool_or(self.spec.lacks_required()).alias("incomplete"))
             .where("copies > 1 OR incomplete")
-            .first()
         )
-        if offender:
+        if offender := offenders.first():
             raise ConstraintError(f"Batch for table {self.spec.name} refused: {offender.asDict()}")
-        self._replace(batch.select(*self.spec.key), batch, progress)
+        if self.is_empty():
+            self._commit(self._current(), batch, retired=(), progress=progress)
+        else:
+            self._replace(batch.select(*self.spec.key), batch, progress)
 
     def delete(self, matches: DataFrame) -> None:
         """Remove the rows that equal a row of ``matches`` in all of its columns."""
         self._replace(matches, None)
 
     def replace(self, matches: DataFrame, rows: DataFrame) -> None:
-        """Delete by ``matches`` and add ``rows``, in one commit."""
+        """Delete by ``matches`` and add ``rows`` in one commit. The caller sees to it that keys stay unique."""
         if self.is_empty():
             self.append(rows)
         else:
-            self._replace(matches, checkpoint(self._fit(rows)))
+            self._replace(*concurrently(self.spark, checkpoint, [matches, self._fit(rows)]))
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
@@ -196,14 +200,15 @@ class Table:
         names = [name for name in self._folder.names_in(write) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._folder.names_in(_VERSIONS) if name.endswith(".json")]
-
     def _current(self) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{_VERSIONS}/{self._version_files()[-1]}"))
+        """The latest version, which another handle on this table may have published."""
+        while self._folder.contains(newer := _version_file(self._known["number"] + 1)):
+            self._known = json.loads(self._folder.read_text(newer))
+        return self._known
 
-    def _publish(self, version: Mapping[str, Any]) -> None:
+    def _publish(self, version: dict[str, Any]) -> None:
         self._folder.write_new_text(_version_file(version["number"]), json.dumps(version, indent=1))
+        self._known = version
 
 
 def save(
@@ -222,7 +227,7 @@ def _version_file(number: int) -> str:
 def _definition(spec: TableSpec) -> dict[str, Any]:
     return {
         "columns": dict(spec.columns),
-        "key": spec.key,
-        "required": spec.required,
+        "key": list(spec.key),
+        "required": list(spec.required),
         "defaults": dict(spec.defaults),
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.submissions import latest_submitted
@@ -46,7 +46,8 @@ def follow_schedules(fetches: DataFrame, directory: DataFrame, games: Table, roo
         origin = F.struct(*_FETCH_ORDER)
         known = origins.read().select("game_id", origin.alias("known"))
         # An equal origin passes, so a batch that is repeated after a failure still reaches the games table.
-        winners = checkpoint(offered.join(known, "game_id", "left").where(F.isnull("known") | (origin >= F.col("known"))))
+        is_newest = F.isnull("known") | (origin >= F.col("known"))
+        winners = checkpoint(offered.join(known, "game_id", "left").where(is_newest))
         for table in (origins, games):
             table.replace(winners.select("game_id"), winners)
 
@@ -79,13 +80,20 @@ def follow_team_form(submissions: DataFrame, games: Table, root: str, window: in
 
 def _newest_games(fetches: DataFrame) -> DataFrame:
     """Each game as the newest sound fetch has it. Within a fetch, its first eligible entry counts."""
-    entries = (
-        schedules.flatten(schedules.parse_documents(fetches.distinct()))
+    # One shuffle by fetch serves both windows, and neither spans more than a single document.
+    copy_no = F.row_number().over(Window.partitionBy("fetch_id", "game_id").orderBy("entry_no"))
+    problem = F.min(F.coalesce("failure", "fault")).over(Window.partitionBy("fetch_id"))
+    kept = (
+        schedules.flatten(schedules.parse_documents(fetches.dropDuplicates(["fetch_id"])))
         .where("eligible OR failure IS NOT NULL")
-        .selectExpr(*_FETCH_ORDER, "-entry_no AS priority", "coalesce(failure, fault) AS problem", *GAMES.columns)
+        .withColumn("copy_no", copy_no)
+        .where("copy_no = 1")
+        .select(*_FETCH_ORDER, *GAMES.columns, problem.alias("problem"))
     )
-    kept = checkpoint(latest(entries, ["fetch_id", "game_id"], ["priority"]))
-    unsound = kept.where("problem IS NOT NULL").groupBy("fetch_id").agg(F.min("problem").alias("problem"))
-    for problem, count, first in unsound.groupBy("problem").agg(F.count("*"), F.min("fetch_id")).collect():
-        log.warning("Skipped %d fetches for %s; the first has fetch_id %d", count, problem, first)
-    return latest(kept.join(unsound, "fetch_id", "left_anti").drop("priority", "problem"), GAMES.key, _FETCH_ORDER)
+    # Sound entries compete by game, while those of an unsound fetch collapse into one row for the report.
+    subject = F.expr("if(problem IS NULL, game_id, string(fetch_id))")
+    newest = checkpoint(latest(kept.withColumn("subject", subject), ["subject", "problem"], _FETCH_ORDER))
+    skipped = newest.where("problem IS NOT NULL").groupBy("problem").agg(F.count("*"), F.min("fetch_id"))
+    for reason, count, first in skipped.collect():
+        log.warning("Skipped %d fetches for %s; the first has fetch_id %d", count, reason, first)
+    return newest.where("problem IS NULL")

@@ -12,9 +12,12 @@ from tests.builders import day, entry, fetch, summary
 
 NAN = float("nan")
 
-TEAMS = ["OVK1", "ovk1", "OVK1 ", "ÄB", "ÄB", "", "O'N,\"x\"", "\U0001d538", "Ａ", "ULN1"]
+# Codes that differ only in case, blanks or Unicode form, and two that sort differently by UTF-16 unit.
+TEAMS = ["OVK1", "ovk1", "OVK1 ", "\xc4B", "A\N{COMBINING DIAERESIS}B", "", 'O\'N,"x"']
+TEAMS += ["\N{MATHEMATICAL DOUBLE-STRUCK CAPITAL A}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "ULN1"]
 ALL_SEASONS = [*SEASONS, *SEASONS, "20202021", "2024", "", "a/b=c"]
 GAME_IDS = ["2025020000019999", "", " 7", "07", *map(str, range(260))]
+REMOVED_IDS = [*GAME_IDS[:30], None, "x"]
 BOOKMAKERS = ["book", "BOOK", "book ", "žirvan"]
 LINES = [-150, -150, -150, 130, 130, 100, -100, -110, 245, 99, -99, 0, None, -(2**31), 2**31 - 1]
 PRICES = [0.5, 0.55, 0.4, 0.625, 0.3, 0.71, 0.0, 1.0, 58.0, -0.1, None, NAN]
@@ -53,7 +56,8 @@ def awkward_tables(seed=1):
         return [{"game_id": key, other_key: name, "fetched_at": moment(), **values()} for key, name in keys]
 
     def feed(id_column, other_key, count, values):
-        keys = ({"game_id": pick([*GAME_IDS[:5], "unknown", None]), other_key: pick([*BOOKMAKERS, None])} for _ in range(count))
+        polled_games, names = [*GAME_IDS[:5], "unknown", None], [*BOOKMAKERS, None]
+        keys = ({"game_id": pick(polled_games), other_key: pick(names)} for _ in range(count))
         return with_repeats([{id_column: i - 5, **key, **delivery(), **values()} for i, key in enumerate(keys)])
 
     def lines():
@@ -81,7 +85,7 @@ def awkward_tables(seed=1):
         "market_quotes": feed("tick_id", "source", 300, prices),
         "game_submissions": with_repeats(submissions),
         "game_removals": with_repeats(
-            [{"request_id": i, "game_id": pick([*GAME_IDS[:30], None, "x"]), "requested_at": moment()} for i in range(25)]
+            [{"request_id": i, "game_id": pick(REMOVED_IDS), "requested_at": moment()} for i in range(25)]
         ),
         "team_directory": [
             {"list_pos": 50 - i, "abbr": team, "league": pick(["L1", "L1", "L2", "all", None])}
@@ -147,7 +151,8 @@ def _fetches(rng):
     ]
 
     def document(faulty):
-        games = [entry(pick([int, str])(rng.randrange(250, 275)), pick([1, 3, None]), **pick(harmless)) for _ in range(9)]
+        bare_or_quoted_ids = (pick([int, str])(rng.randrange(250, 275)) for _ in range(9))
+        games = [entry(game_id, pick([1, 3, None]), **pick(harmless)) for game_id in bare_or_quoted_ids]
         games += [entry(rng.randrange(250, 275), **pick(faults)) for _ in range(faulty)]
         return json.dumps({"club": "x", "games": games}, indent=pick([None, 1]))
 

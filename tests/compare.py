@@ -1,13 +1,22 @@
 """Running DuckDB over a data folder, and comparing rows regardless of their order."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
+from matchup_analytics.plans.catalog import JOBS
 from matchup_analytics.schemas import INPUT_COLUMNS
 
+# The jobs whose result SQL can state, with that statement.
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",

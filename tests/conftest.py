@@ -13,8 +13,8 @@ from tests.builders import write_folder
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny stages, on which the optimising compiler is wasted.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests compile thousands of tiny stages in one JVM.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -33,7 +33,8 @@ def test_landed_files_are_loaded_queried_and_turned_into_features(spark, tmp_pat
     assert main(["load", "--landing", landing, "--store", store, "--seasons", SEASON]) == 0
     assert "committed" in capsys.readouterr().out
 
-    assert main(["sql", "SELECT sum(home_score) * 111 FROM games WHERE home_team = :t", "--data", store, "--set", "t=AAA"]) == 0
+    statement = "SELECT sum(home_score) * 111 FROM games WHERE home_team = :t"
+    assert main(["sql", statement, "--data", store, "--set", "t=AAA"]) == 0
     assert "555" in capsys.readouterr().out
 
     assert main(["run", "season_features", "--data", store, "--to", features]) == 0

@@ -1,56 +1,36 @@
-"""Every job whose result SQL can state is held to that statement."""
+"""Every job whose result SQL can state is held to that statement, and every job copes with empty tables."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchup_analytics.plans.catalog import JOBS
-from tests.compare import assert_matches_sql
+from tests.compare import STATEMENTS, assert_matches_sql
 
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the jobs of all selected cases a few at a time; on data this small, one alone leaves most cores idle."""
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).checkpoint()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
-
-
-# The number of rows from which some, but not all, of each job's keys are hot in the awkward data.
-HOT_FROM = {
-    "rolling_form": 45,
-    "rolling_form_variants": 23,
-    "upcoming_game_form": 53,
-    "season_to_date_form": 6,
-    "decayed_form": 45,
-    "rest_and_congestion": 53,
-    "head_to_head_history": 6,
-    "team_streaks": 45,
-    "game_version_history": 12,
-    "line_movement": 24,
-    "line_price_periods": 30,
-    "market_asof_consensus": 24,
-}
-
-
-@pytest.mark.parametrize("name", HOT_FROM)
-def test_with_hot_keys(spark, awkward_dir, hot_keys, name):
-    with hot_keys(HOT_FROM[name]):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"schema_check"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_result_equals_the_statement(request, results, name, data):
+    assert_matches_sql(results[name, data].result(), request.getfixturevalue(data), STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"schema_check"}))
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_nothing_is_estimated_or_learned_from_nothing(results, name, data):
+    assert results[name, data].result().collect() == []

@@ -38,7 +38,12 @@ def test_a_mistyped_field_or_entry_spoils_nothing_else(spark):
     entries = schedules.read_entries(frame(spark, "schedule_fetches", [document, document]))
     assert_rows(
         entries.select("entry_no", "game_id", "game_type", "home_score", "away_score", "fault"),
-        [(1, "1", 2, None, 2, "bad_score"), (2, *[None] * 5), (3, "2", 2, None, 2, None), (4, "3", None, None, 2, None)],
+        [
+            (1, "1", 2, None, 2, "bad_score"),
+            (2, None, None, None, None, None),
+            (3, "2", 2, None, 2, None),
+            (4, "3", None, None, 2, None),
+        ],
     )
 
 
@@ -95,8 +100,13 @@ def test_an_invalid_record_ends_its_run_and_is_reported(spark, store, teams, cap
     sources = (frame(spark, "summary_files", files), frame(spark, "schedule_fetches", fetches), teams)
     report = load_all(*sources, store.root, [EARLY, MIDDLE, LATE, LATE])
 
-    initials = "".join(step.outcome[0] for step in report.steps)
-    assert initials == "ccc" "cfn" "ccf" "nnn" "ccc" "ccc"
+    assert len(report.steps) == 18
+    assert [step[:4] for step in report.steps if step.outcome != "committed"] == [
+        (1, "games", MIDDLE, "failed"),
+        (1, "games", LATE, "not_reached"),
+        (2, "team_game_stats", LATE, "failed"),
+        *((2, "games", season, "not_reached") for season in (EARLY, MIDDLE, LATE)),
+    ]
     assert_rows(store["games"].read().select("game_id"), [("1",), ("6",)])
     assert_rows(report.skipped_responses(), [("games", 3, LATE, 6, "AAA", "http_error")])
     assert_rows(

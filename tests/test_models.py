@@ -114,7 +114,7 @@ def test_pregame_forecasts_ignore_results_of_their_own_date_and_later(spark, sam
     other_stats = stats.withColumn("cf_pct", F.expr("if(season >= '20242025', 0.1D, cf_pct)"))
     until_then = games.where("date <= '2025-01-11' AND season = '20242025'")
     honest, altered = (
-        win_models.pregame_forecasts(*tables, odds).join(until_then, "game_id", "semi").select("game_id", "home_win_prob")
+        win_models.pregame_forecasts(*tables, odds).join(until_then, "game_id", "semi").drop("home_win")
         for tables in ((games, stats), (reversed_results, other_stats))
     )
     assert until_then.where(later).count() > 0
@@ -149,7 +149,8 @@ def test_the_backtest_settles_its_bets_and_beats_any_constant(spark, sample_dir)
         edges = {"none": 0, "home": bet.model_prob * (1 + home) - 1, "away": (1 - bet.model_prob) * (1 + away) - 1}
         profits = {"none": 0, "home": home if bet.home_win else -1, "away": -1 if bet.home_win else away}
         assert bet.bet_side == max(edges, key=edges.get) and bet.profit == pytest.approx(profits[bet.bet_side])
-    assert mean_log_loss(settled.model_prob, settled.home_win) < mean_log_loss(settled.home_win.mean(), settled.home_win)
+    best_constant = mean_log_loss(settled.home_win.mean(), settled.home_win)
+    assert mean_log_loss(settled.model_prob, settled.home_win) < best_constant
 
 
 def test_goal_forecasts_beat_the_means_on_held_out_games(spark, sample_dir, tmp_path):
@@ -208,7 +209,8 @@ def test_neighbours_stay_exact_with_tiny_tiles_copies_ties_and_outliers(spark):
 
 def test_style_clusters_are_tight_and_consistent(spark, sample_dir):
     points = standardised_metrics(sample_dir)
-    members = modelling.team_style_clusters(spark, sample_dir).toPandas().set_index(["season", "team"]).loc[points.index]
+    members = modelling.team_style_clusters(spark, sample_dir).toPandas()
+    members = members.set_index(["season", "team"]).loc[points.index]
     means = points.groupby(members.cluster).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert means.index.tolist() == [0, 1, 2, 3]

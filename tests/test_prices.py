@@ -25,10 +25,10 @@ def test_money_lines_become_probabilities(spark):
 
 
 def test_a_tick_sees_each_bookmakers_last_quote_up_to_its_own_instant(spark):
-    feed = [quote(1, 0, -300, 300), quote(3, 5, -150, 150), quote(2, 5, 400, -400), quote(4, 2, 100, 100, bookmaker="b")]
-    ticks = [
-        {"tick_id": at, "game_id": "g", "source": "m", "home_prob": 0.5, "fetched_at": minute(at)} for at in (-1, 0, 4, 5)
-    ]
+    feed = [quote(1, 0, -300, 300), quote(3, 5, -150, 150), quote(2, 5, 400, -400)]
+    feed += [quote(4, 2, 100, 100, bookmaker="another")]
+    tick = {"game_id": "g", "source": "market", "home_prob": 0.5}
+    ticks = [{**tick, "tick_id": at, "fetched_at": minute(at)} for at in (-1, 0, 4, 5)]
     found = quotes.consensus_at_ticks(frame(spark, "market_quotes", ticks), frame(spark, "odds_quotes", feed))
     expected = [(-1, 0, None), (0, 1, 0.75), (4, 2, 0.625), (5, 2, 0.55)]
     assert_rows(found.select("tick_id", "num_bookmakers", "consensus_prob"), expected)

@@ -63,14 +63,16 @@ def direct_strengths(games):
         takes_part, strength = np.abs(sides).astype(float), np.ones(len(teams))
         for _ in range(1500):
             strength = (wins + 1) / (2 / (strength + 1) + takes_part.T @ (1 / (takes_part @ strength)))
-        yield from zip([season] * len(teams), teams, np.abs(sides).sum(axis=0).tolist(), wins.tolist(), strength.tolist())
+        for row in zip(teams, np.abs(sides).sum(axis=0).tolist(), wins.tolist(), strength.tolist()):
+            yield season, *row
 
 
 def direct_margins(games):
     for season, played, teams, sides in by_season(decided(games.dropna(subset=["home_score", "away_score"]))):
         design = np.column_stack([np.ones(len(played)), sides])
         margins = [row.home_score - row.away_score for row in played]
-        edge, *ratings = np.linalg.solve(design.T @ design + np.diag([0] + [2] * len(teams)), design.T @ margins).tolist()
+        ridge = np.diag([0] + [2] * len(teams))
+        edge, *ratings = np.linalg.solve(design.T @ design + ridge, design.T @ margins).tolist()
         for team, count, rating in zip(teams, np.abs(sides).sum(axis=0).tolist(), ratings):
             yield season, team, count, rating, edge
 

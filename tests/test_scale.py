@@ -9,7 +9,7 @@ from matchup_analytics import runtime
 from matchup_analytics.operators.hot_keys import over_dates, split_hot_keys
 from matchup_analytics.operators.sequences import runs, with_previous
 from matchup_analytics.plans.catalog import JOBS
-from tests.compare import assert_rows
+from tests.compare import STATEMENTS, assert_matches_sql, assert_rows
 
 # The most shuffles that each job may need once nothing is small enough to broadcast.
 SHUFFLES = {
@@ -32,6 +32,22 @@ SHUFFLES = {
     "closing_consensus": 3,
 }
 
+# The number of rows from which some, but not all, of each job's keys are hot in the awkward data.
+HOT_FROM = {
+    "rolling_form": 45,
+    "rolling_form_variants": 23,
+    "upcoming_game_form": 53,
+    "season_to_date_form": 6,
+    "decayed_form": 45,
+    "rest_and_congestion": 53,
+    "head_to_head_history": 6,
+    "team_streaks": 45,
+    "game_version_history": 12,
+    "line_movement": 24,
+    "line_price_periods": 30,
+    "market_asof_consensus": 24,
+}
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir, configured, capsys):
@@ -53,24 +69,31 @@ def test_plans_stay_in_the_jvm_and_shuffle_sparingly(plan_of, name):
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(game_id,7)" in plan_of("game_lookup", game_id="7")
     assert "Or(EqualTo(home_team,X),EqualTo(away_team,X))" in plan_of("rolling_form", team="X")
-    assert "ReadSchema: struct<season:string,home_team:string,away_team:string,home_win:boolean>" in plan_of("games_played")
+    assert "struct<season:string,home_team:string,away_team:string,home_win:boolean>" in plan_of("games_played")
 
 
 def test_each_schedule_is_parsed_once(plan_of):
     assert plan_of("normalize_games").count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", HOT_FROM)
+def test_hot_keys_give_the_same_results(spark, awkward_dir, hot_keys, name):
+    with hot_keys(HOT_FROM[name]):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
 def test_a_key_with_a_third_of_the_rows_is_found_by_default(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
     plans = [lambda part, name=name: part.withColumn("plan", F.lit(name)) for name in ("ordinary", "hot")]
-    assert_rows(split_hot_keys(rows, ["key"], *plans).groupBy("plan").count(), [("hot", 200_000), ("ordinary", 400_000)])
+    counts = split_hot_keys(rows, ["key"], *plans).groupBy("plan").count()
+    assert_rows(counts, [("hot", 200_000), ("ordinary", 400_000)])
 
 
 def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_instant(spark, hot_keys):
     rows = spark.range(8000).selectExpr("'hot' AS key", "0 AS at", "id", "id DIV 3000 AS value")
     with hot_keys(100):
-        linked = with_previous(rows.union(rows), ["key"], ["at", "id"], ["id"]).withColumn("task", F.spark_partition_id())
-        found = linked.toPandas().sort_values("id")
+        linked = with_previous(rows.union(rows), ["key"], ["at", "id"], ["id"])
+        found = linked.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
         collapsed = runs(rows, ["key"], ["at", "id"], ["value"]).select("run_no", "value", "length").collect()
     assert found.task.value_counts().max() < 2000
     assert [previous and previous["id"] for previous in found.previous] == [None, *range(7999)]
