@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.operators.form import FORM_COLUMNS, with_form
-from matchup_analytics.operators.games import results, teams
+from matchup_analytics.operators.games import corrected, results, teams
 from matchup_analytics.runtime import checkpoint
 from matchup_analytics.settings import FORM_WINDOW
 from matchup_analytics.store.spec import BySeason
@@ -36,8 +36,7 @@ def refresh_form_table(
     former_teams = stored.join(corrections, "game_id", "left_semi").select("team")
     affected = checkpoint(former_teams.union(teams(corrections)).distinct())
 
-    corrected = games.join(corrections, "game_id", "left_anti").unionByName(corrections)
-    rebuilt = _form_rows(results(corrected).join(affected, "team", "left_semi"), window)
+    rebuilt = _form_rows(results(corrected(games, corrections)).join(affected, "team", "left_semi"), window)
     differences = checkpoint(
         _packed(stored.join(affected, "team", "left_semi"), "old")
         .join(_packed(rebuilt, "new"), list(_KEY), "full")

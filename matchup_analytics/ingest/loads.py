@@ -8,10 +8,9 @@ run: that step and the run's later ones write nothing, and the next run starts a
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -126,7 +125,7 @@ def resume_games(
         fetches = fetches.where(place > place_of(Step(*table.progress)))
     if stop_after:
         fetches = fetches.where(place <= place_of(stop_after))
-    return _run([_Load(table, fetches, partial(stage_games, directory=directory), seasons)], steps_per_commit=1)
+    return _run([_Load(table, fetches, partial(stage_games, directory=directory), seasons)], _Load.commit_each)
 
 
 class _Load:
@@ -143,7 +142,7 @@ class _Load:
         tallies = tally(self.staged.unionByName(responses.select("run_no"), allowMissingColumns=True))
         self.tallies: dict[Step, Row] = {Step(row.run_no, row.src_season): row for row in tallies.collect()}
 
-    def judge(self, step: Step) -> Outcome:
+    def validate(self, step: Step) -> Outcome:
         """Decide whether a step that was reached may be written, and report what is wrong with it."""
         outcome = partial(Outcome, step.run_no, self.target, step.season)
         found = self.tallies.get(step)
@@ -157,35 +156,53 @@ class _Load:
             return outcome("failed")
         return outcome("committed", *(found[name] for name in COUNTS))
 
-    def commit(self, steps: Sequence[Step]) -> None:
-        """Write valid steps, given in order; where they disagree, the later one wins."""
+    def commit_together(self, steps: Sequence[Step]) -> None:
+        """Write valid steps, given in order, as one change; where they disagree, the later one wins.
+
+        Sources mostly repeat what is stored, so only rows that differ are passed on. Partitions in which
+        nothing changes are not rewritten, and loading the same input again commits nothing.
+        """
+        if steps:
+            spec, season_no = self.table.spec, _season_no(F.col("src_season"), self.seasons).alias("season_no")
+            rows = self._rows(steps).select("run_no", season_no, *spec.columns)
+            self._upsert(self.table.changes(latest(rows, spec.key, ["run_no", "season_no"])), steps[-1])
+
+    def commit_each(self, steps: Sequence[Step]) -> None:
+        """Write valid steps one by one, so that a failure loses at most one of them."""
+        for step in steps:
+            self._upsert(self._rows([step]), step)
+
+    def _rows(self, steps: Sequence[Step]) -> DataFrame:
         chosen = F.concat_ws("/", *STEP).isin([f"{run_no}/{season}" for run_no, season in steps])
-        rows = self.staged.where(chosen).where("rows_merged > 0")
-        if len(steps) > 1:
-            season_no = _season_no(F.col("src_season"), self.seasons).alias("season_no")
-            spec = self.table.spec
-            rows = latest(rows.select("run_no", season_no, *spec.columns), spec.key, ["run_no", "season_no"])
-        self.table.upsert(rows, progress=steps[-1])
-        log.info("Committed %s up to run %d, season %s", self.target, *steps[-1])
+        return self.staged.where(chosen).where("rows_merged > 0")
 
+    def _upsert(self, rows: DataFrame, last: Step) -> None:
+        self.table.upsert(rows, progress=list(last))
+        log.info("Committed %s up to run %d, season %s", self.target, *last)
 
-def _run(loads: Sequence[_Load], steps_per_commit: int | None = None) -> LoadReport:
-    outcomes = []
-    for run_no in sorted({step.run_no for load in loads for step in load.tallies}):
-        ended = False
-        for load, season in product(loads, loads[0].seasons):
-            unreached = Outcome(run_no, load.target, season, "not_reached")
-            outcomes.append(unreached if ended else load.judge(Step(run_no, season)))
-            ended = outcomes[-1].outcome != "committed"
 
+def _run(loads: Sequence[_Load], commit: Callable[[_Load, Sequence[Step]], None] = _Load.commit_together) -> LoadReport:
+    outcomes = list(_outcomes(loads))
     for load in loads:
-        steps = [Step(row.run_no, row.season) for row in outcomes if row.target == load.target and row.rows_merged]
-        for group in batched(steps, steps_per_commit or max(1, len(steps))):
-            load.commit(group)
-
+        to_write = [row for row in outcomes if row.target == load.target and row.rows_merged]
+        commit(load, [Step(row.run_no, row.season) for row in to_write])
     findings = [load.staged.select(F.lit(load.target).alias("target"), *STEP, "fault", "skipped") for load in loads]
     return LoadReport(outcomes, reduce(DataFrame.union, findings))
 
 
+def _outcomes(loads: Sequence[_Load]) -> Iterator[Outcome]:
+    """Go through each run's tables and seasons in order, until a step fails."""
+    for run_no in sorted({step.run_no for load in loads for step in load.tallies}):
+        ended = False
+        for load in loads:
+            for season in load.seasons:
+                if ended:
+                    yield Outcome(run_no, load.target, season, "not_reached")
+                else:
+                    outcome = load.validate(Step(run_no, season))
+                    ended = outcome.outcome == "failed"
+                    yield outcome
+
+
 def _season_no(season: Column, seasons: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(seasons)).cast("array<string>"), season)

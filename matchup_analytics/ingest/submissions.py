@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.rejections import report_rejected
+from matchup_analytics.operators.games import corrected
 from matchup_analytics.operators.sequences import latest, runs
 from matchup_analytics.schemas import GAMES
 from matchup_analytics.store.table import Table
@@ -45,3 +46,9 @@ def version_history(games: DataFrame, submissions: DataFrame) -> DataFrame:
     )
     untouched = games.join(submitted_ids, "game_id", "left_anti").withColumn("version", F.lit(1))
     return revised.unionByName(untouched, allowMissingColumns=True).withColumn("is_current", F.isnull("valid_to"))
+
+
+def known_at(games: DataFrame, submissions: DataFrame, moment: str) -> DataFrame:
+    """The games table as it stood at a moment, given as ISO text: with just the submissions made by then."""
+    corrections = latest_submitted(submissions.where(F.col("submitted_at") <= F.lit(moment).cast("timestamp_ntz")))
+    return corrected(games, corrections)

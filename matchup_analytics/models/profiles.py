@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchup_analytics.functions.numbers import finite
 from matchup_analytics.operators.neighbours import ROWS_PER_TILE, nearest_of_other_teams
 from matchup_analytics.operators.season import METRICS, season_rows, team_metrics
-from matchup_analytics.runtime import checkpoint_and_measure
+from matchup_analytics.runtime import checkpoint, measure
 
 _SEEDING_STEPS = (2, 5, 10, 20)
 
@@ -34,7 +34,8 @@ def team_profiles(games: DataFrame, stats: DataFrame) -> Profiles:
         rows = rows.where(finite(name))
         measures[f"{name}_mean"] = F.avg(name)
         measures[f"{name}_spread"] = F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), 0)")
-    rows, found = checkpoint_and_measure(rows, **measures)
+    rows = checkpoint(rows)
+    found = measure(rows, **measures)
     axes = [
         (F.col(name) - found[f"{name}_mean"]) / found[f"{name}_spread"]
         for name in METRICS
@@ -58,11 +59,8 @@ def style_clusters(profiles: Profiles, k: int = 4, seed: int = 1) -> DataFrame:
     for steps in _SEEDING_STEPS:
         k_means = KMeans(k=k, seed=seed, initSteps=steps, maxIter=100, tol=2e-3, predictionCol="cluster")
         members = k_means.fit(points).transform(points)
-        centres, found = checkpoint_and_measure(
-            members.groupBy("cluster").agg(centre, F.expr("min(point) < max(point) AS varied")),
-            clusters=F.count("*"),
-            divisible=F.bool_or("varied"),
-        )
+        centres = checkpoint(members.groupBy("cluster").agg(centre, F.expr("min(point) < max(point) AS varied")))
+        found = measure(centres, clusters=F.count("*"), divisible=F.bool_or("varied"))
         if found["clusters"] == k or not found["divisible"]:
             break
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)

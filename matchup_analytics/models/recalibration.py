@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.operators.games import completed
 from matchup_analytics.operators.odds import BIN_EDGE_NUDGE, fair_consensus
-from matchup_analytics.runtime import checkpoint, checkpoint_and_measure
+from matchup_analytics.runtime import checkpoint
 from matchup_analytics.settings import FIRST_TEST_SEASON
 
 BUCKETS = 100
@@ -35,13 +35,9 @@ def _fit_curve(training: DataFrame) -> list[float]:
 
     A bucket's win rate, weighted by its games, gives the same fit as the games themselves would.
     """
-    rates, found = checkpoint_and_measure(
-        training.groupBy(F.expr("double(bucket) AS bucket")).agg(
-            F.avg("home_win").alias("rate"), F.count("*").alias("games")
-        ),
-        buckets=F.count("*"),
-    )
-    if not found["buckets"]:
+    buckets = training.groupBy(F.expr("double(bucket) AS bucket"))
+    rates = checkpoint(buckets.agg(F.avg("home_win").alias("rate"), F.count("*").alias("games")))
+    if rates.isEmpty():
         return []
     model = IsotonicRegression(featuresCol="bucket", labelCol="rate", weightCol="games").fit(rates)
     boundaries, values = model.boundaries.tolist(), model.predictions.tolist()

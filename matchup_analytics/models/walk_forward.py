@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.numbers import log_loss, squared_error
-from matchup_analytics.functions.prices import gain, valid_line
 from matchup_analytics.models.logistic import LogisticModel, TrainingSet, fit_all, score_each
-from matchup_analytics.models.win_models import RESULT_FEATURES, result_features
 from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, with_forms
-from matchup_analytics.operators.games import SIDES, results
+from matchup_analytics.operators.games import results
 from matchup_analytics.operators.matchups import diff_columns, pair_up, with_diffs
-from matchup_analytics.operators.odds import settled
 from matchup_analytics.runtime import checkpoint, small_frame
 
-log = logging.getLogger(__name__)
-
 CANDIDATE_WINDOWS = (5, 10, 20, 40)
-FIRST_BETTING_SEASON = "20222023"
 
 _TUNING_SCHEMA = """window_size int, test_season string, train_games bigint, test_games bigint,
     log_loss double, brier double, is_best boolean"""
 
 
+def fit_per_season(
+    examples: DataFrame, feature_sets: Sequence[tuple[str, ...]], first_season: str = ""
+) -> dict[TrainingSet, LogisticModel]:
+    """A model for each feature set and each season from ``first_season`` on, learned from the seasons before it."""
+    tested = examples.where(F.col("season") >= first_season).select("season").distinct()
+    seasons = sorted(season for (season,) in tested.collect())
+    return fit_all(examples, [TrainingSet(features, season) for features in feature_sets for season in seasons])
+
+
 def tune_window(games: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS) -> DataFrame:
     """Log loss and Brier score per form window and test season; ``is_best`` marks the best window overall."""
-    feature_sets = {size: tuple(f"{rate}_{size}_diff" for rate in FORM_RATES) for size in windows}
-    rates = {f"{rate}_{size}": f"forms[{place}].{rate}" for place, size in enumerate(windows) for rate in FORM_RATES}
-    forms = with_forms(results(games), windows).withColumns({name: F.expr(value) for name, value in rates.items()})
-    paired = with_diffs(pair_up(forms, ("game_id", "season", "home_win"), list(rates)), list(rates))
-    examples = checkpoint(paired.select("season", "home_win", *diff_columns(list(rates))))
-    fitted = _fit_per_season(examples, list(feature_sets.values()))
-    models = {(size, season): model for size, by_season in zip(windows, fitted) for season, model in by_season.items()}
+    examples = checkpoint(_diffs_for_all_windows(games, windows))
+    window_of = {tuple(f"{rate}_{size}_diff" for rate in FORM_RATES): size for size in windows}
+    models = {
+        (window_of[training.features], training.before_season): model
+        for training, model in fit_per_season(examples, list(window_of)).items()
+    }
 
-    per_window = ", ".join(f"{size}, {', '.join(features)}" for size, features in feature_sets.items())
+    per_window = ", ".join(f"{size}, {', '.join(features)}" for features, size in window_of.items())
     stacked = examples.selectExpr(
-        "season", "home_win", f"stack({len(windows)}, {per_window}) AS (size, {', '.join(FORM_DIFFS)})"
+        "season", "home_win", f"stack({len(window_of)}, {per_window}) AS (size, {', '.join(FORM_DIFFS)})"
     )
     chance, won = F.col("home_win_prob"), F.col("home_win")
-    folds = sorted(
+    scores = (
         score_each(stacked, ["size", "season"], FORM_DIFFS, models)
         .groupBy("size", "season")
         .agg(
@@ -50,9 +51,8 @@ def tune_window(games: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS) ->
             F.avg(log_loss(chance, won)).alias("loss"),
             F.avg(squared_error(chance, won)).alias("brier"),
         )
-        .where("games > 0")
-        .collect()
     )
+    folds = sorted(scores.where("games > 0").collect())
     best = min(sorted(windows), key=lambda size: sum(fold.loss * fold.games for fold in folds if fold.size == size))
     rows = [
         (size, season, models[size, season].train_games, test_games, loss, brier, size == best)
@@ -61,56 +61,9 @@ def tune_window(games: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS) ->
     return small_frame(games.sparkSession, rows, _TUNING_SCHEMA)
 
 
-def edge_backtest(games: DataFrame, odds: DataFrame, first_season: str = FIRST_BETTING_SEASON) -> DataFrame:
-    """Bet one unit wherever the model rates the best stored line as profitable, and settle each bet.
-
-    A season with nothing to learn from is forecast at even chances.
-    """
-    examples = checkpoint(result_features(games).select("game_id", "season", "home_win", *RESULT_FEATURES))
-    (models,) = _fit_per_season(examples, [RESULT_FEATURES], first_season)
-    best = [F.max(F.when(valid_line(f"{s}_ml"), F.col(f"{s}_ml"))).alias(f"best_{s}_ml") for s in SIDES]
-    lines = settled(odds, games.where(F.col("season") >= first_season)).groupBy("game_id").agg(*best)
-    bets = checkpoint(
-        score_each(examples, ["season"], RESULT_FEATURES, {(season,): model for season, model in models.items()})
-        .join(lines.dropna(), "game_id")
-        .withColumns(
-            {
-                "home_win": F.col("home_win") == 1,
-                "model_prob": F.coalesce("home_win_prob", F.lit(0.5)),
-                "home_gain": gain("best_home_ml"),
-                "away_gain": gain("best_away_ml"),
-            }
-        )
-        .selectExpr(
-            "*",
-            "model_prob * (1 + home_gain) - 1 AS home_edge",
-            "(1 - model_prob) * (1 + away_gain) - 1 AS away_edge",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN greatest(home_edge, away_edge) <= 0 THEN 'none'
-                    WHEN home_edge >= away_edge THEN 'home' ELSE 'away' END AS bet_side""",
-        )
-        .selectExpr(
-            *("game_id", "season", "home_win", "best_home_ml", "best_away_ml", "model_prob", "bet_side"),
-            """CASE bet_side WHEN 'home' THEN if(home_win, home_gain, -1)
-                             WHEN 'away' THEN if(home_win, -1, away_gain) ELSE 0 END AS profit""",
-        )
-    )
-    totals = bets.groupBy("season").agg(F.expr("count_if(bet_side <> 'none')"), F.sum("profit"))
-    for season, placed, profit in sorted(totals.collect()):
-        log.info("Season %s: %d bets, profit %.2f", season, placed, profit)
-    return bets
-
-
-def _fit_per_season(
-    examples: DataFrame, feature_sets: Sequence[tuple[str, ...]], first_season: str = ""
-) -> list[dict[str, LogisticModel]]:
-    """For each feature set, the models by test season, each learned from the seasons before its own."""
-    tested = examples.where(F.col("season") >= first_season).select("season").distinct()
-    seasons = sorted(season for (season,) in tested.collect())
-    fitted = fit_all(examples, [TrainingSet(features, season) for features in feature_sets for season in seasons])
-    return [
-        {training.before_season: model for training, model in fitted.items() if training.features == features}
-        for features in feature_sets
-    ]
+def _diffs_for_all_windows(games: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Each completed game's season, label and ``<rate>_<window>_diff`` columns, from one pass over the histories."""
+    rates = {f"{rate}_{size}": f"forms[{place}].{rate}" for place, size in enumerate(windows) for rate in FORM_RATES}
+    forms = with_forms(results(games), windows).withColumns({name: F.expr(value) for name, value in rates.items()})
+    paired = pair_up(forms, ("game_id", "season", "home_win"), list(rates))
+    return with_diffs(paired, list(rates)).select("season", "home_win", *diff_columns(list(rates)))

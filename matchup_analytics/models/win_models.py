@@ -11,7 +11,7 @@ from matchup_analytics.functions.numbers import log_loss, squared_error
 from matchup_analytics.models import logistic
 from matchup_analytics.models.logistic import LogisticModel, TrainingSet
 from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, both_forms, with_form
-from matchup_analytics.operators.games import appearances, completed, results, unfinished
+from matchup_analytics.operators.games import appearances, completed, unfinished
 from matchup_analytics.operators.history import with_decayed_form
 from matchup_analytics.operators.matchups import attach_sides, diff_columns, pair_up, with_diffs
 from matchup_analytics.operators.odds import fair_consensus
@@ -43,24 +43,26 @@ _LABELLED = ("game_id", "season", "home_win")
 
 
 def result_features(games: DataFrame) -> DataFrame:
-    """Completed games with ten-game and long-run form, both from strictly earlier dates."""
+    """Each game, finished or not, with ten-game and long-run form, both from strictly earlier dates."""
     belief = f"history_games / (history_games + {GAMES_TO_HALF_BELIEF})"
-    forms = with_decayed_form(with_form(results(games)), LONG_HALF_LIFE_DAYS).selectExpr(
+    forms = with_decayed_form(with_form(appearances(games)), LONG_HALF_LIFE_DAYS).selectExpr(
         "*",
         f"(decayed_win_pct - 0.5) * {belief} AS long_win_pct",
         f"(decayed_gf_per_game - decayed_ga_per_game) * {belief} AS long_goal_margin",
     )
-    return with_diffs(pair_up(forms, (*_LABELLED, "home_team", "away_team"), _RESULT_METRICS), _RESULT_METRICS)
+    paired = pair_up(forms, (*_LABELLED, "date", "home_team", "away_team"), _RESULT_METRICS)
+    return with_diffs(paired, _RESULT_METRICS)
 
 
 def pregame_features(games: DataFrame, stats: DataFrame) -> DataFrame:
     """Completed games with all that was known before them: form, and last season's shares of play."""
+    # Some sources give shares from 0 to 100.
     shares = with_chance_share(season_rows(stats)).selectExpr(
         "season AS prior_season",
         "team",
         *(f"if({name} > 1, {name} / 100, {name}) AS prior_{name}" for name in _SHARES),
     )
-    rows = result_features(games).withColumn("prior_season", prior_season())
+    rows = result_features(completed(games)).withColumn("prior_season", prior_season())
     sides = attach_sides(rows, shares, ["prior_season"], _PRIOR_METRICS)
     return with_diffs(sides, _PRIOR_METRICS).select(*_LABELLED, *PREGAME_FEATURES)
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import checkpoint, checkpoint_and_measure, ship_with_tasks
+from matchup_analytics.runtime import checkpoint, ship_with_tasks, snapshot
 
 ship_with_tasks(__name__)
 
@@ -46,11 +46,8 @@ def linked_groups(
         merges.append(leaders)
         other_ends = leaders.withColumnsRenamed({"team": "opponent", "leader": "other_leader"})
         merged = roots.join(leaders, [*within, "team"]).join(other_ends, [*within, "opponent"])
-        links, left = checkpoint_and_measure(
-            _undirected(merged.where("leader <> other_leader"), within, "leader", "other_leader"),
-            links=F.count("*"),
-        )
-        if not left["links"]:
+        links = snapshot(_undirected(merged.where("leader <> other_leader"), within, "leader", "other_leader"))
+        if links.isEmpty():
             break
 
     groups = merges.pop()
@@ -69,6 +66,12 @@ def with_leader(pairings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return checkpoint(pairings.join(linked_groups(pairings, within), [*within, "team"]))
 
 
+def group_sizes(pairings: DataFrame, within: Sequence[str] = ()) -> tuple[int, int]:
+    """The number of pairings in all, and in the largest group."""
+    sizes = pairings.groupBy(*within, "leader").count()
+    return sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+
+
 def in_batches(pairings: DataFrame, within: Sequence[str], size: int) -> GroupedData:
     """Deal whole groups into batches, so that one vectorised call handles many small groups.
 

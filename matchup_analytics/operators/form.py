@@ -46,7 +46,8 @@ def with_forms(log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("tea
 
     def annotate(rows: DataFrame) -> DataFrame:
         earlier = Window.partitionBy(*by).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-        after = rows.withColumns({"played": running(F.count("team_win")), "forms": F.array(*map(form_after, windows))})
+        played = F.when(F.col("finished"), running(F.count("team_win")))
+        after = rows.withColumns({"played": played, "forms": F.array(*map(form_after, windows))})
         blank = F.array(*(F.expr(f"struct({size}, NULL, NULL, NULL, 0L)") for size in windows))
         no_history = blank.cast(dict(after.dtypes)["forms"])
         before = F.coalesce(F.max_by("forms", "played").over(earlier), no_history)

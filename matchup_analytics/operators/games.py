@@ -28,6 +28,11 @@ def contests(games: DataFrame) -> DataFrame:
     return completed(games).where("home_team <> away_team")
 
 
+def corrected(games: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The games with each correction in place of the game that has its id, or added if there is none."""
+    return games.join(corrections, "game_id", "left_anti").unionByName(corrections)
+
+
 def appearances(games: DataFrame) -> DataFrame:
     """Each game twice, once as either team saw it, in a single scan. A tie counts as an away win."""
     return games.selectExpr("*", "explode(array('home', 'away')) AS perspective").selectExpr(
@@ -53,7 +58,7 @@ def game_log(games: DataFrame, team: str | None = None) -> DataFrame:
     log = results(games, team).select(
         "team", *GAMES.columns, "perspective", "goals_for", "goals_against", "team_win"
     )
-    return log if team is None else log.orderBy("date", "game_id", "perspective")
+    return log if team is None else log.orderBy(*GAME_ORDER)
 
 
 def teams(games: DataFrame) -> DataFrame:

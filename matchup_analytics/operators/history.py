@@ -18,10 +18,10 @@ _ERA_HALF_LIVES = 256
 
 _DECAYED = {"decayed_win_pct": "team_win", "decayed_gf_per_game": "goals_for", "decayed_ga_per_game": "goals_against"}
 
-# What an appearance adds to the sum and to the count behind each mean.
+# What an appearance adds to the sum and to the count behind each mean. An unfinished one adds nothing.
 _RESULT_AMOUNTS = {
-    **{f"{name}_sum": name for name in _DECAYED.values()},
-    **{f"{name}_count": f"int({name} IS NOT NULL)" for name in _DECAYED.values()},
+    **{f"{name}_sum": f"if(team_win IS NULL, NULL, {name})" for name in _DECAYED.values()},
+    **{f"{name}_count": f"int(team_win IS NOT NULL AND {name} IS NOT NULL)" for name in _DECAYED.values()},
 }
 
 _APPEARANCE = ("game_id", "perspective", "team")
@@ -42,7 +42,7 @@ def season_to_date(games: DataFrame) -> DataFrame:
 
 
 def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
-    """Add to each result its team's means over all earlier ones, whose weight halves every ``half_life`` days.
+    """Add to each appearance its team's means over earlier results, whose weight halves every ``half_life`` days.
 
     Only ratios of weights matter, so fading the past equals inflating the present, and a running sum does
     the work of a self-join. To keep the inflated weights finite, time is cut into eras that each count from

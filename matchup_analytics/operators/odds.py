@@ -78,9 +78,9 @@ def market_gaps(market_odds: DataFrame, odds: DataFrame) -> DataFrame:
     )
 
 
-def settled(prices: DataFrame, games: DataFrame) -> DataFrame:
-    """Prices fetched by the end of a completed game's date, with its ``season`` and 0/1 ``home_win``."""
-    outcomes = completed(games).select("game_id", "season", "date", "home_win")
+def in_time(prices: DataFrame, games: DataFrame) -> DataFrame:
+    """Prices for these games that were fetched by the end of the game's date, with its ``season`` and ``home_win``."""
+    outcomes = games.select("game_id", "season", "date", "home_win")
     return prices.join(outcomes, "game_id").where("CAST(fetched_at AS date) <= date")
 
 
@@ -100,7 +100,7 @@ def forecaster_accuracy(odds: DataFrame, market_odds: DataFrame, games: DataFram
     )
     miss = squared_error(share(F.col("home_prob"), F.col("away_prob")), F.col("home_win"))
     return (
-        settled(forecasts, games)
+        in_time(forecasts, completed(games))
         .groupBy("kind", "forecaster", "season")
         .agg(
             F.count("*").alias("games"),
@@ -140,7 +140,7 @@ def flat_stake_returns(odds: DataFrame, games: DataFrame) -> DataFrame:
         'underdog', CASE WHEN home_ml < away_ml THEN away WHEN home_ml > away_ml THEN home END
     ) AS (strategy, payout)"""
     return (
-        settled(odds.where(valid_line("home_ml") & valid_line("away_ml")), games)
+        in_time(odds.where(valid_line("home_ml") & valid_line("away_ml")), completed(games))
         .withColumns(payouts)
         .selectExpr("season", "bookmaker", strategies)
         .where("payout IS NOT NULL")

@@ -158,7 +158,7 @@ WITH runs AS (SELECT run_no FROM schedule_fetches UNION SELECT run_no FROM summa
 steps AS (
     SELECT *, unnest({list(SEASONS)}) AS src_season
     FROM (SELECT run_no, unnest(['team_game_stats', 'games']) AS target FROM runs)),
-judged AS (
+decided AS (
     SELECT *, CASE WHEN count(fault) OVER (PARTITION BY run_no ORDER BY target DESC, src_season
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 THEN 'not_reached'
                    WHEN fault IS NOT NULL THEN 'failed' ELSE 'committed' END AS outcome
@@ -168,7 +168,7 @@ SELECT run_no, target, src_season AS season, outcome,
        if(outcome = 'committed', coalesce(fetched, 0), NULL) AS rows_fetched,
        if(outcome = 'committed', coalesce(merged, 0), NULL) AS rows_merged,
        if(outcome = 'committed', coalesce(skipped, 0), NULL) AS rows_skipped
-FROM judged
+FROM decided
 """
 
 SOURCE_FAILURES = f"""

@@ -77,6 +77,11 @@ def game_version_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return save(history, output_folder(spark, output_dir), "game_versions", ("game_id", "version"), BySeason())
 
 
+def games_as_of(spark: SparkSession, data_dir: str, moment: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Show the games table as it was known at a past moment, to rebuild the features of that time from it."""
+    return submissions.known_at(*read_inputs(spark, data_dir, "games", "game_submissions"), moment)
+
+
 def rolling_form_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored form table up to date with submitted results, and show which rows changed."""
     games, offered = read_inputs(spark, data_dir, "games", "game_submissions")

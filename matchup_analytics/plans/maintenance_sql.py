@@ -20,7 +20,7 @@ CREATE_TABLES = " UNION ALL ".join(
 
 CONSTRAINED_INSERT = f"""
 WITH offered AS (SELECT DISTINCT *, {HAS_REQUIRED_COLUMNS} AS complete FROM game_submissions),
-judged AS (
+decided AS (
     SELECT *, CASE WHEN NOT complete THEN 'missing_required'
                    WHEN game_id IN (SELECT game_id FROM games) THEN 'duplicate_key'
                    WHEN row_number() OVER (
@@ -29,7 +29,7 @@ judged AS (
     FROM offered)
 SELECT submission_id, game_id, outcome,
        if(outcome = 'inserted', went_to_ot IS TRUE, NULL) AS stored_went_to_ot
-FROM judged
+FROM decided
 """
 
 UPSERT_GAMES = f"""
@@ -72,6 +72,13 @@ SELECT {GAME_COLUMNS}, (row_number() OVER in_order)::INT AS version, submitted_a
 FROM changes WINDOW in_order AS (PARTITION BY game_id ORDER BY place)
 """
 
+GAMES_AT_MOMENT = f"""
+SELECT {GAME_COLUMNS} FROM ({GAME_VERSION_HISTORY})
+WHERE (valid_from > '{{0}}') IS NOT TRUE AND (valid_to <= '{{0}}') IS NOT TRUE
+"""
+
+GAMES_AS_OF = GAMES_AT_MOMENT.format("2026-03-01 00:00:00")
+
 ROLLING_FORM_REFRESH = f"""
 WITH earlier AS ({ROLLING_FORM}), later AS (WITH games AS ({CORRECTED_GAMES}) {ROLLING_FORM})
 SELECT game_id, perspective, change, * EXCLUDE (game_id, perspective, change) FROM (

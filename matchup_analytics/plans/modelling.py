@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.models import goals, profiles, recalibration, walk_forward, win_models
+from matchup_analytics.models import betting, goals, profiles, recalibration, walk_forward, win_models
 from matchup_analytics.operators import components
 from matchup_analytics.ratings import elo, strengths
 from matchup_analytics.runtime import output_folder
@@ -72,7 +72,12 @@ def walk_forward_window_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_edge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the model's forecasts would have made money against the best stored lines."""
-    return walk_forward.edge_backtest(*read_inputs(spark, data_dir, "games", "odds"))
+    return betting.edge_backtest(*read_inputs(spark, data_dir, "games", "odds"))
+
+
+def upcoming_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the games to come in which the backtested model sees an edge, with the line and who offers it."""
+    return betting.upcoming_bets(*read_inputs(spark, data_dir, "games", "odds"))
 
 
 def consensus_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:

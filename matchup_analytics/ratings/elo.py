@@ -8,6 +8,7 @@ the worst case that ends at a single date, whose games are independent and need
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.components import in_batches, with_leader
+from matchup_analytics.operators.components import group_sizes, in_batches, with_leader
 from matchup_analytics.operators.games import contests
-from matchup_analytics.runtime import checkpoint, ship_with_tasks, small_frame
+from matchup_analytics.runtime import measure, ship_with_tasks, small_frame, snapshot
 
 ship_with_tasks(__name__)
 
@@ -39,29 +40,20 @@ class EloRules:
         return 1 / (1 + 10 ** ((away_rating - home_rating - self.home_advantage) / 400))
 
 
-def elo_ratings(
-    games: DataFrame, rules: EloRules = EloRules(), games_per_task: int = GAMES_PER_TASK
-) -> DataFrame:
+def elo_ratings(games: DataFrame, rules: EloRules = EloRules(), games_per_task: int = GAMES_PER_TASK) -> DataFrame:
     """Each completed game with both teams' ratings at the start of its date, and the expected result."""
     played = contests(games).selectExpr(
         "game_id", "unix_date(date) AS day", "home_team AS team", "away_team AS opponent", "home_win"
     )
-    gains = small_frame(games.sparkSession, [], "team string, gain double")
-    pending, rated = [played], []
-    while pending:
-        stretch = with_leader(pending.pop())
-        total, largest, first_day, last_day = _measure(stretch)
-        if largest > games_per_task and first_day < last_day:
-            early = F.col("day") <= (first_day + last_day) // 2
-            pending += [stretch.drop("leader").where(half) for half in (~early, early)]
-            continue
-        stretch = _with_opening_ratings(stretch, gains, rules)
-        if first_day != last_day:
-            stretch = in_batches(stretch, [], total).applyInPandas(lambda batch: _replay(batch, rules), stretch.schema)
-        if pending:
-            stretch = checkpoint(stretch)
-            gains = checkpoint(_add_gains(gains, stretch, rules))
-        rated.append(stretch)
+    gains, rated = small_frame(games.sparkSession, [], "team string, gain double"), []
+    for stretch, games_to_replay in _stretches(played, games_per_task):
+        if rated:
+            rated[-1] = snapshot(rated[-1])
+            gains = snapshot(_add_gains(gains, rated[-1], rules))
+        rows = _with_opening_ratings(stretch, gains, rules)
+        if games_to_replay:
+            rows = in_batches(rows, [], games_to_replay).applyInPandas(lambda batch: _replay(batch, rules), rows.schema)
+        rated.append(rows.drop("leader"))
     return reduce(DataFrame.unionByName, rated).select(
         "game_id",
         F.date_from_unix_date("day").alias("date"),
@@ -71,14 +63,26 @@ def elo_ratings(
     )
 
 
-def _measure(stretch: DataFrame) -> tuple[int, int, int | None, int | None]:
-    """The number of games in all and in the largest group, and the first and last day."""
-    groups = stretch.groupBy("leader").agg(
-        F.count("*").alias("games"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
-    return groups.selectExpr(
-        "coalesce(sum(games), 0)", "coalesce(max(games), 0)", "min(first_day)", "max(last_day)"
-    ).first()
+def _stretches(played: DataFrame, limit: int, likely_largest: int = 0) -> Iterator[tuple[DataFrame, int]]:
+    """Cut games into successive stretches of time, each with the number of its games that need replaying.
+
+    A stretch either has no group above ``limit``, or is a single date and needs no replay. Groups are not
+    even looked for while the largest one is likely to be too large still.
+    """
+    if likely_largest <= limit:
+        played = with_leader(played)
+        total, likely_largest = group_sizes(played)
+        if likely_largest <= limit:
+            yield played, total
+            return
+    played = snapshot(played.drop("leader"))
+    days = measure(played, first=F.min("day"), last=F.max("day"))
+    if days["first"] == days["last"]:
+        yield played, 0
+        return
+    early = F.col("day") <= (days["first"] + days["last"]) // 2
+    for half in (early, ~early):
+        yield from _stretches(played.where(half), limit, likely_largest // 2)
 
 
 def _with_opening_ratings(stretch: DataFrame, gains: DataFrame, rules: EloRules) -> DataFrame:

@@ -3,7 +3,12 @@
 Each meeting is expected to yield ``response(own rating - opponent's rating)``, and each team also has two
 imagined, even meetings with an opponent rated 0. With the identity as response this is ridge regression on
 goal margins; with tanh it is the Bradley-Terry model. Both are strictly convex problems, solved here by
-preconditioned conjugate gradients.
+Polak-Ribière conjugate gradients with a diagonal preconditioner. In the code:
+
+- a team's *residual* is what it achieved beyond what the current ratings expect;
+- a pairing's *stiffness* is how fast its expected outcome grows with the rating gap;
+- a team's *anchor* is the stiffness of its imagined meetings, so residual over anchor bounds its error;
+- its *nudge* is the residual over all its stiffness: the move that would settle it if no other team moved.
 
 Groups of linked teams do not affect each other, so those of a checked size are solved inside tasks, many
 at a time. A larger group runs the same iteration as Spark joins and aggregates.
@@ -20,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.components import in_batches, with_leader
-from matchup_analytics.runtime import checkpoint, checkpoint_and_measure, ship_with_tasks
+from matchup_analytics.operators.components import group_sizes, in_batches, with_leader
+from matchup_analytics.runtime import measure, ship_with_tasks, snapshot
 
 ship_with_tasks(__name__)
 
@@ -30,10 +35,13 @@ PAIRINGS_PER_TASK = 1_000_000
 
 IMAGINED_MEETINGS = 2.0
 
-# A team is settled once its residual could move its rating by no more than this, or is rounding noise.
+# A team is settled once its error is within the tolerance, or its residual is mere floating-point noise.
 _TOLERANCE = 1e-7
 _NOISE_PER_MEETING = 1e-13
-_MAX_ITERATIONS = 50_000
+_MAX_ITERATIONS_IN_A_TASK = 50_000
+_MAX_ITERATIONS_WITH_JOINS = 2_000
+
+_TEAM = ["season", "team"]
 
 
 class NotConverged(RuntimeError):
@@ -49,35 +57,25 @@ def solve(
     as ``team`` saw it; ``opponent`` saw its negative. ``saturating`` chooses tanh as the response.
     """
     grouped = with_leader(pairings, ["season"])
-    sizes = grouped.groupBy("season", "leader").count()
-    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    oversized = sizes.where(F.col("count") > pairings_per_task)
+    total, largest = group_sizes(grouped, ["season"])
+    schema = ", ".join(["season string", "team string", *(f"{name}_rating double" for name in outcomes)])
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        schema = ", ".join(["season string", "team string", *(f"{name}_rating double" for name in outcomes)])
-        return in_batches(rows, ["season"], total).applyInPandas(
-            lambda batch: _solve_batch(batch, outcomes, saturating), schema
-        )
+        batches = in_batches(rows, ["season"], total)
+        return batches.applyInPandas(lambda batch: _solve_batch(batch, outcomes, saturating), schema)
 
     if largest <= pairings_per_task:
         return in_tasks(grouped)
-    large = checkpoint(grouped.join(oversized, ["season", "leader"], "left_semi"))
-    spread = [_solve_with_joins(large, name, saturating) for name in outcomes]
-    return in_tasks(grouped.join(oversized, ["season", "leader"], "left_anti")).unionByName(
-        reduce(lambda left, right: left.join(right, ["season", "team"]), spread)
-    )
-
-
-def _step_length(slope: float, curvature: float, widest: float, saturating: bool) -> float:
-    """Newton's step along a direction, shortened just enough that a saturating response cannot overshoot."""
-    step = slope / curvature
-    swing = 2 * abs(step) * widest
-    return step * math.log1p(swing) / swing if saturating and swing else step
+    group = ["season", "leader"]
+    oversized = snapshot(grouped.groupBy(*group).count().where(F.col("count") > pairings_per_task))
+    small, large = (grouped.join(oversized, group, how) for how in ("left_anti", "left_semi"))
+    ratings = [_solve_with_joins(large, name, saturating) for name in outcomes]
+    return in_tasks(small).unionByName(reduce(lambda left, right: left.join(right, _TEAM), ratings))
 
 
 def _solve_batch(pairings: pd.DataFrame, outcomes: Sequence[str], saturating: bool) -> pd.DataFrame:
-    ends = pd.concat(pairings[["season", end]].set_axis(["season", "team"], axis=1) for end in ("team", "opponent"))
-    team, opponent = np.split(ends.groupby(["season", "team"], sort=False).ngroup().to_numpy(), 2)
+    ends = pd.concat(pairings[["season", end]].set_axis(_TEAM, axis=1) for end in ("team", "opponent"))
+    team, opponent = np.split(ends.groupby(_TEAM, sort=False).ngroup().to_numpy(), 2)
     solved = ends.drop_duplicates().reset_index(drop=True)
     for name in outcomes:
         meetings, outcome = pairings[["meetings", name]].to_numpy(float).T
@@ -90,74 +88,99 @@ def _solve_arrays(
 ) -> np.ndarray:
     size = max(team.max(), opponent.max()) + 1
 
-    def per_team(values: np.ndarray, opponent_sign: int) -> np.ndarray:
+    def per_team(values: np.ndarray, opponent_sign: int = 1) -> np.ndarray:
         return np.bincount(team, values, size) + opponent_sign * np.bincount(opponent, values, size)
 
-    def respond(gap: np.ndarray, count: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        response = np.tanh(gap) if saturating else gap
-        return count * response, count * (1 - saturating * response**2)
-
-    noise = _NOISE_PER_MEETING * per_team(meetings, 1)
-    rating, direction, old_residual, old_progress = np.zeros(size), np.zeros(size), np.zeros(size), math.inf
-    for _ in range(_MAX_ITERATIONS):
-        expected, stiffness = respond(rating[team] - rating[opponent], meetings)
-        imagined, anchor = respond(rating, IMAGINED_MEETINGS)
-        residual = per_team(outcome - expected, -1) - imagined
+    def expected_and_stiffness(gap: np.ndarray, count: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        if not saturating:
+            return count * gap, count * np.ones_like(gap)
+        response = np.tanh(gap)
+        return count * response, count * (1 - response**2)
+
+    noise = _NOISE_PER_MEETING * per_team(meetings)
+    rating, direction, old_residual = np.zeros((3, size))
+    old_progress = math.inf
+    for _ in range(_MAX_ITERATIONS_IN_A_TASK):
+        expected, stiffness = expected_and_stiffness(rating[team] - rating[opponent], meetings)
+        imagined, anchor = expected_and_stiffness(rating, IMAGINED_MEETINGS)
+        residual = per_team(outcome - expected, opponent_sign=-1) - imagined
         if (np.abs(residual) <= _TOLERANCE * anchor + noise).all():
             return rating
-        scaled = residual / (per_team(stiffness, 1) + anchor)
-        direction = scaled + max(0.0, np.sum(scaled * (residual - old_residual)) / old_progress) * direction
-        old_residual, old_progress = residual, np.sum(scaled * residual)
+
+        nudge = residual / (per_team(stiffness) + anchor)
+        momentum = max(0.0, np.sum(nudge * (residual - old_residual)) / old_progress)
+        direction = nudge + momentum * direction
+        old_residual, old_progress = residual, np.sum(nudge * residual)
+
         spread = direction[team] - direction[opponent]
         curvature = np.sum(stiffness * spread**2) + np.sum(anchor * direction**2)
         widest = max(np.abs(spread).max(), np.abs(direction).max())
         rating = rating + _step_length(np.sum(residual * direction), curvature, widest, saturating) * direction
-    raise NotConverged(f"Ratings did not settle within {_MAX_ITERATIONS} iterations")
+    raise NotConverged(f"Ratings did not settle within {_MAX_ITERATIONS_IN_A_TASK} iterations")
 
 
 def _solve_with_joins(pairings: DataFrame, outcome: str, saturating: bool) -> DataFrame:
+    """Every pairing is a link from each of its teams, and the imagined meetings are a link to no opponent."""
     real = pairings.selectExpr(
         "season",
-        f"""stack(2, team, opponent, double({outcome}), opponent, team, -double({outcome}))
-            AS (team, opponent, outcome)""",
-        "double(meetings) AS meetings",
+        f"stack(2, team, opponent, {outcome}, opponent, team, -{outcome}) AS (team, opponent, outcome)",
+        "meetings",
     )
-    teams = real.select("season", "team").distinct()
-    imagined = teams.selectExpr("season", "team", "NULL", "0D", f"{IMAGINED_MEETINGS}D")
-    links = checkpoint(real.union(imagined))
+    teams = snapshot(real.select(*_TEAM).distinct())
+    links = snapshot(real.union(teams.selectExpr(*_TEAM, "NULL", "0D", f"{IMAGINED_MEETINGS}D")))
 
     def linked(state: DataFrame) -> DataFrame:
-        rivals = state.selectExpr("season", "team AS opponent", "struct(rating, direction) AS rival")
-        gap = F.expr("rating - coalesce(rival.rating, 0)")
+        # Imagined links are joined to their own team, as null keys would all meet in one task.
+        rivals = state.selectExpr("season", "team AS rival", "rating AS rival_rating", "direction AS rival_direction")
+        gap = F.expr("rating - nvl2(opponent, rival_rating, 0)")
         response = F.tanh(gap) if saturating else gap
-        values = {
-            "surplus": F.col("outcome") - F.col("meetings") * response,
-            "stiffness": F.col("meetings") * (1 - response * response if saturating else 1),
-            "spread": F.expr("direction - coalesce(rival.direction, 0)"),
-        }
-        return links.join(rivals, ["season", "opponent"], "left").join(state, ["season", "team"]).withColumns(values)
-
-    state, old_progress = teams.selectExpr("*", "0D AS rating", "0D AS direction", "0D AS residual"), math.inf
-    for _ in range(_MAX_ITERATIONS):
-        state, sums = checkpoint_and_measure(
+        return (
+            links.withColumn("rival", F.coalesce("opponent", "team"))
+            .join(rivals, ["season", "rival"])
+            .join(state.select(*_TEAM, "rating", "direction", "residual"), _TEAM)
+            .withColumn("surplus", F.col("outcome") - F.col("meetings") * response)
+            .withColumn("stiffness", F.col("meetings") * (1 - response * response if saturating else 1))
+            .withColumn("spread", F.expr("direction - nvl2(opponent, rival_direction, 0)"))
+        )
+
+    state = teams.selectExpr("*", "0D AS rating", "0D AS direction", "0D AS residual")
+    old_progress = math.inf
+    for _ in range(_MAX_ITERATIONS_WITH_JOINS):
+        state = snapshot(
             linked(state)
-            .groupBy("season", "team", "rating", "direction", F.col("residual").alias("old_residual"))
+            .groupBy(*_TEAM, "rating", "direction", F.col("residual").alias("old_residual"))
             .agg(
                 F.expr("sum(surplus) AS residual"),
-                F.expr("sum(surplus) / sum(stiffness) AS scaled"),
+                F.expr("sum(surplus) / sum(stiffness) AS nudge"),
                 F.expr("sum(if(opponent IS NULL, stiffness, 0)) AS anchor"),
-                F.expr("sum(meetings) AS meetings"),
-            ),
-            unsettled=F.expr(f"count_if(abs(residual) > {_TOLERANCE} * anchor + {_NOISE_PER_MEETING} * meetings)"),
-            progress=F.expr("sum(scaled * residual)"),
-            novelty=F.expr("sum(scaled * (residual - old_residual))"),
-            old_slope=F.expr("sum(residual * direction)"),
+                F.expr(f"sum(meetings) * {_NOISE_PER_MEETING} AS noise"),
+            )
+        )
+        sums = measure(
+            state,
+            unsettled=F.expr(f"count_if(abs(residual) > {_TOLERANCE} * anchor + noise)"),
+            progress=F.expr("sum(nudge * residual)"),
+            novelty=F.expr("sum(nudge * (residual - old_residual))"),
         )
         if not sums["unsettled"]:
-            return state.selectExpr("season", "team", f"rating AS {outcome}_rating")
-        momentum, old_progress = max(0.0, sums["novelty"] / old_progress), sums["progress"]
-        state = state.withColumn("direction", F.col("scaled") + momentum * F.col("direction"))
-        curvature, widest = linked(state).selectExpr("sum(stiffness * direction * spread)", "max(abs(spread))").first()
-        step = _step_length(sums["progress"] + momentum * sums["old_slope"], curvature, widest, saturating)
+            return state.selectExpr(*_TEAM, f"rating AS {outcome}_rating")
+
+        momentum = max(0.0, sums["novelty"] / old_progress)
+        state = state.withColumn("direction", F.col("nudge") + momentum * F.col("direction"))
+        old_progress = sums["progress"]
+
+        along = ("sum(surplus * direction)", "sum(stiffness * direction * spread)", "max(abs(spread))")
+        slope, curvature, widest = linked(state).selectExpr(*along).first()
+        step = _step_length(slope, curvature, widest, saturating)
         state = state.withColumn("rating", F.col("rating") + step * F.col("direction"))
-    raise NotConverged(f"Ratings did not settle within {_MAX_ITERATIONS} iterations")
+    raise NotConverged(f"Ratings did not settle within {_MAX_ITERATIONS_WITH_JOINS} iterations")
+
+
+def _step_length(slope: float, curvature: float, widest: float, saturating: bool) -> float:
+    """Newton's step along a direction, shortened just enough that a saturating response cannot overshoot.
+
+    The shortening is that of Sun and Tran-Dinh (2019) for generalised self-concordant functions.
+    """
+    step = slope / curvature
+    swing = 2 * abs(step) * widest
+    return step * math.log1p(swing) / swing if saturating and swing else step

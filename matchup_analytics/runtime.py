@@ -14,7 +14,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,11 +60,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and take whole-table aggregates in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return saved, observation.get
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for what a loop carries from one pass to the next.
+
+    A checkpoint keeps the planner's size estimate. Every join multiplies it, so in a loop its number of digits
+    doubles with each pass until planning stalls. Rows written as Parquet start again from their true size.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/snapshot-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """The named aggregates over all rows."""
+    return dict(zip(aggregates, rows.agg(*aggregates.values()).first(), strict=True))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -93,6 +93,12 @@ class Table:
         """The rows as they are now: all of them, or those of the partitions with the given labels."""
         return self._read(self._current(), partitions)
 
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Those rows that the table does not already hold exactly as they are."""
+        key, content = list(self.spec.key), F.struct(*self.spec.columns)
+        stored = self.read().select(*key, content.alias("stored"))
+        return rows.join(stored, key, "left").where(~content.eqNullSafe(F.col("stored"))).drop("stored")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new. ``store.inserts.insert`` finds out which are."""
         self._commit(self._current(), self._fit(rows), retired=())
@@ -153,7 +159,7 @@ class Table:
         if rows is not None:
             labels = labels.union(rows.select(self.spec.partition()))
         touched = [label for (label,) in labels.distinct().collect()]
-        if not touched and progress is None:
+        if not touched and progress in (None, base["progress"]):
             return
         kept = self._read(base, touched).join(matches, matches.columns, "left_anti")
         content = self._fit(kept) if rows is None else rows.unionByName(kept)

@@ -40,7 +40,7 @@ def follow_line_moves(quotes: DataFrame, root: str, min_move: float = MIN_MOVE)
     """Keep a table of the timely quotes whose fair price is ``min_move`` or more from the one before.
 
     A quote that arrives out of order can raise or withdraw the alert on its successor, however much later
-    that was polled. A batch therefore judges again the periods of the series that it touches. Of their
+    that was polled. A batch therefore examines again the periods of the series that it touches. Of their
     other periods it needs only the first and last quote, which a small table of bookends keeps.
     """
     timely = usable_quotes(quotes).where(~arrived_late())
@@ -56,13 +56,13 @@ def follow_line_moves(quotes: DataFrame, root: str, min_move: float = MIN_MOVE)
         fresh = log.complete_groups(batch, _SERIES_PERIOD)
         context = bookends.read().join(touched, list(SERIES), "left_semi").join(touched, _SERIES_PERIOD, "left_anti")
         timeline = fresh.withColumn("fresh", F.lit(True)).unionByName(context.withColumn("fresh", F.lit(False)))
-        judged = (
+        moves = (
             with_previous(timeline, SERIES, QUOTE_ORDER, ["quote_id", "fair_prob", "fresh"])
             .where("fresh OR previous.fresh")
             .selectExpr("*", "previous.quote_id AS previous_quote_id", "previous.fair_prob AS previous_prob")
         )
         jumped = F.round(F.abs(F.col("fair_prob") - F.col("previous_prob")), 9) >= min_move
-        alerts.replace(judged.select(*QUOTE_ORDER), judged.where(jumped))
+        alerts.replace(moves.select(*QUOTE_ORDER), moves.where(jumped))
         bookends.replace(fresh.select(*QUOTE_ORDER), _bookends(fresh))
 
     drain(polls, alerts, apply)

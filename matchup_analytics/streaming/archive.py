@@ -24,16 +24,16 @@ def archive_quotes(quotes: DataFrame, root: str) -> DataFrame:
         .when(valid_line("home_ml") & valid_line("away_ml"), "ok")
         .otherwise("bad_line")
     )
-    judged = quotes.withColumn("status", status)
+    labelled = quotes.withColumn("status", status)
     sound = F.col("status").isin("ok", "suspended")
-    archive = FeedLog(judged, root, "quote_archive", ("quote_id",), "fetched_at")
-    quarantine = FeedLog(judged, root, "quote_quarantine", ("quote_id",), "fetched_at")
+    archive = FeedLog(labelled, root, "quote_archive", ("quote_id",), "fetched_at")
+    quarantine = FeedLog(labelled, root, "quote_quarantine", ("quote_id",), "fetched_at")
     belongs = {archive: sound, quarantine: ~sound}
 
     def apply(batch: DataFrame) -> None:
         concurrently(batch.sparkSession, lambda log: log.record(batch.where(belongs[log])), list(belongs))
 
-    drain(judged, archive.table, apply)
+    drain(labelled, archive.table, apply)
     return archive.table.read().union(quarantine.table.read())
 
 

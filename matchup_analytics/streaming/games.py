@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.submissions import latest_submitted
 from matchup_analytics.operators.form import current_form
-from matchup_analytics.operators.games import results, teams
+from matchup_analytics.operators.games import corrected, results, teams
 from matchup_analytics.operators.sequences import latest
 from matchup_analytics.runtime import checkpoint
 from matchup_analytics.schemas import GAMES
@@ -69,9 +69,9 @@ def follow_team_form(submissions: DataFrame, games: Table, root: str, window: in
     def apply(corrections: DataFrame) -> None:
         stored = games.read()
         affected = checkpoint(teams(stored.join(corrections, "game_id", "left_semi").unionByName(corrections)))
-        corrected = stored.join(corrections, "game_id", "left_anti").unionByName(corrections)
+        their_results = results(corrected(stored, corrections)).join(affected, "team", "left_semi")
         # Form goes first: once the games are replaced, a repeated batch could not find their former teams.
-        form.replace(affected, current_form(results(corrected).join(affected, "team", "left_semi"), window))
+        form.replace(affected, current_form(their_results, window))
         games.replace(corrections.select("game_id"), corrections)
 
     drain_updates(latest_submitted(submissions), form, apply)

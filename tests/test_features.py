@@ -6,7 +6,7 @@ import pytest
 
 from matchup_analytics.ingest.form_table import open_form_table, refresh_form_table
 from matchup_analytics.operators import form, history, season
-from matchup_analytics.operators.games import game_log
+from matchup_analytics.operators.games import appearances, game_log
 from matchup_analytics.plans import reports
 from tests.builders import SEASON, frame, game
 from tests.compare import assert_rows
@@ -61,6 +61,13 @@ def test_differences_are_home_minus_away_and_gaps_are_reported(games, stats, cap
     assert "Built 5 rows" in caplog.text and "'hdcf_pct_diff': 5" in caplog.text
 
 
+def test_swapping_sides_negates_every_difference(games, stats):
+    diffs = season.SEASON_FEATURES[10:]
+    swapped = games.withColumns({"home_team": games.away_team, "away_team": games.home_team})
+    negated = season.season_features(games, stats).selectExpr("game_id", *(f"-{name}" for name in diffs))
+    assert_rows(season.season_features(swapped, stats).select("game_id", *diffs), negated.collect())
+
+
 def test_games_on_one_date_share_a_history(games):
     assert_rows(
         form.rolling_form(games, window=2, team="AAA").drop("team"),
@@ -74,6 +81,15 @@ def test_games_on_one_date_share_a_history(games):
     )
 
 
+def test_the_score_of_an_unfinished_game_enters_no_form(spark):
+    abandoned = game("abandoned", 0, "AAA", "BBB", 2, 1, home_win=None)
+    games = frame(spark, "games", [abandoned, game("next", 1, "AAA", "BBB")])
+    upcoming = form.upcoming_form(games).select("home_rolling_gf_per_game", "home_rolling_games_available")
+    assert_rows(upcoming, [(None, 0)] * 2)
+    decayed = history.with_decayed_form(appearances(games)).select("decayed_gf_per_game", "history_games")
+    assert_rows(decayed, [(None, 0)] * 4)
+
+
 def test_senseless_parameters_are_refused(games):
     with pytest.raises(ValueError, match="at least one game"):
         form.rolling_form(games, window=0)

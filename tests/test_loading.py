@@ -115,10 +115,9 @@ def test_an_invalid_record_ends_its_run_and_is_reported(spark, store, teams, cap
     )
     assert "2024-02-30" in caplog.text and "http_error" in caplog.text
 
-    before = {name: table.read().collect() for name, table in store.tables.items()}
+    versions = [table.version for table in store.tables.values()]
     assert load_all(*sources, store.root, [EARLY, MIDDLE, LATE]).steps == report.steps
-    for name, rows in before.items():
-        assert_rows(store[name].read(), rows)
+    assert [table.version for table in store.tables.values()] == versions
 
 
 CORRECTING_RUNS = [

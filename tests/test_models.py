@@ -9,15 +9,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from matchup_analytics.models import goals, logistic, profiles, win_models
+from matchup_analytics.models import betting, goals, logistic, profiles, win_models
 from matchup_analytics.models.logistic import TrainingSet
 from matchup_analytics.operators.form import FORM_DIFFS
 from matchup_analytics.operators.season import METRICS, SEASON_FEATURES
 from matchup_analytics.plans import features_sql, markets_sql, modelling
 from matchup_analytics.runtime import small_frame
-from matchup_analytics.sources.inputs import read_input, read_inputs
+from matchup_analytics.sources.inputs import read_inputs
 from matchup_analytics.store.table import Table
-from tests.builders import frame, game
+from tests.builders import NOON, frame, game
 from tests.compare import assert_rows, query
 
 FIRST_TEST_SEASON = "20242025"
@@ -153,6 +153,17 @@ def test_the_backtest_settles_its_bets_and_beats_any_constant(spark, sample_dir)
     assert mean_log_loss(settled.model_prob, settled.home_win) < best_constant
 
 
+def test_upcoming_bets_back_the_stronger_team_only_at_a_price_worth_taking(spark):
+    wins = [game(f"h{day}", day, "strong", "weak", 4, 1) for day in range(0, 40, 2)]
+    wins += [game(f"a{day}", day, "weak", "strong", 1, 4) for day in range(1, 40, 2)]
+    fixtures = [game(name, 50, "weak", "strong") for name in ("generous", "mean", "unpriced")]
+    offers = [("generous", "first", -110, -110), ("generous", "second", -140, 120), ("mean", "first", 100, -(10**6))]
+    odds = [dict(zip(("game_id", "bookmaker", "home_ml", "away_ml"), offer), fetched_at=NOON) for offer in offers]
+    (bet,) = betting.upcoming_bets(frame(spark, "games", wins + fixtures), frame(spark, "odds", odds)).collect()
+    assert (bet.game_id, bet.bet_side, bet.bookmaker, bet.line) == ("generous", "away", "second", 120)
+    assert bet.model_prob < 0.1 and bet.edge == pytest.approx((1 - bet.model_prob) * 2.2 - 1)
+
+
 def test_goal_forecasts_beat_the_means_on_held_out_games(spark, sample_dir, tmp_path):
     forecasts = modelling.goal_rate_model(spark, sample_dir, str(tmp_path)).toPandas()
     games = query(sample_dir, "FROM games").merge(forecasts, validate="1:1")
@@ -217,3 +228,11 @@ def test_style_clusters_are_tight_and_consistent(spark, sample_dir):
     assert np.allclose(members.distance, distances[np.arange(len(points)), members.cluster])
     assert np.mean(distances.argmin(axis=1) == members.cluster) >= 0.98
     assert (members.distance**2).sum() <= 0.45 * (points**2).sum().sum()
+
+
+@pytest.mark.parametrize("rare", [[], [1.0], [1e-3, 1.0, 1e6]])
+def test_every_distinct_point_gets_a_cluster_while_there_are_enough(spark, rare):
+    rows = [("s", f"t{number}", [place]) for number, place in enumerate([0.0] * 200 + rare)]
+    points = small_frame(spark, rows, "season string, team string, point array<double>")
+    members = profiles.style_clusters(profiles.Profiles(points, len(rows), 1))
+    assert_rows(members.select("cluster", "distance").distinct(), [(number, 0.0) for number in range(len(rare) + 1)])

@@ -113,6 +113,14 @@ def test_a_hot_teams_windows_see_days_not_games(spark, hot_keys):
     assert_rows(annotated.groupBy("window_rows").count(), [(3, 3000)])
 
 
+def test_size_estimates_do_not_pile_up_in_a_loop(spark, capsys):
+    state = spark.range(100)
+    for _ in range(4):
+        state = runtime.snapshot(state.join(state, "id"))
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", capsys.readouterr().out)
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.output_folder(spark).startswith(shared)

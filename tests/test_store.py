@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from matchup_analytics.plans.maintenance import schema_check
+from matchup_analytics.plans.maintenance import games_as_of, schema_check, upsert_games
+from matchup_analytics.plans.maintenance_sql import GAMES_AT_MOMENT
 from matchup_analytics.schemas import GAMES, STORED_TABLES
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.files import Folder
@@ -13,7 +14,7 @@ from matchup_analytics.store.inserts import insert
 from matchup_analytics.store.spec import SchemaError
 from matchup_analytics.store.table import ConstraintError, Table, save
 from tests.builders import NOON, frame, game, write_file
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 OLD = game("old", -300, "AAA", "BBB", 1, 0, season="20232024")
 NEW = game("new", 0, "BBB", "AAA", 2, 3)
@@ -145,6 +146,17 @@ def test_sql_parameters_are_only_values(spark, tmp_path, games):
     assert_holds(store.sql(statement, {"team": "x' OR 1 = 1 --"}))
 
 
+def test_upserting_into_the_same_store_again_changes_no_row(spark, awkward_dir, tmp_path):
+    first, second = (upsert_games(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
+    assert_rows(second, [(*row[:-1], "unchanged") for row in first.collect()])
+
+
+def test_a_past_moment_includes_the_submissions_of_that_very_instant(spark, awkward_dir):
+    moment = "2024-11-03 01:00:00"
+    assert_matches_sql(games_as_of(spark, awkward_dir, moment), awkward_dir, GAMES_AT_MOMENT.format(moment))
+
+
 def test_schema_check_names_every_kind_of_difference(spark, tmp_path):
     write_file(tmp_path / "odds_quotes.parquet", "odds_quotes", [])
     altered = frame(spark, "games", [NEW]).withColumn("home_score", F.lit(2**40)).withColumnRenamed("date", "Date")
