@@ -24,12 +24,11 @@ def open_form_table(games: DataFrame, root: str, window: int = FORM_WINDOW) -> T
     return table
 
 
-def refresh_form_table(
-    table: Table, games: DataFrame, corrections: DataFrame, window: int = FORM_WINDOW
-) -> DataFrame:
+def refresh_form_table(table: Table, games: DataFrame, corrections: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Apply new and corrected games to the form table, and return its added, changed and removed rows.
 
     Only the teams that play in a corrected game, before or after its correction, are worked out again.
+    ``games`` must already hold any earlier corrections; whether it holds these ones makes no difference.
     """
     corrections = checkpoint(corrections)
     stored = table.read()

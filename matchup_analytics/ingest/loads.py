@@ -93,9 +93,7 @@ def load_team_stats(table: Table, files: DataFrame, seasons: Sequence[str] = SEA
     return _run([_Load(table, files, stage_team_stats, seasons)])
 
 
-def load_games(
-    table: Table, fetches: DataFrame, directory: DataFrame, seasons: Sequence[str] = SEASONS
-) -> LoadReport:
+def load_games(table: Table, fetches: DataFrame, directory: DataFrame, seasons: Sequence[str] = SEASONS) -> LoadReport:
     """Upsert the final regular-season games of landed schedules.
 
     All valid steps share one commit, which rewrites each partition once and ends with the same table as
@@ -116,15 +114,11 @@ def resume_games(
     Progress is saved in the same commit as a step's rows, so the load can be stopped or lost at any moment.
     Steps that are already committed are not even parsed again.
     """
-    place = F.struct("run_no", _season_no(F.col("src_season"), seasons))
-
-    def place_of(step: Step) -> Column:
-        return F.struct(F.lit(step.run_no), _season_no(F.lit(step.season), seasons))
-
+    seasons = list(dict.fromkeys(seasons))
     if table.progress:
-        fetches = fetches.where(place > place_of(Step(*table.progress)))
+        fetches = fetches.where(_comes_after(Step(*table.progress), seasons))
     if stop_after:
-        fetches = fetches.where(place <= place_of(stop_after))
+        fetches = fetches.where(~_comes_after(stop_after, seasons))
     return _run([_Load(table, fetches, partial(stage_games, directory=directory), seasons)], _Load.commit_each)
 
 
@@ -162,10 +156,15 @@ class _Load:
         Sources mostly repeat what is stored, so only rows that differ are passed on. Partitions in which
         nothing changes are not rewritten, and loading the same input again commits nothing.
         """
-        if steps:
-            spec, season_no = self.table.spec, _season_no(F.col("src_season"), self.seasons).alias("season_no")
-            rows = self._rows(steps).select("run_no", season_no, *spec.columns)
-            self._upsert(self.table.changes(latest(rows, spec.key, ["run_no", "season_no"])), steps[-1])
+        if not steps:
+            return
+        spec = self.table.spec
+        season_no = F.array_position(F.lit(self.seasons), F.col("src_season")).alias("season_no")
+        rows = self._rows(steps).select("run_no", season_no, *spec.columns)
+        content = F.struct(*spec.columns)
+        stored = self.table.read(self.table.partitions_of(rows)).select(*spec.key, content.alias("stored"))
+        winners = latest(rows, spec.key, ["run_no", "season_no"]).join(stored, list(spec.key), "left")
+        self._upsert(winners.where(~content.eqNullSafe(F.col("stored"))), steps[-1])
 
     def commit_each(self, steps: Sequence[Step]) -> None:
         """Write valid steps one by one, so that a failure loses at most one of them."""
@@ -204,5 +203,8 @@ def _outcomes(loads: Sequence[_Load]) -> Iterator[Outcome]:
                     yield outcome
 
 
-def _season_no(season: Column, seasons: Sequence[str]) -> Column:
-    return F.array_position(F.lit(list(seasons)).cast("array<string>"), season)
+def _comes_after(step: Step, seasons: list[str]) -> Column:
+    """Whether a response belongs to a later step, in a form that lets the scan skip earlier runs."""
+    later = seasons[seasons.index(step.season) + 1 :] if step.season in seasons else seasons
+    run_no = F.col("run_no")
+    return (run_no > step.run_no) | ((run_no == step.run_no) & F.col("src_season").isin(later))

@@ -28,9 +28,7 @@ LINKS_IN_MEMORY = 500_000
 _PAIRINGS_PER_BATCH = 100_000
 
 
-def linked_groups(
-    pairings: DataFrame, within: Sequence[str] = (), links_in_memory: int = LINKS_IN_MEMORY
-) -> DataFrame:
+def linked_groups(pairings: DataFrame, within: Sequence[str] = (), links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Label every ``team`` and ``opponent`` with ``leader``, a team that stands for its whole group.
 
     Links only connect rows that agree in the ``within`` columns, such as a season.
@@ -117,15 +115,11 @@ def _local_roots(batches: Iterator[pd.DataFrame], within: list[str], limit: int)
 
 def _point_at_roots(links: pd.DataFrame, within: list[str]) -> pd.DataFrame:
     columns = ["rank", "team", *within]
-    ends = pd.concat(
-        links[[f"{end}_rank", end, *within]].set_axis(columns, axis=1) for end in ("team", "opponent")
-    )
+    ends = pd.concat(links[[f"{end}_rank", end, *within]].set_axis(columns, axis=1) for end in ("team", "opponent"))
     numbers = ends.groupby(columns).ngroup().to_numpy()
     teams = ends.iloc[np.unique(numbers, return_index=True)[1]]
     roots = teams.iloc[_lowest_connected(*np.split(numbers, 2), len(teams))]
-    return teams[[*within, "team"]].assign(
-        opponent=roots["team"].to_numpy(), opponent_rank=roots["rank"].to_numpy()
-    )
+    return teams[[*within, "team"]].assign(opponent=roots["team"].to_numpy(), opponent_rank=roots["rank"].to_numpy())
 
 
 def _lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:

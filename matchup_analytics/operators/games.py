@@ -55,9 +55,7 @@ def results(games: DataFrame, team: str | None = None) -> DataFrame:
 
 def game_log(games: DataFrame, team: str | None = None) -> DataFrame:
     """Every team's completed games from its own side, or one team's in date order."""
-    log = results(games, team).select(
-        "team", *GAMES.columns, "perspective", "goals_for", "goals_against", "team_win"
-    )
+    log = results(games, team).select("team", *GAMES.columns, "perspective", "goals_for", "goals_against", "team_win")
     return log if team is None else log.orderBy(*GAME_ORDER)
 
 

@@ -25,9 +25,7 @@ def for_side(values: DataFrame, side: str, on: Sequence[str], names: Sequence[st
     return values.selectExpr(*on, *(f"{name} AS {side}_{name}" for name in ("team", *names)))
 
 
-def attach_side(
-    games: DataFrame, values: DataFrame, side: str, on: Sequence[str], names: Sequence[str]
-) -> DataFrame:
+def attach_side(games: DataFrame, values: DataFrame, side: str, on: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Give each game the values of one of its teams, or nulls if there are none.
 
     The values grow with the number of teams, so they carry no broadcast hint: Spark broadcasts them while

@@ -13,10 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import checkpoint, ship_with_tasks
+from matchup_analytics.runtime import checkpoint, ship_with_tasks, shuffle_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,6 +26,7 @@ ROWS_PER_TILE = 512
 _JITTER = 1e-10
 
 _VISITORS_PER_BLOCK = 256
+_REACH_SCHEMA = "season string, team string, point array<double>, reach double"
 _MATCH_SCHEMA = "season string, team string, neighbour_season string, neighbour_team string, distance double"
 
 
@@ -47,11 +48,12 @@ def nearest_of_other_teams(
     def match(visitors: pa.Table, tile: pa.Table) -> pa.Table:
         return _matches_within_reach(visitors, tile, k)
 
-    bounded = residents.groupBy("tile").applyInArrow(
-        bound_reach, "season string, team string, point array<double>, reach double"
-    )
-    visits = _tiles_within_reach(bounded, borders, slabs)
-    matches = visits.groupBy("tile").cogroup(residents.groupBy("tile")).applyInArrow(match, _MATCH_SCHEMA)
+    def by_tile(rows: DataFrame) -> GroupedData:
+        # Tiles are few bytes but much work, so the number of tasks is not left to follow their size.
+        return rows.repartition(min(slabs**levels, shuffle_tasks(rows.sparkSession)), "tile").groupBy("tile")
+
+    visits = _tiles_within_reach(by_tile(residents).applyInArrow(bound_reach, _REACH_SCHEMA), borders, slabs)
+    matches = by_tile(visits).cogroup(by_tile(residents)).applyInArrow(match, _MATCH_SCHEMA)
     nearest_first = Window.partitionBy("season", "team").orderBy("distance", "neighbour_season", "neighbour_team")
     return (
         matches.withColumn("neighbour_no", F.row_number().over(nearest_first))

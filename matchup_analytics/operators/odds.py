@@ -95,9 +95,7 @@ def forecaster_accuracy(odds: DataFrame, market_odds: DataFrame, games: DataFram
         "fetched_at",
     )
     markets = market_odds.withColumnRenamed("source", "forecaster").withColumn("kind", F.lit("market"))
-    forecasts = books.unionByName(markets).where(
-        "home_prob > 0 AND home_prob < 1 AND away_prob > 0 AND away_prob < 1"
-    )
+    forecasts = books.unionByName(markets).where("home_prob > 0 AND home_prob < 1 AND away_prob > 0 AND away_prob < 1")
     miss = squared_error(share(F.col("home_prob"), F.col("away_prob")), F.col("home_win"))
     return (
         in_time(forecasts, completed(games))

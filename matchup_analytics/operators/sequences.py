@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchup_analytics.operators.hot_keys import split_hot_keys
-from matchup_analytics.runtime import checkpoint
+from matchup_analytics.runtime import checkpoint, shuffle_tasks
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -153,7 +153,7 @@ def _by_key(
         return within(part.withColumn("repeats", repeats).where("NOT repeats").drop("repeats"), key)
 
     def hot(part: DataFrame) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows.sparkSession)
         # Range borders are drawn anew on every evaluation; the checkpoint pins them down.
         ranges = part.distinct().repartitionByRange(tasks, *key, *order)
         sliced = checkpoint(ranges.withColumn("slice", F.spark_partition_id()))

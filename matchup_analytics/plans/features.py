@@ -25,9 +25,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.season_features(*_games_and_stats(spark, data_dir)).select("game_id", *SEASON_FEATURES)
 
 
-def feature_null_audit(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES
-) -> DataFrame:
+def feature_null_audit(spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES) -> DataFrame:
     """Report which season features have missing values, and how many."""
     return season.null_audit(season.season_features(*_games_and_stats(spark, data_dir)), features)
 
@@ -44,9 +42,7 @@ def prior_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.prior_season_features(*_games_and_stats(spark, data_dir))
 
 
-def rolling_form(
-    spark: SparkSession, data_dir: str, window: int = FORM_WINDOW, team: str | None = None
-) -> DataFrame:
+def rolling_form(spark: SparkSession, data_dir: str, window: int = FORM_WINDOW, team: str | None = None) -> DataFrame:
     """Give every team's win share and goals over its previous games, before each of its games."""
     return form.rolling_form(read_input(spark, data_dir, "games"), window, team)
 

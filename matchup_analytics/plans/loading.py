@@ -69,9 +69,7 @@ def ingest_resume(
     )
 
 
-def season_features_from_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def season_features_from_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild a store from landed sources alone, through to the season features of every game."""
     store = Store(spark, output_folder(spark, output_dir))
     games, stats = store["games"], store["team_game_stats"]

@@ -78,6 +78,11 @@ def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
     return dict(zip(aggregates, rows.agg(*aggregates.values()).first(), strict=True))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle, before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as a report, as a relation that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -85,9 +90,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run a few independent Spark actions side by side, so one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max(1, len(items))) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -36,9 +36,7 @@ def stored_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_input(spark, data_dir, name) for name in STORED_TABLES if has_input(spark, data_dir, name)}
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(ddl(INPUT_COLUMNS[name])).option("maxBytesPerTrigger", bytes_per_batch)
     # A plain stream path must be a folder; written as a pattern it may also be a single file.

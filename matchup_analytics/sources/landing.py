@@ -43,9 +43,7 @@ def landed_summaries(spark: SparkSession, landing: str) -> DataFrame:
     return _responses(spark, landing, "summaries", "summary_files", "file_id", "league")
 
 
-def _responses(
-    spark: SparkSession, landing: str, folder: str, table: str, id_column: str, subject: str
-) -> DataFrame:
+def _responses(spark: SparkSession, landing: str, folder: str, table: str, id_column: str, subject: str) -> DataFrame:
     """Each file as one successful response, identified by a hash of its place below the landing folder."""
     columns = INPUT_COLUMNS[table]
     if not Folder(spark, landing).contains(folder):

@@ -23,6 +23,7 @@ FIELDS = {
 }
 COUNTS = ("goals_for", "goals_against", "shots_for", "shots_against")
 MEASURES = (*COUNTS, "cf_pct", "xgf_pct", "hdcf", "hdca")
+_PLACES = {name: place for place, name in enumerate(FIELDS.values())}
 
 # The situation whose line holds a team's totals.
 ALL_SITUATIONS = "all"
@@ -44,7 +45,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     readable = F.array_min("positions") > 0
     data_lines = F.expr("array_remove(slice(lines, 2, size(lines)), '')")
     return (
-        files.withColumn("lines", F.split(delivered_body(), r"\r?\n"))
+        files.withColumn("lines", F.split(F.replace(delivered_body(), F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("header", header)
         .withColumn("positions", positions)
         .withColumns({"failure": failure(readable), "lines": F.when(readable, data_lines)})
@@ -58,28 +59,23 @@ def flatten(parsed: DataFrame) -> DataFrame:
     ``eligible`` marks the lines of season totals, and ``fault`` says why such a line could not be stored.
     """
     kept = [name for name in parsed.columns if name not in ("lines", "positions")]
-    texts = [
-        csv_value(F.expr(f"get(cells, positions[{place}] - 1)")).alias(name)
-        for place, name in enumerate(FIELDS.values())
-    ]
+    texts = F.transform("positions", lambda position: csv_value(F.get("cells", position - 1)))
     return (
         parsed.select(*kept, "positions", F.posexplode_outer("lines").alias("position", "line"))
-        .withColumn("cells", csv_cells(F.col("line")))
-        # Exploding one struct fences off later filters, which would each split the line again.
-        .withColumn("text", F.explode(F.array(F.struct(*texts))))
-        .select(
+        .withColumn("cells", _once(csv_cells(F.col("line"))))
+        .withColumn("texts", _once(texts))
+        .withColumn("numbers", _once(F.transform("texts", to_number)))
+        .selectExpr(
             *kept,
-            F.col("src_season").alias("season"),
-            F.expr("position + 1 AS line_no"),
+            "src_season AS season",
+            "position + 1 AS line_no",
             "line",
-            "text",
-            "text.team",
-            "text.situation",
-            *(to_number(F.col(f"text.{name}")).alias(name) for name in MEASURES),
-            F.col("text.situation").eqNullSafe(ALL_SITUATIONS).alias("eligible"),
+            "texts",
+            *(f"{'numbers' if name in MEASURES else 'texts'}[{place}] AS {name}" for name, place in _PLACES.items()),
         )
+        .withColumn("eligible", F.col("situation").eqNullSafe(ALL_SITUATIONS))
         .withColumn("fault", _fault())
-        .drop("text")
+        .drop("texts")
     )
 
 
@@ -88,8 +84,13 @@ def read_lines(files: DataFrame) -> DataFrame:
     return flatten(parse_files(files.distinct())).where("line_no IS NOT NULL")
 
 
+def _once(value: Column) -> Column:
+    """A value that is worked out once per row. As a plain column, every filter on it would get its own copy."""
+    return F.explode(F.array(value))
+
+
 def _fault() -> Column:
-    holds_text = " OR ".join(f"{name} IS NULL AND text.{name} IS NOT NULL" for name in MEASURES)
+    holds_text = " OR ".join(f"{name} IS NULL AND texts[{_PLACES[name]}] IS NOT NULL" for name in MEASURES)
     lacks_count = " OR ".join(f"try_cast({name} AS int) IS NULL" for name in COUNTS)
     return F.expr(
         f"""CASE

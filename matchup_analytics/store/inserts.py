@@ -32,8 +32,6 @@ def insert(table: Table, batch: DataFrame, order: Sequence[str] = ()) -> DataFra
         .when(place == F.col("first_claim"), "inserted")
         .otherwise("duplicate_key")
     )
-    verdicts = checkpoint(
-        offered.join(first_claims, key, "left").select(*offered.columns, outcome.alias("outcome"))
-    )
+    verdicts = checkpoint(offered.join(first_claims, key, "left").select(*offered.columns, outcome.alias("outcome")))
     table.append(verdicts.where("outcome = 'inserted'"))
     return verdicts

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,11 +94,10 @@ class Table:
         """The rows as they are now: all of them, or those of the partitions with the given labels."""
         return self._read(self._current(), partitions)
 
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """Those rows that the table does not already hold exactly as they are."""
-        key, content = list(self.spec.key), F.struct(*self.spec.columns)
-        stored = self.read().select(*key, content.alias("stored"))
-        return rows.join(stored, key, "left").where(~content.eqNullSafe(F.col("stored"))).drop("stored")
+    def partitions_of(self, *frames: DataFrame) -> list[str]:
+        """The labels of the partitions in which these rows belong; the calendar bounds their number."""
+        labels = reduce(DataFrame.union, (rows.select(self.spec.partition()) for rows in frames))
+        return [label for (label,) in labels.distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new. ``store.inserts.insert`` finds out which are."""
@@ -155,19 +155,14 @@ class Table:
             leaving = matches
         else:
             leaving = self._read(base).join(matches, matches.columns, "left_semi")
-        labels = leaving.select(self.spec.partition())
-        if rows is not None:
-            labels = labels.union(rows.select(self.spec.partition()))
-        touched = [label for (label,) in labels.distinct().collect()]
+        touched = self.partitions_of(leaving) if rows is None else self.partitions_of(leaving, rows)
         if not touched and progress in (None, base["progress"]):
             return
         kept = self._read(base, touched).join(matches, matches.columns, "left_anti")
         content = self._fit(kept) if rows is None else rows.unionByName(kept)
         self._commit(base, content, retired=touched, progress=progress)
 
-    def _commit(
-        self, base: Mapping[str, Any], rows: DataFrame, retired: Collection[str], progress: Any = None
-    ) -> None:
+    def _commit(self, base: Mapping[str, Any], rows: DataFrame, retired: Collection[str], progress: Any = None) -> None:
         """Write ``rows`` and publish them in place of the ``retired`` partitions of version ``base``."""
         write = f"data/{uuid.uuid4().hex}"
         refusal = F.raise_error(F.lit(f"Table {self.spec.name} requires {', '.join(self.spec.required)}"))

@@ -34,5 +34,10 @@ def drain_updates(aggregate: DataFrame, table: Table, apply: Callable[[DataFrame
     The rows are checkpointed so that state is updated once. They are also moved to the caller's session,
     because that of a stateful stream runs without adaptive execution and so without skew handling.
     """
-    own_session = small_frame(aggregate.sparkSession, [], aggregate.schema)
-    drain(aggregate, table, lambda updates: apply(own_session.union(checkpoint(updates))))
+    spark = aggregate.sparkSession
+    callers_session = small_frame(spark, [], aggregate.schema)
+
+    def hand_over(updates: DataFrame) -> None:
+        apply(callers_session.union(checkpoint(updates.coalesce(spark.sparkContext.defaultParallelism))))
+
+    drain(aggregate, table, hand_over)

@@ -41,7 +41,8 @@ def by_season(rows):
     for season in {row.season for row in rows}:
         played = [row for row in rows if row.season == season]
         teams = sorted({team for row in played for team in (row.home_team, row.away_team)})
-        sides = np.array([[(team == row.home_team) - (team == row.away_team) for team in teams] for row in played])
+        unit = dict(zip(teams, np.eye(len(teams), dtype=int)))
+        sides = np.array([unit[row.home_team] - unit[row.away_team] for row in played])
         yield season, played, teams, sides
 
 

@@ -8,7 +8,7 @@ from matchup_analytics.sources.inputs import stream_input
 from matchup_analytics.store.table import Table
 from matchup_analytics.streaming.sessions import follow_sessions
 from tests.awkward import awkward_tables
-from tests.builders import minute, quote, write_file, write_folder
+from tests.builders import directory, entry, fetch, minute, quote, write_file, write_folder
 from tests.compare import assert_matches_sql, assert_rows
 
 # Each job with the table that it commits last in a batch, and the inputs that it reads as streams.
@@ -51,6 +51,18 @@ def test_split_input_with_a_crash_in_the_middle_of_a_batch(spark, tmp_path, monk
     assert sorted(job(spark, data_dir, output_dir).inputFiles()) == sorted(resumed.inputFiles())
 
 
+def test_an_unsound_fetch_is_reported_and_the_stream_goes_on(spark, tmp_path, caplog):
+    fetches = [
+        fetch(1, entry(1, 1), entry(1, "n/a"), fetched_at=minute(5)),
+        fetch(2, entry(1, 2), entry(2, 2)),
+        fetch(3, entry(1, 3), entry(3, "n/a"), fetched_at=minute(9)),
+        fetch(4, entry(4), http_status=500),
+    ]
+    data_dir = write_folder(tmp_path, schedule_fetches=fetches, team_directory=directory("AAA"))
+    assert_rows(streams.stream_ingest_games(spark, data_dir).select("game_id", "home_score"), [("1", 1), ("2", 2)])
+    assert "1 fetches for bad_score" in caplog.text and "1 fetches for http_error" in caplog.text
+
+
 def test_a_quote_out_of_order_withdraws_and_raises_alerts_weeks_away(spark, tmp_path):
     first = [quote(1, 0, 100, 100), quote(2, 9 * WEEK, -120, 120), quote(3, 9 * WEEK + 1, -300, 300)]
     first += [quote(4, 0, 100, 100, game_id="h"), quote(5, 9 * WEEK, 100, 100, game_id="h")]
