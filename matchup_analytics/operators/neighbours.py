@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import checkpoint, ship_with_tasks, shuffle_tasks
+from matchup_analytics.runtime import checkpoint, ship_with_tasks, shuffle_tasks, snapshot
 
 ship_with_tasks(__name__)
 
@@ -68,7 +68,7 @@ def _cut_into_tiles(points: DataFrame, levels: int, slabs: int) -> tuple[DataFra
     fractions = [slab / slabs for slab in range(1, slabs)]
     for axis in range(levels):
         position = _position(axis)
-        cuts = checkpoint(placed.groupBy("tile").agg(F.percentile_approx(position, fractions).alias("cuts")))
+        cuts = snapshot(placed.groupBy("tile").agg(F.percentile_approx(position, fractions).alias("cuts")))
         borders.append(cuts)
         placed = placed.join(cuts, "tile").withColumn("tile", F.col("tile") * slabs + _slab(position)).drop("cuts")
     return checkpoint(placed), borders
