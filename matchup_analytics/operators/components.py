@@ -1,29 +1,14 @@
-"""Groups of teams that are linked by chains of games.
-
-The method is randomised contraction (Bögeholz, Brand and Todor, 2020): each team merges into the
-lowest-ranked team it can see, under a ranking that is drawn anew for every pass. Links never multiply and
-the expected number of passes is logarithmic, however long the chains are. Each task first follows the
-chains among the links that it happens to hold, which settles most leagues in the first pass. Links are
-spread by both of their ends, so a team with very many opponents burdens no single task.
-"""
+"""Groups of teams that are linked by chains of games."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import count
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import checkpoint, ship_with_tasks, snapshot
-
-ship_with_tasks(__name__)
-
-# The most links that a task holds in memory at a time.
-LINKS_IN_MEMORY = 500_000
+from matchup_analytics.operators.graph import LINKS_IN_MEMORY, connected_components
+from matchup_analytics.runtime import checkpoint
 
 _PAIRINGS_PER_BATCH = 100_000
 
@@ -33,30 +18,8 @@ def linked_groups(pairings: DataFrame, within: Sequence[str] = (), links_in_memo
 
     Links only connect rows that agree in the ``within`` columns, such as a season.
     """
-    links, merges = _undirected(pairings, within, "team", "opponent"), []
-    for draw in count():
-        ranked = links.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(draw)) for end in ("team", "opponent")})
-        follow = partial(_local_roots, within=list(within), limit=links_in_memory)
-        roots = checkpoint(ranked.mapInPandas(follow, ranked.drop("team_rank").schema))
-        leaders = roots.groupBy(*within, "team").agg(
-            F.min(F.struct("opponent_rank", "opponent"))["opponent"].alias("leader")
-        )
-        merges.append(leaders)
-        other_ends = leaders.withColumnsRenamed({"team": "opponent", "leader": "other_leader"})
-        merged = roots.join(leaders, [*within, "team"]).join(other_ends, [*within, "opponent"])
-        links = snapshot(_undirected(merged.where("leader <> other_leader"), within, "leader", "other_leader"))
-        if links.isEmpty():
-            break
-
-    groups = merges.pop()
-    while merges:
-        later = groups.selectExpr(*within, "team AS leader", "leader AS final")
-        groups = (
-            merges.pop()
-            .join(later, [*within, "leader"], "left")
-            .selectExpr(*within, "team", "coalesce(final, leader) AS leader")
-        )
-    return groups
+    links = pairings.selectExpr(*within, "team AS node", "opponent AS other")
+    return connected_components(links, within, links_in_memory).withColumnRenamed("node", "team")
 
 
 def with_leader(pairings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -93,40 +56,3 @@ def competition_groups(games: DataFrame) -> DataFrame:
         )
     )
     return members.join(totals, "leader").drop("leader")
-
-
-def _undirected(rows: DataFrame, within: Sequence[str], one: str, other: str) -> DataFrame:
-    ends = (F.least(one, other).alias("team"), F.greatest(one, other).alias("opponent"))
-    return rows.select(*within, *ends).distinct()
-
-
-def _local_roots(batches: Iterator[pd.DataFrame], within: list[str], limit: int) -> Iterator[pd.DataFrame]:
-    """Replace a task's links by one from each team to the lowest-ranked team that they connect it with."""
-    held, size = [], 0
-    for batch in batches:
-        if held and size + len(batch) > limit:
-            yield _point_at_roots(pd.concat(held), within)
-            held, size = [], 0
-        held.append(batch)
-        size += len(batch)
-    if held:
-        yield _point_at_roots(pd.concat(held), within)
-
-
-def _point_at_roots(links: pd.DataFrame, within: list[str]) -> pd.DataFrame:
-    columns = ["rank", "team", *within]
-    ends = pd.concat(links[[f"{end}_rank", end, *within]].set_axis(columns, axis=1) for end in ("team", "opponent"))
-    numbers = ends.groupby(columns).ngroup().to_numpy()
-    teams = ends.iloc[np.unique(numbers, return_index=True)[1]]
-    roots = teams.iloc[_lowest_connected(*np.split(numbers, 2), len(teams))]
-    return teams[[*within, "team"]].assign(opponent=roots["team"].to_numpy(), opponent_rank=roots["rank"].to_numpy())
-
-
-def _lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """For the numbers below ``size``, the lowest number that the links connect each with."""
-    root = np.arange(size)
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-        while (root != root[root]).any():
-            root = root[root]
-    return root

@@ -8,20 +8,30 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchup_analytics.store.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most rows of keys and numbers that are sent to every executor instead of being shuffled.
+BROADCAST_ROWS_SETTING = "spark.matchup.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Snapshot = Callable[[DataFrame], DataFrame]
 
 _folder_lock = threading.Lock()
 
@@ -60,19 +70,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
+def snapshot(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpoint``, for what a loop carries from one pass to the next.
 
     A checkpoint keeps the planner's size estimate. Every join multiplies it, so in a loop its number of digits
     doubles with each pass until planning stalls. Rows written as Parquet start again from their true size.
     """
     spark = rows.sparkSession
-    shared_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/snapshot-{uuid.uuid4().hex}"
+    path = f"{folder or shared_folder(spark)}/snapshot-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[Snapshot]:
+    """A ``snapshot`` function whose files last only as long as the block; no result may still read from them."""
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        yield partial(snapshot, folder=folder)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many narrow rows may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known number is within the limit; more are left to a shuffle join."""
+    return F.broadcast(rows) if count <= broadcast_limit(rows.sparkSession) else rows
+
+
 def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
     """The named aggregates over all rows."""
     return dict(zip(aggregates, rows.agg(*aggregates.values()).first(), strict=True))

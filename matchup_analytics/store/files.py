@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,10 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, by which other processes find the same place."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of this name exists inside."""
         return self._files.exists(self._child(name))
@@ -26,24 +32,34 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_new_text(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: bytes) -> None:
         """Make a file appear complete or not at all. An existing file is never replaced."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another process")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a subfolder with a new name, hand out its path, and remove it when the block ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -37,7 +37,7 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, f"{root}/{spec.name}")
         if published := [name for name in self._folder.names_in(_VERSIONS) if name.endswith(".json")]:
-            self._known = json.loads(self._folder.read_text(f"{_VERSIONS}/{published[-1]}"))
+            self._known = json.loads(self._folder.read(f"{_VERSIONS}/{published[-1]}"))
             spec.require(self._known["definition"]["columns"])
         else:
             self._publish({"number": 0, "definition": _definition(spec), "partitions": {}, "progress": None})
@@ -64,7 +64,7 @@ class Table:
         """Read any existing table by the definition saved with it."""
         if not cls.exists(spark, root, name):
             raise FileNotFoundError(f"There is no table {name} in {root}")
-        saved = json.loads(Folder(spark, root).read_text(f"{name}/{_version_file(0)}"))["definition"]
+        saved = json.loads(Folder(spark, root).read(f"{name}/{_version_file(0)}"))["definition"]
         return cls(spark, root, TableSpec(name, saved["columns"], tuple(saved["key"]))).read()
 
     @property
@@ -204,11 +204,11 @@ class Table:
     def _current(self) -> dict[str, Any]:
         """The latest version, which another handle on this table may have published."""
         while self._folder.contains(newer := _version_file(self._known["number"] + 1)):
-            self._known = json.loads(self._folder.read_text(newer))
+            self._known = json.loads(self._folder.read(newer))
         return self._known
 
     def _publish(self, version: dict[str, Any]) -> None:
-        self._folder.write_new_text(_version_file(version["number"]), json.dumps(version, indent=1))
+        self._folder.write_new(_version_file(version["number"]), json.dumps(version, indent=1).encode())
         self._known = version
 
 

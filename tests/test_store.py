@@ -78,7 +78,7 @@ def test_a_write_that_is_never_published_leaves_the_table_intact(spark, games, m
     def fail(*_):
         raise OSError("storage is down")
 
-    monkeypatch.setattr(Folder, "write_new_text", fail)
+    monkeypatch.setattr(Folder, "write_new", fail)
     with pytest.raises(OSError):
         games.upsert(frame(spark, "games", [{**NEW, "home_score": 9}]))
     assert_holds(games.read(), OLD, NEW)
@@ -87,10 +87,10 @@ def test_a_write_that_is_never_published_leaves_the_table_intact(spark, games, m
 
 def test_a_published_version_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.write_new_text("version", "first")
+    folder.write_new("version", b"first")
     with pytest.raises(FileExistsError):
-        folder.write_new_text("version", "second")
-    assert folder.read_text("version") == "first"
+        folder.write_new("version", b"second")
+    assert folder.read("version") == b"first"
 
 
 @pytest.mark.parametrize("rows", [[NEW, {**NEW, "home_score": 9}], [{**NEW, "date": None}], [{**NEW, "game_id": None}]])
