@@ -62,7 +62,7 @@ def connected_components(
     return components
 
 
-def with_component_minimum(nodes: DataFrame, components: DataFrame, column: str, keep: Snapshot = snapshot) -> DataFrame:
+def with_component_minimum(nodes: DataFrame, components: DataFrame, column: str, keep: Snapshot) -> DataFrame:
     """Add to each ``node`` the ``minimum`` of a column over its component; a node without links is on its own."""
     led = keep(nodes.join(components, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
     # Spark splits a hot key of a join only if neither side is an aggregate on it, hence the snapshot.
