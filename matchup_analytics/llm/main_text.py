@@ -3,12 +3,13 @@
 What a page itself declares to be navigation, advertising or the like is set aside first. Every remaining block of
 text earns points for its length and its commas and passes them up to its ancestors, in shares that shrink with the
 distance. A container's points are discounted by the share of its text that lies in links. The best container is
-kept, with those of its siblings that look like more of the same.
+kept, with those of its siblings that look like more of the same, and without the lists of links inside them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,13 +37,15 @@ _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
-_ARTICLE_FACTOR, _ARTICLE_POINTS = 2, 3
+_ARTICLE_FACTOR, _ARTICLE_POINTS = 3, 3
 _SIBLING_SHARE = 0.25
 _MOST_LINK_DENSITY = 0.5
+_MENU_LINKS, _MENU_LINK_DENSITY = 3, 0.75
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(r"[\W\d]*(reader |user )?(comments?|replies|responses)[\W\d]*", re.IGNORECASE)
 _COMMA = re.compile("[,،、，]")
 
 
@@ -64,10 +67,12 @@ class _Node:
     names: frozenset[str]
     dropped: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_article: bool = False
     container: _Node | None = None
     chars: int = 0
     link_chars: int = 0
+    links: int = 0
     points: float = 0.0
     kept: bool = False
 
@@ -79,6 +84,10 @@ class _Node:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_menu(self) -> bool:
+        return self.links >= _MENU_LINKS and self.link_density > _MENU_LINK_DENSITY
+
     @property
     def score(self) -> float:
         points = _ARTICLE_FACTOR * self.points + _ARTICLE_POINTS if self.marks_article else self.points
@@ -98,23 +107,25 @@ def extract_article(markup: str) -> str:
         best = best.parent
     for node in nodes:
         sibling = node.parent is best.parent and _continues(best, node)
-        node.kept = not node.dropped and (node is best or sibling or bool(node.parent and node.parent.kept))
+        inside = node.parent is not None and node.parent.kept and not node.is_menu
+        node.kept = not node.dropped and (node is best or sibling or inside)
     lines = (" ".join("".join(text for at, text in block if nodes[at].kept).split()) for block in page.blocks)
     return "\n".join(filter(None, lines))
 
 
 def _without_clutter(page: Page) -> list[_Node]:
-    """Drop what tags and names give away. A form or a name does not condemn what wraps the page's main part."""
-    wrappers = _around_main_part(page.elements)
+    """Drop what tags, names and headings give away, unless it is merely a suspicion of what wraps the main part."""
+    wrappers, comment_sections = _around_main_part(page.elements), _comment_sections(page)
     nodes = [_Node("body", None, frozenset())]
     nodes[0].container = nodes[0]
     for at, element in enumerate(page.elements[1:], start=1):
         tag, parent = element.tag, nodes[element.parent]
-        names, hidden, has_target = _hints(element.attributes) if not parent.dropped else (frozenset(), True, False)
-        node = _Node(tag, parent, names, in_link=parent.in_link or (tag == "a" and has_target))
+        names, hidden, has_target = _hints(element) if not parent.dropped else (frozenset(), True, False)
+        node = _Node(tag, parent, frozenset() if parent.in_code else names, links=tag == "a" and has_target)
+        node.in_link, node.in_code = parent.in_link or node.links > 0, parent.in_code or tag in ("code", "pre")
         node.in_article = parent.in_article or node.marks_article
         page_header = (tag == "header" or "header" in names) and not node.in_article and tag not in HEADINGS
-        suspect = tag == "form" or page_header or not names.isdisjoint(_CLUTTER_WORDS)
+        suspect = tag == "form" or page_header or at in comment_sections or not node.names.isdisjoint(_CLUTTER_WORDS)
         node.dropped = hidden or tag in _CLUTTER_TAGS or (suspect and at not in wrappers)
         node.container = node if is_block(element) and tag not in _TEXT_TAGS else parent.container
         nodes.append(node)
@@ -122,27 +133,41 @@ def _without_clutter(page: Page) -> list[_Node]:
 
 
 def _around_main_part(elements: list[Element]) -> set[int]:
-    """The elements that hold a ``main``, or both the last top heading and most of the page's paragraphs."""
+    """Elements that hold a ``main``, or most paragraphs and the top heading; and forms that hold the navigation."""
     paragraphs = [element.tag == "p" for element in elements]
     for at in range(len(elements) - 1, 0, -1):
         paragraphs[elements[at].parent] += paragraphs[at]
     last = {element.tag: at for at, element in enumerate(elements)}
-    wrappers = set()
-    for tag, least_paragraphs in (("main", 0), ("h1", max(2, paragraphs[0] // 2 + 1))):
+
+    def around(tag: str) -> Iterator[int]:
         at = last.get(tag, 0)
         while at:
-            if paragraphs[at] >= least_paragraphs:
-                wrappers.add(at)
+            yield at
             at = elements[at].parent
-    return wrappers
+
+    return {
+        *around("main"),
+        *(at for at in around("h1") if paragraphs[at] > max(1, paragraphs[0] / 2)),
+        *(at for tag in ("nav", "article") for at in around(tag) if elements[at].tag == "form"),
+    }
 
 
-def _hints(attributes: str) -> tuple[frozenset[str], bool, bool]:
-    """The words in an element's names, whether it is hidden, and whether it points somewhere."""
-    if not attributes:
+def _comment_sections(page: Page) -> set[int]:
+    """The elements that begin with a heading such as "12 Comments"."""
+    headings = (block[0] for block in page.blocks if page.elements[block[0][0]].tag in ("h2", "h3", "h4"))
+    return {at - 1 for at, text in headings if page.elements[at].parent == at - 1 and _COMMENTS_HEADING.fullmatch(text)}
+
+
+def _hints(element: Element) -> tuple[frozenset[str], bool, bool]:
+    """The words in an element's names, whether it is hidden, and whether it points somewhere.
+
+    The id of a heading only repeats its text, so it says nothing of its purpose.
+    """
+    if not element.attributes:
         return frozenset(), False, False
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    labels = (label for kind in ("class", "id", "role") for label in values.get(kind, "").split())
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
+    kinds = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
+    labels = (label for kind in kinds for label in values.get(kind, "").split())
     words = ({word.lower() for word in _NAME_WORD.findall(label)} for label in labels)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return frozenset().union(*filter(_QUALIFIERS.isdisjoint, words)), bool(hidden), "href" in values
@@ -160,6 +185,7 @@ def _score(nodes: list[_Node], page: Page) -> None:
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
         node.parent.link_chars += node.link_chars
+        node.parent.links += node.links
 
 
 def _pass_up(container: _Node | None, points: float) -> None:
