@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchup_analytics.functions.numbers import finite
+
 # The ways in which a CSV cell says that it has no value.
 MISSING_CELLS = ("", "NA", "NaN")
 
@@ -33,8 +35,9 @@ def csv_value(cell: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Decimal or scientific notation as a double."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """Decimal or scientific notation as a finite double."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & finite(number), number)
 
 
 def to_date(text: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchup_analytics.operators.repeats import one_row_per_key
 from matchup_analytics.schemas import GAMES
 from matchup_analytics.sources import schedules, summaries
 from matchup_analytics.sources.directory import listed_teams
@@ -25,7 +26,9 @@ COUNTS = ("rows_fetched", "rows_merged", "rows_skipped")
 def stage_games(fetches: DataFrame, directory: DataFrame) -> DataFrame:
     """The first final regular-season copy of each game per step, from the schedules of listed teams."""
     listed = listed_teams(directory).selectExpr("team AS src_team", "list_pos")
-    entries = schedules.flatten(schedules.parse_documents(fetches.distinct().join(listed, "src_team")))
+    # The directory is joined after parsing, so that no body moves even if the directory is too large to broadcast.
+    documents = schedules.parse_documents(one_row_per_key(fetches, "fetch_id"))
+    entries = schedules.flatten(documents.join(listed, "src_team"))
     values = [name for name in GAMES.columns if name != "game_id"]
     fault = _fault("list_pos", "fetch_id", "entry_no", F.to_json("entry"))
     copy = F.struct("list_pos", "fetch_id", "entry_no", *values, fault.alias("fault"))
@@ -47,7 +50,7 @@ def stage_games(fetches: DataFrame, directory: DataFrame) -> DataFrame:
 
 def stage_team_stats(files: DataFrame) -> DataFrame:
     """The last line of season totals of each team per step. Totals without a team are skipped."""
-    lines = summaries.flatten(summaries.parse_files(files.distinct()))
+    lines = summaries.flatten(summaries.parse_files(one_row_per_key(files, "file_id")))
     fault = F.when(F.isnotnull("team"), _fault("file_id", "file_id", "line_no", F.col("line")))
     reduced = (
         lines.groupBy(*STEP, "eligible", _if_eligible("team"), _skipped("file_id", "league"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest import prices, staging
+from matchup_analytics.ingest.rejections import report_rejected
 from matchup_analytics.operators import matchups, season
 from matchup_analytics.operators.games import completed
 from matchup_analytics.operators.season import METRICS
 from matchup_analytics.operators.sequences import latest
+from matchup_analytics.runtime import checkpoint
 from matchup_analytics.schemas import GAMES, TEAM_GAME_STATS
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import schedules, summaries
@@ -48,14 +50,15 @@ def filter_situation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every storable summary line as the statistics row that it would become."""
-    storable = _eligible_lines(spark, data_dir).where("fault IS NULL")
-    return staging.as_season_rows(storable).select(*summaries.LINE_ORDER, *TEAM_GAME_STATS.columns)
+    return _storable_totals(_eligible_lines(spark, data_dir))
 
 
 def upsert_team_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert each team's last storable totals of any season, passing over faulty lines instead of stopping."""
+    """Upsert each team's last storable totals of any season, reporting faulty lines instead of stopping."""
     table = working_store(spark, data_dir, output_dir, "team_game_stats")["team_game_stats"]
-    table.upsert(latest(normalize_team_stats(spark, data_dir), TEAM_GAME_STATS.key, summaries.LINE_ORDER))
+    lines = checkpoint(_eligible_lines(spark, data_dir).withColumn("place", F.struct("file_id", "line_no")))
+    report_rejected(lines, F.isnotnull("fault"), "place", "faulty summary lines")
+    table.upsert(latest(_storable_totals(lines), TEAM_GAME_STATS.key, summaries.LINE_ORDER))
     return table.read()
 
 
@@ -121,6 +124,11 @@ def _eligible_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.read_entries(read_input(spark, data_dir, "schedule_fetches")).where("eligible")
 
 
+def _storable_totals(lines: DataFrame) -> DataFrame:
+    rows = staging.as_season_rows(lines.where("fault IS NULL"))
+    return rows.select(*summaries.LINE_ORDER, *TEAM_GAME_STATS.columns)
+
+
 def _eligible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.read_lines(read_input(spark, data_dir, "summary_files")).where("eligible")
 

@@ -17,6 +17,11 @@ def in_seasons(responses: DataFrame, seasons: Sequence[str]) -> DataFrame:
     return responses.where(F.col("src_season").isin(list(seasons)))
 
 
+def successful(responses: DataFrame) -> DataFrame:
+    """The responses with a body worth reading, by a filter that reaches the scan."""
+    return responses.where(F.col("http_status") == HTTP_OK)
+
+
 def delivered_body() -> Column:
     """The body of a successful response. That of any other is not trusted, however good it looks."""
     return F.when(F.col("http_status") == HTTP_OK, F.col("body"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.text import to_date
-from matchup_analytics.sources.responses import delivered_body, failure
+from matchup_analytics.operators.repeats import one_row_per_key
+from matchup_analytics.sources.responses import delivered_body, failure, successful
 
 # The schedule feed's codes for a regular-season game, a final result and a game decided after regulation.
 REGULAR_SEASON = 2
@@ -15,15 +16,16 @@ EXTRA_PERIODS = ("OT", "SO")
 
 # Numbers are read as variants, so that a mistyped one can be told from an absent one.
 _SIDE = "struct<abbrev: string, score: variant>"
-GAMES_SCHEMA = f"""array<struct<
+_ENTRY = f"""struct<
     id: string, season: string, gameType: variant, gameState: string, gameDate: string,
-    homeTeam: {_SIDE}, awayTeam: {_SIDE}, gameOutcome: struct<lastPeriodType: string>>>"""
+    homeTeam: {_SIDE}, awayTeam: {_SIDE}, gameOutcome: struct<lastPeriodType: string>>"""
 
-_ENVELOPE_SCHEMA = f"document struct<games: {GAMES_SCHEMA}>, complete boolean, mismatch string"
+_NO_LIMIT = str(2**31 - 1)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), _NO_LIMIT),
 }
 
 ENTRY_COLUMNS = (
@@ -47,20 +49,32 @@ ENTRY_COLUMNS = (
 
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Replace each fetch's body by its ``games`` array, or name the ``failure`` that prevents it."""
-    # Spark stops reading after the first JSON value. Inside an envelope, trailing text is a syntax error.
-    envelope = F.concat(F.lit('{"document":'), delivered_body(), F.lit(',"complete":true}'))
-    parsed = fetches.withColumn("parsed", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
-
-    # One element of the wrong shape costs the fast reader the whole array. Those rare documents are read
-    # again as variants, which gives null for that element alone.
-    regular = F.col("parsed.mismatch").isNull()
-    lenient = F.try_parse_json("body")
-    readable = F.expr("parsed.complete AND parsed.document IS NOT NULL") & (regular | lenient.isNotNull())
-    games = F.when(regular, F.col("parsed.document.games")).otherwise(
-        F.try_variant_get(lenient, "$.games", GAMES_SCHEMA)
+    # Spark stops reading after the first JSON value, so the body goes into an array between two seals. They bear
+    # its hash, which it cannot contain: a body that ends the array early or adds to it loses or displaces one.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"values":['), sealed, F.lit(","), delivered_body(), F.lit(","), sealed, F.lit("]}"))
+
+    def read_as(kind: str) -> Column:
+        return F.from_json(envelope, f"values array<{kind}>, mismatch string", _STRICT_JSON)
+
+    def intact(values: Column, expected: Column) -> Column:
+        return (F.size(values) == 3) & (F.get(values, 0) == expected) & (F.get(values, 2) == expected)
+
+    # One value of the wrong shape costs the typed reading the whole array. Those rare documents are read again as
+    # plain text, which only bad syntax can spoil, and then entry by entry.
+    regular = F.col("typed.mismatch").isNull()
+    plain = F.exists(F.array(read_as("string")), lambda read: read.mismatch.isNull() & intact(read["values"], sealed))
+    well_formed = F.when(regular, intact(F.col("typed.values.seal"), seal)).otherwise(plain)
+    entries = F.from_json("body", "games array<string>", _STRICT_JSON)["games"]
+    games = F.when(regular, F.get("typed.values", 1)["games"]).otherwise(
+        F.transform(entries, lambda entry: F.from_json(entry, _ENTRY, _STRICT_JSON))
     )
-    return parsed.withColumns({"failure": failure(readable), "games": F.when(readable, games)}).drop(
-        "parsed", "body", "http_status"
+    return (
+        fetches.withColumn("typed", read_as(f"struct<seal: string, games: array<{_ENTRY}>>"))
+        .withColumn("failure", failure(F.ltrim("body", F.lit(" \t\r\n")).startswith("{") & well_formed))
+        .withColumn("games", F.when(F.isnull("failure"), games))
+        .drop("typed", "body", "http_status")
     )
 
 
@@ -96,7 +110,7 @@ def flatten(documents: DataFrame) -> DataFrame:
 
 def read_entries(fetches: DataFrame) -> DataFrame:
     """Every entry of every readable fetch. A fetch delivered twice is parsed once."""
-    return flatten(parse_documents(fetches.distinct())).where("entry_no IS NOT NULL")
+    return flatten(parse_documents(one_row_per_key(successful(fetches), "fetch_id"))).where("entry_no IS NOT NULL")
 
 
 def _fault() -> Column:

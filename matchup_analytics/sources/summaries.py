@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.text import csv_cells, csv_value, to_number
-from matchup_analytics.sources.responses import delivered_body, failure
+from matchup_analytics.operators.repeats import one_row_per_key
+from matchup_analytics.sources.responses import delivered_body, failure, successful
 
 # The summary's field names, with the names under which their values are stored.
 FIELDS = {
@@ -56,7 +57,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 def flatten(parsed: DataFrame) -> DataFrame:
     """One typed row per data line; a file without lines keeps one row with a null ``line_no``.
 
-    ``eligible`` marks the lines of season totals, and ``fault`` says why such a line could not be stored.
+    ``eligible`` marks the lines of season totals, and ``fault`` says why such a line could not be stored. A count
+    too large for the table's 32-bit column leaves none to store, so it is a ``missing_count`` too.
     """
     kept = [name for name in parsed.columns if name not in ("lines", "positions")]
     texts = F.transform("positions", lambda position: csv_value(F.get("cells", position - 1)))
@@ -81,7 +83,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
 
 def read_lines(files: DataFrame) -> DataFrame:
     """Every data line of every readable file. A file delivered twice is parsed once."""
-    return flatten(parse_files(files.distinct())).where("line_no IS NOT NULL")
+    return flatten(parse_files(one_row_per_key(successful(files), "file_id"))).where("line_no IS NOT NULL")
 
 
 def _once(value: Column) -> Column:

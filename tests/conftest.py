@@ -57,6 +57,8 @@ def hot_keys(configured):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A generated data set of a few thousand games, dirty in all the usual ways."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the generated data set sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from matchup_analytics import runtime
 from matchup_analytics.operators.hot_keys import over_dates, split_hot_keys
+from matchup_analytics.operators.repeats import one_row_per_key
 from matchup_analytics.operators.sequences import runs, with_previous
 from matchup_analytics.plans.catalog import JOBS
+from matchup_analytics.sources import schedules
+from matchup_analytics.sources.inputs import read_input
 from tests.compare import STATEMENTS, assert_matches_sql, assert_rows
 
 # The most shuffles that each job may need once nothing is small enough to broadcast.
@@ -18,8 +21,6 @@ SHUFFLES = {
     "consensus_odds": 1,
     "best_prices": 1,
     "games_played": 1,
-    "scan_schedule_json": 1,
-    "scan_season_csv": 1,
     "rolling_form": 1,
     "season_to_date_form": 1,
     "decayed_form": 1,
@@ -72,8 +73,27 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "struct<season:string,home_team:string,away_team:string,home_win:boolean>" in plan_of("games_played")
 
 
-def test_each_schedule_is_parsed_once(plan_of):
-    assert plan_of("normalize_games").count("from_json(") == 1
+@pytest.mark.parametrize("name", ["scan_schedule_json", "scan_season_csv"])
+def test_scans_skip_failed_responses_and_shuffle_only_repeated_bodies(plan_of, name):
+    plan = plan_of(name)
+    scans = [node for node in plan.split("\n\n") if "body:string" in node]
+    assert scans and all("EqualTo(http_status,200)" in scan for scan in scans)
+    _, below_the_only_shuffle = re.split(r"- Exchange \(", plan.split("\n\n")[0])
+    assert "BroadcastHashJoin LeftSemi" in below_the_only_shuffle
+    assert not re.search("Python|Pandas|Arrow|Cartesian|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_repeats_are_dropped_whether_or_not_their_keys_may_be_broadcast(spark, configured, limit):
+    with configured({runtime.BROADCAST_ROWS_SETTING: limit}):
+        rows = one_row_per_key(spark.range(30).selectExpr("'same' AS body", "least(id, 9) AS key"), "key")
+    assert_rows(rows, [("same", key) for key in range(10)])
+
+
+def test_each_regular_schedule_is_parsed_once(spark, sample_dir, capsys):
+    entries = schedules.flatten(schedules.parse_documents(read_input(spark, sample_dir, "schedule_fetches")))
+    entries.where("eligible AND fault IS NULL").explain("formatted")
+    assert capsys.readouterr().out.count("from_json(StructField(values,ArrayType(StructType(") == 1
 
 
 @pytest.mark.parametrize("name", HOT_FROM)
