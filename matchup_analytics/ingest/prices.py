@@ -35,6 +35,4 @@ def merge_ticks(table: Table, ticks: DataFrame) -> None:
 
 
 def _upsert_unless_older(table: Table, rows: DataFrame) -> None:
-    key = list(table.spec.key)
-    stored = table.read().select(*key, F.col("fetched_at").alias("stored_at"))
-    table.upsert(rows.join(stored, key, "left").where("stored_at IS NULL OR stored_at <= fetched_at"))
+    table.upsert(rows, unless=F.expr("stored.fetched_at > fetched_at"))

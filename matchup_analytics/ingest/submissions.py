@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.rejections import report_rejected
-from matchup_analytics.operators.games import corrected
+from matchup_analytics.operators.games import corrected, results_until
 from matchup_analytics.operators.sequences import latest, runs
 from matchup_analytics.schemas import GAMES
 from matchup_analytics.store.table import Table
@@ -27,11 +27,8 @@ def latest_submitted(submissions: DataFrame) -> DataFrame:
 def upsert_submissions(table: Table, submissions: DataFrame) -> DataFrame:
     """Apply submissions to a games table, and return all its rows with the ``action`` taken on each."""
     report_rejected(submissions, GAMES.lacks_required(), "submission_id", "submissions with a required null")
-    row = F.struct(*GAMES.columns)
-    before = table.read().select("game_id", row.alias("before"))
-    table.upsert(latest_submitted(submissions))
-    action = F.when(F.isnull("before"), "inserted").when(F.col("before") == row, "unchanged").otherwise("updated")
-    return table.read().join(before, "game_id", "left").select(*GAMES.columns, action.alias("action"))
+    actions = table.upsert(latest_submitted(submissions))
+    return table.read().join(actions, "game_id", "left").fillna({"action": "unchanged"})
 
 
 def version_history(games: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -49,6 +46,12 @@ def version_history(games: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def known_at(games: DataFrame, submissions: DataFrame, moment: str) -> DataFrame:
-    """The games table as it stood at a moment, given as ISO text: with just the submissions made by then."""
-    corrections = latest_submitted(submissions.where(F.col("submitted_at") <= F.lit(moment).cast("timestamp_ntz")))
-    return corrected(games, corrections)
+    """The games table as it stood at a moment, given as ISO text.
+
+    Only the submissions made by then count. A stored result is known once its game's date is over, and a submitted
+    one from that date on; until then the game is a fixture without scores, winner or overtime.
+    """
+    then = F.lit(moment).cast("timestamp_ntz")
+    today = then.cast("date")
+    corrections = latest_submitted(submissions.where(F.col("submitted_at") <= then))
+    return corrected(results_until(games, F.date_sub(today, 1)), results_until(corrections, today))

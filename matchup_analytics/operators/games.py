@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchup_analytics.schemas import GAMES
 
 SIDES = ("home", "away")
+RESULT_COLUMNS = ("home_score", "away_score", "home_win", "went_to_ot")
 
 # The order of a team's appearances. Within a date it is arbitrary, but always the same.
 GAME_ORDER = ("date", "game_id", "perspective")
@@ -23,6 +24,11 @@ def unfinished(games: DataFrame) -> DataFrame:
     return games.where("home_win IS NULL")
 
 
+def results_until(games: DataFrame, last_date: Column) -> DataFrame:
+    """The games as they were before any after ``last_date`` was played: those are fixtures without a result."""
+    return games.withColumns({name: F.when(F.col("date") <= last_date, F.col(name)) for name in RESULT_COLUMNS})
+
+
 def contests(games: DataFrame) -> DataFrame:
     """Completed games between two different teams; only these say anything about relative strength."""
     return completed(games).where("home_team <> away_team")

@@ -1,5 +1,6 @@
 """The maintenance jobs' results in DuckDB SQL."""
 
+from matchup_analytics.operators.games import RESULT_COLUMNS
 from matchup_analytics.plans.features_sql import ROLLING_FORM
 from matchup_analytics.plans.shared_sql import (
     CORRECTED_GAMES,
@@ -73,7 +74,9 @@ FROM changes WINDOW in_order AS (PARTITION BY game_id ORDER BY place)
 """
 
 GAMES_AT_MOMENT = f"""
-SELECT {GAME_COLUMNS} FROM ({GAME_VERSION_HISTORY})
+SELECT game_id, season, date, home_team, away_team,
+       {", ".join(f"if(known, {name}, NULL) AS {name}" for name in RESULT_COLUMNS)}
+FROM (SELECT *, date + (valid_from IS NULL)::INT <= TIMESTAMP '{{0}}' AS known FROM ({GAME_VERSION_HISTORY}))
 WHERE (valid_from > '{{0}}') IS NOT TRUE AND (valid_to <= '{{0}}') IS NOT TRUE
 """
 

@@ -70,15 +70,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def snapshot(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, for what a loop carries from one pass to the next.
 
     A checkpoint keeps the planner's size estimate. Every join multiplies it, so in a loop its number of digits
-    doubles with each pass until planning stalls. Rows written as Parquet start again from their true size.
+    doubles with each pass until planning stalls. Rows written as Parquet start again from their true size, and a
+    filter on the ``partition_by`` columns reads only its own files.
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/snapshot-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -21,6 +21,7 @@ GAMES = TableSpec(
     not_null=("season", "date", "home_team", "away_team"),
     defaults={"went_to_ot": False},
     layout=BySeason(),
+    spread_by="game_id",
 )
 
 TEAM_GAME_STATS = TableSpec(
@@ -42,6 +43,7 @@ TEAM_GAME_STATS = TableSpec(
     key=("game_id", "team"),
     not_null=("season",),
     layout=BySeason(),
+    spread_by="game_id",
 )
 
 ODDS = TableSpec(
@@ -58,6 +60,7 @@ ODDS = TableSpec(
     key=("game_id", "bookmaker"),
     not_null=("fetched_at",),
     layout=ByPeriod("fetched_at", "year"),
+    spread_by="game_id",
 )
 
 MARKET_ODDS = TableSpec(
@@ -72,6 +75,7 @@ MARKET_ODDS = TableSpec(
     key=("game_id", "source"),
     not_null=("fetched_at",),
     layout=ByPeriod("fetched_at", "year"),
+    spread_by="game_id",
 )
 
 STORED_TABLES = {spec.name: spec for spec in (GAMES, TEAM_GAME_STATS, ODDS, MARKET_ODDS)}

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs and micro-batches run the same stages again and again, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per period and bucket, and a job just to list a few hundred of them costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of each expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

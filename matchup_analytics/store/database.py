@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from functools import reduce
 from typing import Any
@@ -13,6 +14,8 @@ from matchup_analytics.runtime import checkpoint, concurrently
 from matchup_analytics.schemas import STORED_TABLES
 from matchup_analytics.store.table import Table
 
+_view_lock = threading.Lock()
+
 
 class Store:
     """Games, team statistics, odds and market odds below ``root``.
@@ -77,10 +80,22 @@ def run_sql(
     statement: str,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run SQL over DataFrames by name. ``:name`` markers are bound as values, never pasted in as text."""
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement, args=dict(parameters or {}))
+    """Run SQL over DataFrames by name. ``:name`` markers are bound as values, never pasted in as text.
+
+    The names are borrowed only while the statement is analysed; temporary views of the caller's then return.
+    """
+    with _view_lock:
+        temporary = {row.viewName for row in spark.sql("SHOW VIEWS").collect() if row.isTemporary}
+        displaced = {name: spark.table(name) for name in views if name in temporary}
+        try:
+            for name, rows in views.items():
+                rows.createOrReplaceTempView(name)
+            return spark.sql(statement, args=dict(parameters or {}))
+        finally:
+            for name in views:
+                spark.catalog.dropTempView(name)
+            for name, rows in displaced.items():
+                rows.createOrReplaceTempView(name)
 
 
 def _describe(table: Table) -> DataFrame:

@@ -32,6 +32,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths inside that a glob describes."""
+        found = self._files.globStatus(self._child(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -9,6 +9,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+OTHER_PERIOD = "other"
+
 
 class SchemaError(ValueError):
     """Rows lack a declared column or hold it with another type."""
@@ -32,19 +34,18 @@ class ColumnCheck(NamedTuple):
 
 @dataclass(frozen=True)
 class BySeason:
-    """One partition per starting year. Seasons that name none share one, so partitions stay few."""
+    """One period per season of eight digits. All other seasons share one, so periods stay few."""
 
     column = "season"
     is_fine = False
 
     def label(self) -> Column:
-        year = F.regexp_substr(F.col(self.column), F.lit("^[0-9]{4}"))
-        return F.coalesce(year, F.lit("other"))
+        return F.when(F.col(self.column).rlike(r"\A[0-9]{8}\z"), F.col(self.column)).otherwise(OTHER_PERIOD)
 
 
 @dataclass(frozen=True)
 class ByPeriod:
-    """One partition per ``day``, ``week``, ``month``, ``quarter`` or ``year`` of a time column."""
+    """One period per ``day``, ``week``, ``month``, ``quarter`` or ``year`` of a time column."""
 
     column: str
     unit: str
@@ -60,7 +61,7 @@ class ByPeriod:
         return day if self.unit == "day" else F.trunc(day, self.unit)
 
     def label(self) -> Column:
-        return F.coalesce(self.start().cast("string"), F.lit("other"))
+        return F.coalesce(self.start().cast("string"), F.lit(OTHER_PERIOD))
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -70,7 +71,10 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Key columns and those in ``not_null`` are required in every row."""
+    """A table's declaration. Key columns and those in ``not_null`` are required in every row.
+
+    A partition is one period of the ``layout`` and one hash bucket of the column ``spread_by``.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -78,13 +82,14 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     defaults: Mapping[str, Any] = field(default_factory=dict)
     layout: BySeason | ByPeriod | None = None
+    spread_by: str | None = None
 
     @property
     def required(self) -> tuple[str, ...]:
         return self.key + self.not_null
 
-    def partition(self) -> Column:
-        """The label of the partition in which a row belongs."""
+    def period(self) -> Column:
+        """The label of the period in which a row belongs."""
         return self.layout.label() if self.layout else F.lit("all")
 
     def lacks_required(self) -> Column:

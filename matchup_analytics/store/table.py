@@ -4,25 +4,44 @@ Spark cannot update Parquet in place, and overwriting partitions is not atomic.
 the partitions it touches into a new folder and then publishes a small version file that lists the current
 folders. A write that fails publishes nothing, and a DataFrame keeps reading the version it was made from.
 Nothing is ever deleted. One process writes to a table at a time.
+
+A change costs what it touches: it looks for its keys only in their hash buckets, and rewrites only the partitions,
+each one period of one bucket, that lose or gain a row.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import checkpoint, concurrently, small_frame
+from matchup_analytics.runtime import checkpoint, concurrently, shuffle_tasks, small_frame
 from matchup_analytics.store.files import Folder
-from matchup_analytics.store.spec import ByPeriod, BySeason, TableSpec, ddl
+from matchup_analytics.store.spec import OTHER_PERIOD, ByPeriod, BySeason, TableSpec, ddl
+
+# How many hash buckets a new table gets. By default there is one for each core of the cluster, and at least eight.
+BUCKETS_SETTING = "spark.matchup.buckets"
+_LEAST_BUCKETS = 8
 
 _VERSIONS = "_versions"
-_PARTITION = "part"
+# The three levels of folders below a table's data, which Spark reads as partition columns.
+_WRITE, _PERIOD, _BUCKET = "write", "part", "bucket"
+
+
+class _Place(NamedTuple):
+    """A partition, or with a null in it all the partitions that agree in the rest."""
+
+    period: str | None
+    bucket: int | None
+
+
+_EVERYWHERE = frozenset({_Place(None, None)})
 
 
 class ConstraintError(ValueError):
@@ -40,7 +59,10 @@ class Table:
             self._known = json.loads(self._folder.read(f"{_VERSIONS}/{published[-1]}"))
             spec.require(self._known["definition"]["columns"])
         else:
-            self._publish({"number": 0, "definition": _definition(spec), "partitions": {}, "progress": None})
+            usual = max(_LEAST_BUCKETS, spark.sparkContext.defaultParallelism)
+            buckets = int(spark.conf.get(BUCKETS_SETTING, str(usual)))
+            empty = {"number": 0, "folders": [], "progress": None}
+            self._publish({**empty, "definition": _definition(spec), "buckets": buckets})
 
     @classmethod
     def for_rows(
@@ -50,9 +72,10 @@ class Table:
         name: str,
         key: tuple[str, ...],
         layout: BySeason | ByPeriod | None = None,
+        spread_by: str | None = None,
     ) -> Table:
         """Open a table that has the columns of ``rows``; derived results need no declaration by hand."""
-        return cls(rows.sparkSession, root, TableSpec(name, dict(rows.dtypes), key, layout=layout))
+        return cls(rows.sparkSession, root, TableSpec(name, dict(rows.dtypes), key, layout=layout, spread_by=spread_by))
 
     @staticmethod
     def exists(spark: SparkSession, root: str, name: str) -> bool:
@@ -65,7 +88,8 @@ class Table:
         if not cls.exists(spark, root, name):
             raise FileNotFoundError(f"There is no table {name} in {root}")
         saved = json.loads(Folder(spark, root).read(f"{name}/{_version_file(0)}"))["definition"]
-        return cls(spark, root, TableSpec(name, saved["columns"], tuple(saved["key"]))).read()
+        layout = BySeason() if saved["by_season"] else None
+        return cls(spark, root, TableSpec(name, saved["columns"], tuple(saved["key"]), layout=layout)).read()
 
     @property
     def path(self) -> str:
@@ -88,16 +112,20 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table has no rows. No data is read."""
-        return not self._current()["partitions"]
+        return not self._current()["folders"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now: all of them, or those of the partitions with the given labels."""
-        return self._read(self._current(), partitions)
+    def periods(self) -> list[str]:
+        """The labels of the periods that hold rows, in order."""
+        return sorted({period for period, *_ in self._current()["folders"]})
 
-    def partitions_of(self, *frames: DataFrame) -> list[str]:
-        """The labels of the partitions in which these rows belong; the calendar bounds their number."""
-        labels = reduce(DataFrame.union, (rows.select(self.spec.partition()) for rows in frames))
-        return [label for (label,) in labels.distinct().collect()]
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now: all of them, or those of the periods with the given labels."""
+        return self._read(self._current(), _EVERYWHERE if periods is None else {_Place(p, None) for p in periods})
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that can hold rows which agree with these, judging by the columns that these have."""
+        base = self._current()
+        return self._read(base, self._places(base, rows) if base["folders"] else ())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new. ``store.inserts.insert`` finds out which are."""
@@ -105,101 +133,141 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
-        base = self._current()
-        self._commit(base, self._fit(rows), retired=base["partitions"])
+        self._commit(self._current(), self._fit(rows), retired=_EVERYWHERE)
+
+    def upsert(self, rows: DataFrame, progress: Any = None, unless: Column | None = None) -> DataFrame:
+        """Add rows or replace those with the same key, saving ``progress`` in the same commit.
 
-    def upsert(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add rows or replace those with the same key, saving ``progress`` in the same commit."""
+        A row is passed over if it equals the stored one, or meets ``unless``, which sees that row as the struct
+        ``stored``. Returns the keys of the others, each with its ``action``: ``inserted`` or ``updated``.
+        """
+        base, key, content = self._current(), list(self.spec.key), F.struct(*self.spec.columns)
         batch = checkpoint(self._fit(rows))
-        offenders = (
-            batch.groupBy(*self.spec.key)
-            .agg(F.count("*").alias("copies"), F.bool_or(self.spec.lacks_required()).alias("incomplete"))
-            .where("copies > 1 OR incomplete")
-        )
-        if offender := offenders.first():
-            raise ConstraintError(f"Batch for table {self.spec.name} refused: {offender.asDict()}")
-        if self.is_empty():
-            self._commit(self._current(), batch, retired=(), progress=progress)
-        else:
-            self._replace(batch.select(*self.spec.key), batch, progress)
+        buckets = self._checked_buckets(base, batch)
+        if not base["folders"] and buckets:
+            self._commit(base, batch, retired=(), progress=progress)
+            return batch.select(*key, F.lit("inserted").alias("action"))
+
+        stored = self._read(base, buckets).select(*key, content.alias("stored"))
+        differing = batch.join(stored, key, "left").where(~content.eqNullSafe(F.col("stored")))
+        changes = checkpoint(differing if unless is None else differing.where(~unless.eqNullSafe(True)))
+        touched = self._places(base, changes, changes.where("stored IS NOT NULL").select("stored.*"))
+        self._rewrite(base, touched, changes.select(*key), self._fit(changes), progress)
+        return changes.selectExpr(*key, "if(stored IS NULL, 'inserted', 'updated') AS action")
 
     def delete(self, matches: DataFrame) -> None:
         """Remove the rows that equal a row of ``matches`` in all of its columns."""
-        self._replace(matches, None)
+        base = self._current()
+        self._rewrite(base, self._places(base, self._leaving(matches)), matches, self._read(base, ()))
 
     def replace(self, matches: DataFrame, rows: DataFrame) -> None:
         """Delete by ``matches`` and add ``rows`` in one commit. The caller sees to it that keys stay unique."""
         if self.is_empty():
             self.append(rows)
-        else:
-            self._replace(*concurrently(self.spark, checkpoint, [matches, self._fit(rows)]))
+            return
+        base, (matches, rows) = self._current(), concurrently(self.spark, checkpoint, [matches, self._fit(rows)])
+        self._rewrite(base, self._places(base, self._leaving(matches), rows), matches, rows)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the partitions that appends have scattered, or all of them into another number of buckets."""
         base = self._current()
-        scattered = [label for label, folders in base["partitions"].items() if len(folders) > 1]
-        if scattered:
-            self._commit(base, self._read(base, scattered), retired=scattered)
+        copies = Counter(_Place(period, bucket) for period, bucket, _ in base["folders"])
+        if scattered := _EVERYWHERE if buckets else {place for place, count in copies.items() if count > 1}:
+            self._commit({**base, "buckets": buckets or base["buckets"]}, self._read(base, scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """Data that the current version does not use, for a retention policy to expire between writes."""
-        used = {folder for folders in self._current()["partitions"].values() for folder in folders}
-        writes = self._folder.names_in("data")
-        present = [folder for write in writes for folder in self._written(f"data/{write}").values()]
-        return [f"{self.path}/{folder}" for folder in present if folder not in used]
-
-    def _replace(self, matches: DataFrame, rows: DataFrame | None, progress: Any = None) -> None:
-        """Rewrite only the partitions that lose or gain rows. Finding them reads key columns alone."""
-        base = self._current()
-        if self.spec.layout and self.spec.layout.column in matches.columns:
-            leaving = matches
-        else:
-            leaving = self._read(base).join(matches, matches.columns, "left_semi")
-        touched = self.partitions_of(leaving) if rows is None else self.partitions_of(leaving, rows)
-        if not touched and progress in (None, base["progress"]):
-            return
-        kept = self._read(base, touched).join(matches, matches.columns, "left_anti")
-        content = self._fit(kept) if rows is None else rows.unionByName(kept)
-        self._commit(base, content, retired=touched, progress=progress)
+        used = {self._path_of(*folder) for folder in self._current()["folders"]}
+        return sorted({self._path_of(*folder) for folder in self._written("*")} - used)
 
-    def _commit(self, base: Mapping[str, Any], rows: DataFrame, retired: Collection[str], progress: Any = None) -> None:
+    def _checked_buckets(self, base: Mapping[str, Any], batch: DataFrame) -> set[_Place]:
+        """Refuse a batch that breaks a constraint, and find out in the same pass where its keys may be stored."""
+        keys = batch.groupBy(*self.spec.key).agg(
+            F.count("*").alias("copies"), F.bool_or(self.spec.lacks_required()).alias("incomplete")
+        )
+        offence = F.when(F.expr("copies > 1 OR incomplete"), F.to_json(F.struct("*")))
+        offender, places = keys.agg(F.min(offence), F.collect_set(F.struct(*self._place_of(base, keys)))).first()
+        if offender:
+            raise ConstraintError(f"Batch for table {self.spec.name} refused: {offender}")
+        return {_Place(*place) for place in places}
+
+    def _place_of(self, base: Mapping[str, Any], rows: DataFrame) -> tuple[Column, Column]:
+        """A row's period and bucket, each null if the rows lack the column that decides it."""
+        layout, spread_by = self.spec.layout, self.spec.spread_by
+        period = self.spec.period() if not layout or layout.column in rows.columns else F.lit(None)
+        bucket = F.lit(None if spread_by else 0)
+        if spread_by in rows.columns:
+            bucket = F.pmod(F.xxhash64(spread_by), F.lit(base["buckets"]))
+        return period.cast("string").alias(_PERIOD), bucket.cast("int").alias(_BUCKET)
+
+    def _places(self, base: Mapping[str, Any], *frames: DataFrame) -> set[_Place]:
+        """Where these rows belong. The calendar and the number of buckets bound the answer."""
+        places = reduce(DataFrame.union, (rows.select(*self._place_of(base, rows)) for rows in frames))
+        return {_Place(*place) for place in places.distinct().collect()}
+
+    def _leaving(self, matches: DataFrame) -> DataFrame:
+        """Rows that tell which partitions lose a match. If the matches do not say, key columns are read to find out."""
+        needed = {self.spec.layout and self.spec.layout.column, self.spec.spread_by} - {None}
+        if needed <= set(matches.columns):
+            return matches
+        return self.read_near(matches).join(matches, matches.columns, "left_semi")
+
+    def _rewrite(
+        self, base: Mapping[str, Any], touched: set[_Place], matches: DataFrame, rows: DataFrame, progress: Any = None
+    ) -> None:
+        if touched:
+            kept = self._read(base, touched).join(matches, matches.columns, "left_anti")
+            self._commit(base, rows.unionByName(kept), retired=touched, progress=progress)
+        elif progress not in (None, base["progress"]):
+            self._publish({**base, "number": base["number"] + 1, "progress": progress})
+
+    def _commit(
+        self, base: Mapping[str, Any], rows: DataFrame, retired: Collection[_Place], progress: Any = None
+    ) -> None:
         """Write ``rows`` and publish them in place of the ``retired`` partitions of version ``base``."""
-        write = f"data/{uuid.uuid4().hex}"
+        write, (period, bucket) = uuid.uuid4().hex, self._place_of(base, rows)
         refusal = F.raise_error(F.lit(f"Table {self.spec.name} requires {', '.join(self.spec.required)}"))
-        label = F.when(self.spec.lacks_required(), refusal).otherwise(self.spec.partition())
-        labelled = rows.withColumn(_PARTITION, label)
-        if self.spec.layout and self.spec.layout.is_fine:
-            # Otherwise every task leaves a sliver in every partition. Rebalancing still spreads a large one.
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-
-        partitions = {name: folders for name, folders in base["partitions"].items() if name not in retired}
-        for name, folder in self._written(write).items():
-            partitions[name] = [*partitions.get(name, ()), folder]
+        placed = rows.select("*", F.when(self.spec.lacks_required(), refusal).otherwise(period).alias(_PERIOD), bucket)
+        # Without a shuffle, every task would leave a sliver in every partition. Rebalancing spreads a large period.
+        if self.spec.spread_by:
+            placed = placed.repartition(shuffle_tasks(self.spark), _PERIOD, _BUCKET)
+        elif self.spec.layout and self.spec.layout.is_fine:
+            placed = placed.hint("rebalance", _PERIOD)
+        placed.write.partitionBy(_PERIOD, _BUCKET).parquet(f"{self.path}/data/{_WRITE}={write}")
+
+        folders = [folder for folder in base["folders"] if not _lies_in(folder, retired)] + self._written(write)
         note = base["progress"] if progress is None else progress
-        self._publish({**base, "number": base["number"] + 1, "partitions": partitions, "progress": note})
+        self._publish({**base, "number": base["number"] + 1, "folders": folders, "progress": note})
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         self.spec.require(dict(rows.dtypes))
         return rows.select(*self.spec.columns)
 
-    def _read(self, version: Mapping[str, Any], labels: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for label, folders in version["partitions"].items()
-            if labels is None or label in labels
-            for folder in folders
-        ]
-        schema = ddl(self.spec.columns)
-        if not paths:
+    def _read(self, version: Mapping[str, Any], places: Collection[_Place]) -> DataFrame:
+        folders = [folder for folder in version["folders"] if _lies_in(folder, places)]
+        if not isinstance(self.spec.layout, BySeason):
+            return self._scan(folders).select(*self.spec.columns)
+        # Where the season is taken from the folder's name, Spark skips the folders that a filter on it rules out.
+        rows = self._scan([f for f in folders if f[0] != OTHER_PERIOD]).withColumn(BySeason.column, F.col(_PERIOD))
+        if irregular := [folder for folder in folders if folder[0] == OTHER_PERIOD]:
+            rows = rows.unionByName(self._scan(irregular))
+        return rows.select(*self.spec.columns)
+
+    def _scan(self, folders: list[list]) -> DataFrame:
+        schema = ddl({**self.spec.columns, _WRITE: "string", _PERIOD: "string", _BUCKET: "int"})
+        if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(self._path_of(*folder) for folder in folders))
 
-    def _written(self, write: str) -> dict[str, str]:
-        """The partition folders of one write, by label."""
-        prefix = f"{_PARTITION}="
-        names = [name for name in self._folder.names_in(write) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
+    def _path_of(self, period: str, bucket: int, write: str) -> str:
+        return f"{self.path}/data/{_WRITE}={write}/{_PERIOD}={period}/{_BUCKET}={bucket}"
+
+    def _written(self, write: str) -> list[list]:
+        """The period, bucket and write of each folder that a write made; ``*`` stands for all writes."""
+        paths = self._folder.matching(f"data/{_WRITE}={write}/{_PERIOD}=*/{_BUCKET}=*")
+        values = ([level.partition("=")[2] for level in path.split("/")[-3:]] for path in paths)
+        return [[period, int(bucket), name] for name, period, bucket in values]
 
     def _current(self) -> dict[str, Any]:
         """The latest version, which another handle on this table may have published."""
@@ -208,7 +276,7 @@ class Table:
         return self._known
 
     def _publish(self, version: dict[str, Any]) -> None:
-        self._folder.write_new(_version_file(version["number"]), json.dumps(version, indent=1).encode())
+        self._folder.write_new(_version_file(version["number"]), json.dumps(version).encode())
         self._known = version
 
 
@@ -221,6 +289,11 @@ def save(
     return table.read()
 
 
+def _lies_in(folder: list, places: Collection[_Place]) -> bool:
+    period, bucket, _ = folder
+    return any((p, b) in places for p in (period, None) for b in (bucket, None))
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:010d}.json"
 
@@ -231,4 +304,5 @@ def _definition(spec: TableSpec) -> dict[str, Any]:
         "key": list(spec.key),
         "required": list(spec.required),
         "defaults": dict(spec.defaults),
+        "by_season": isinstance(spec.layout, BySeason),
     }

@@ -30,7 +30,7 @@ class FeedLog:
             self.table.append(batch.distinct())
             return self.table.read()
         ends = (F.min(self._time).cast("string"), F.max(self._time).cast("string"))
-        months, *span = batch.agg(F.collect_set(spec.partition()), *ends).first()
+        months, *span = batch.agg(F.collect_set(spec.period()), *ends).first()
         in_span = F.col(self._time).between(*(F.lit(end).cast(spec.columns[self._time]) for end in span))
         if months:
             seen = self.table.read(months).where(in_span)

@@ -1,6 +1,7 @@
 """Running DuckDB over a data folder, and comparing rows regardless of their order."""
 
 import math
+from collections import Counter
 from importlib import import_module
 from pathlib import Path
 
@@ -63,6 +64,14 @@ def assert_rows(frame, expected, tolerance=1e-9):
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def rows_written(root):
+    """How many rows were ever written to each table below a folder, those of earlier versions included."""
+    counts = Counter()
+    for file in Path(root).glob("*/data/**/*.parquet"):
+        counts[file.relative_to(root).parts[0]] += pq.read_metadata(file).num_rows
+    return counts
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]

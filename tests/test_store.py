@@ -1,20 +1,27 @@
 """Keyed tables: what a change does, and that a failed one does nothing."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchup_analytics.plans.maintenance import games_as_of, schema_check, upsert_games
+from matchup_analytics.plans.maintenance import (
+    games_as_of,
+    schema_check,
+    upsert_games,
+    upsert_latest_market_odds,
+    upsert_latest_odds,
+)
 from matchup_analytics.plans.maintenance_sql import GAMES_AT_MOMENT
 from matchup_analytics.schemas import GAMES, STORED_TABLES
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.files import Folder
 from matchup_analytics.store.inserts import insert
 from matchup_analytics.store.spec import SchemaError
-from matchup_analytics.store.table import ConstraintError, Table, save
-from tests.builders import NOON, frame, game, write_file
-from tests.compare import assert_matches_sql, assert_rows
+from matchup_analytics.store.table import BUCKETS_SETTING, ConstraintError, Table, save
+from tests.builders import NOON, SEASON, frame, game, write_file
+from tests.compare import assert_matches_sql, assert_rows, rows_written
 
 OLD = game("old", -300, "AAA", "BBB", 1, 0, season="20232024")
 NEW = game("new", 0, "BBB", "AAA", 2, 3)
@@ -39,14 +46,34 @@ def test_creating_again_keeps_rows_and_declaration(spark, tmp_path, games):
 
 
 def test_upsert_rewrites_only_the_seasons_it_touches(spark, games):
-    earlier, untouched = games.read(), games.read(["2023"]).inputFiles()
+    earlier, untouched = games.read(), games.read(["20232024"]).inputFiles()
     corrected = {**NEW, "home_score": None}
     games.upsert(frame(spark, "games", [corrected]))
     assert_holds(games.read(), OLD, corrected)
-    assert games.read(["2023"]).inputFiles() == untouched
+    assert games.read(["20232024"]).inputFiles() == untouched
     assert_holds(earlier, OLD, NEW)
 
 
+def test_one_row_costs_a_small_share_of_its_season_and_unchanged_rows_nothing(spark, tmp_path):
+    season = [game(str(number), 0, "AAA", "BBB") for number in range(1000)]
+    table = Table(spark, str(tmp_path), GAMES)
+    table.append(frame(spark, "games", season))
+    assert len(table.read_near(frame(spark, "games", season[:1]).select("game_id")).inputFiles()) == 1
+    actions = table.upsert(frame(spark, "games", [{**season[0], "home_score": 1}, *season[1:]]))
+    assert_rows(actions, [("0", "updated")])
+    assert rows_written(tmp_path)["games"] - len(season) < len(season) / 6
+
+
+def test_a_filter_on_the_season_skips_the_folders_of_the_others(spark, tmp_path, games, capsys):
+    odd = game("odd", 0, "AAA", "BBB", season="other")
+    games.append(frame(spark, "games", [odd]))
+    for row in (NEW, odd):
+        chosen = Table.load(spark, str(tmp_path), "games").where(F.col("season") == row["season"])
+        assert_holds(chosen, row)
+        chosen.explain("formatted")
+        assert re.search(rf"PartitionFilters: .*= {row['season']}\)", capsys.readouterr().out)
+
+
 def test_a_game_that_changes_season_leaves_its_old_one(spark, games):
     moved = {**OLD, "season": ""}
     games.upsert(frame(spark, "games", [moved]))
@@ -125,13 +152,20 @@ def test_insert_enforces_constraints_on_every_table(spark, tmp_path, name):
     assert table.read().count() == 1
 
 
-def test_compacting_keeps_rows_and_frees_folders(spark, games):
-    third = game("third", 1, "AAA", "BBB")
+def test_compacting_keeps_rows_and_frees_folders(spark, tmp_path, configured):
+    with configured({BUCKETS_SETTING: 1}):
+        games, third = Table(spark, str(tmp_path), GAMES), game("third", 1, "AAA", "BBB")
+    games.append(frame(spark, "games", [OLD, NEW]))
     games.append(frame(spark, "games", [third]))
     assert games.unused_folders() == []
     games.compact()
     assert_holds(games.read(), OLD, NEW, third)
-    assert [Path(folder).name for folder in games.unused_folders()] == ["part=2024", "part=2024"]
+    assert [Path(folder).parent.name for folder in games.unused_folders()] == [f"part={SEASON}"] * 2
+
+    games.compact(buckets=64)
+    games.upsert(frame(spark, "games", [{**third, "home_score": 1}]))
+    assert_holds(games.read(), OLD, NEW, {**third, "home_score": 1})
+    assert len(games.read().inputFiles()) == 3
 
 
 def test_saving_a_result_replaces_the_earlier_build(spark, tmp_path):
@@ -146,10 +180,26 @@ def test_sql_parameters_are_only_values(spark, tmp_path, games):
     assert_holds(store.sql(statement, {"team": "x' OR 1 = 1 --"}))
 
 
+def test_sql_leaves_the_callers_views_as_they_were(spark, tmp_path, games):
+    spark.range(7).createOrReplaceTempView("games")
+    result = Store(spark, str(tmp_path)).sql("SELECT * FROM games")
+    assert spark.table("games").count() == 7 and not spark.catalog.tableExists("odds")
+    spark.catalog.dropTempView("games")
+    assert_holds(result, OLD, NEW)
+
+
+@pytest.mark.parametrize("job, table", [(upsert_latest_odds, "odds"), (upsert_latest_market_odds, "market_odds")])
+def test_merging_the_same_prices_again_publishes_no_version(spark, awkward_dir, tmp_path, job, table):
+    for _ in range(2):
+        job(spark, awkward_dir, str(tmp_path))
+        assert Store(spark, str(tmp_path))[table].version == 2
+
+
 def test_upserting_into_the_same_store_again_changes_no_row(spark, awkward_dir, tmp_path):
     first, second = (upsert_games(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
     assert_rows(second, [(*row[:-1], "unchanged") for row in first.collect()])
+    assert Store(spark, str(tmp_path))["games"].version == 2
 
 
 def test_a_past_moment_includes_the_submissions_of_that_very_instant(spark, awkward_dir):
