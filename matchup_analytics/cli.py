@@ -15,6 +15,7 @@ from matchup_analytics.plans.catalog import JOBS
 from matchup_analytics.session import build_session
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import landing
+from matchup_analytics.sources.directory import SOURCE
 from matchup_analytics.sources.inputs import stored_inputs
 from matchup_analytics.store.database import run_sql
 
@@ -77,10 +78,12 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Exits with 1 if an invalid record ended a run, so that a scheduler notices."""
+    """Names every source that is not loaded. Exits with 1 if an invalid record ended a run, for a scheduler to see."""
     readers = (landing.landed_summaries, landing.landed_schedules, landing.landed_directory)
     report = load_all(*(read(spark, arguments.landing) for read in readers), arguments.store, arguments.seasons)
     report.outcomes().show(len(report.steps), truncate=False)
+    for source in report.sources().where("status <> 'loaded'").orderBy(*SOURCE).toLocalIterator():
+        print(f"{source.status}: {source.kind} of {source.subject} for {source.src_season}")
     return int(any(step.outcome == "failed" for step in report.steps))
 
 

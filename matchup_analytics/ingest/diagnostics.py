@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import schedules, summaries
+from matchup_analytics.sources.directory import SOURCE, expected_sources
 from matchup_analytics.sources.responses import FAILURES, in_seasons
 
 
@@ -24,25 +25,19 @@ def source_failures(
     )
     # Repeats are dropped after parsing, so no body is shuffled.
     responses = schedule.unionByName(summary).distinct()
-    expected = (
-        directory.selectExpr("stack(2, 'schedule', abbr, 'summary', league) AS (kind, subject)")
-        .where("subject IS NOT NULL")
-        .withColumn("src_season", F.explode(F.lit(list(seasons))))
-    )
-    source = ("kind", "src_season", "subject")
     counts = [F.count_if(F.col("failure") == reason).alias(reason) for reason in FAILURES]
     return (
-        responses.unionByName(expected, allowMissingColumns=True)
-        .groupBy(*source)
+        responses.unionByName(expected_sources(directory, seasons), allowMissingColumns=True)
+        .groupBy(*SOURCE)
         .agg(
             *counts,
             F.expr("0L AS never_fetched"),
             F.expr("count(response_id) > count(failure) AS recovered"),
             F.expr("count(response_id) = 0 AS silent"),
         )
-        .unpivot([*source, "recovered", "silent"], [*FAILURES, "never_fetched"], "reason", "failures")
+        .unpivot([*SOURCE, "recovered", "silent"], [*FAILURES, "never_fetched"], "reason", "failures")
         .where("failures > 0 OR silent AND reason = 'never_fetched'")
-        .select(*source, "reason", "failures", "recovered")
+        .select(*SOURCE, "reason", "failures", "recovered")
     )
 
 

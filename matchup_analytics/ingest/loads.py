@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.staging import COUNTS, STEP, stage_games, stage_team_stats, tally
 from matchup_analytics.operators.sequences import latest
-from matchup_analytics.runtime import checkpoint, concurrently, small_frame
+from matchup_analytics.runtime import checkpoint, concurrently, small_frame, snapshot
 from matchup_analytics.settings import SEASONS
+from matchup_analytics.sources.directory import SOURCE, expected_sources
 from matchup_analytics.sources.responses import in_seasons
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.table import Table
@@ -52,6 +53,8 @@ class LoadReport:
 
     steps: Sequence[Outcome]
     _staged: DataFrame
+    _responses: DataFrame
+    _expected: DataFrame | None = None
 
     def outcomes(self) -> DataFrame:
         """One row per run, table and season."""
@@ -67,6 +70,31 @@ class LoadReport:
         """The records that keep a step from being written, with their content."""
         return self._staged.where("fault IS NOT NULL").select("target", *STEP, "fault.*").drop("precedence")
 
+    def sources(self) -> DataFrame:
+        """Every source that the directory leads one to expect, or without one every source seen, with its ``status``.
+
+        That is ``never_fetched``, ``failed`` if no response was good, ``not_committed`` if no good one was in a
+        committed step, ``stale`` if the run that was loaded is not the last with a response, or else ``loaded``.
+        """
+        steps = [(step.target, step.run_no, step.season, True) for step in self.steps if step.outcome == "committed"]
+        schema = "target string, run_no int, src_season string, committed boolean"
+        failures = self.skipped_responses().select("target", "response_id", "reason")
+        seen = (
+            self._responses.join(failures, ["target", "response_id"], "left")
+            .join(small_frame(self._staged.sparkSession, steps, schema), ["target", *STEP], "left")
+            .groupBy(*SOURCE)
+            .agg(
+                F.max("run_no").alias("last_run"),
+                F.expr("max(run_no) FILTER (WHERE reason IS NULL AND committed) AS loaded_run"),
+                F.expr("bool_and(reason IS NOT NULL) AS failed"),
+            )
+        )
+        status = """CASE WHEN last_run IS NULL THEN 'never_fetched' WHEN failed THEN 'failed'
+                         WHEN loaded_run IS NULL THEN 'not_committed' WHEN loaded_run < last_run THEN 'stale'
+                         ELSE 'loaded' END AS status"""
+        listed = seen if self._expected is None else self._expected.distinct().join(seen, list(SOURCE), "left")
+        return listed.selectExpr(*SOURCE, status, "last_run", "loaded_run")
+
 
 def load_all(
     summary_files: DataFrame,
@@ -77,20 +105,22 @@ def load_all(
 ) -> LoadReport:
     """Create the store if it is absent, then load team statistics and after them games.
 
-    An invalid record among a run's statistics also leaves that run's games unloaded.
+    An invalid record among a run's statistics also leaves that run's games unloaded. The report's ``sources``
+    name every schedule and summary that the load did not get.
     """
     spark = directory.sparkSession
     store = Store(spark, store_dir)
     sources = [
-        (store["team_game_stats"], summary_files, stage_team_stats),
-        (store["games"], schedule_fetches, partial(stage_games, directory=directory)),
+        (store["team_game_stats"], summary_files, _SUMMARIES),
+        (store["games"], schedule_fetches, _schedules(directory)),
     ]
-    return _run(concurrently(spark, lambda source: _Load(*source, seasons), sources))
+    report = _run(concurrently(spark, lambda source: _Load(*source, seasons), sources))
+    return replace(report, _expected=expected_sources(directory, seasons))
 
 
 def load_team_stats(table: Table, files: DataFrame, seasons: Sequence[str] = SEASONS) -> LoadReport:
     """Upsert the season totals of landed summaries."""
-    return _run([_Load(table, files, stage_team_stats, seasons)])
+    return _run([_Load(table, files, _SUMMARIES, seasons)])
 
 
 def load_games(table: Table, fetches: DataFrame, directory: DataFrame, seasons: Sequence[str] = SEASONS) -> LoadReport:
@@ -99,7 +129,8 @@ def load_games(table: Table, fetches: DataFrame, directory: DataFrame, seasons:
     All valid steps share one commit, which rewrites each partition once and ends with the same table as
     committing them one after another.
     """
-    return _run([_Load(table, fetches, partial(stage_games, directory=directory), seasons)])
+    report = _run([_Load(table, fetches, _schedules(directory), seasons)])
+    return replace(report, _expected=expected_sources(directory, seasons).where("kind = 'schedule'"))
 
 
 def resume_games(
@@ -119,19 +150,45 @@ def resume_games(
         fetches = fetches.where(_comes_after(Step(*table.progress), seasons))
     if stop_after:
         fetches = fetches.where(~_comes_after(stop_after, seasons))
-    return _run([_Load(table, fetches, partial(stage_games, directory=directory), seasons)], _Load.commit_each)
+    return _run([_Load(table, fetches, _schedules(directory), seasons, step_by_step=True)])
+
+
+class _Source(NamedTuple):
+    """A kind of response: the columns that identify one and say what it is about, and how it is staged."""
+
+    kind: str
+    id_column: str
+    subject: str
+    stage: Callable[[DataFrame], DataFrame]
+
+
+_SUMMARIES = _Source("summary", "file_id", "league", stage_team_stats)
+
+
+def _schedules(directory: DataFrame) -> _Source:
+    return _Source("schedule", "fetch_id", "src_team", partial(stage_games, directory=directory))
 
 
 class _Load:
     """One source, parsed and tallied but not yet written. The tallies are one row per step."""
 
     def __init__(
-        self, table: Table, responses: DataFrame, stage: Callable[[DataFrame], DataFrame], seasons: Sequence[str]
+        self, table: Table, responses: DataFrame, source: _Source, seasons: Sequence[str], step_by_step: bool = False
     ):
         self.table = table
         self.target = table.spec.name
         self.seasons = list(dict.fromkeys(seasons))
-        self.staged = checkpoint(stage(in_seasons(responses, self.seasons)))
+        self.commit = self._commit_each if step_by_step else self._commit_together
+        wanted = in_seasons(responses, self.seasons)
+        self.responses = wanted.selectExpr(
+            f"'{self.target}' AS target",
+            f"'{source.kind}' AS kind",
+            f"{source.id_column} AS response_id",
+            f"{source.subject} AS subject",
+            *STEP,
+        )
+        staged = source.stage(wanted)
+        self.staged = snapshot(staged, partition_by=STEP) if step_by_step else checkpoint(staged)
         # The bare run numbers are added so that a run shows up even if nothing in it was asked for.
         tallies = tally(self.staged.unionByName(responses.select("run_no"), allowMissingColumns=True))
         self.tallies: dict[Step, Row] = {Step(row.run_no, row.src_season): row for row in tallies.collect()}
@@ -150,24 +207,17 @@ class _Load:
             return outcome("failed")
         return outcome("committed", *(found[name] for name in COUNTS))
 
-    def commit_together(self, steps: Sequence[Step]) -> None:
-        """Write valid steps, given in order, as one change; where they disagree, the later one wins.
-
-        Sources mostly repeat what is stored, so only rows that differ are passed on. Partitions in which
-        nothing changes are not rewritten, and loading the same input again commits nothing.
-        """
+    def _commit_together(self, steps: Sequence[Step]) -> None:
+        """Write valid steps, given in order, as one change; where they disagree, the later one wins."""
         if not steps:
             return
         spec = self.table.spec
         season_no = F.array_position(F.lit(self.seasons), F.col("src_season")).alias("season_no")
         rows = self._rows(steps).select("run_no", season_no, *spec.columns)
-        content = F.struct(*spec.columns)
-        stored = self.table.read(self.table.partitions_of(rows)).select(*spec.key, content.alias("stored"))
-        winners = latest(rows, spec.key, ["run_no", "season_no"]).join(stored, list(spec.key), "left")
-        self._upsert(winners.where(~content.eqNullSafe(F.col("stored"))), steps[-1])
+        self._upsert(latest(rows, spec.key, ["run_no", "season_no"]), steps[-1])
 
-    def commit_each(self, steps: Sequence[Step]) -> None:
-        """Write valid steps one by one, so that a failure loses at most one of them."""
+    def _commit_each(self, steps: Sequence[Step]) -> None:
+        """Write valid steps one by one, each from its own staged files, so that a failure loses at most one."""
         for step in steps:
             self._upsert(self._rows([step]), step)
 
@@ -180,13 +230,13 @@ class _Load:
         log.info("Committed %s up to run %d, season %s", self.target, *last)
 
 
-def _run(loads: Sequence[_Load], commit: Callable[[_Load, Sequence[Step]], None] = _Load.commit_together) -> LoadReport:
+def _run(loads: Sequence[_Load]) -> LoadReport:
     outcomes = list(_outcomes(loads))
     for load in loads:
-        to_write = [row for row in outcomes if row.target == load.target and row.rows_merged]
-        commit(load, [Step(row.run_no, row.season) for row in to_write])
+        load.commit([Step(row.run_no, row.season) for row in outcomes if row.target == load.target and row.rows_merged])
     findings = [load.staged.select(F.lit(load.target).alias("target"), *STEP, "fault", "skipped") for load in loads]
-    return LoadReport(outcomes, reduce(DataFrame.union, findings))
+    responses = [load.responses for load in loads]
+    return LoadReport(outcomes, reduce(DataFrame.union, findings), reduce(DataFrame.union, responses))
 
 
 def _outcomes(loads: Sequence[_Load]) -> Iterator[Outcome]:

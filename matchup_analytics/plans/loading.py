@@ -21,9 +21,14 @@ def ingest_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Sequence[str] = SEASONS
 ) -> DataFrame:
     """Load team summaries, then games, and report what each run did per season."""
-    store = working_store(spark, data_dir, output_dir, "team_game_stats", "games")
-    sources = read_inputs(spark, data_dir, "summary_files", "schedule_fetches", "team_directory")
-    return loads.load_all(*sources, store.root, seasons).outcomes()
+    return _load_all(spark, data_dir, output_dir, seasons).outcomes()
+
+
+def ingest_completeness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Sequence[str] = SEASONS
+) -> DataFrame:
+    """Load everything, and say of each expected source whether it is loaded, stale, held back, failed or absent."""
+    return _load_all(spark, data_dir, output_dir, seasons).sources()
 
 
 def ingest_games(
@@ -105,3 +110,9 @@ def invalid_source_records(spark: SparkSession, data_dir: str, output_dir: str |
 def schedule_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find games whose final copies disagree within one run."""
     return diagnostics.copy_conflicts(read_input(spark, data_dir, "schedule_fetches"))
+
+
+def _load_all(spark: SparkSession, data_dir: str, output_dir: str | None, seasons: Sequence[str]) -> loads.LoadReport:
+    store = working_store(spark, data_dir, output_dir, "team_game_stats", "games")
+    sources = read_inputs(spark, data_dir, "summary_files", "schedule_fetches", "team_directory")
+    return loads.load_all(*sources, store.root, seasons)

@@ -171,20 +171,25 @@ SELECT run_no, target, src_season AS season, outcome,
 FROM decided
 """
 
-SOURCE_FAILURES = f"""
-WITH responses AS (
+_RESPONSES_AND_EXPECTED = f"""
+responses AS (
     SELECT *, CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status <> 200 THEN 'http_error'
                    WHEN NOT readable THEN 'unreadable' END AS reason,
            bool_or(readable) OVER (PARTITION BY kind, src_season, subject) AS recovered
-    FROM (SELECT 'schedule' AS kind, src_season, src_team AS subject, http_status,
+    FROM (SELECT 'schedule' AS kind, 'games' AS target, run_no, src_season, src_team AS subject, http_status,
                  document IS NOT NULL AS readable FROM ({_DOCUMENTS})
-          UNION ALL SELECT 'summary', src_season, league, http_status, readable FROM ({_FILES}))
+          UNION ALL
+          SELECT 'summary', 'team_game_stats', run_no, src_season, league, http_status, readable FROM ({_FILES}))
     WHERE src_season IN ({CONFIGURED_SEASONS})),
 expected AS (
     SELECT *, unnest({list(SEASONS)}) AS src_season
     FROM (SELECT 'schedule' AS kind, abbr AS subject FROM team_directory
           UNION SELECT 'summary', league FROM team_directory)
     WHERE subject IS NOT NULL)
+"""
+
+SOURCE_FAILURES = f"""
+WITH {_RESPONSES_AND_EXPECTED}
 SELECT kind, src_season, subject, reason, count(*) AS failures, recovered
 FROM responses WHERE reason IS NOT NULL GROUP BY ALL
 UNION ALL
@@ -192,6 +197,20 @@ SELECT kind, src_season, subject, 'never_fetched', 0, false
 FROM expected ANTI JOIN responses USING (kind, src_season, subject)
 """
 
+INGEST_COMPLETENESS = f"""
+WITH {_RESPONSES_AND_EXPECTED},
+seen AS (
+    SELECT kind, src_season, subject, bool_or(readable) AS any_good, max(run_no) AS last_run,
+           max(run_no) FILTER (readable AND outcome = 'committed') AS loaded_run
+    FROM responses JOIN (SELECT *, season AS src_season FROM ({INGEST_ALL})) USING (run_no, target, src_season)
+    GROUP BY ALL)
+SELECT kind, src_season, subject,
+       CASE WHEN last_run IS NULL THEN 'never_fetched' WHEN NOT any_good THEN 'failed'
+            WHEN loaded_run IS NULL THEN 'not_committed' WHEN loaded_run < last_run THEN 'stale'
+            ELSE 'loaded' END AS status, last_run, loaded_run
+FROM expected LEFT JOIN seen USING (kind, src_season, subject)
+"""
+
 INVALID_SOURCE_RECORDS = f"""
 SELECT 'schedule' AS kind, fetch_id AS response_id, entry_no AS record_no, fault AS reason
 FROM ({SCHEDULE_ENTRIES}) WHERE eligible AND fault IS NOT NULL

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN_LEAGUE = "unknown"
 
+# What a load asks for: a team's schedule or a league's summary, for one season.
+SOURCE = ("kind", "src_season", "subject")
+
 
 def listed_teams(directory: DataFrame) -> DataFrame:
     """Each team once, with the place and the league of its first listing."""
@@ -17,6 +22,15 @@ def listed_teams(directory: DataFrame) -> DataFrame:
     )
 
 
+def expected_sources(directory: DataFrame, seasons: Sequence[str]) -> DataFrame:
+    """For each season, the schedule of every listed team and the summary of its league; they may repeat."""
+    return (
+        directory.selectExpr("stack(2, 'schedule', abbr, 'summary', league) AS (kind, subject)")
+        .where("subject IS NOT NULL")
+        .withColumn("src_season", F.explode(F.lit(list(seasons))))
+    )
+
+
 def with_league(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the ``league`` of each row's ``team``."""
     leagues = listed_teams(directory).select("team", "league")

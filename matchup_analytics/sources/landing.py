@@ -6,21 +6,26 @@ The landing folder is laid out as follows::
     schedules/run_no=1/src_season=20242025/src_team=ABC/<any name>.json
     summaries/run_no=1/src_season=20242025/league=L1/<any name>.csv
 
-Put a correction into a later run: among several files in one folder, the order is stable but arbitrary.
+Files are numbered in the order of their paths, in which numbers count by their value: ``10.csv`` corrects ``9.csv``.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.runtime import small_frame
+from matchup_analytics.runtime import broadcast_if_few, small_frame
 from matchup_analytics.schemas import INPUT_COLUMNS
 from matchup_analytics.sources.responses import HTTP_OK
 from matchup_analytics.store.files import Folder
 from matchup_analytics.store.spec import ddl
 
 _DIRECTORY_SCHEMA = "array<struct<abbr: string, name: string, league: string>>"
+# A file's place is its name and the three folders around it.
+_LEVELS = 4
 
 
 def landed_directory(spark: SparkSession, landing: str) -> DataFrame:
@@ -44,17 +49,37 @@ def landed_summaries(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, landing: str, folder: str, table: str, id_column: str, subject: str) -> DataFrame:
-    """Each file as one successful response, identified by a hash of its place below the landing folder."""
+    """Each file as one successful response. Spark's scans skip an empty file, so those come from its listing."""
     columns = INPUT_COLUMNS[table]
     if not Folder(spark, landing).contains(folder):
         return small_frame(spark, [], ddl(columns))
-    files = spark.read.schema(f"value string, run_no int, src_season string, {subject} string").text(
-        f"{landing}/{folder}", wholetext=True
+    texts, sizes = (
+        spark.read.load(f"{landing}/{folder}", kind, wholetext=True, recursiveFileLookup=True)
+        for kind in ("text", "binaryFile")
     )
-    response = {
-        id_column: F.xxhash64("run_no", "src_season", subject, "_metadata.file_name"),
-        "fetched_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-        "http_status": F.lit(HTTP_OK),
-        "body": F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")),
-    }
-    return files.withColumns(response).select(*columns)
+    places = sorted(("/".join(path.split("/")[-_LEVELS:]) for path in texts.inputFiles()), key=_natural_order)
+    requests = [(place, number, *_request(place, subject)) for number, place in enumerate(places, start=1)]
+    schema = f"place string, {id_column} bigint, run_no int, src_season string, {subject} string"
+    listed = small_frame(spark, requests, schema).withColumn("http_status", F.lit(HTTP_OK))
+
+    place = F.substring_index("_metadata.file_path", "/", -_LEVELS).alias("place")
+    filled = texts.select(
+        place,
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),
+    ).join(broadcast_if_few(listed, len(places)), "place")
+    empty = listed.join(sizes.where("length > 0").select(place), "place", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True).select(*columns)
+
+
+def _request(place: str, subject: str) -> tuple[int, str, str]:
+    """The run, season and subject that a file's folders name."""
+    found = re.fullmatch(rf"run_no=([0-9]+)/src_season=([^/]*)/{subject}=([^/]*)/[^/]+", unquote(place))
+    if found is None:
+        raise ValueError(f"The landed file {place} does not lie in run_no=N/src_season=S/{subject}=X.")
+    return int(found[1]), unquote(found[2]), unquote(found[3])
+
+
+def _natural_order(place: str) -> tuple[list, str]:
+    parts = re.split("([0-9]+)", unquote(place))
+    return [int(part) if at % 2 else part for at, part in enumerate(parts)], place

@@ -6,6 +6,7 @@ import pytest
 
 from matchup_analytics.cli import main
 from matchup_analytics.plans.catalog import JOBS
+from matchup_analytics.store.table import Table
 from tests.builders import HEADER, SEASON, entry
 from tests.compare import assert_rows
 
@@ -42,6 +43,16 @@ def test_landed_files_are_loaded_queried_and_turned_into_features(spark, tmp_pat
     assert_rows(written, [("1", 1, 3.0, None), ("2", 0, 3.0, None)])
 
 
+def test_empty_and_absent_files_are_named_and_the_later_file_wins(spark, tmp_path, capsys):
+    files = {f"summaries/{RUN}/league=L 1/copy {n}.csv": f"{HEADER}\nAAA,all,{n},1,1,1,1,1,1,1" for n in range(1, 12)}
+    files[f"schedules/{RUN}/src_team=AAA/empty.json"] = ""
+    landing, store = land(tmp_path / "landing", files), str(tmp_path / "store")
+    assert main(["load", "--landing", landing, "--store", store, "--seasons", SEASON]) == 0
+    named = capsys.readouterr().out.splitlines()[-2:]
+    assert named == [f"failed: schedule of AAA for {SEASON}", f"never_fetched: schedule of BBB for {SEASON}"]
+    assert_rows(Table.load(spark, store, "team_game_stats").select("goals_for"), [(11,)])
+
+
 def test_an_invalid_record_shows_in_the_exit_status(spark, tmp_path):
     files = {f"schedules/{RUN}/src_team=AAA/schedule.json": json.dumps({"games": [entry(1, gameDate="TBD")]})}
     assert main(["load", "--landing", land(tmp_path / "landing", files), "--store", str(tmp_path / "store")]) == 1

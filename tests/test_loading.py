@@ -4,11 +4,14 @@ import json
 
 import pytest
 
+from matchup_analytics.ingest.diagnostics import source_failures
 from matchup_analytics.ingest.loads import Step, load_all, load_games, load_team_stats, resume_games
+from matchup_analytics.plans.steps import upsert_team_stats
+from matchup_analytics.runtime import snapshot
 from matchup_analytics.sources import schedules, summaries
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.table import Table
-from tests.builders import HEADER, SEASON, directory, entry, fetch, frame, summary
+from tests.builders import HEADER, SEASON, directory, entry, fetch, frame, summary, write_folder
 from tests.compare import assert_rows
 
 EARLY, MIDDLE, LATE = "20222023", "20232024", SEASON
@@ -28,11 +31,31 @@ def test_only_whole_json_objects_are_readable(spark):
     # Made-up bodies, most of them broken on purpose.
     readable = ["{}", ' {"games": null}\n', '{"games": "none"}', '{"a": 1, "a": 2}']
     unreadable = [None, "", "null", "[{}]", '{"games": [', "{} {}", "{}}", "{'games': []}", '{"games": [tru]}']
+    unreadable += ['{},"x":1', "{},{}", "{}]} <html>", '{}],"values":[{},{}', r'{"games": [{"id": "\q"}]}', '"{}"']
     rows = [fetch(number, body=body) for number, body in enumerate(readable + unreadable)]
     parsed = schedules.parse_documents(frame(spark, "schedule_fetches", rows)).orderBy("fetch_id")
     assert [row.failure for row in parsed.collect()] == [None] * len(readable) + ["unreadable"] * len(unreadable)
 
 
+def test_scans_reports_and_loads_agree_on_borderline_documents(spark, store, teams):
+    # Made-up bodies. The first two go on after their object has ended; the others are well formed, if unusual.
+    games = [json.dumps(entry(number)) for number in range(5)]
+    bodies = [
+        f'{{"games":[{games[0]}]}},"x":1',
+        f'{{"games":[{games[1]}]}},"complete":true}} <html>',
+        f'{{"a":1,"a":2,"games":[{games[2]},5]}}',
+        f'{{"notice":"{"x" * 21_000_000}","games":[{games[3]},5]}}',
+        f'{{"seal":[],"deep":{"[" * 2000}{"]" * 2000},"games":[{games[4]}]}}',
+    ]
+    fetches = frame(spark, "schedule_fetches", [fetch(number, body=body) for number, body in enumerate(bodies)])
+    fetches, readable = snapshot(fetches), [("2",), ("3",), ("4",)]
+    assert_rows(schedules.read_entries(fetches).select("game_id"), [*readable, (None,), (None,)])
+    failures = source_failures(fetches, frame(spark, "summary_files", []), teams, [SEASON])
+    assert_rows(failures.where("failures > 0"), [("schedule", SEASON, "AAA", "unreadable", 2, True)])
+    load_games(store["games"], fetches, teams)
+    assert_rows(store["games"].read().select("game_id"), readable)
+
+
 def test_a_mistyped_field_or_entry_spoils_nothing_else(spark):
     document = fetch(1, entry(1, "n/a"), 5, entry("2", None), entry(3, 2.5, gameType="2"))
     entries = schedules.read_entries(frame(spark, "schedule_fetches", [document, document]))
@@ -57,6 +80,14 @@ def test_csv_fields_are_found_by_each_files_own_header(spark):
     )
 
 
+def test_numbers_too_large_to_store_are_faults_and_reported(spark, tmp_path, caplog):
+    files = [summary(1, "AAA,all,1,2,3,4,1e999,6,7,8", "BBB,all,3000000000,2,3,4,5,6,7,8")]
+    lines = summaries.read_lines(frame(spark, "summary_files", files))
+    assert_rows(lines.select("cf_pct", "fault"), [(None, "not_a_number"), (5.0, "missing_count")])
+    assert upsert_team_stats(spark, write_folder(tmp_path, summary_files=files)).collect() == []
+    assert "Skipped 2 faulty summary lines" in caplog.text
+
+
 def test_very_long_documents_are_read_whole(spark):
     name = 'x,""' * 100_000
     lines = summaries.read_lines(frame(spark, "summary_files", [summary(1, f'"{name}",all,1,2,3,4,5,6,7,8')]))
@@ -113,6 +144,14 @@ def test_an_invalid_record_ends_its_run_and_is_reported(spark, store, teams, cap
         report.invalid_records().drop("content"),
         [("games", 1, MIDDLE, 2, 2, "bad_date"), ("team_game_stats", 2, LATE, 2, 1, "missing_count")],
     )
+    assert_rows(
+        report.sources().where("status NOT IN ('loaded', 'never_fetched')"),
+        [
+            ("schedule", EARLY, "AAA", "stale", 2, 1),
+            ("schedule", MIDDLE, "AAA", "not_committed", 1, None),
+            ("summary", LATE, "L1", "stale", 2, 1),
+        ],
+    )
     assert "2024-02-30" in caplog.text and "http_error" in caplog.text
 
     versions = [table.version for table in store.tables.values()]
