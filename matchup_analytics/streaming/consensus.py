@@ -5,34 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.ingest.prices import latest_odds
 from matchup_analytics.operators.odds import consensus
-from matchup_analytics.schemas import ODDS
-from matchup_analytics.settings import STREAM_PERIOD
+from matchup_analytics.operators.quotes import LINES, QUOTE_ORDER, SERIES, keyed_quotes, with_implied_probabilities
+from matchup_analytics.operators.sequences import latest
+from matchup_analytics.runtime import checkpoint
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
-from matchup_analytics.streaming.runner import drain_updates
+from matchup_analytics.streaming.runner import drain
 
 
 def follow_consensus(quotes: DataFrame, root: str) -> DataFrame:
     """Keep the consensus table current.
 
-    The streaming state is one quote per game and bookmaker. Repeated and older quotes cannot displace it,
-    so the feed needs no deduplication. Each batch works out again only the games that it touches.
+    A table of one quote per game and bookmaker is all the state there is. Repeated and older quotes cannot displace
+    a stored one, so the feed needs no deduplication. A batch reads only the buckets of the games that it touches.
     """
-    newest = latest_odds(quotes)
-    current = Table.for_rows(newest, root, "current_quotes", ODDS.key, ByPeriod("fetched_at", STREAM_PERIOD))
-    layout = ByPeriod("last_fetched_at", STREAM_PERIOD)
-    table = Table.for_rows(_per_game(current.read()), root, "consensus", ("game_id",), layout)
-
-    def apply(updates: DataFrame) -> None:
-        current.replace(updates.select(*ODDS.key), updates)
-        games = updates.select("game_id").distinct()
-        table.replace(games, _per_game(current.read().join(games, "game_id", "left_semi")))
-
-    drain_updates(newest, table, apply)
+    polls = keyed_quotes(quotes).select(*SERIES, *QUOTE_ORDER, *LINES)
+    current = Table.for_rows(polls, root, "current_quotes", SERIES, ByPeriod("fetched_at", "quarter"), "game_id")
+    layout = ByPeriod("last_fetched_at", "quarter")
+    table = Table.for_rows(_per_game(current.read()), root, "consensus", ("game_id",), layout, "game_id")
+
+    def apply(batch: DataFrame) -> None:
+        newest = latest(batch, SERIES, QUOTE_ORDER)
+        if current.is_empty():
+            current.append(newest)
+            table.append(_per_game(current.read()))
+            return
+        current.upsert(newest, unless=F.expr("(stored.fetched_at, stored.quote_id) > (fetched_at, quote_id)"))
+        # All games of the batch, changed or not, so that a batch repeated after a failure still reaches the consensus.
+        games = checkpoint(batch.select("game_id").distinct())
+        table.upsert(_per_game(current.read_near(games).join(games, "game_id", "left_semi")))
+
+    drain(polls, table, apply)
     return table.read()
 
 
-def _per_game(odds: DataFrame) -> DataFrame:
-    return consensus(odds, F.max("fetched_at").alias("last_fetched_at"))
+def _per_game(quotes: DataFrame) -> DataFrame:
+    return consensus(with_implied_probabilities(quotes), F.max("fetched_at").alias("last_fetched_at"))

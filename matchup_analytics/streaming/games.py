@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.submissions import latest_submitted
 from matchup_analytics.operators.form import current_form
-from matchup_analytics.operators.games import corrected, results, teams
+from matchup_analytics.operators.games import GAME_ORDER, appearances, results
 from matchup_analytics.operators.sequences import latest
 from matchup_analytics.runtime import checkpoint
 from matchup_analytics.schemas import GAMES
@@ -28,6 +28,7 @@ GAME_ORIGINS = TableSpec(
     columns={"game_id": "string", "season": "string", "fetched_at": "timestamp_ntz", "fetch_id": "bigint"},
     key=("game_id",),
     layout=BySeason(),
+    spread_by="game_id",
 )
 
 _FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -42,14 +43,14 @@ def follow_schedules(fetches: DataFrame, directory: DataFrame, games: Table, roo
     listed = listed_teams(directory).selectExpr("team AS src_team")
 
     def apply(batch: DataFrame) -> None:
-        offered = _newest_games(batch.join(listed, "src_team", "left_semi"))
+        offered = _newest_games(batch, listed)
         origin = F.struct(*_FETCH_ORDER)
-        known = origins.read().select("game_id", origin.alias("known"))
+        known = origins.read_near(offered.select("game_id")).select("game_id", origin.alias("known"))
         # An equal origin passes, so a batch that is repeated after a failure still reaches the games table.
         is_newest = F.isnull("known") | (origin >= F.col("known"))
         winners = checkpoint(offered.join(known, "game_id", "left").where(is_newest))
         for table in (origins, games):
-            table.replace(winners.select("game_id"), winners)
+            table.upsert(winners)
 
     drain(fetches, origins, apply)
     return games.read()
@@ -59,36 +60,48 @@ def follow_team_form(submissions: DataFrame, games: Table, root: str, window: in
     """Apply submitted results to ``games``, and keep a table of every team's form after its last game.
 
     The streaming state is the winning submission per game. A batch works out again only the teams that
-    play in its games, before or after their correction.
+    play in its games, before or after their correction. Their results are kept a second time, spread by team, so
+    that it need not search all games for them.
     """
-    initial = current_form(results(games.read()), window)
-    form = Table.for_rows(initial, root, "team_form", ("team",))
+    initial = _team_results(games.read())
+    history = Table.for_rows(initial, root, "team_results", ("game_id", "perspective"), BySeason(), "team")
+    if history.version == 0:
+        history.append(initial)
+    form = Table.for_rows(current_form(initial, window), root, "team_form", ("team",), spread_by="team")
     if form.version == 0:
-        form.append(initial)
+        form.append(current_form(history.read(), window))
 
     def apply(corrections: DataFrame) -> None:
-        stored = games.read()
-        affected = checkpoint(teams(stored.join(corrections, "game_id", "left_semi").unionByName(corrections)))
-        their_results = results(corrected(stored, corrections)).join(affected, "team", "left_semi")
-        # Form goes first: once the games are replaced, a repeated batch could not find their former teams.
-        form.replace(affected, current_form(their_results, window))
-        games.replace(corrections.select("game_id"), corrections)
+        replaced = games.read_near(corrections.select("game_id")).join(corrections, "game_id", "left_semi")
+        sides = checkpoint(appearances(replaced.unionByName(corrections)).select("team", "season", "game_id"))
+        history.replace(sides, _team_results(corrections))
+        affected = sides.select("team")
+        form.replace(affected, current_form(history.read_near(affected).join(affected, "team", "left_semi"), window))
+        # The games go last: once they are replaced, a repeated batch could not find their former teams.
+        games.upsert(corrections)
 
     drain_updates(latest_submitted(submissions), form, apply)
     return form.read()
 
 
-def _newest_games(fetches: DataFrame) -> DataFrame:
-    """Each game as the newest sound fetch has it. Within a fetch, its first eligible entry counts."""
-    # One shuffle by fetch serves both windows, and neither spans more than a single document.
+def _team_results(games: DataFrame) -> DataFrame:
+    return results(games).select("team", "season", *GAME_ORDER, "goals_for", "goals_against", "team_win")
+
+
+def _newest_games(fetches: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each game as the newest sound fetch of a listed team has it. Within a fetch, its first eligible entry counts."""
+    # Bodies are parsed where they are read. One shuffle of the entries by fetch then drops repeated fetches and
+    # serves both windows, neither of which spans more than a single document.
     copy_no = F.row_number().over(Window.partitionBy("fetch_id", "game_id").orderBy("entry_no"))
-    problem = F.min(F.coalesce("failure", "fault")).over(Window.partitionBy("fetch_id"))
     kept = (
-        schedules.flatten(schedules.parse_documents(fetches.dropDuplicates(["fetch_id"])))
+        schedules.flatten(schedules.parse_documents(fetches))
         .where("eligible OR failure IS NOT NULL")
+        .join(listed, "src_team")
+        .selectExpr(*_FETCH_ORDER, *GAMES.columns, "entry_no", "coalesce(failure, fault) AS problem")
+        .repartition("fetch_id")
         .withColumn("copy_no", copy_no)
         .where("copy_no = 1")
-        .select(*_FETCH_ORDER, *GAMES.columns, problem.alias("problem"))
+        .selectExpr(*_FETCH_ORDER, *GAMES.columns, "min(problem) OVER (PARTITION BY fetch_id) AS problem")
     )
     # Sound entries compete by game, while those of an unsound fetch collapse into one row for the report.
     subject = F.expr("if(problem IS NULL, game_id, string(fetch_id))")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.times import floor_time
+from matchup_analytics.runtime import checkpoint
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
 from matchup_analytics.streaming.feed_log import FeedLog
@@ -20,24 +24,63 @@ def follow_sessions(quotes: DataFrame, root: str, gap_minutes: int = GAP_MINUTES
     """Keep a table of sessions: runs of a bookmaker's quotes with no gap above ``gap_minutes``.
 
     A session window would send all of a bookmaker's quotes to one task. Instead they are summed up per
-    slot of the gap's length, inside which no session can end, and only the slots are put in order.
+    slot of the gap's length, inside which no session can end, and only the slots are put in order. A batch works
+    out again only the sessions that reach its own span of time, and rewrites the days on which those end.
     """
     polls = quotes.where("bookmaker IS NOT NULL").select(
         "quote_id", "bookmaker", "fetched_at", floor_time("fetched_at", gap_minutes).alias("slot_start")
     )
     log = FeedLog(polls, root, "feed_session_log", ("quote_id",), "slot_start")
-    slots = Table.for_rows(_slots(log.table.read()), root, "feed_slots", _SLOT, ByPeriod("slot_start", "quarter"))
-    key = ("bookmaker", "first_fetched_at")
-    sessions = Table.for_rows(_sessions(slots.read(), gap_minutes), root, "feed_sessions", key)
+    slots = Table.for_rows(_slots(log.table.read()), root, "feed_slots", _SLOT, ByPeriod("slot_start", "day"))
+    key, layout = ("bookmaker", "first_fetched_at"), ByPeriod("last_fetched_at", "day")
+    sessions = Table.for_rows(_sessions(slots.read(), gap_minutes), root, "feed_sessions", key, layout)
 
     def apply(batch: DataFrame) -> None:
-        slots.replace(batch.select(*_SLOT).distinct(), _slots(log.complete_groups(batch, _SLOT)))
-        sessions.overwrite(_sessions(slots.read(), gap_minutes))
+        touched = checkpoint(_slots(log.complete_groups(batch, _SLOT)))
+        slots.replace(touched.select(*_SLOT), touched)
+        if sessions.is_empty():
+            sessions.append(_sessions(touched, gap_minutes))
+            return
+        former = checkpoint(_within_reach(sessions, _spans(touched), gap_minutes))
+        rebuilt = checkpoint(_sessions(_inside(slots, _spans(touched, former)), gap_minutes))
+        sessions.replace(former.subtract(rebuilt), rebuilt.subtract(former))
 
     drain(polls, sessions, apply)
     return sessions.read()
 
 
+def _spans(*stretches: DataFrame) -> DataFrame:
+    """Per bookmaker, the time ``since`` and ``until`` which these slots or sessions extend."""
+    ends = (rows.select("bookmaker", "first_fetched_at", "last_fetched_at") for rows in stretches)
+    return (
+        reduce(DataFrame.union, ends)
+        .groupBy("bookmaker")
+        .agg(F.min("first_fetched_at").alias("since"), F.max("last_fetched_at").alias("until"))
+    )
+
+
+def _within_reach(sessions: Table, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that a quote in the spans may lengthen. Those that ended before are not even read."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    reach = spans.withColumns({"since": F.col("since") - gap, "until": F.col("until") + gap})
+    first_day, _ = _days_of(reach)
+    recent = sessions.read([day for day in sessions.periods() if day >= first_day])
+    overlapping = recent.join(reach, "bookmaker").where("last_fetched_at >= since AND first_fetched_at <= until")
+    return overlapping.select(*recent.columns)
+
+
+def _inside(slots: Table, spans: DataFrame) -> DataFrame:
+    first_day, last_day = _days_of(spans)
+    nearby = slots.read([day for day in slots.periods() if first_day <= day <= last_day])
+    return nearby.join(spans, "bookmaker").where("first_fetched_at BETWEEN since AND until")
+
+
+def _days_of(spans: DataFrame) -> tuple[str, str]:
+    """The first and the last day of all spans; without any, a range that holds no day."""
+    first, last = spans.selectExpr("string(CAST(min(since) AS date))", "string(CAST(max(until) AS date))").first()
+    return first or str(date.max), last or str(date.min)
+
+
 def _slots(polls: DataFrame) -> DataFrame:
     return polls.groupBy(*_SLOT).agg(
         F.min("fetched_at").alias("first_fetched_at"),

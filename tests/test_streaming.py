@@ -8,8 +8,8 @@ from matchup_analytics.sources.inputs import stream_input
 from matchup_analytics.store.table import Table
 from matchup_analytics.streaming.sessions import follow_sessions
 from tests.awkward import awkward_tables
-from tests.builders import directory, entry, fetch, minute, quote, write_file, write_folder
-from tests.compare import assert_matches_sql, assert_rows
+from tests.builders import directory, entry, fetch, game, minute, quote, write_file, write_folder
+from tests.compare import assert_matches_sql, assert_rows, rows_written
 
 # Each job with the table that it commits last in a batch, and the inputs that it reads as streams.
 STREAMS = {
@@ -51,6 +51,37 @@ def test_split_input_with_a_crash_in_the_middle_of_a_batch(spark, tmp_path, monk
     assert sorted(job(spark, data_dir, output_dir).inputFiles()) == sorted(resumed.inputFiles())
 
 
+GAMES = [game(str(number), number % 50, f"T{number % 200}", f"T{(number + 7) % 200}", 1, 2) for number in range(400)]
+QUOTES = [quote(number, 72 * number, 100, 100, game_id=str(number)) for number in range(400)]
+CORRECTION = {**GAMES[0], "home_score": 9, "submission_id": 1, "submitted_at": minute(0)}
+
+# Each job with its feed, a history of it, one more row, and the tables in which that row changes something.
+ONE_MORE_ROW = {
+    "stream_feed_sessions": ("odds_quotes", QUOTES, quote(-1, WEEK + 1, 100, 100), {"feed_sessions", "feed_slots"}),
+    "stream_consensus_odds": ("odds_quotes", QUOTES, quote(-1, 1, 150, -150, "0"), {"current_quotes", "consensus"}),
+    "stream_team_form": ("game_submissions", [], CORRECTION, {"games", "team_results", "team_form"}),
+    "stream_ingest_games": (
+        "schedule_fetches",
+        [fetch(1, *map(entry, range(400)))],
+        fetch(2, entry(0, 9)),
+        {"games", "game_origins"},
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ONE_MORE_ROW)
+def test_one_more_row_rewrites_a_small_share_of_a_long_history(spark, tmp_path, name):
+    (feed, history, row, changed), job, output = ONE_MORE_ROW[name], getattr(streams, name), str(tmp_path / "output")
+    data_dir = write_folder(tmp_path / "data", games=GAMES, team_directory=directory("AAA"), **{feed: history})
+    job(spark, data_dir, output)
+    before = rows_written(output)
+    write_file(f"{data_dir}/{feed}.parquet/second.parquet", feed, [row])
+    assert_matches_sql(job(spark, data_dir, output), data_dir, getattr(streams_sql, name.upper()))
+    rewritten = rows_written(output) - before
+    assert changed <= rewritten.keys()
+    assert all(rows < Table.load(spark, output, table).count() / 3 for table, rows in rewritten.items())
+
+
 def test_an_unsound_fetch_is_reported_and_the_stream_goes_on(spark, tmp_path, caplog):
     fetches = [
         fetch(1, entry(1, 1), entry(1, "n/a"), fetched_at=minute(5)),
