@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchup_analytics.operators.graph import LINKS_IN_MEMORY, connected_components
-from matchup_analytics.runtime import checkpoint
+from matchup_analytics.runtime import broadcast_if_few, checkpoint
 
 _PAIRINGS_PER_BATCH = 100_000
 
@@ -22,15 +22,21 @@ def linked_groups(pairings: DataFrame, within: Sequence[str] = (), links_in_memo
     return connected_components(links, within, links_in_memory).withColumnRenamed("node", "team")
 
 
-def with_leader(pairings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The pairings, checkpointed, each with the ``leader`` of the group to which it belongs."""
-    return checkpoint(pairings.join(linked_groups(pairings, within), [*within, "team"]))
+def split_by_group_size(
+    pairings: DataFrame, within: Sequence[str], limit: int
+) -> tuple[DataFrame, int, DataFrame | None]:
+    """The pairings in groups of up to ``limit``, their number, and those in larger groups if there are any.
 
-
-def group_sizes(pairings: DataFrame, within: Sequence[str] = ()) -> tuple[int, int]:
-    """The number of pairings in all, and in the largest group."""
-    sizes = pairings.groupBy(*within, "leader").count()
-    return sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    Each pairing gets the ``leader`` of its group.
+    """
+    group = [*within, "leader"]
+    grouped = checkpoint(pairings.join(linked_groups(pairings, within), [*within, "team"]))
+    sizes = grouped.groupBy(*group).count().withColumn("fits", F.col("count") <= limit)
+    count, oversized = sizes.selectExpr("zeroifnull(sum(if(fits, count, 0)))", "count_if(NOT fits)").first()
+    if not oversized:
+        return grouped, count, None
+    large_groups = broadcast_if_few(checkpoint(sizes.where("NOT fits").select(*group)), oversized)
+    return grouped.join(large_groups, group, "left_anti"), count, grouped.join(large_groups, group, "left_semi")
 
 
 def in_batches(pairings: DataFrame, within: Sequence[str], size: int) -> GroupedData:

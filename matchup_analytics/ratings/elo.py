@@ -1,31 +1,32 @@
 """Elo ratings, game by game.
 
 Each rating depends on all earlier games of everyone a team is linked with, so time cannot be split among
-tasks, but groups of linked teams can: they are replayed side by side. Where a group has too many games for
-one task, the calendar is halved and the halves are rated in turn, since fewer games link fewer teams. In
-the worst case that ends at a single date, whose games are independent and need only a join.
+tasks, but groups of linked teams can: they are replayed side by side in one pass. Only a group with too many
+games for one task is taken through the calendar, in stretches of as many dates as fit a task. A date that is too
+large on its own needs no replay, because its games are independent of each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.components import group_sizes, in_batches, with_leader
+from matchup_analytics.operators.components import in_batches, split_by_group_size
 from matchup_analytics.operators.games import contests
-from matchup_analytics.runtime import measure, ship_with_tasks, small_frame, snapshot
+from matchup_analytics.runtime import output_folder, shared_folder, ship_with_tasks, small_frame, snapshot
+from matchup_analytics.store.files import Folder
 
 ship_with_tasks(__name__)
 
 # The most games of one group that a task replays at a time.
 GAMES_PER_TASK = 1_000_000
 
+_RATINGS = {"team": "home_rating", "opponent": "away_rating"}
+
 
 @dataclass(frozen=True)
 class EloRules:
@@ -40,21 +41,24 @@ class EloRules:
         return 1 / (1 + 10 ** ((away_rating - home_rating - self.home_advantage) / 400))
 
 
+@dataclass
+class _Stretch:
+    days: list[int]
+    games: int = 0
+    most_in_a_group: int = 0
+
+
 def elo_ratings(games: DataFrame, rules: EloRules = EloRules(), games_per_task: int = GAMES_PER_TASK) -> DataFrame:
     """Each completed game with both teams' ratings at the start of its date, and the expected result."""
     played = contests(games).selectExpr(
         "game_id", "unix_date(date) AS day", "home_team AS team", "away_team AS opponent", "home_win"
     )
-    gains, rated = small_frame(games.sparkSession, [], "team string, gain double"), []
-    for stretch, games_to_replay in _stretches(played, games_per_task):
-        if rated:
-            rated[-1] = snapshot(rated[-1])
-            gains = snapshot(_add_gains(gains, rated[-1], rules))
-        rows = _with_opening_ratings(stretch, gains, rules)
-        if games_to_replay:
-            rows = in_batches(rows, [], games_to_replay).applyInPandas(lambda batch: _replay(batch, rules), rows.schema)
-        rated.append(rows.drop("leader"))
-    return reduce(DataFrame.unionByName, rated).select(
+    small, count, large = split_by_group_size(played, [], games_per_task)
+    opening = small.withColumns(dict.fromkeys(_RATINGS.values(), F.lit(float(rules.start))))
+    rated = _replayed(opening, count, rules)
+    if large is not None:
+        rated = rated.unionByName(_through_the_calendar(large, rules, games_per_task))
+    return rated.select(
         "game_id",
         F.date_from_unix_date("day").alias("date"),
         "home_rating",
@@ -63,30 +67,40 @@ def elo_ratings(games: DataFrame, rules: EloRules = EloRules(), games_per_task:
     )
 
 
-def _stretches(played: DataFrame, limit: int, likely_largest: int = 0) -> Iterator[tuple[DataFrame, int]]:
-    """Cut games into successive stretches of time, each with the number of its games that need replaying.
-
-    A stretch either has no group above ``limit``, or is a single date and needs no replay. Groups are not
-    even looked for while the largest one is likely to be too large still.
-    """
-    if likely_largest <= limit:
-        played = with_leader(played)
-        total, likely_largest = group_sizes(played)
-        if likely_largest <= limit:
-            yield played, total
-            return
-    played = snapshot(played.drop("leader"))
-    days = measure(played, first=F.min("day"), last=F.max("day"))
-    if days["first"] == days["last"]:
-        yield played, 0
-        return
-    early = F.col("day") <= (days["first"] + days["last"]) // 2
-    for half in (early, ~early):
-        yield from _stretches(played.where(half), limit, likely_largest // 2)
+def _through_the_calendar(games: DataFrame, rules: EloRules, limit: int) -> DataFrame:
+    """Stage the games once by stretch, and rate each stretch from what the teams gained in the earlier ones."""
+    spark, stretches = games.sparkSession, _stretches(games, limit)
+    calendar = [(day, number) for number, stretch in enumerate(stretches) for day in stretch.days]
+    numbered = games.join(F.broadcast(small_frame(spark, calendar, "day int, stretch int")), "day")
+    gains, folder = small_frame(spark, [], "team string, gain double"), output_folder(spark)
+    with Folder(spark, shared_folder(spark)).scratch() as scratch:
+        staged = snapshot(numbered.hint("rebalance", "stretch"), scratch, partition_by=["stretch"])
+        for number, stretch in enumerate(stretches):
+            rows = _with_opening_ratings(staged.where(F.col("stretch") == number).drop("stretch"), gains, rules)
+            rated = snapshot(_replayed(rows, stretch.games, rules) if len(stretch.days) > 1 else rows, folder)
+            gains = snapshot(_add_gains(gains, rated, rules), scratch)
+    return spark.read.schema(rated.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _stretches(games: DataFrame, limit: int) -> list[_Stretch]:
+    """Runs of dates in which no group has more than ``limit`` games, unless the run is a single date."""
+    days = games.groupBy("day", "leader").count().groupBy("day").agg(F.sum("count"), F.max("count"))
+    stretches: list[_Stretch] = []
+    for day, total, most_in_a_group in sorted(days.collect()):
+        if not stretches or stretches[-1].most_in_a_group + most_in_a_group > limit:
+            stretches.append(_Stretch([]))
+        stretches[-1].days.append(day)
+        stretches[-1].games += total
+        stretches[-1].most_in_a_group += most_in_a_group
+    return stretches
+
+
+def _replayed(games: DataFrame, count: int, rules: EloRules) -> DataFrame:
+    return in_batches(games, [], count).applyInPandas(lambda batch: _replay(batch, rules), games.schema)
 
 
 def _with_opening_ratings(stretch: DataFrame, gains: DataFrame, rules: EloRules) -> DataFrame:
-    for column, rating in (("team", "home_rating"), ("opponent", "away_rating")):
+    for column, rating in _RATINGS.items():
         ratings = gains.select(F.col("team").alias(column), (F.col("gain") + rules.start).alias(rating))
         stretch = stretch.join(ratings, column, "left").fillna({rating: rules.start})
     return stretch

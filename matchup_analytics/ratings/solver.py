@@ -2,31 +2,32 @@
 
 Each meeting is expected to yield ``response(own rating - opponent's rating)``, and each team also has two
 imagined, even meetings with an opponent rated 0. With the identity as response this is ridge regression on
-goal margins; with tanh it is the Bradley-Terry model. Both are strictly convex problems, solved here by
-Polak-Ribière conjugate gradients with a diagonal preconditioner. In the code:
+goal margins; with tanh it is the Bradley-Terry model. Both are strictly convex problems, solved here by conjugate
+gradients with a diagonal preconditioner, arranged so that an iteration reads the pairings once. In the code:
 
 - a team's *residual* is what it achieved beyond what the current ratings expect;
 - a pairing's *stiffness* is how fast its expected outcome grows with the rating gap;
 - a team's *anchor* is the stiffness of its imagined meetings, so residual over anchor bounds its error;
-- its *nudge* is the residual over all its stiffness: the move that would settle it if no other team moved.
+- its *nudge* is the residual over all its stiffness: the move that would settle it if no other team moved;
+- its *drift* is its previous move, and the *pull* of a nudge or drift is how much of the residual that takes away.
 
-Groups of linked teams do not affect each other, so those of a checked size are solved inside tasks, many
-at a time. A larger group runs the same iteration as Spark joins and aggregates.
+Every iteration moves by the best blend of nudge and drift. Groups of linked teams do not affect each other, so
+those of a checked size iterate inside tasks, many at a time, and a larger one by Spark joins. The steps, the test
+for being settled and the limit on iterations are the same for both.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.components import group_sizes, in_batches, with_leader
-from matchup_analytics.runtime import measure, ship_with_tasks, snapshot
+from matchup_analytics.operators.components import in_batches, split_by_group_size
+from matchup_analytics.runtime import broadcast_if_few, ship_with_tasks, snapshot, temporary_snapshots
 
 ship_with_tasks(__name__)
 
@@ -34,14 +35,14 @@ ship_with_tasks(__name__)
 PAIRINGS_PER_TASK = 1_000_000
 
 IMAGINED_MEETINGS = 2.0
+MAX_ITERATIONS = 50_000
 
 # A team is settled once its error is within the tolerance, or its residual is mere floating-point noise.
 _TOLERANCE = 1e-7
 _NOISE_PER_MEETING = 1e-13
-_MAX_ITERATIONS_IN_A_TASK = 50_000
-_MAX_ITERATIONS_WITH_JOINS = 2_000
 
 _TEAM = ["season", "team"]
+_MOVES = ("nudge", "drift")
 
 
 class NotConverged(RuntimeError):
@@ -56,21 +57,28 @@ def solve(
     ``pairings`` has one row per season and pair of teams, with their ``meetings`` and each outcome summed
     as ``team`` saw it; ``opponent`` saw its negative. ``saturating`` chooses tanh as the response.
     """
-    grouped = with_leader(pairings, ["season"])
-    total, largest = group_sizes(grouped, ["season"])
+    small, count, large = split_by_group_size(pairings, ["season"], pairings_per_task)
     schema = ", ".join(["season string", "team string", *(f"{name}_rating double" for name in outcomes)])
+    batches = in_batches(small, ["season"], count)
+    ratings = batches.applyInPandas(lambda batch: _solve_batch(batch, outcomes, saturating), schema)
+    return ratings if large is None else ratings.unionByName(_solve_with_joins(large, outcomes, saturating))
 
-    def in_tasks(rows: DataFrame) -> DataFrame:
-        batches = in_batches(rows, ["season"], total)
-        return batches.applyInPandas(lambda batch: _solve_batch(batch, outcomes, saturating), schema)
 
-    if largest <= pairings_per_task:
-        return in_tasks(grouped)
-    group = ["season", "leader"]
-    oversized = snapshot(grouped.groupBy(*group).count().where(F.col("count") > pairings_per_task))
-    small, large = (grouped.join(oversized, group, how) for how in ("left_anti", "left_semi"))
-    ratings = [_solve_with_joins(large, name, saturating) for name in outcomes]
-    return in_tasks(small).unionByName(reduce(lambda left, right: left.join(right, _TEAM), ratings))
+def _unsettled(residual, anchor, meetings):
+    """Whether a team's rating may still be off, for columns and arrays alike."""
+    allowed = _TOLERANCE * anchor + _NOISE_PER_MEETING * meetings
+    return (residual > allowed) | (residual < -allowed)
+
+
+def _blend(slopes: np.ndarray, curvature: np.ndarray, widest: np.ndarray, saturating: bool) -> np.ndarray:
+    """Newton's step in the plane of nudge and drift, shortened just enough that saturation cannot make it overshoot.
+
+    The shortening is that of Sun and Tran-Dinh (2019) for generalised self-concordant functions.
+    """
+    scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+    steps = np.linalg.lstsq(curvature / np.outer(scale, scale), slopes / scale, rcond=1e-10)[0] / scale
+    swing = 2 * np.abs(steps) @ widest
+    return steps * math.log1p(swing) / swing if saturating and swing else steps
 
 
 def _solve_batch(pairings: pd.DataFrame, outcomes: Sequence[str], saturating: bool) -> pd.DataFrame:
@@ -97,90 +105,80 @@ def _solve_arrays(
         response = np.tanh(gap)
         return count * response, count * (1 - response**2)
 
-    noise = _NOISE_PER_MEETING * per_team(meetings)
-    rating, direction, old_residual = np.zeros((3, size))
-    old_progress = math.inf
-    for _ in range(_MAX_ITERATIONS_IN_A_TASK):
+    rating, moves, team_meetings = np.zeros(size), np.zeros((len(_MOVES), size)), per_team(meetings)
+    for _ in range(MAX_ITERATIONS):
         expected, stiffness = expected_and_stiffness(rating[team] - rating[opponent], meetings)
         imagined, anchor = expected_and_stiffness(rating, IMAGINED_MEETINGS)
         residual = per_team(outcome - expected, opponent_sign=-1) - imagined
-        if (np.abs(residual) <= _TOLERANCE * anchor + noise).all():
+        if not _unsettled(residual, anchor, team_meetings).any():
             return rating
 
-        nudge = residual / (per_team(stiffness) + anchor)
-        momentum = max(0.0, np.sum(nudge * (residual - old_residual)) / old_progress)
-        direction = nudge + momentum * direction
-        old_residual, old_progress = residual, np.sum(nudge * residual)
-
-        spread = direction[team] - direction[opponent]
-        curvature = np.sum(stiffness * spread**2) + np.sum(anchor * direction**2)
-        widest = max(np.abs(spread).max(), np.abs(direction).max())
-        rating = rating + _step_length(np.sum(residual * direction), curvature, widest, saturating) * direction
-    raise NotConverged(f"Ratings did not settle within {_MAX_ITERATIONS_IN_A_TASK} iterations")
-
-
-def _solve_with_joins(pairings: DataFrame, outcome: str, saturating: bool) -> DataFrame:
-    """Every pairing is a link from each of its teams, and the imagined meetings are a link to no opponent."""
-    real = pairings.selectExpr(
-        "season",
-        f"stack(2, team, opponent, {outcome}, opponent, team, -{outcome}) AS (team, opponent, outcome)",
-        "meetings",
-    )
-    teams = snapshot(real.select(*_TEAM).distinct())
-    links = snapshot(real.union(teams.selectExpr(*_TEAM, "NULL", "0D", f"{IMAGINED_MEETINGS}D")))
-
-    def linked(state: DataFrame) -> DataFrame:
-        # Imagined links are joined to their own team, as null keys would all meet in one task.
-        rivals = state.selectExpr("season", "team AS rival", "rating AS rival_rating", "direction AS rival_direction")
-        gap = F.expr("rating - nvl2(opponent, rival_rating, 0)")
-        response = F.tanh(gap) if saturating else gap
-        return (
-            links.withColumn("rival", F.coalesce("opponent", "team"))
-            .join(rivals, ["season", "rival"])
-            .join(state.select(*_TEAM, "rating", "direction", "residual"), _TEAM)
-            .withColumn("surplus", F.col("outcome") - F.col("meetings") * response)
-            .withColumn("stiffness", F.col("meetings") * (1 - response * response if saturating else 1))
-            .withColumn("spread", F.expr("direction - nvl2(opponent, rival_direction, 0)"))
-        )
-
-    state = teams.selectExpr("*", "0D AS rating", "0D AS direction", "0D AS residual")
-    old_progress = math.inf
-    for _ in range(_MAX_ITERATIONS_WITH_JOINS):
-        state = snapshot(
-            linked(state)
-            .groupBy(*_TEAM, "rating", "direction", F.col("residual").alias("old_residual"))
-            .agg(
-                F.expr("sum(surplus) AS residual"),
-                F.expr("sum(surplus) / sum(stiffness) AS nudge"),
-                F.expr("sum(if(opponent IS NULL, stiffness, 0)) AS anchor"),
-                F.expr(f"sum(meetings) * {_NOISE_PER_MEETING} AS noise"),
-            )
+        spreads = moves[:, team] - moves[:, opponent]
+        pulls = np.array([per_team(stiffness * spread, opponent_sign=-1) for spread in spreads]) + anchor * moves
+        steps = _blend(moves @ residual, moves @ pulls.T, np.abs(np.hstack([spreads, moves])).max(axis=1), saturating)
+        moves = np.array([(residual - steps @ pulls) / (per_team(stiffness) + anchor), steps @ moves])
+        rating = rating + moves[1]
+    raise NotConverged(f"Ratings did not settle within {MAX_ITERATIONS} iterations")
+
+
+def _solve_with_joins(pairings: DataFrame, outcomes: Sequence[str], saturating: bool) -> DataFrame:
+    """All outcomes iterate together, as separate ``problem`` rows. While teams are few, the pairings never move."""
+    problems = ", ".join(f"'{name}', double({name})" for name in outcomes)
+    stacked = f"stack({len(outcomes)}, {problems}) AS (problem, outcome)"
+    with temporary_snapshots(pairings.sparkSession) as keep:
+        links = keep(pairings.selectExpr(*_TEAM, "opponent", "meetings", stacked))
+        teams = keep(links.selectExpr("problem", "season", "explode(array(team, opponent)) AS team").distinct())
+        state, count = teams.selectExpr("*", "0D AS rating", "0D AS nudge", "0D AS drift"), teams.count()
+        for _ in range(MAX_ITERATIONS):
+            sums = Observation()
+            swept = keep(_sweep(links, state, count, saturating).observe(sums, *_sums_over_teams()))
+            if not sums.get["unsettled"]:
+                ratings = (F.expr(f"max(if(problem = '{name}', rating, NULL)) AS {name}_rating") for name in outcomes)
+                return snapshot(swept.groupBy(*_TEAM).agg(*ratings))
+
+            by_move = np.array([[sums.get[f"{move}_{of}"] for of in ("slope", *_MOVES, "widest")] for move in _MOVES])
+            a, b = _blend(by_move[:, 0], by_move[:, 1:3], by_move[:, 3], saturating).tolist()
+            drift = a * F.col("nudge") + b * F.col("drift")
+            nudge = (F.col("residual") - a * F.col("nudge_pull") - b * F.col("drift_pull")) / F.col("stiffness")
+            state = swept.withColumns({"rating": F.col("rating") + drift, "nudge": nudge, "drift": drift})
+    raise NotConverged(f"Ratings did not settle within {MAX_ITERATIONS} iterations")
+
+
+def _sweep(links: DataFrame, state: DataFrame, count: int, saturating: bool) -> DataFrame:
+    """Each team's state with its sums over its pairings, of which the imagined meetings are one without opponent."""
+    values, key = ("rating", *_MOVES), ["problem", *_TEAM]
+    lookup = broadcast_if_few(state.select(*key, F.struct(*values).alias("own")), count)
+    rivals = lookup.withColumnsRenamed({"team": "opponent", "own": "rival"})
+    # Each pairing becomes a row for either team only after the joins, so Spark may split a team with very many.
+    real = (
+        links.join(lookup, key)
+        .join(rivals, ["problem", "season", "opponent"])
+        .selectExpr("* EXCEPT (team)", "stack(2, team, 1, opponent, -1) AS (team, sign)")
+        .selectExpr(
+            *key, "meetings", "sign * outcome AS outcome", *(f"sign * (own.{v} - rival.{v}) AS {v}_gap" for v in values)
         )
-        sums = measure(
-            state,
-            unsettled=F.expr(f"count_if(abs(residual) > {_TOLERANCE} * anchor + noise)"),
-            progress=F.expr("sum(nudge * residual)"),
-            novelty=F.expr("sum(nudge * (residual - old_residual))"),
-        )
-        if not sums["unsettled"]:
-            return state.selectExpr(*_TEAM, f"rating AS {outcome}_rating")
-
-        momentum = max(0.0, sums["novelty"] / old_progress)
-        state = state.withColumn("direction", F.col("nudge") + momentum * F.col("direction"))
-        old_progress = sums["progress"]
-
-        along = ("sum(surplus * direction)", "sum(stiffness * direction * spread)", "max(abs(spread))")
-        slope, curvature, widest = linked(state).selectExpr(*along).first()
-        step = _step_length(slope, curvature, widest, saturating)
-        state = state.withColumn("rating", F.col("rating") + step * F.col("direction"))
-    raise NotConverged(f"Ratings did not settle within {_MAX_ITERATIONS_WITH_JOINS} iterations")
-
-
-def _step_length(slope: float, curvature: float, widest: float, saturating: bool) -> float:
-    """Newton's step along a direction, shortened just enough that a saturating response cannot overshoot.
-
-    The shortening is that of Sun and Tran-Dinh (2019) for generalised self-concordant functions.
-    """
-    step = slope / curvature
-    swing = 2 * abs(step) * widest
-    return step * math.log1p(swing) / swing if saturating and swing else step
+    )
+    imagined = state.selectExpr(
+        *key, *values, f"{IMAGINED_MEETINGS}D AS meetings", "0D AS outcome", *(f"{v} AS {v}_gap" for v in values)
+    )
+    response, slope = ("tanh(rating_gap)", "(1 - pow(tanh(rating_gap), 2))") if saturating else ("rating_gap", "1")
+    sums = [
+        *(f"max({name}) AS {name}" for name in values),
+        f"sum(outcome - meetings * {response}) AS residual",
+        f"sum(meetings * {slope}) AS stiffness",
+        f"sum(nvl2(rating, meetings * {slope}, 0)) AS anchor",
+        "sum(nvl2(rating, 0, meetings)) AS meetings",
+        *(f"sum(meetings * {slope} * {move}_gap) AS {move}_pull" for move in _MOVES),
+        *(f"max(abs({move}_gap)) AS {move}_widest" for move in _MOVES),
+    ]
+    return real.unionByName(imagined, allowMissingColumns=True).groupBy(*key).agg(*map(F.expr, sums))
+
+
+def _sums_over_teams() -> list[Column]:
+    sums = [
+        *(f"sum({move} * residual) AS {move}_slope" for move in _MOVES),
+        *(f"sum({move} * {other}_pull) AS {move}_{other}" for move in _MOVES for other in _MOVES),
+        *(f"max({move}_widest) AS {move}_widest" for move in _MOVES),
+    ]
+    unsettled = _unsettled(F.col("residual"), F.col("anchor"), F.col("meetings"))
+    return [F.count_if(unsettled).alias("unsettled"), *map(F.expr, sums)]

@@ -10,7 +10,7 @@ from matchup_analytics.operators.components import linked_groups
 from matchup_analytics.ratings.elo import elo_ratings
 from matchup_analytics.ratings.solver import solve
 from matchup_analytics.ratings.strengths import margin_ratings, win_strengths
-from matchup_analytics.runtime import small_frame
+from matchup_analytics.runtime import BROADCAST_ROWS_SETTING, small_frame
 from matchup_analytics.sources.inputs import read_input
 from tests.builders import frame, game
 from tests.compare import assert_rows
@@ -101,6 +101,14 @@ def test_strengths_of_a_group_too_large_for_a_task(spark):
     assert_rows(margin_ratings(games, pairings_per_task=1), direct_margins(games), tolerance=1e-5)
 
 
+def test_thousands_of_teams_around_a_hub_get_the_same_ratings_by_joins_as_inside_a_task(spark, configured):
+    rows = [("s", "hub", f"t{number}", 3, (-3, -1, 1, 3)[number % 4]) for number in range(3000)]
+    pairings = small_frame(spark, rows, "season string, team string, opponent string, meetings bigint, net bigint")
+    inside_a_task = solve(pairings, ["net"], saturating=False).collect()
+    with configured({BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(solve(pairings, ["net"], saturating=False, pairings_per_task=100), inside_a_task, tolerance=1e-6)
+
+
 def test_a_lopsided_pairing_with_millions_of_games_settles(spark):
     rows = [("s", "A", "B", 5_000_000, 5_000_000), ("s", "B", "C", 3, 1), ("s", "C", "D", 9_000_000, 1000)]
     pairings = small_frame(spark, rows, "season string, team string, opponent string, meetings bigint, net bigint")
