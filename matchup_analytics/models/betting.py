@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.prices import gain
 from matchup_analytics.models.logistic import TrainingSet, fit, score_each
 from matchup_analytics.models.walk_forward import fit_per_season
 from matchup_analytics.models.win_models import RESULT_FEATURES, result_features, score
-from matchup_analytics.operators.games import completed, unfinished
+from matchup_analytics.operators.games import completed, results_until
 from matchup_analytics.operators.odds import best_prices, in_time
+from matchup_analytics.operators.quotes import closing_consensus
 from matchup_analytics.runtime import checkpoint
 
 log = logging.getLogger(__name__)
@@ -25,9 +26,7 @@ def with_best_bet(rows: DataFrame) -> DataFrame:
 
     ``bet_side`` is that side, the home side on a tie, or ``none`` unless the edge is positive.
     """
-    chance = F.col("model_prob")
-    home_edge = chance * (1 + gain("best_home_ml")) - 1
-    away_edge = (1 - chance) * (1 + gain("best_away_ml")) - 1
+    home_edge, away_edge = _edges(F.col("model_prob"))
     edge = F.greatest(home_edge, away_edge)
     side = F.when(edge <= 0, "none").when(home_edge >= away_edge, "home").otherwise("away")
     return rows.withColumns({"edge": edge, "bet_side": side})
@@ -65,14 +64,42 @@ def edge_backtest(games: DataFrame, odds: DataFrame, first_season: str = FIRST_B
     return bets
 
 
-def upcoming_bets(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """The bets that the backtested strategy would place on games without a result, having learned from all others."""
+def closing_line_value(games: DataFrame, odds: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each backtested game that has a closing consensus, with its bet's expected profit if that consensus is right."""
+    closing = closing_consensus(quotes, games).selectExpr("game_id", "mean_home_prob AS closing_home_prob")
+    home_value, away_value = _edges(F.col("closing_home_prob"))
+    side = F.col("bet_side")
+    valued = checkpoint(
+        edge_backtest(games, odds)
+        .drop("home_win", "profit")
+        .join(closing, "game_id")
+        .withColumn("closing_value", F.when(side == "home", home_value).when(side == "away", away_value))
+        .withColumn("beat_close", F.round("closing_value", 9) > 0)
+    )
+    totals = valued.groupBy("season").agg(F.count("beat_close"), F.avg("closing_value"), F.expr("avg(int(beat_close))"))
+    for row in sorted(totals.collect()):
+        log.info("Season %s: %d bets, mean closing value %s, share that beat the close %s", *row)
+    return valued
+
+
+def upcoming_bets(games: DataFrame, odds: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The bets that the backtested strategy would place on the games after a date, having learned from those up to it.
+
+    By default that is the date of the latest result. With an earlier ``as_of``, given as ISO text, results and lines
+    that came later are hidden.
+    """
+    if as_of is None:
+        (as_of,) = completed(games).selectExpr("string(max(date))").first()
+    else:
+        odds = odds.where(F.col("fetched_at").cast("date") <= F.lit(as_of).cast("date"))
+    today = F.lit(as_of).cast("date")
+    known, to_come = results_until(games, today), F.col("date") > today
     fixture = ("game_id", "date", "home_team", "away_team")
-    rows = checkpoint(result_features(games).select(*fixture, "season", "home_win", *RESULT_FEATURES))
+    rows = checkpoint(result_features(known).select(*fixture, "season", "home_win", *RESULT_FEATURES))
     return (
-        score(unfinished(rows), fit(completed(rows), TrainingSet(RESULT_FEATURES)))
+        score(rows.where(to_come), fit(completed(rows), TrainingSet(RESULT_FEATURES)))
         .withColumnRenamed("home_win_prob", "model_prob")
-        .join(best_prices(in_time(odds, unfinished(games))), "game_id")
+        .join(best_prices(in_time(odds, games.where(to_come))), "game_id")
         .transform(with_best_bet)
         .where("bet_side <> 'none'")
         .selectExpr(
@@ -84,3 +111,8 @@ def upcoming_bets(games: DataFrame, odds: DataFrame) -> DataFrame:
             "edge",
         )
     )
+
+
+def _edges(home_chance: Column) -> tuple[Column, Column]:
+    """The expected profit per unit staked on either side at its best line."""
+    return home_chance * (1 + gain("best_home_ml")) - 1, (1 - home_chance) * (1 + gain("best_away_ml")) - 1

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup_analytics.models import betting, goals, profiles, recalibration, walk_forward, win_models
+from matchup_analytics.models import betting, goals, profiles, projection, recalibration, walk_forward, win_models
 from matchup_analytics.operators import components
 from matchup_analytics.ratings import elo, strengths
 from matchup_analytics.runtime import output_folder
+from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources.inputs import read_input, read_inputs
 from matchup_analytics.store.table import save
 
@@ -75,9 +76,20 @@ def model_edge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return betting.edge_backtest(*read_inputs(spark, data_dir, "games", "odds"))
 
 
-def upcoming_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether the lines that the backtest took were better than the closing consensus."""
+    return betting.closing_line_value(*read_inputs(spark, data_dir, "games", "odds", "odds_quotes"))
+
+
+def upcoming_value_bets(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """List the games to come in which the backtested model sees an edge, with the line and who offers it."""
-    return betting.upcoming_bets(*read_inputs(spark, data_dir, "games", "odds"))
+    return betting.upcoming_bets(*read_inputs(spark, data_dir, "games", "odds"), as_of)
+
+
+def season_projection(spark: SparkSession, data_dir: str, season: str = SEASONS[-1]) -> DataFrame:
+    """Project a season over its remaining games: every team's expected points and its chance of finishing first."""
+    games, directory = read_inputs(spark, data_dir, "games", "team_directory")
+    return projection.project_season(games, score_upcoming_games(spark, data_dir), directory, season)
 
 
 def consensus_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:

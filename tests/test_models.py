@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from matchup_analytics.models import betting, goals, logistic, profiles, win_models
+from matchup_analytics.models import betting, goals, logistic, profiles, projection, win_models
 from matchup_analytics.models.logistic import TrainingSet
 from matchup_analytics.operators.form import FORM_DIFFS
 from matchup_analytics.operators.season import METRICS, SEASON_FEATURES
@@ -17,7 +17,7 @@ from matchup_analytics.plans import features_sql, markets_sql, modelling
 from matchup_analytics.runtime import small_frame
 from matchup_analytics.sources.inputs import read_inputs
 from matchup_analytics.store.table import Table
-from tests.builders import NOON, frame, game
+from tests.builders import NOON, SEASON, day, directory, frame, game, quote
 from tests.compare import assert_rows, query
 
 FIRST_TEST_SEASON = "20242025"
@@ -154,8 +154,8 @@ def test_the_backtest_settles_its_bets_and_beats_any_constant(spark, sample_dir)
 
 
 def test_upcoming_bets_back_the_stronger_team_only_at_a_price_worth_taking(spark):
-    wins = [game(f"h{day}", day, "strong", "weak", 4, 1) for day in range(0, 40, 2)]
-    wins += [game(f"a{day}", day, "weak", "strong", 1, 4) for day in range(1, 40, 2)]
+    wins = [game(f"h{n}", n, "strong", "weak", 4, 1) for n in range(0, 40, 2)]
+    wins += [game(f"a{n}", n, "weak", "strong", 1, 4) for n in range(1, 40, 2)]
     fixtures = [game(name, 50, "weak", "strong") for name in ("generous", "mean", "unpriced")]
     offers = [("generous", "first", -110, -110), ("generous", "second", -140, 120), ("mean", "first", 100, -(10**6))]
     odds = [dict(zip(("game_id", "bookmaker", "home_ml", "away_ml"), offer), fetched_at=NOON) for offer in offers]
@@ -164,6 +164,43 @@ def test_upcoming_bets_back_the_stronger_team_only_at_a_price_worth_taking(spark
     assert bet.model_prob < 0.1 and bet.edge == pytest.approx((1 - bet.model_prob) * 2.2 - 1)
 
 
+@pytest.mark.parametrize("as_of, backed", [(None, ["next"]), (str(day(19)), ["g20", "next", "postponed"])])
+def test_no_bet_is_placed_on_a_game_that_is_not_after_the_date(spark, as_of, backed):
+    played = [game(f"g{n}", n, *(("strong", "weak", 4, 1), ("weak", "strong", 1, 4))[n % 2]) for n in range(30)]
+    fixtures = [game(name, n, "strong", "weak") for name, n in (("abandoned", 10), ("postponed", 29), ("next", 30))]
+    priced = ["g19", "g20", "abandoned", "postponed", "next"]
+    odds = [dict(game_id=name, bookmaker="book", home_ml=200, away_ml=-(10**6), fetched_at=NOON) for name in priced]
+    bets = betting.upcoming_bets(frame(spark, "games", played + fixtures), frame(spark, "odds", odds), as_of)
+    assert sorted(bet.game_id for bet in bets.collect()) == backed
+
+
+def test_a_bet_is_valued_at_the_closing_consensus(spark):
+    # With no earlier season to learn from, the model gives even chances and backs any line above +100.
+    lines = {"1": (150, -200), "2": (-200, 150), "3": (-400, 300), "4": (-110, -110), "unquoted": (150, 100)}
+    games = frame(spark, "games", [game(name, 0, "A", "B", 1, 0) for name in lines])
+    odds = [dict(game_id=name, bookmaker="b", home_ml=h, away_ml=a, fetched_at=NOON) for name, (h, a) in lines.items()]
+    quotes = [quote(number, 0, -300, 300, game_id=name) for number, name in enumerate(lines) if name != "unquoted"]
+    valued = betting.closing_line_value(games, frame(spark, "odds", odds), frame(spark, "odds_quotes", quotes))
+    assert_rows(
+        valued.select("bet_side", "closing_value", "beat_close"),
+        [("home", 0.875, True), ("away", -0.375, False), ("away", 0.0, False), ("none", None, None)],
+    )
+
+
+def test_a_projection_against_counting_every_outcome(spark):
+    # Half the games went to overtime. A has 2 points and B 1, so B is first alone if it beats A outright,
+    # and level if it needs overtime. The unlisted X and Y have nothing left to play.
+    games = [game("1", 0, "A", "B", 2, 1, went_to_ot=True), game("2", 0, "X", "Y", 2, 1), game("3", 1, "A", "B")]
+    games += [game("4", 1, "Z", "W"), game("5", 0, "A", "old", 0, 9, season="20202021")]
+    forecasts = small_frame(spark, [("3", 0.2)], "game_id string, home_win_prob double")
+    teams = frame(spark, "team_directory", directory("A", "B"))
+    found = projection.project_season(frame(spark, "games", games), forecasts, teams, SEASON).checkpoint()
+    expected = [("A", "L1", 2, 1, 2.8, 0.4), ("B", "L1", 1, 1, 2.7, 0.6), ("X", "unknown", 2, 0, 2.0, 0.5)]
+    expected += [("Y", "unknown", 0, 0, 0.0, 0.0), *((team, "unknown", 0, 1, 1.25, 0.25) for team in "ZW")]
+    assert_rows(found, expected, tolerance=0.015)
+    assert_rows(found.groupBy("league").sum("first_place_prob"), [("L1", 1.0), ("unknown", 1.0)])
+
+
 def test_goal_forecasts_beat_the_means_on_held_out_games(spark, sample_dir, tmp_path):
     forecasts = modelling.goal_rate_model(spark, sample_dir, str(tmp_path)).toPandas()
     games = query(sample_dir, "FROM games").merge(forecasts, validate="1:1")
