@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchup_analytics.operators import games, history, quality, season, standings
+from matchup_analytics.operators import games, history, quality, season, standings, team_codes
 from matchup_analytics.schemas import STORED_TABLES
 from matchup_analytics.sources.inputs import read_input, read_inputs, stored_inputs
 from matchup_analytics.sources.summaries import read_lines
@@ -69,6 +69,11 @@ def stored_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.integrity_audit(*read_inputs(spark, data_dir, *STORED_TABLES))
 
 
+def reconcile_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the spellings of team codes to one code each, and count the game sides that thereby find statistics."""
+    return team_codes.reconcile_codes(*read_inputs(spark, data_dir, "games", "team_game_stats", "team_directory"))
+
+
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each league's table for each season."""
     return standings.standings(*read_inputs(spark, data_dir, "games", "team_directory"))

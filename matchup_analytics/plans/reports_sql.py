@@ -123,3 +123,28 @@ FROM (
         PARTITION BY season, team, situation ORDER BY run_no DESC, file_id DESC, line_no DESC) = 1)
 GROUP BY season, team
 """
+
+_PLAIN = "translate({0}, 'abcdefghijklmnopqrstuvwxyz. ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+RECONCILE_TEAM_CODES = f"""
+WITH sides AS (SELECT season, home_win, unnest([home_team, away_team]) AS code FROM games),
+candidates AS (
+    SELECT code, (SELECT list(DISTINCT abbr) FROM team_directory
+                  WHERE {_PLAIN.format("abbr")} = {_PLAIN.format("code")}) AS abbrs
+    FROM (SELECT code FROM sides UNION SELECT team FROM team_game_stats)),
+codes AS (
+    SELECT code, CASE WHEN abbrs IS NULL THEN {_PLAIN.format("code")} WHEN len(abbrs) = 1 THEN abbrs[1]
+                      ELSE code END AS resolved_code,
+           CASE WHEN list_contains(abbrs, code) THEN 'listed' WHEN len(abbrs) = 1 THEN 'matched'
+                WHEN len(abbrs) > 1 THEN 'ambiguous' ELSE 'unlisted' END AS status
+    FROM candidates),
+stats AS (SELECT season, code, resolved_code FROM team_game_stats JOIN codes ON team = code),
+recovered AS (
+    SELECT code FROM (SELECT * FROM sides JOIN codes USING (code) WHERE home_win IS NOT NULL) side
+    WHERE NOT EXISTS (FROM stats WHERE stats.season = side.season AND stats.code = side.code)
+      AND EXISTS (FROM stats WHERE stats.season = side.season AND stats.resolved_code = side.resolved_code))
+SELECT *, (SELECT count(*) FROM sides WHERE code = codes.code) AS game_sides,
+       (SELECT count(*) FROM stats WHERE code = codes.code) AS stats_rows,
+       (SELECT count(*) FROM recovered WHERE code = codes.code) AS recovered_sides
+FROM codes
+"""
