@@ -23,7 +23,7 @@ from matchup_analytics.runtime import broadcast_if_few, shuffle_tasks, snapshot
 # A tree's nodes hold an array of quotas, so very many sources are spread over several trees.
 _SOURCES_PER_TREE = 1024
 _LEVELS_PER_STAGE = 8
-_PERMUTATION_TURNS = 24
+_PERMUTATION_TURNS = 12
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,8 @@ class Mix:
             .withColumn("pass", F.expr("draw DIV source_blocks"))
             .withColumn("pass_words", F.expr("least(source_size, source_taken - pass * source_size)"))
             .withColumn("pass_blocks", F.expr(f"(pass_words - 1) DIV {block_words} + 1"))
-            .withColumn("block", _permuted("draw % source_blocks", "pass_blocks", f"{seed}, source_no, pass"))
+            .withColumn("pass_key", F.xxhash64(F.lit(seed), "source_no", "pass"))
+            .withColumn("block", _permuted("draw % source_blocks", "pass_blocks", "pass_key"))
             .selectExpr(
                 "shard",
                 f"row_number() OVER (PARTITION BY shard ORDER BY xxhash64({seed}, source_no, draw)) - 1 AS position",
@@ -219,14 +220,15 @@ def _shard_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
         shard + int(shards DIV 2), shards - int(shards DIV 2), zip_with(quotas, to_left,
             (q, n) -> named_struct('source_no', q.source_no, 'first_draw', q.first_draw + n, 'quota', q.quota - n))
     ) AS (shard, shards, quotas)"""
-    for level in range(1, (shards - 1).bit_length() + 1):
+    depth = (shards - 1).bit_length()
+    for level in range(1, depth + 1):
         nodes = (
             nodes.selectExpr("*", "aggregate(quotas, 0L, (total, q) -> total + q.quota) AS pool")
             .selectExpr("*", f"{to_left} AS to_left")
             .selectExpr(halves)
             .where("shards > 0")
         )
-        if level % _LEVELS_PER_STAGE == 0:
+        if level % _LEVELS_PER_STAGE == 0 or level == depth:
             nodes = nodes.repartition(shuffle_tasks(nodes.sparkSession), "shard")
     return nodes.selectExpr("shard", "inline(quotas)").where("quota > 0")
 
