@@ -23,13 +23,14 @@ _CLUTTER_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer menu nav object select svg template video".split()
 )
 _CLUTTER_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot
-    footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus
+    foot footer gdpr legal login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager
+    pagination popup promo recommended related replies reply respond search share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Class names with these words describe the state or subject of an element, as in has-sidebar or tag-cookies.
 _QUALIFIERS = frozenset("and category has no tag with without".split())
 # Tags that structure running text. Their points go to the container around them.
@@ -38,7 +39,10 @@ _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 _ARTICLE_FACTOR, _ARTICLE_POINTS = 3, 3
+_TITLE_FACTOR = 2
+# The share of the best score that a sibling needs, and what it needs if its class differs from the best one's.
 _SIBLING_SHARE = 0.25
+_STRANGER_SHARE, _STRANGER_POINTS = 0.5, 10
 _MOST_LINK_DENSITY = 0.5
 _MENU_LINKS, _MENU_LINK_DENSITY = 3, 0.75
 
@@ -64,7 +68,9 @@ class _Node:
 
     tag: str
     parent: _Node | None
-    names: frozenset[str]
+    names: frozenset[str] = frozenset()
+    classes: str = ""
+    has_title: bool = False
     dropped: bool = False
     in_link: bool = False
     in_code: bool = False
@@ -78,7 +84,7 @@ class _Node:
 
     @property
     def marks_article(self) -> bool:
-        return self.tag in _ARTICLE_WORDS or not self.names.isdisjoint(_ARTICLE_WORDS)
+        return self.tag in _MAIN_WORDS or not self.names.isdisjoint(_MAIN_WORDS)
 
     @property
     def link_density(self) -> float:
@@ -90,8 +96,9 @@ class _Node:
 
     @property
     def score(self) -> float:
-        points = _ARTICLE_FACTOR * self.points + _ARTICLE_POINTS if self.marks_article else self.points
-        return points * (1 - self.link_density) if self.points else 0.0
+        if self.marks_article and self.points:
+            return (_ARTICLE_FACTOR * self.points + _ARTICLE_POINTS) * (1 - self.link_density)
+        return (_TITLE_FACTOR if self.has_title else 1) * self.points * (1 - self.link_density)
 
 
 def extract_article(markup: str) -> str:
@@ -100,13 +107,11 @@ def extract_article(markup: str) -> str:
     nodes = _without_clutter(page)
     _score(nodes, page)
     best = max(nodes, key=lambda node: node.score)
-    if best.score == 0:
+    if (top_score := best.score) == 0:
         return ""
-    while best.parent and best.parent.chars == best.chars and best.tag not in _ARTICLE_WORDS:
-        best.parent.points = max(best.parent.points, best.score)
-        best = best.parent
+    best = _with_wrappers(best)
     for node in nodes:
-        sibling = node.parent is best.parent and _continues(best, node)
+        sibling = node.parent is best.parent and _continues(best, top_score, node)
         inside = node.parent is not None and node.parent.kept and not node.is_menu
         node.kept = not node.dropped and (node is best or sibling or inside)
     lines = (" ".join("".join(text for at, text in block if nodes[at].kept).split()) for block in page.blocks)
@@ -116,18 +121,21 @@ def extract_article(markup: str) -> str:
 def _without_clutter(page: Page) -> list[_Node]:
     """Drop what tags, names and headings give away, unless it is merely a suspicion of what wraps the main part."""
     wrappers, comment_sections = _around_main_part(page.elements), _comment_sections(page)
-    nodes = [_Node("body", None, frozenset())]
+    nodes = [_Node("body", None)]
     nodes[0].container = nodes[0]
     for at, element in enumerate(page.elements[1:], start=1):
         tag, parent = element.tag, nodes[element.parent]
-        names, hidden, has_target = _hints(element) if not parent.dropped else (frozenset(), True, False)
-        node = _Node(tag, parent, frozenset() if parent.in_code else names, links=tag == "a" and has_target)
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
+        names = frozenset() if parent.in_code or parent.dropped else _names(tag, attributes)
+        node = _Node(tag, parent, names, attributes.get("class", ""), links=tag == "a" and "href" in attributes)
         node.in_link, node.in_code = parent.in_link or node.links > 0, parent.in_code or tag in ("code", "pre")
-        node.in_article = parent.in_article or node.marks_article
+        node.in_article = parent.in_article or tag in _MAIN_WORDS or not names.isdisjoint(_ARTICLE_WORDS)
         page_header = (tag == "header" or "header" in names) and not node.in_article and tag not in HEADINGS
-        suspect = tag == "form" or page_header or at in comment_sections or not node.names.isdisjoint(_CLUTTER_WORDS)
-        node.dropped = hidden or tag in _CLUTTER_TAGS or (suspect and at not in wrappers)
+        suspect = tag == "form" or page_header or at in comment_sections or not names.isdisjoint(_CLUTTER_WORDS)
+        certain = parent.dropped or tag in _CLUTTER_TAGS or _is_hidden(attributes)
+        node.dropped = certain or (suspect and at not in wrappers)
         node.container = node if is_block(element) and tag not in _TEXT_TAGS else parent.container
+        node.container.has_title |= tag == "h1" and not node.dropped
         nodes.append(node)
     return nodes
 
@@ -158,19 +166,17 @@ def _comment_sections(page: Page) -> set[int]:
     return {at - 1 for at, text in headings if page.elements[at].parent == at - 1 and _COMMENTS_HEADING.fullmatch(text)}
 
 
-def _hints(element: Element) -> tuple[frozenset[str], bool, bool]:
-    """The words in an element's names, whether it is hidden, and whether it points somewhere.
-
-    The id of a heading only repeats its text, so it says nothing of its purpose.
-    """
-    if not element.attributes:
-        return frozenset(), False, False
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
-    kinds = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    labels = (label for kind in kinds for label in values.get(kind, "").split())
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that name an element's purpose. The id of a heading only repeats its text."""
+    kinds = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    labels = (label for kind in kinds for label in attributes.get(kind, "").split())
     words = ({word.lower() for word in _NAME_WORD.findall(label)} for label in labels)
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return frozenset().union(*filter(_QUALIFIERS.isdisjoint, words)), bool(hidden), "href" in values
+    return frozenset().union(*filter(_QUALIFIERS.isdisjoint, words))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    styled_away = _INVISIBLE.search(attributes.get("style", "")) is not None
+    return styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 def _score(nodes: list[_Node], page: Page) -> None:
@@ -198,12 +204,26 @@ def _pass_up(container: _Node | None, points: float) -> None:
             container = container.parent and container.parent.container
 
 
-def _continues(best: _Node, sibling: _Node) -> bool:
-    """Whether a sibling of the best container is more of the article. One that calls itself so is complete."""
+def _with_wrappers(best: _Node) -> _Node:
+    """Widen a container to the ``article`` element that it mostly fills, or else to what holds nothing but it."""
+    around = best
+    while around.tag != "article" and around.parent and around.parent.chars < 2 * best.chars:
+        around = around.parent
+    if around.tag == "article":
+        return around
+    while best.tag != "main" and best.parent and best.parent.chars == best.chars:
+        best = best.parent
+    return best
+
+
+def _continues(best: _Node, top_score: float, sibling: _Node) -> bool:
+    """Whether a sibling of the best container is more of the article. One whose tag says what it is, is complete."""
     if sibling.link_density >= _MOST_LINK_DENSITY and sibling.tag not in HEADINGS:
         return False
-    if best.tag in _ARTICLE_WORDS and sibling.tag != best.tag:
+    if best.tag in _MAIN_WORDS and sibling.tag != best.tag:
         return sibling.tag == "h1"
-    alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.tag == "section" or bool(best.names))
-    running_text = sibling.tag in _TEXT_TAGS or sibling.tag in ("header", "table")
-    return alike or running_text or sibling.score >= _SIBLING_SHARE * best.score
+    if sibling.tag in _TEXT_TAGS or sibling.tag in ("header", "table"):
+        return True
+    if (sibling.tag, sibling.classes) != (best.tag, best.classes):
+        return sibling.score >= max(_STRANGER_SHARE * top_score, _STRANGER_POINTS)
+    return best.tag == "section" or bool(best.classes) or sibling.score >= _SIBLING_SHARE * top_score

@@ -23,6 +23,9 @@ LAYOUTS = {
     "semantic tags": f"<header>Site</header><nav>Menu</nav><article>{BODY}</article><aside>{NOISE}</aside><footer>End",
     "telling names": f'<div id="cookieNotice">{NOISE}</div><div class="post">{BODY}</div><div class=sidebar>{NOISE}',
     "no hints at all": f"<div>{LINKS}</div><div>{BODY}</div><div>Made in 1999</div>",
+    "meaningless names": f"<div class=c1>We use cookies, sorry.</div><div class=c2>{BODY}</div><div class=c3><p>{A}!",
+    "parts of one class": f"<div class=c1><p>{A}<p>{B}</div><div class=c2>Buy this, now</div><div class=c1>{C}</div>",
+    "a header in the main wrapper": f'<div id="main"><header>Site</header><div class="post">{BODY}</div></div>',
     "comments longer than the article": f'<main><article>{BODY}</article><div id="comments"><article>{NOISE * 5}',
     "unnamed comments": f"<main><article>{BODY}</article><section><h2>3 Comments</h2><div>{NOISE * 3}</div></section>",
     "more text beside a marked article": f"<article>{BODY}</article><div>{BODY.upper() * 2}</div>",
