@@ -20,6 +20,7 @@ from matchup_analytics.llm.text_statistics import COUNTS, count_in_texts, text_s
 from matchup_analytics.runtime import snapshot, temporary_snapshots
 
 _THRESHOLD_STEPS = 1000
+_LEAST_GOOD_DOCUMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, rules: QualityRul
     """Grow the forest on documents labelled good, and calibrate its threshold on all labelled ones.
 
     ``labels`` holds ``doc_id`` and ``quality``, which is 0 for a bad document. Null labels are ignored, and a
-    document that is labelled both ways counts as bad. Until enough good documents for a whole tree are labelled,
+    document that is labelled both ways counts as bad. While only a handful of good documents are labelled,
     unlabelled ones fill the sample.
     """
     with temporary_snapshots(documents.sparkSession) as keep:
@@ -100,7 +101,7 @@ def _fit(counted: DataFrame, labels: DataFrame, rules: QualityRules) -> QualityM
     labelled = passing.join(known.dropna(), "doc_id")
 
     sample = _sample(labelled.where("NOT bad"), rules.sample_documents)
-    if len(sample) < rules.documents_per_tree:
+    if len(sample) < _LEAST_GOOD_DOCUMENTS:
         sample = _sample(passing.join(known.where("bad"), "doc_id", "left_anti"), rules.sample_documents)
     forest = IsolationForest.grow(_features(sample, blurred=True), rules.trees, rules.documents_per_tree)
     model = QualityModel(rules, forest, rules.default_threshold)
