@@ -24,8 +24,8 @@ from matchup_analytics.runtime import small_frame, temporary_snapshots
 
 UNDETERMINED = "und"
 
-# With this many languages the filters, which every task receives, take 64 MB.
-MOST_LANGUAGES = 512
+# With this many languages the filters, which every task receives, take 32 MB.
+MOST_LANGUAGES = 256
 
 _CELL_BITS = 20
 # Arbitrary odd numbers: the base of the rolling n-gram hash, and one multiplier for each probe of a filter.
@@ -78,7 +78,7 @@ def learn_languages(
     A language contains an n-gram that makes up ``least_share`` of all its n-grams, and is at least
     ``least_ratio`` times as common in it as in any other. The first rule bounds a filter's load at every corpus
     size; the second keeps quotations and wrong labels from teaching every language everything. Repeated rows
-    count as often as they come, and texts without a letter teach nothing.
+    count as often as they come, and texts without a letter teach nothing. More than ``MOST_LANGUAGES`` are refused.
     """
     spark, orders = examples.sparkSession, tuple(sorted(orders))
     labelled = examples.where(F.col("lang").isNotNull()).select("lang", readable("text").alias("text"))
