@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from matchup_analytics.ingest.loads import load_all
-from matchup_analytics.plans.catalog import JOBS
+from matchup_analytics.plans.catalog import JOBS, Jobs
 from matchup_analytics.session import build_session
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import landing
@@ -20,17 +20,18 @@ from matchup_analytics.sources.inputs import stored_inputs
 from matchup_analytics.store.database import run_sql
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit status."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    """Run one command, choosing among these jobs, and return the process's exit status."""
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     if arguments.command == "run":
+        arguments.job = jobs[arguments.job]
         try:
-            arguments.options = _job_options(JOBS[arguments.job], dict(arguments.options))
+            arguments.options = _job_options(arguments.job, dict(arguments.options))
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return arguments.action(build_session(arguments.master, dict(arguments.conf)), arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="matchup-analytics", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -51,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--to", help="a new folder for the whole result as Parquet; else its head is printed")
 
     run = commands.add_parser("run", parents=[result], help="run a ready-made job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--set", dest="options", help="an option of the job, such as window=5", **pairs)
     run.set_defaults(action=_run)
 
@@ -69,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    return _deliver(JOBS[arguments.job](spark, arguments.data, **arguments.options), arguments.to)
+    return _deliver(arguments.job(spark, arguments.data, **arguments.options), arguments.to)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from matchup_analytics.plans import features, loading, maintenance, markets, modelling, reports, steps, streams
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (loading, maintenance, reports, features, markets, modelling, streams, steps)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(loading, maintenance, reports, features, markets, modelling, streams, steps)
