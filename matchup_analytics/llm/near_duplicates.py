@@ -38,14 +38,24 @@ _LINKS = "node long, other long"
 
 @dataclass(frozen=True)
 class WeightedMinHash:
-    """With these defaults, a pair right at the threshold shares no band once in 14,000 times."""
+    """With these defaults, a pair right at the threshold shares no band once in 14,000 times.
+
+    Document frequencies are smoothed by one text and the share ``smoothing`` of all texts. Without that share, a
+    large group of near copies would make its own shingles common, and look the less alike the larger it grew.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 24
     samples_per_band: int = 5
+    smoothing: float = 0.005
     tile_side: int = TILE_SIDE
 
+    def idf(self, df: np.ndarray | int, texts: int) -> np.ndarray:
+        """The inverse document frequency of a shingle that ``df`` of so many distinct texts hold."""
+        prior = 1 + self.smoothing * texts
+        return 1 + np.log((texts + prior) / (df + prior))
+
     def reached(self, overlap, total, other_total):
         """Whether vectors with this much weight in common are similar enough, for columns and arrays alike."""
         return overlap >= (self.threshold - _ROUNDING) * (total + other_total - overlap)
@@ -104,7 +114,8 @@ def _classified(documents: DataFrame, method: WeightedMinHash) -> DataFrame:
         texts = keep(worded.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("first_id")))
         count, size = texts.selectExpr("count(*)", "zeroifnull(sum(size))").first()
         distinct = one_row_per_key(documents.where(has_word).select("text", _fingerprint()), "fingerprint", keys=worded)
-        vectors = keep(shingle_vectors(distinct, count, size, method.shingle_words, method.threshold - 2 * _ROUNDING))
+        idf = partial(method.idf, texts=count)
+        vectors = keep(shingle_vectors(distinct, size, method.shingle_words, idf, method.threshold - 2 * _ROUNDING))
         nodes = vectors.select("node", "fingerprint").join(texts, "fingerprint")
         linked = with_component_minimum(nodes, _components(vectors, method, keep), "first_id", keep)
         classes = snapshot(

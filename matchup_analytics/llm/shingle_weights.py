@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -48,22 +48,23 @@ _ROSTER = np.dtype([("fingerprint", "V16"), ("length", np.int64)])
 _TEXTS_PER_BLOCK = 1 << 16
 
 Postings = dict[str, np.ndarray]
+Idf = Callable[[np.ndarray | int], np.ndarray]
 
 
-def shingle_vectors(texts: DataFrame, count: int, size: int, words: int, least_shared: float) -> DataFrame:
+def shingle_vectors(texts: DataFrame, size: int, words: int, idf: Idf, least_shared: float) -> DataFrame:
     """The vectors of those texts that share at least ``least_shared`` of their weight with others.
 
-    ``texts`` are ``count`` distinct texts of ``size`` bytes in all, each with a word and a ``fingerprint`` of 16
-    bytes. A shingle weighs its count in the text times ``1 + ln((1 + count) / (1 + texts that hold it))``. A vector
-    has a ``node`` number of its own, its ``length`` in shingles, its ``shared`` and ``private`` weight, and the
-    ascending hashes and the weights of its shared ``shingles``.
+    ``texts`` are distinct texts of ``size`` bytes in all, each with a word and a ``fingerprint`` of 16 bytes. A
+    shingle weighs its count in the text times the ``idf`` of the number of texts that hold it. A vector has a
+    ``node`` number of its own, its ``length`` in shingles, its ``shared`` and ``private`` weight, and the ascending
+    hashes and the weights of its shared ``shingles``.
     """
     buckets = max(math.ceil(size / BUCKET_BYTES), min(4 * shuffle_tasks(texts.sparkSession), size >> 16), 1)
     # In a fixed order, a task that is run again forms the same blocks.
     ordered = texts.select("fingerprint", readable("text").alias("text")).sortWithinPartitions("fingerprint")
     questions = ordered.mapInArrow(partial(_ask, words=words, buckets=buckets), _MESSAGE_SCHEMA)
     answers = questions.groupBy("bucket").applyInArrow(_answer, _MESSAGE_SCHEMA)
-    return answers.groupBy("block").applyInArrow(lambda block: _vectors(block, count, least_shared), VECTOR_SCHEMA)
+    return answers.groupBy("block").applyInArrow(lambda block: _vectors(block, idf, least_shared), VECTOR_SCHEMA)
 
 
 def shingle_hashes(texts: pa.Array, words: int) -> Ragged:
@@ -136,10 +137,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     return pa.Table.from_batches([answers.filter(counts > 0)])
 
 
-def _vectors(messages: pa.Table, count: int, least_shared: float) -> pa.Table:
-    def idf(df: np.ndarray | int) -> np.ndarray:
-        return 1 + np.log((1 + count) / (1 + df))
-
+def _vectors(messages: pa.Table, idf: Idf, least_shared: float) -> pa.Table:
     roster = np.frombuffer(messages["roster"].drop_null()[0].as_py(), _ROSTER)
     postings = _postings(messages)
     # The postings that came straight on know only the count within the block, which is at most the answer.

@@ -27,7 +27,8 @@ def brute_force_classes(texts):
         words = [word.strip(string.punctuation) or word for word in words_of(text.lower())]
         counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
     df = Counter(shingle for held in counts.values() for shingle in held)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + number)) for shingle, number in df.items()}
+    prior = 1 + 0.005 * len(counts)
+    idf = {shingle: 1 + math.log((len(counts) + prior) / (number + prior)) for shingle, number in df.items()}
     total = {text: sum(tf * idf[shingle] for shingle, tf in held.items()) for text, held in counts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
     for (one, a), (other, b) in combinations(texts.items(), 2):
