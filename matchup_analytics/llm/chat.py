@@ -25,8 +25,9 @@ TURNS_PER_PART = 1024
 
 _PART = "conv_id long, part long, parts long"
 _PART_COLUMNS = ["conv_id", "part", "parts"]
-# The segments of a turn. The name and its end are empty if the opening marker already tells the role.
-_SEGMENTS = _OPENING, _NAME, _NAME_END, _TEXT, _CLOSING = range(5)
+# A turn's segments are its opening marker, the role's name and a marker after it unless the opening tells the role,
+# its text, and its closing marker.
+_TEXT, _CLOSING = 3, 4
 
 
 def _usual_markers() -> dict[str, tuple[str, str]]:
@@ -93,8 +94,8 @@ class ChatCodec:
         starts = ends - lengths
 
         ids = np.empty(lengths.sum(), np.int32)
-        for at in _SEGMENTS:
-            ids[ranges(starts[:, at], lengths[:, at])] = segments[at].values
+        for at, segment in enumerate(segments):
+            ids[ranges(starts[:, at], lengths[:, at])] = segment.values
         learned, steps = np.asarray(pc.equal(roles, self._template.learned)), np.zeros(len(ids) + 1, np.int8)
         steps[starts[learned, _TEXT]] += 1
         steps[ends[learned, _CLOSING if self._template.learn_to_stop else _TEXT]] -= 1
