@@ -25,7 +25,7 @@ def insert(table: Table, batch: DataFrame, order: Sequence[str] = ()) -> DataFra
         offered.where(~spec.lacks_required())
         .groupBy(*key)
         .agg(F.min(place).alias("first_claim"))
-        .join(table.read(), key, "left_anti")
+        .join(table.read_near(batch.select(*key)), key, "left_anti")
     )
     outcome = (
         F.when(spec.lacks_required(), "missing_required")

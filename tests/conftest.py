@@ -5,6 +5,7 @@ import pytest
 
 from matchup_analytics.operators.hot_keys import HOT_ROWS_SETTING
 from matchup_analytics.session import build_session
+from matchup_analytics.store.table import BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
 
@@ -13,9 +14,10 @@ from tests.builders import write_folder
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
-        # The tests compile thousands of tiny stages in one JVM.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests compile thousands of tiny stages in one JVM, and run none of them for long.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "8",
+        BUCKETS_SETTING: "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, in which careless handling of zoneless timestamps shows.
@@ -33,6 +35,7 @@ def configured(spark):
 
     @contextmanager
     def configure(settings):
+        before = spark.conf.getAll
         for name, value in settings.items():
             spark.conf.set(name, value)
         try:
@@ -40,6 +43,8 @@ def configured(spark):
         finally:
             for name in settings:
                 spark.conf.unset(name)
+                if name in before:
+                    spark.conf.set(name, before[name])
 
     return configure
 
