@@ -115,8 +115,7 @@ class Mix:
         places = self._spans().where("first_word = 0 AND 2 * (source_taken - pass * source_size - start) >= size")
         rows = self._documents.select(_document_key(), F.struct("*").alias("row"))
         return (
-            rows.repartition("document")
-            .dropDuplicates(["document"])
+            rows.dropDuplicates(["document"])
             .join(places, "document")
             .repartition("shard")
             .sortWithinPartitions("shard", "position", "offset")
