@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.runtime import broadcast_limit, snapshot
 
+_ORIGIN = "row_origin"
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Mark each row of a Parquet scan with its place in the files, which tells it from its repeats."""
+    return scan.withColumn(_ORIGIN, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
 
 def one_row_per_key(rows: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """Keep one of the rows that share a key; they are copies of each other, and no key is null.
 
     The repeated keys are found from the key column alone, which ``keys`` may supply if that is cheaper. While
-    they are few enough to broadcast, only their rows are shuffled and all others stay where they were read.
-    Either way, each task drops its own repeats first, so a key with very many of them burdens no single task.
+    they are few enough to broadcast, rows marked by ``with_origin`` are merely filtered, and of other rows only the
+    repeated ones are shuffled. Each task drops its own repeats first, so a key with very many burdens no single task.
     """
-    counts = (rows if keys is None else keys).groupBy(key).agg(F.count("*").alias("repeats"))
-    repeated = snapshot(counts.where("repeats > 1").select(key))
+    keys = rows if keys is None else keys
+    first = [F.min(_ORIGIN).alias("first_origin")] if _ORIGIN in keys.columns else []
+    repeated = snapshot(keys.groupBy(key).agg(F.count("*").alias("repeats"), *first).where("repeats > 1"))
     number = repeated.count()
     if number == 0:
         return rows
     if number > broadcast_limit(rows.sparkSession):
         return rows.dropDuplicates([key])
+    if first:
+        is_later_copy = (rows[key] == repeated[key]) & (rows[_ORIGIN] != repeated["first_origin"])
+        return rows.join(F.broadcast(repeated), is_later_copy, "left_anti")
     single, copies = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
     return single.unionByName(copies.dropDuplicates([key])).select(*rows.columns)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchup_analytics.operators.repeats import with_origin
 from matchup_analytics.runtime import output_folder
 from matchup_analytics.schemas import INPUT_COLUMNS, STORED_TABLES
 from matchup_analytics.store.database import Store
@@ -20,10 +21,14 @@ BYTES_PER_BATCH = 256 * 1024**3
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Declaring the schema spares the job that would infer it."""
+    """One input table. Declaring the schema spares the job that would infer it.
+
+    Landed responses also carry their origin, by which repeats can be dropped without moving a body.
+    """
     if name in STORED_TABLES and Table.exists(spark, data_dir, name):
         return Table.load(spark, data_dir, name)
-    return spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
+    scan = spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return with_origin(scan) if "body" in INPUT_COLUMNS[name] else scan
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

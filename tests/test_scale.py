@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics import runtime
-from matchup_analytics.operators.hot_keys import over_dates, split_hot_keys
-from matchup_analytics.operators.repeats import one_row_per_key
+from matchup_analytics.operators.hot_keys import over_dates, split_hot_keys, splittable
+from matchup_analytics.operators.repeats import one_row_per_key, with_origin
 from matchup_analytics.operators.sequences import runs, with_previous
 from matchup_analytics.plans.catalog import JOBS
 from matchup_analytics.sources import schedules
@@ -74,20 +74,19 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("name", ["scan_schedule_json", "scan_season_csv"])
-def test_scans_skip_failed_responses_and_shuffle_only_repeated_bodies(plan_of, name):
+def test_scans_skip_failed_responses_and_shuffle_no_body(plan_of, name):
     plan = plan_of(name)
-    scans = [node for node in plan.split("\n\n") if "body:string" in node]
-    assert scans and all("EqualTo(http_status,200)" in scan for scan in scans)
-    _, below_the_only_shuffle = re.split(r"- Exchange \(", plan.split("\n\n")[0])
-    assert "BroadcastHashJoin LeftSemi" in below_the_only_shuffle
-    assert not re.search("Python|Pandas|Arrow|Cartesian|SinglePartition", plan)
+    (scan,) = [node for node in plan.split("\n\n") if "body:string" in node]
+    assert "EqualTo(http_status,200)" in scan
+    assert not re.search(r"\) Exchange|Python|Pandas|Arrow|Cartesian|SinglePartition", plan)
 
 
 @pytest.mark.parametrize("limit", [0, 100])
 def test_repeats_are_dropped_whether_or_not_their_keys_may_be_broadcast(spark, configured, limit):
+    scan = runtime.snapshot(spark.range(30).selectExpr("'same' AS body", "least(id, 9) AS key"))
     with configured({runtime.BROADCAST_ROWS_SETTING: limit}):
-        rows = one_row_per_key(spark.range(30).selectExpr("'same' AS body", "least(id, 9) AS key"), "key")
-    assert_rows(rows, [("same", key) for key in range(10)])
+        for rows in (scan, with_origin(scan)):
+            assert_rows(one_row_per_key(rows, "key").select("body", "key"), [("same", key) for key in range(10)])
 
 
 def test_each_regular_schedule_is_parsed_once(spark, sample_dir, capsys):
