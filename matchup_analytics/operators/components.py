@@ -18,7 +18,7 @@ def linked_groups(pairings: DataFrame, within: Sequence[str] = (), links_in_memo
 
     Links only connect rows that agree in the ``within`` columns, such as a season.
     """
-    links = pairings.selectExpr(*within, "team AS node", "opponent AS other")
+    links = pairings.selectExpr(*within, "team AS node", "opponent AS other").distinct()
     return connected_components(links, within, links_in_memory).withColumnRenamed("node", "team")
 
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchup_analytics.operators.hot_keys import splittable
 from matchup_analytics.runtime import Snapshot, ship_with_tasks, snapshot
 
 ship_with_tasks(__name__)
@@ -36,12 +37,12 @@ def connected_components(
     follow = partial(_local_roots, within=list(within), limit=links_in_memory)
     merges = []
     for draw in count():
-        ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        links = snapshot(links.select(*within, *ends).distinct())
-        ranked = links.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(draw)) for end in ("node", "other")})
+        links = snapshot(links.select(*within, "node", "other"))
         is_last = links.count() <= links_in_memory
-        dealt = ranked.coalesce(1) if is_last else ranked
-        roots = snapshot(dealt.mapInPandas(follow, ranked.drop("node_rank").schema))
+        undirected = links.selectExpr(*within, "least(node, other) AS node", "greatest(node, other) AS other")
+        dealt = undirected.coalesce(1) if is_last else undirected.distinct()
+        ranked = dealt.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(draw)) for end in ("node", "other")})
+        roots = snapshot(ranked.mapInPandas(follow, ranked.drop("node_rank").schema))
         if is_last:
             break
         leaders = roots.groupBy(*within, "node").agg(F.min(F.struct("other_rank", "other"))["other"].alias("leader"))
@@ -62,6 +63,13 @@ def connected_components(
     return components
 
 
+def component_minima(components: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add to each ``node`` the ``minimum`` of a column over its component; a node without links is on its own."""
+    led = nodes.join(components, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    minima = led.groupBy("leader").agg(F.min(column).alias("minimum"))
+    return led.join(splittable(minima, "leader"), "leader").drop("leader")
+
+
 def with_component_minimum(nodes: DataFrame, components: DataFrame, column: str, keep: Snapshot) -> DataFrame:
     """Add to each ``node`` the ``minimum`` of a column over its component; a node without links is on its own."""
     led = keep(nodes.join(components, "node", "left").withColumn("leader", F.coalesce("leader", "node")))

@@ -43,6 +43,15 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], ordinary: Transform, hot
     )
 
 
+def splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """An aggregate by ``key`` that can be joined back to its rows without sending a hot key's rows to one task.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join, and Spark would instead reuse
+    the aggregate's partitioning. Behind an expression that changes nothing, it no longer recognises the key.
+    """
+    return aggregate.withColumn(key, F.greatest(key, key))
+
+
 def over_dates(log: DataFrame, group: Sequence[str], annotate: Transform, condense: Transform) -> DataFrame:
     """Add columns that depend only on a row's group and ``date``, by windows over the group's history.
 

@@ -132,6 +132,21 @@ def test_a_hot_teams_windows_see_days_not_games(spark, hot_keys):
     assert_rows(annotated.groupBy("window_rows").count(), [(3, 3000)])
 
 
+def test_a_hot_key_is_split_when_its_rows_are_joined_with_their_own_aggregate(spark, configured):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "xxhash64(id) AS payload")
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(small_limits):
+        joined = rows.join(splittable(rows.groupBy("key").count(), "key"), "key")
+        found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 60_000 and found.task[found.key == -1].value_counts().max() < 10_000
+
+
 def test_size_estimates_do_not_pile_up_in_a_loop(spark, capsys):
     state = spark.range(100)
     for _ in range(4):
