@@ -9,9 +9,8 @@ weight. Weighted Jaccard similarities stay exactly the same, and the vectors shr
 
 from __future__ import annotations
 
-import math
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -43,9 +42,12 @@ BUCKET_BYTES = 8 << 20
 
 # A posting says how often (tf) a text, numbered within its block, holds a shingle, and how many texts do (df).
 _POSTING = {"shingle": np.uint64, "text": np.uint16, "tf": np.uint32, "df": np.int64}
-_MESSAGE_SCHEMA = "bucket long, block long, roster binary, " + ", ".join(f"{name} binary" for name in _POSTING)
+_MESSAGE_SCHEMA = "bucket int, block long, roster binary, " + ", ".join(f"{name} binary" for name in _POSTING)
 _ROSTER = np.dtype([("fingerprint", "V16"), ("length", np.int64)])
 _TEXTS_PER_BLOCK = 1 << 16
+_LEAST_BYTES_PER_TASK = 1 << 18
+# A prime, so that block numbers spread evenly over any number of buckets.
+_BLOCKS_PER_TASK = 4_194_301
 
 Postings = dict[str, np.ndarray]
 Idf = Callable[[np.ndarray | int], np.ndarray]
@@ -59,11 +61,12 @@ def shingle_vectors(texts: DataFrame, size: int, words: int, idf: Idf, least_sha
     ``node`` number of its own, its ``length`` in shingles, its ``shared`` and ``private`` weight, and the ascending
     hashes and the weights of its shared ``shingles``.
     """
-    buckets = max(math.ceil(size / BUCKET_BYTES), min(4 * shuffle_tasks(texts.sparkSession), size >> 16), 1)
+    tasks = min(shuffle_tasks(texts.sparkSession), size // _LEAST_BYTES_PER_TASK + 1)
+    buckets = tasks * (size // (tasks * BUCKET_BYTES) + 1)
     # In a fixed order, a task that is run again forms the same blocks.
     ordered = texts.select("fingerprint", readable("text").alias("text")).sortWithinPartitions("fingerprint")
     questions = ordered.mapInArrow(partial(_ask, words=words, buckets=buckets), _MESSAGE_SCHEMA)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _MESSAGE_SCHEMA)
+    answers = questions.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, _MESSAGE_SCHEMA)
     return answers.groupBy("block").applyInArrow(lambda block: _vectors(block, idf, least_shared), VECTOR_SCHEMA)
 
 
@@ -98,7 +101,7 @@ def _ask(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterato
 
     The other postings and the block's roster of texts go straight on to the block, under a bucket below zero.
     """
-    block = TaskContext.get().partitionId() << 22
+    block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]), BLOCK_BYTES // _TEXTS_PER_BLOCK)
         for rows in slices(sizes, BLOCK_BYTES):
@@ -111,7 +114,7 @@ def _ask(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterato
             roster = np.empty(len(shingles), _ROSTER)
             roster["fingerprint"] = Ragged.of_binary(batch["fingerprint"][rows], "V16").values
             roster["length"] = shingles.lengths
-            yield _messages(np.array([-block]), np.array([block]), rest, np.array([len(rest["tf"])]), roster.tobytes())
+            yield _messages([-1 - block % buckets], [block], rest, [len(rest["tf"])], roster.tobytes())
 
 
 def _first_and_other_postings(shingles: Ragged) -> tuple[Postings, Postings]:
@@ -162,12 +165,12 @@ def _vectors(messages: pa.Table, idf: Idf, least_shared: float) -> pa.Table:
 
 
 def _messages(
-    bucket: np.ndarray, block: np.ndarray, postings: Postings, counts: np.ndarray, roster: bytes | None = None
+    bucket: Sequence[int], block: Sequence[int], postings: Postings, counts: Sequence[int], roster: bytes | None = None
 ) -> pa.RecordBatch:
     typed = {name: postings[name].astype(kind, copy=False) for name, kind in _POSTING.items()}
     packed = {name: Ragged.of_lengths(values, counts).to_binary() for name, values in typed.items()}
     rosters = pa.repeat(pa.scalar(roster, pa.binary()), len(counts))
-    return pa.record_batch({"bucket": bucket, "block": block, "roster": rosters, **packed})
+    return pa.record_batch({"bucket": np.array(bucket, np.int32), "block": block, "roster": rosters, **packed})
 
 
 def _postings(messages: pa.Table) -> Postings:
