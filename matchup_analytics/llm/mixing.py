@@ -22,7 +22,7 @@ from matchup_analytics.runtime import broadcast_if_few, shuffle_tasks, snapshot
 
 # A tree's nodes hold an array of quotas, so very many sources are spread over several trees.
 _SOURCES_PER_TREE = 1024
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 3
 _PERMUTATION_TURNS = 12
 
 
@@ -110,14 +110,14 @@ class Mix:
     def documents(self) -> DataFrame:
         """The rows, unchanged, once for each pass that takes at least half of them.
 
-        A row lies where the block with its first word does: partitioned by shard, in the shard's shuffled order.
+        A row lies where the block with its first word does: one partition per shard, in the shard's shuffled order.
         """
         places = self._spans().where("first_word = 0 AND 2 * (source_taken - pass * source_size - start) >= size")
         rows = self._documents.select(_document_key(), F.struct("*").alias("row"))
         return (
             rows.dropDuplicates(["document"])
             .join(places, "document")
-            .repartition("shard")
+            .repartitionById(self.shards, "shard")
             .sortWithinPartitions("shard", "position", "offset")
             .select("row.*")
         )
