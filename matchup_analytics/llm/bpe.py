@@ -19,9 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchup_analytics.llm.arrays import Ragged, map_texts, ranges, slices, struct_of
-from matchup_analytics.llm.pieces import ENCODER_SLICE_BYTES, TextEncoder, Vocabulary
+from matchup_analytics.llm.pieces import TextEncoder, Vocabulary
 
 _GONE = -1
+_SLICE_BYTES = 1 << 20
 
 # From this many pieces of one width on, stepping all their trees together beats taking them one by one.
 _PIECES_FOR_LOCKSTEP = 32
@@ -33,7 +34,7 @@ def encode(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     A null or empty text has no ids. An added token that is spelled out in a text becomes its id.
     """
     encoder = tree_encoder(vocabulary)
-    return map_texts(lambda texts: encoder(texts).to_lists(), "array<int>", text, ENCODER_SLICE_BYTES)
+    return map_texts(lambda texts: encoder(texts).to_lists(), "array<int>", text, _SLICE_BYTES)
 
 
 def decode(vocabulary: Vocabulary, ids: Column | str = "ids") -> Column:
@@ -58,7 +59,7 @@ def round_trip(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
         ids = encoder(texts)
         return struct_of(ids=ids.to_lists(), decoded=vocabulary.decode(ids))
 
-    return map_texts(both_ways, "ids array<int>, decoded string", text, ENCODER_SLICE_BYTES)
+    return map_texts(both_ways, "ids array<int>, decoded string", text, _SLICE_BYTES)
 
 
 def tree_encoder(vocabulary: Vocabulary) -> TextEncoder:

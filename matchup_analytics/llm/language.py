@@ -183,9 +183,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> I
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in slices(pc.binary_length(texts)):
-                yield lang.as_py(), texts[rows]
+            rows = np.flatnonzero(pc.equal(batch["lang"], lang))
+            for part in slices(pc.binary_length(batch["text"]).take(rows)):
+                yield lang.as_py(), batch["text"].take(rows[part])
 
 
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,9 +17,6 @@ from matchup_analytics.llm.arrays import Ragged, as_list, code_points, translate
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Encoders take larger slices of text than other kernels, since each distinct piece of a slice is looked up once.
-ENCODER_SLICE_BYTES = 2 << 20
-
 # The endings that the byte-level split pattern cuts off after an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Python counts these four separators as white space; Unicode does not.

@@ -37,8 +37,8 @@ VECTOR_SCHEMA = (
 )
 
 # How much text makes a block, and the shingles of how much text a bucket counts.
-BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+BUCKET_BYTES = 4 << 20
 
 # A posting says how often (tf) a text, numbered within its block, holds a shingle, and how many texts do (df).
 _POSTING = {"shingle": np.uint64, "text": np.uint16, "tf": np.uint32, "df": np.int64}
@@ -132,7 +132,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     if messages["bucket"][0].as_py() < 0:
         return messages
     postings, by_message = _postings(messages), Ragged.of_binary(messages["text"], np.uint16)
-    numbers = np.asarray(pa.array(postings["shingle"]).dictionary_encode().indices)
+    _, numbers = np.unique(postings["shingle"], return_inverse=True)
     postings["df"] = np.bincount(numbers, postings["df"]).astype(np.int64)[numbers]
     shared = postings["df"] > 1
     counts = by_message.sums(shared)

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_analytics.llm.arrays import Ragged, readable, slices
-from matchup_analytics.llm.pieces import ENCODER_SLICE_BYTES, TextEncoder
+from matchup_analytics.llm.pieces import TextEncoder
 from matchup_analytics.runtime import shuffle_tasks
 from matchup_analytics.store.files import Folder
 
@@ -40,6 +40,8 @@ INDEX_SCHEMA = "doc_id long, shard int, offset long, length long, start_in_shard
 _DOCUMENTS_PER_SHARD = 250_000
 _IDS_SAMPLED_PER_SHARD = 200
 _TOKENS_PER_READ = 2_000_000
+# Each distinct piece of a slice of text is looked up once, so large slices save time.
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def write_token_files(
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(compression.level, _loaded(dictionary), write_checksum=True)
         for batch in batches:
-            for rows in slices(pc.binary_length(batch["text"]), ENCODER_SLICE_BYTES):
+            for rows in slices(pc.binary_length(batch["text"]), _SLICE_BYTES):
                 doc_ids, texts = batch[rows].columns
                 shards = np.searchsorted(bounds, doc_ids.fill_null(np.iinfo(np.int64).min)).astype(np.int32)
                 frames = [compressor.compress(ids.tobytes()) for ids in serialise(texts)]
@@ -140,7 +142,7 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def _serialise(texts: pa.Array, encoder: TextEncoder, end_id: int | None, id_type: str) -> list[np.ndarray]:
     end = np.array([] if end_id is None else [end_id], id_type)
-    encoded = (encoder(texts[rows]) for rows in slices(pc.binary_length(texts), ENCODER_SLICE_BYTES))
+    encoded = (encoder(texts[rows]) for rows in slices(pc.binary_length(texts), _SLICE_BYTES))
     return [np.concatenate([ids.astype(id_type), end]) for part in encoded for ids in part]
 
 
