@@ -1,10 +1,19 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and the session setting that suits their long rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 7 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with whatever columns it has, since stages pass on those that they do not know."""
+    """One table with whatever columns it has, since stages pass on those that they do not know.
+
+    Unless the session has its own value, this also lowers the size of the batches that go to Python. Long texts fill
+    Spark's default of 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
