@@ -26,7 +26,8 @@ from matchup_analytics.llm.arrays import Ragged, scramble
 from matchup_analytics.llm.shingle_weights import shingle_vectors
 from matchup_analytics.llm.text_statistics import WORD
 from matchup_analytics.llm.tiles import TILE_SIDE, Comparison, Pairs, compare_in_tiles
-from matchup_analytics.operators.graph import connected_components, with_component_minimum
+from matchup_analytics.operators.graph import component_minima, connected_components
+from matchup_analytics.operators.hot_keys import splittable
 from matchup_analytics.operators.repeats import one_row_per_key
 from matchup_analytics.runtime import Snapshot, broadcast_if_few, snapshot, temporary_snapshots
 
@@ -117,7 +118,7 @@ def _classified(documents: DataFrame, method: WeightedMinHash) -> DataFrame:
         idf = partial(method.idf, texts=count)
         vectors = keep(shingle_vectors(distinct, size, method.shingle_words, idf, method.threshold - 2 * _ROUNDING))
         nodes = vectors.select("node", "fingerprint").join(texts, "fingerprint")
-        linked = with_component_minimum(nodes, _components(vectors, method, keep), "first_id", keep)
+        linked = component_minima(_components(vectors, method, keep), nodes, "first_id")
         classes = snapshot(
             texts.join(linked.select("fingerprint", "minimum"), "fingerprint", "left").selectExpr(
                 "fingerprint", "coalesce(minimum, first_id) AS class_id"
@@ -135,7 +136,7 @@ def _components(vectors: DataFrame, method: WeightedMinHash, keep: Snapshot) ->
     signed = keep(vectors.mapInArrow(partial(_sign, method=method), schema))
     payloads = vectors.select("node", "shingles", "weights")
 
-    pairs = _pairs_with_pivots(signed, method, keep).join(payloads, "node")
+    pairs = _pairs_with_pivots(signed, method).join(payloads, "node")
     pairs = pairs.join(payloads.toDF("other", "other_shingles", "other_weights"), "other")
     groups = connected_components(pairs.mapInArrow(partial(_verify_pairs, method=method), _LINKS))
 
@@ -145,14 +146,14 @@ def _components(vectors: DataFrame, method: WeightedMinHash, keep: Snapshot) ->
     return connected_components(groups.selectExpr("node", "leader AS other").union(further))
 
 
-def _pairs_with_pivots(signed: DataFrame, method: WeightedMinHash, keep: Snapshot) -> DataFrame:
+def _pairs_with_pivots(signed: DataFrame, method: WeightedMinHash) -> DataFrame:
     """Pair each member of a bucket with the one whose shingles are commonest, the likeliest original."""
     members = signed.select("*", F.explode("keys").alias("bucket")).drop("keys")
     pivot = F.min(F.struct("rarity", "node", "shared", "total"))
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"))
     could_reach = method.reached(F.least("shared", "pivot.shared"), F.col("total"), F.col("pivot.total"))
     return (
-        members.join(keep(pivots.where("size > 1")), "bucket")
+        members.join(splittable(pivots.where("size > 1"), "bucket"), "bucket")
         .where((F.col("node") != F.col("pivot.node")) & could_reach)
         .selectExpr("node", "total", "pivot.node AS other", "pivot.total AS other_total")
         .distinct()

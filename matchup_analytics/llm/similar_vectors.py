@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from matchup_analytics.llm.arrays import Ragged, ranges, slices
 from matchup_analytics.llm.binary_codes import BinaryCoder, hamming_distances, learn_coder
 from matchup_analytics.llm.tiles import TILE_SIDE, Comparison, Pairs, compare_in_tiles, keys_of
-from matchup_analytics.operators.graph import connected_components, merge_roots, with_component_minimum
-from matchup_analytics.runtime import Snapshot, snapshot, temporary_snapshots
+from matchup_analytics.operators.graph import component_minima, connected_components, merge_roots
+from matchup_analytics.runtime import Snapshot, broadcast_if_few, snapshot, temporary_snapshots
 
 _VECTORS_PER_BUCKET = 8
 _CLIQUE_PROBES = 512
@@ -37,7 +37,8 @@ _CLIQUE_PROBES = 512
 class VectorIndex:
     """The cosine from which vectors are linked, and the share of pairs right at it that the tables must find.
 
-    The codes are learned from at most ``sample_vectors`` vectors. A clique takes ``clique_sightings`` among them.
+    The codes are learned from at most ``sample_vectors`` vectors. A group becomes a clique if it shows
+    ``clique_sightings`` times among them and seems too large for one tile.
     """
 
     threshold: float = 0.98
@@ -61,21 +62,17 @@ def similar_vector_components(embeddings: DataFrame, index: VectorIndex = Vector
             rows.where(_usable())
             .groupBy("label", "embedding")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-            .withColumns({"node": F.monotonically_increasing_id(), "size": F.size("embedding")})
-            .withColumn("fingerprint", _fingerprint())
+            .withColumns({"node": F.monotonically_increasing_id(), "fingerprint": _fingerprint()})
         )
         findings = keep(_findings(points, index, keep))
         components = connected_components(findings.where("node <> other"))
         degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
-        nodes = points.select("node", "fingerprint", "first_id", "copies").join(degrees, "node", "left")
-        results = snapshot(
-            with_component_minimum(nodes, components, "first_id", keep).selectExpr(
-                "fingerprint", "copies - 1 + zeroifnull(links) AS n_links", "minimum"
-            )
-        )
+        counted = points.join(degrees, "node", "left").withColumn("n_links", F.expr("copies - 1 + zeroifnull(links)"))
+        linked = component_minima(components, counted.where("n_links > 0"), "first_id")
+        results = snapshot(linked.select("fingerprint", "n_links", "minimum"))
     return (
         rows.join(results, "fingerprint", "left")
-        .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "coalesce(minimum, vec_id) AS component_id")
+        .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "nvl(minimum, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
@@ -94,19 +91,19 @@ def _fingerprint() -> Column:
 
 def _findings(points: DataFrame, index: VectorIndex, keep: Snapshot) -> DataFrame:
     """Rows saying that a ``node`` has so many ``links``, and lies in one component with an ``other``."""
-    classes = points.groupBy("label", "size").count()
-    largest, size = classes.selectExpr("max(struct(count, size))").first()[0] or (1, 1)
-    drawn = points.where(F.col("size") == size).orderBy("fingerprint").limit(index.sample_vectors)
-    sample = _as_matrix(_units(drawn.select("embedding").toArrow()[0]), size)
-    key_bits = min(31, max(8, math.ceil(math.log2(largest / _VECTORS_PER_BUCKET))))
-    coder = learn_coder(sample if len(sample) else np.ones((1, 1)), key_bits, index.threshold, index.recall)
-
-    code = partial(_code, coder=coder, centres=_clique_centres(sample, index), index=index)
-    scoped = points.select("node", "copies", F.xxhash64("label", "size").alias("scope"), "embedding")
-    coded = keep(scoped.mapInArrow(code, "node long, copies long, scope long, centre long, keys array<int>"))
+    scoped = points.withColumn("scope", F.xxhash64("label", F.size("embedding")))
+    count = max(points.count(), 1)
+    sample, largest_share = _sample(scoped, count, index.sample_vectors)
+    key_bits = min(31, max(8, math.ceil(math.log2(largest_share * count / _VECTORS_PER_BUCKET))))
+    coder = learn_coder(sample, key_bits, index.threshold, index.recall)
+
+    sightings = max(1, index.clique_sightings, index.tile_side * len(sample) / count)
+    code = partial(_code, coder=coder, centres=_clique_centres(sample, index.threshold, sightings), index=index)
+    schema = "node long, copies long, scope long, centre long, keys array<int>"
+    coded = keep(scoped.select("node", "copies", "scope", "embedding").mapInArrow(code, schema))
     central = coded.dropna(subset="centre")
     cliques = keep(central.groupBy("scope", "centre").agg(F.min("node").alias("group"), F.sum("copies").alias("rows")))
-    in_cliques = central.join(cliques, ["scope", "centre"])
+    in_cliques = central.join(broadcast_if_few(cliques, cliques.count()), ["scope", "centre"])
     columns = "node", "scope", "keys"
     nodes = in_cliques.select(*columns, "group").union(coded.where("centre IS NULL").select(*columns, "node"))
 
@@ -119,14 +116,26 @@ def _findings(points: DataFrame, index: VectorIndex, keep: Snapshot) -> DataFram
     return compared.union(in_cliques.selectExpr("node", "group", "rows - copies"))
 
 
+def _sample(points: DataFrame, count: int, wanted: int) -> tuple[np.ndarray, float]:
+    """Unit vectors of the commonest size, drawn by their hashes, and the share of the largest ``scope``."""
+    likely = points.where(F.pmod("fingerprint.low", F.lit(count)) < 2 * wanted)
+    drawn = likely.orderBy("fingerprint").limit(wanted).select("scope", "embedding").toArrow()
+    if len(drawn) == 0:
+        return np.ones((1, 1)), 1.0
+    sizes = pc.list_value_length(drawn["embedding"])
+    size = pc.mode(sizes)[0]["mode"].as_py()
+    units = _units(drawn["embedding"].filter(pc.equal(sizes, size)))
+    return _as_matrix(units, size), pc.mode(drawn["scope"])[0]["count"].as_py() / len(drawn)
+
+
 def _clique_cosine(index: VectorIndex) -> float:
     """The cosine of half the threshold's angle, with a margin for rounding."""
     return math.sqrt((1 + index.threshold) / 2) + 1e-9
 
 
-def _clique_centres(sample: np.ndarray, index: VectorIndex) -> np.ndarray:
-    near, centres = sample[:_CLIQUE_PROBES] @ sample.T >= index.threshold, []
-    while near.sum(axis=1).max(initial=0) >= max(index.clique_sightings, 1):
+def _clique_centres(sample: np.ndarray, threshold: float, sightings: float) -> np.ndarray:
+    near, centres = sample[:_CLIQUE_PROBES] @ sample.T >= threshold, []
+    while near.sum(axis=1).max(initial=0) >= sightings:
         members = near[near.sum(axis=1).argmax()].copy()
         middle = sample[members].mean(axis=0)
         centres.append(middle / np.linalg.norm(middle))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchup_analytics.llm.arrays import Ragged, ranges, slices
-from matchup_analytics.runtime import Snapshot
+from matchup_analytics.runtime import Snapshot, broadcast_if_few
 
 TILE_SIDE = 512
 
@@ -73,13 +73,13 @@ def keys_of(tiles: pa.Table) -> np.ndarray:
 
 
 def _into_tiles(members: DataFrame, keep: Snapshot, tile_side: int) -> DataFrame:
-    """Deal a bucket's members into open chunks and, for its largest group, settled ones; repeat them per tile."""
+    """A bucket is one tile, or if crowded is dealt into open chunks and, for its largest group, settled ones."""
     sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
-    buckets = (
+    crowded = keep(
         sizes.groupBy("bucket")
         .agg(F.sum("size").alias("total"), F.max("size").alias("most"), F.max_by("group", "size").alias("largest"))
-        .where("total > most")
-        .withColumn("settled", F.expr(f"if(total > {tile_side} AND most > 1, most, 0)"))
+        .where(f"total > {tile_side}")
+        .withColumn("settled", F.expr("if(most > 1, most, 0)"))
         .selectExpr(
             "bucket",
             "if(settled > 0, largest, NULL) AS settled_group",
@@ -90,9 +90,10 @@ def _into_tiles(members: DataFrame, keep: Snapshot, tile_side: int) -> DataFrame
     chunk = """if(group = settled_group, open_chunks + pmod(xxhash64(node), settled_chunks),
                   pmod(xxhash64(node), open_chunks))"""
     partners = "sequence(0, open_chunks + if(chunk < open_chunks, settled_chunks, 0) - 1)"
-    # Spark splits a hot key of a join only if neither side is an aggregate on it, hence the snapshot.
     return (
-        members.join(keep(buckets), "bucket")
+        members.join(broadcast_if_few(crowded, crowded.count()), "bucket", "left")
+        .fillna({"open_chunks": 1, "settled_chunks": 0})
+        .where("open_chunks > 0")
         .withColumn("chunk", F.expr(chunk))
         .withColumn("partner", F.explode(F.expr(partners)))
         .select(
@@ -134,5 +135,7 @@ def _pairs_in(tiles: pa.Table) -> Pairs:
     partners = tile_end - first_partner
     for part in slices(partners, _PAIRS_AT_A_TIME):
         one, other = np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])
-        due = (group[one] != group[other]) & ((keys[one] == keys[other]).argmax(axis=1) == table[one])
+        apart = group[one] != group[other]
+        one, other = one[apart], other[apart]
+        due = (keys[one] == keys[other]).argmax(axis=1) == table[one]
         yield one[due], other[due]
