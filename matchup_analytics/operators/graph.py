@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.operators.hot_keys import splittable
-from matchup_analytics.runtime import Snapshot, ship_with_tasks, snapshot
+from matchup_analytics.runtime import ship_with_tasks, snapshot
 
 ship_with_tasks(__name__)
 
@@ -70,14 +70,6 @@ def component_minima(components: DataFrame, nodes: DataFrame, column: str) -> Da
     return led.join(splittable(minima, "leader"), "leader").drop("leader")
 
 
-def with_component_minimum(nodes: DataFrame, components: DataFrame, column: str, keep: Snapshot) -> DataFrame:
-    """Add to each ``node`` the ``minimum`` of a column over its component; a node without links is on its own."""
-    led = keep(nodes.join(components, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
-    # Spark splits a hot key of a join only if neither side is an aggregate on it, hence the snapshot.
-    minima = keep(led.groupBy("leader").agg(F.min(column).alias("minimum")))
-    return led.join(minima, "leader").drop("leader")
-
-
 def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Add links between positions to a forest in which every position points at the lowest of its tree."""
     root = root.copy()
