@@ -29,6 +29,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.matchup.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 Snapshot = Callable[[DataFrame], DataFrame]
@@ -90,6 +92,17 @@ def temporary_snapshots(spark: SparkSession) -> Iterator[Snapshot]:
         yield partial(snapshot, folder=folder)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as soon as it ends, rather than whenever garbage is next collected."""
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """How many narrow rows may be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
