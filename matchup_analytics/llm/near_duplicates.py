@@ -29,7 +29,7 @@ from matchup_analytics.llm.tiles import TILE_SIDE, Comparison, Pairs, compare_in
 from matchup_analytics.operators.graph import component_minima, connected_components
 from matchup_analytics.operators.hot_keys import splittable
 from matchup_analytics.operators.repeats import one_row_per_key
-from matchup_analytics.runtime import Snapshot, broadcast_if_few, snapshot, temporary_snapshots
+from matchup_analytics.runtime import Snapshot, broadcast_if_few, freeing_shuffles, snapshot, temporary_snapshots
 
 # Sums of weights that are equal on paper may differ in their last digits.
 _ROUNDING = 1e-12
@@ -116,7 +116,8 @@ def _classified(documents: DataFrame, method: WeightedMinHash) -> DataFrame:
         count, size = texts.selectExpr("count(*)", "zeroifnull(sum(size))").first()
         distinct = one_row_per_key(documents.where(has_word).select("text", _fingerprint()), "fingerprint", keys=worded)
         idf = partial(method.idf, texts=count)
-        vectors = keep(shingle_vectors(distinct, size, method.shingle_words, idf, method.threshold - 2 * _ROUNDING))
+        with freeing_shuffles(documents.sparkSession):
+            vectors = keep(shingle_vectors(distinct, size, method.shingle_words, idf, method.threshold - 2 * _ROUNDING))
         nodes = vectors.select("node", "fingerprint").join(texts, "fingerprint")
         linked = component_minima(_components(vectors, method, keep), nodes, "first_id")
         classes = snapshot(
