@@ -115,9 +115,9 @@ def _classified(documents: DataFrame, method: WeightedMinHash) -> DataFrame:
         texts = keep(worded.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("first_id")))
         count, size = texts.selectExpr("count(*)", "zeroifnull(sum(size))").first()
         distinct = one_row_per_key(documents.where(has_word).select("text", _fingerprint()), "fingerprint", keys=worded)
-        idf = partial(method.idf, texts=count)
+        idf, least_shared = partial(method.idf, texts=count), method.threshold - 2 * _ROUNDING
         with freeing_shuffles(documents.sparkSession):
-            vectors = keep(shingle_vectors(distinct, size, method.shingle_words, idf, method.threshold - 2 * _ROUNDING))
+            vectors = keep(shingle_vectors(distinct, size, method.shingle_words, idf, least_shared, keep))
         nodes = vectors.select("node", "fingerprint").join(texts, "fingerprint")
         linked = component_minima(_components(vectors, method, keep), nodes, "first_id")
         classes = snapshot(

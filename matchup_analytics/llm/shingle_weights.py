@@ -5,13 +5,19 @@ distinct shingles hashes to how many texts hold it, in one packed row per bucket
 text reaches its bucket once per block. Buckets answer only for shingles that are shared, and the answers meet again
 by block. A shingle that only one text holds can never match, so all of those become one number, the text's *private*
 weight. Weighted Jaccard similarities stay exactly the same, and the vectors shrink to a fraction.
+
+A very large corpus has more buckets than a block has shingles, and more blocks than a bucket could hear from. Its
+questions travel through *relays*: each adds up what some blocks ask about one range of hashes, and asks onward as
+if it were a block. So rows stay packed and no task's group grows with the corpus, not even for the commonest shingle.
 """
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +36,7 @@ from matchup_analytics.llm.arrays import (
     scramble,
     slices,
 )
-from matchup_analytics.runtime import shuffle_tasks
+from matchup_analytics.runtime import Snapshot, shuffle_tasks
 
 VECTOR_SCHEMA = (
     "node long, fingerprint binary, length long, shared double, private double, shingles binary, weights binary"
@@ -39,6 +45,8 @@ VECTOR_SCHEMA = (
 # How much text makes a block, and the shingles of how much text a bucket counts.
 BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
+# Among how many buckets or relays one block or relay divides its questions at most.
+MOST_FAN_OUT = 1 << 14
 
 # A posting says how often (tf) a text, numbered within its block, holds a shingle, and how many texts do (df).
 _POSTING = {"shingle": np.uint64, "text": np.uint16, "tf": np.uint32, "df": np.int64}
@@ -53,7 +61,9 @@ Postings = dict[str, np.ndarray]
 Idf = Callable[[np.ndarray | int], np.ndarray]
 
 
-def shingle_vectors(texts: DataFrame, size: int, words: int, idf: Idf, least_shared: float) -> DataFrame:
+def shingle_vectors(
+    texts: DataFrame, size: int, words: int, idf: Idf, least_shared: float, keep: Snapshot
+) -> DataFrame:
     """The vectors of those texts that share at least ``least_shared`` of their weight with others.
 
     ``texts`` are distinct texts of ``size`` bytes in all, each with a word and a ``fingerprint`` of 16 bytes. A
@@ -63,11 +73,24 @@ def shingle_vectors(texts: DataFrame, size: int, words: int, idf: Idf, least_sha
     """
     tasks = min(shuffle_tasks(texts.sparkSession), size // _LEAST_BYTES_PER_TASK + 1)
     buckets = tasks * (size // (tasks * BUCKET_BYTES) + 1)
+    hops = next(hops for hops in count(1) if MOST_FAN_OUT**hops >= buckets)
+    fan_out = math.ceil(buckets ** (1 / hops))
+
+    def answers(questions: DataFrame, hop: int) -> DataFrame:
+        if hop == hops:
+            return questions.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, _MESSAGE_SCHEMA)
+        stored = keep(questions)
+        relayed = stored.where("bucket >= 0").selectExpr("*", f"block % {fan_out ** (hops - hop)} AS relay")
+        relays = relayed.groupBy("bucket", "relay")
+        onward = relays.applyInArrow(lambda asked: _ask_onward(asked, fan_out ** (hop + 1)), _MESSAGE_SCHEMA)
+        totals = answers(onward, hop + 1).selectExpr(f"int(bucket DIV {fan_out}) AS bucket", "block", *_POSTING)
+        passed_back = relays.cogroup(totals.groupBy("bucket", "block")).applyInArrow(_pass_back, _MESSAGE_SCHEMA)
+        return passed_back.union(stored.where("bucket < 0"))
+
     # In a fixed order, a task that is run again forms the same blocks.
     ordered = texts.select("fingerprint", readable("text").alias("text")).sortWithinPartitions("fingerprint")
-    questions = ordered.mapInArrow(partial(_ask, words=words, buckets=buckets), _MESSAGE_SCHEMA)
-    answers = questions.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, _MESSAGE_SCHEMA)
-    return answers.groupBy("block").applyInArrow(lambda block: _vectors(block, idf, least_shared), VECTOR_SCHEMA)
+    answered = answers(ordered.mapInArrow(partial(_ask, words=words, buckets=fan_out), _MESSAGE_SCHEMA), hop=1)
+    return answered.groupBy("block").applyInArrow(lambda block: _vectors(block, idf, least_shared), VECTOR_SCHEMA)
 
 
 def shingle_hashes(texts: pa.Array, words: int) -> Ragged:
@@ -108,9 +131,7 @@ def _ask(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterato
             block += 1
             shingles = shingle_hashes(batch["text"][rows], words)
             first, rest = _first_and_other_postings(shingles)
-            bucket = (first["shingle"] >> 32) * np.uint64(buckets) >> 32
-            numbers, counts = np.unique(bucket.astype(np.int64), return_counts=True)
-            yield _messages(numbers, np.full(len(numbers), block), first, counts)
+            yield _questions(first, block, buckets)
             roster = np.empty(len(shingles), _ROSTER)
             roster["fingerprint"] = Ragged.of_binary(batch["fingerprint"][rows], "V16").values
             roster["length"] = shingles.lengths
@@ -127,15 +148,44 @@ def _first_and_other_postings(shingles: Ragged) -> tuple[Postings, Postings]:
     return _take(postings, is_first), _take(postings, ~is_first)
 
 
+def _questions(postings: Postings, asker: int, buckets: int) -> pa.RecordBatch:
+    """Postings in shingle order, as one message for each bucket."""
+    bucket = (postings["shingle"] >> 32) * np.uint64(buckets) >> 32
+    numbers, counts = np.unique(bucket.astype(np.int64), return_counts=True)
+    return _messages(numbers, np.full(len(numbers), asker), postings, counts)
+
+
+def _ask_onward(messages: pa.Table, buckets: int) -> pa.Table:
+    """Ask once about each distinct shingle that reaches a relay, with the sum of what its blocks know."""
+    postings = _postings(messages)
+    _, first, numbers = np.unique(postings["shingle"], return_index=True, return_inverse=True)
+    added_up = {**_take(postings, first), "df": np.bincount(numbers, postings["df"])}
+    return pa.Table.from_batches([_questions(added_up, messages["relay"][0].as_py(), buckets)])
+
+
 def _answer(messages: pa.Table) -> pa.Table:
     """Add up what the blocks know of a bucket's shingles, and return the shared ones with their totals."""
     if messages["bucket"][0].as_py() < 0:
         return messages
-    postings, by_message = _postings(messages), Ragged.of_binary(messages["text"], np.uint16)
+    postings = _postings(messages)
     _, numbers = np.unique(postings["shingle"], return_inverse=True)
-    postings["df"] = np.bincount(numbers, postings["df"]).astype(np.int64)[numbers]
+    return _replies(messages, {**postings, "df": np.bincount(numbers, postings["df"]).astype(np.int64)[numbers]})
+
+
+def _pass_back(messages: pa.Table, totals: pa.Table) -> pa.Table:
+    """Answer a relay's blocks from the answers that the relay got. A shingle without one is in a single text."""
+    postings = _postings(messages)
+    if len(totals):
+        known = _postings(totals)
+        places = pc.index_in(postings["shingle"], pa.array(known["shingle"]))
+        postings["df"] = np.asarray(pc.take(known["df"], places).fill_null(1))
+    return _replies(messages, postings)
+
+
+def _replies(messages: pa.Table, postings: Postings) -> pa.Table:
+    """The messages with only those of their postings whose shingle is shared."""
     shared = postings["df"] > 1
-    counts = by_message.sums(shared)
+    counts = Ragged.of_binary(messages["text"], np.uint16).sums(shared)
     answers = _messages(messages["bucket"].to_numpy(), messages["block"].to_numpy(), _take(postings, shared), counts)
     return pa.Table.from_batches([answers.filter(counts > 0)])
 

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchup_analytics.llm import shingle_weights
 from matchup_analytics.llm.near_duplicates import (
@@ -15,7 +16,7 @@ from matchup_analytics.llm.near_duplicates import (
     near_duplicate_classes,
     weighted_samples,
 )
-from matchup_analytics.runtime import BROADCAST_ROWS_SETTING
+from matchup_analytics.runtime import BROADCAST_ROWS_SETTING, snapshot
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, prose, words_of
 
@@ -65,6 +66,29 @@ def test_no_link_is_lost_when_everything_is_split_and_nothing_broadcast(spark, c
     assert_rows(found, [(doc_id, name, doc_id == name) for doc_id, name in expected.items()])
 
 
+@pytest.mark.parametrize("passage", ["", prose("licence", 20)], ids=["nothing common", "a passage in every text"])
+def test_relays_give_the_same_vectors_and_no_bucket_hears_from_every_block(spark, monkeypatch, passage):
+    rows = [(seed, f"{prose(seed, 30)} {passage}") for seed in range(150)] + [(150, prose(0, 30) * 3)]
+    texts = snapshot(documents(spark, rows).select("text", F.unhex(F.md5("text")).alias("fingerprint")))
+    answer = shingle_weights._answer
+
+    def vectors():
+        found = shingle_weights.shingle_vectors(texts, 27_000, 5, lambda df: 1 / df, 0, snapshot)
+        return sorted(found.drop("node").collect())
+
+    def answer_few(messages):
+        if len(messages) > 3:
+            raise AssertionError(f"A bucket got {len(messages)} messages.")
+        return answer(messages)
+
+    monkeypatch.setattr(shingle_weights, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(shingle_weights, "BUCKET_BYTES", 1050)
+    direct = vectors()
+    monkeypatch.setattr(shingle_weights, "MOST_FAN_OUT", 3)
+    monkeypatch.setattr(shingle_weights, "_answer", answer_few)
+    assert vectors() == direct and len(direct) == len(rows) and any(row.shared for row in direct)
+
+
 ODD_ROWS = [
     ((1, None), 1),
     ((2, None), 2),
