@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.llm.arrays import Ragged, ranges, readable, slices, struct_of
 from matchup_analytics.llm.pieces import TextEncoder
+from matchup_analytics.runtime import broadcast_if_few, snapshot
 
 TURNS_PER_PART = 1024
 
@@ -136,10 +137,10 @@ class ChatCodec:
 def format_conversations(turns: DataFrame, codec: ChatCodec, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The ``input_ids`` and ``loss_mask`` of each conversation, from rows of ``conv_id, turn, role, text``.
 
-    So that no row or task holds a giant conversation, there is one row for each ``part`` of ``turns_per_part`` turn
-    numbers; joined in order, its ``parts`` rows are the whole. A null role or text is empty. Rows without a turn
-    number come last, rows that tie are ordered by role and text, and repeated rows are all kept. Rows without a
-    ``conv_id`` are a conversation of their own.
+    So that no row or task holds a giant conversation, there is one row for each ``part`` of at most ``turns_per_part``
+    turns, numbered from 0; joined in order, its ``parts`` rows are the whole. A null role or text is empty. Rows
+    without a turn number come last, rows that tie are ordered by role and text, and repeated rows are all kept. Rows
+    without a ``conv_id`` are a conversation of their own.
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,21 +148,21 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, turns_per_part: int
             ids, mask = codec.assemble(batch["turns"])
             yield _for_parts(batch, input_ids=ids.to_lists(), loss_mask=mask.to_lists())
 
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max))
-    placed = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
-        F.struct(turn.alias("number"), readable("role").alias("role"), readable("text").alias("text")).alias("turn"),
-    ).withColumn("part", F.expr(f"turn.number DIV {turns_per_part}"))
-    part = ["conversation", "part"]
-    counted = placed.select(*part).distinct().selectExpr("*", "count(*) OVER (PARTITION BY conversation) AS parts")
+    placed, part = _placed_in_parts(turns, turns_per_part), ["conversation", "place"]
+    numbered = (
+        placed.select(*part)
+        .distinct()
+        .withColumn("part", F.expr("row_number() OVER (PARTITION BY conversation ORDER BY place) - 1L"))
+        .withColumn("parts", F.expr("count(*) OVER (PARTITION BY conversation)"))
+    )
     return (
         placed.repartition(*part)
         .groupBy(*part)
         .agg(F.expr("sort_array(collect_list(turn)) AS turns"), F.expr("sum(octet_length(turn.text) + 16) AS size"))
-        .join(counted.where("parts > 1"), part, "left")
+        .join(numbered.where("parts > 1"), part, "left")
         .selectExpr(
             "conversation.conv_id",
-            "part",
+            "coalesce(part, 0) AS part",
             "coalesce(parts, 1) AS parts",
             "arrays_zip(turns.role, turns.text) AS turns",
             "size",
@@ -182,5 +183,27 @@ def read_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     return formatted.select(*_PART_COLUMNS, "input_ids", "loss_mask").mapInArrow(read, schema)
 
 
+def _placed_in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``turn`` with its ``conversation`` and the ``place`` of its part, which orders the parts.
+
+    A part is a stretch of turn numbers. Where ties or nulls crowd one, its rows are sorted across all tasks and cut
+    into pieces. They are stored with a salt first, which spreads equal rows and stays the same if a task is run again.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max))
+    placed = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
+        F.struct(turn.alias("number"), readable("role").alias("role"), readable("text").alias("text")).alias("turn"),
+    ).withColumn("place", F.expr(f"struct(turn.number DIV {turns_per_part} AS stretch, 0L AS piece)"))
+    stretch = ["conversation", "place"]
+    crowded = placed.groupBy(*stretch).count().where(F.col("count") > turns_per_part)
+    if (number := crowded.count()) == 0:
+        return placed
+    ordinary, tied = (placed.join(broadcast_if_few(crowded, number), stretch, how) for how in ("anti", "semi"))
+    in_order = snapshot(tied.withColumn("salt", F.monotonically_increasing_id())).sort("conversation", "turn", "salt")
+    piece = F.expr(f"monotonically_increasing_id() DIV {turns_per_part}")
+    cut = snapshot(in_order.withColumn("place", F.col("place").withField("piece", piece)))
+    return ordinary.unionByName(cut.drop("salt"))
+
+
 def _for_parts(parts: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({**{name: parts[name] for name in _PART_COLUMNS}, **columns})

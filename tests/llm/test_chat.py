@@ -96,5 +96,19 @@ def test_digests_of_a_conversation_in_many_parts_and_of_a_long_text(spark, codec
     assert formatted.count() == 20
 
 
+def test_tied_missing_and_repeated_turns_are_cut_into_bounded_parts_in_order(spark, codec, configured):
+    texts = [*["again"] * 70, *(f"t{number:03d}" for number in range(90))]
+    said = [(0, "first"), *((20, text) for text in texts), (99, "between"), *((None, text) for text in texts)]
+    rows = [(conv_id, turn, "user", text) for conv_id in (1, None) for turn, text in said]
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        formatted = format_conversations(turns(spark, rows[::-1]).repartition(3), codec, turns_per_part=16)
+        read = read_conversations(formatted, codec).orderBy("part").collect()
+    for conv_id in (1, None):
+        parts = [row for row in read if row.conv_id == conv_id]
+        assert [(row.part, row.parts) for row in parts] == [(part, len(parts)) for part in range(len(parts))]
+        assert [turn.text for row in parts for turn in row.turns] == [text for _, text in said]
+        assert max(len(row.turns) for row in parts) <= 16
+
+
 def test_an_empty_table(spark, codec):
     assert conversation_digests(format_conversations(turns(spark, []), codec), codec).collect() == []
