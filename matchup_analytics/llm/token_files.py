@@ -17,6 +17,7 @@ import json
 import math
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -39,6 +40,7 @@ INDEX_SCHEMA = "doc_id long, shard int, offset long, length long, start_in_shard
 
 _DOCUMENTS_PER_SHARD = 250_000
 _IDS_SAMPLED_PER_SHARD = 200
+_NULL_ID = np.iinfo(np.int64).min
 _TOKENS_PER_READ = 2_000_000
 # Each distinct piece of a slice of text is looked up once, so large slices save time.
 _SLICE_BYTES = 2 << 20
@@ -75,8 +77,9 @@ def write_token_files(
     """Encode each whole ``text``, append ``end_id``, and write a new folder of token files.
 
     Documents are encoded and compressed where they are read, so only their frames are shuffled. A null text is
-    an empty one. Every row is written: null ids come first, and rows that share an id follow in the order of
-    their frames. If the sample is too small to train on, the dictionary is empty.
+    an empty one. Every row is written: null counts as the lowest id, and rows that share an id follow in the order of
+    their frames' checksums, over as many shards as they fill. If the sample is too small to train on, the dictionary
+    is empty.
     """
     spark, target = documents.sparkSession, Folder(documents.sparkSession, folder)
     id_type = "<u2" if max(len(encoder.vocabulary.tokens) - 1, end_id or 0) < 1 << 16 else "<u4"
@@ -95,12 +98,13 @@ def write_token_files(
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]), _SLICE_BYTES):
                 doc_ids, texts = batch[rows].columns
-                shards = np.searchsorted(bounds, doc_ids.fill_null(np.iinfo(np.int64).min)).astype(np.int32)
                 frames = [compressor.compress(ids.tobytes()) for ids in serialise(texts)]
+                shards = _shards_of(doc_ids, frames, bounds)
                 yield pa.record_batch({"doc_id": doc_ids, "shard": shards, "frame": frames})
 
     frames = documents.withColumn("text", readable("text")).mapInArrow(compress, "doc_id long, shard int, frame binary")
-    ordered = frames.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", "frame")
+    by_shard = frames.repartitionById(len(bounds) + 1, "shard")
+    ordered = by_shard.sortWithinPartitions("doc_id", F.crc32("frame"), "frame")
     write = partial(_write_shard, folder=target.uri(), id_bytes=np.dtype(id_type).itemsize)
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{target.path}/index")
 
@@ -168,10 +172,20 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def _shard_bounds(documents: DataFrame, count: int, shards: int) -> np.ndarray:
-    """The last id of every shard but the final one. Spark's own range partitioning would encode everything twice."""
-    sample = documents.where(_drawn(_IDS_SAMPLED_PER_SHARD * shards, count)).select("doc_id").dropna().distinct()
-    ids = np.sort(sample.toArrow()[0].to_numpy())
-    return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else ids
+    """The last id of every shard but the final one; an id with very many rows ends several.
+
+    Spark's own range partitioning would encode everything twice.
+    """
+    sample = documents.select("doc_id").sample(min(1.0, _IDS_SAMPLED_PER_SHARD * shards / max(count, 1)), seed=0)
+    ids = np.sort(sample.toArrow()[0].fill_null(_NULL_ID).to_numpy())
+    return ids[np.arange(1, shards) * len(ids) // shards] if len(ids) else ids
+
+
+def _shards_of(doc_ids: pa.Array, frames: list[bytes], bounds: np.ndarray) -> np.ndarray:
+    """Of the shards that may hold an id, each takes an equal range of checksums."""
+    first, last = (np.searchsorted(bounds, doc_ids.fill_null(_NULL_ID), side) for side in ("left", "right"))
+    checksums = np.fromiter(map(zlib.crc32, frames), np.int64, len(frames))
+    return (first + (checksums * (last - first + 1) >> 32)).astype(np.int32)
 
 
 def _drawn(wanted: int, count: int) -> Column:

@@ -82,5 +82,17 @@ def test_a_single_document_with_an_end_id_beyond_16_bits(spark, tmp_path):
     assert_rows(files.read(), [(1, 0, 2, np.array([64, 70_000], "<u4").tobytes())])
 
 
+def test_rows_without_an_id_and_rows_of_one_id_spread_over_shards_in_the_same_order(spark, tmp_path):
+    rows = documents(spark, [((None, 600, number)[number % 3], prose(number, 10)) for number in range(1200)])
+    narrow, wide = (
+        write_token_files(rows, str(tmp_path / str(size)), library_encoder(), END, documents_per_shard=size)
+        for size in (100, 1200)
+    )
+    assert max(row["count"] for row in narrow.index().groupBy("shard").count().collect()) < 200
+    written = narrow.read().orderBy("start").collect()
+    assert [row.doc_id for row in written] == [row.doc_id for row in rows.orderBy("doc_id").collect()]
+    assert_rows(wide.read(), written)
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), library_encoder()).read().collect() == []
