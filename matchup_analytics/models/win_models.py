@@ -13,6 +13,7 @@ from matchup_analytics.models.logistic import LogisticModel, TrainingSet
 from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, both_forms, with_form
 from matchup_analytics.operators.games import appearances, completed, unfinished
 from matchup_analytics.operators.history import with_decayed_form
+from matchup_analytics.operators.hot_keys import find_hot_keys
 from matchup_analytics.operators.matchups import attach_sides, diff_columns, pair_up, with_diffs
 from matchup_analytics.operators.odds import fair_consensus
 from matchup_analytics.operators.season import (
@@ -45,7 +46,9 @@ _LABELLED = ("game_id", "season", "home_win")
 def result_features(games: DataFrame) -> DataFrame:
     """Each game, finished or not, with ten-game and long-run form, both from strictly earlier dates."""
     belief = f"history_games / (history_games + {GAMES_TO_HALF_BELIEF})"
-    forms = with_decayed_form(with_form(appearances(games)), LONG_HALF_LIFE_DAYS).selectExpr(
+    team_games = appearances(games)
+    hot_teams = find_hot_keys(team_games, ["team"])
+    forms = with_decayed_form(with_form(team_games, hot_teams=hot_teams), LONG_HALF_LIFE_DAYS, hot_teams).selectExpr(
         "*",
         f"(decayed_win_pct - 0.5) * {belief} AS long_win_pct",
         f"(decayed_gf_per_game - decayed_ga_per_game) * {belief} AS long_goal_margin",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchup_analytics.operators.games import GAME_ORDER, appearances, results
-from matchup_analytics.operators.hot_keys import over_dates
+from matchup_analytics.operators.hot_keys import HotKeys, over_dates
 from matchup_analytics.operators.matchups import diff_columns, pair_up, with_diffs
 from matchup_analytics.settings import FORM_WINDOW
 
@@ -24,7 +24,9 @@ FORM_COLUMNS = (*FORM_RATES, "rolling_games_available")
 FORM_DIFFS = tuple(diff_columns(FORM_RATES))
 
 
-def with_forms(log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("team",)) -> DataFrame:
+def with_forms(
+    log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("team",), hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add to each appearance ``forms``: for each window size, its group's form before that date.
 
     Unfinished appearances are given their form too, but take no place in any history.
@@ -56,12 +58,14 @@ def with_forms(log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("tea
     def condense(rows: DataFrame) -> DataFrame:
         return _last_games(rows, [*by, "day", "finished"], max(windows))
 
-    return over_dates(log.withColumn("finished", F.isnotnull("team_win")), by, annotate, condense).drop("finished")
+    marked = log.withColumn("finished", F.isnotnull("team_win"))
+    return over_dates(marked, by, annotate, condense, hot_keys).drop("finished")
 
 
-def with_form(log: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+def with_form(log: DataFrame, window: int = FORM_WINDOW, hot_teams: HotKeys | None = None) -> DataFrame:
     """Add to each appearance the columns of its team's form before that date."""
-    return with_forms(log, [window]).selectExpr(*log.columns, *(f"forms[0].{name} AS {name}" for name in FORM_COLUMNS))
+    forms = with_forms(log, [window], hot_keys=hot_teams)
+    return forms.selectExpr(*log.columns, *(f"forms[0].{name} AS {name}" for name in FORM_COLUMNS))
 
 
 def rolling_form(games: DataFrame, window: int = FORM_WINDOW, team: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchup_analytics.operators.games import GAME_ORDER, appearances, results
-from matchup_analytics.operators.hot_keys import Transform, over_dates
+from matchup_analytics.operators.hot_keys import HotKeys, Transform, over_dates
 from matchup_analytics.operators.sequences import runs
 
 HALF_LIFE_DAYS = 30.0
@@ -41,7 +41,7 @@ def season_to_date(games: DataFrame) -> DataFrame:
     return annotated.select(*_APPEARANCE, "season", *values)
 
 
-def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS, hot_teams: HotKeys | None = None) -> DataFrame:
     """Add to each appearance its team's means over earlier results, whose weight halves every ``half_life`` days.
 
     Only ratios of weights matter, so fading the past equals inflating the present, and a running sum does
@@ -75,7 +75,7 @@ def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS) -> Data
             .drop("era", "weight")
         )
 
-    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate)
+    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate, hot_teams)
 
 
 def decayed_form(games: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
@@ -149,14 +149,16 @@ def streaks(games: DataFrame) -> DataFrame:
     )
 
 
-def _over_amounts(log: DataFrame, group: Sequence[str], amounts: Mapping[str, str], annotate: Transform) -> DataFrame:
+def _over_amounts(
+    log: DataFrame, group: Sequence[str], amounts: Mapping[str, str], annotate: Transform, hot: HotKeys | None = None
+) -> DataFrame:
     """Annotate by windows that only add up ``amounts``, for which a day's sums can stand in for its rows."""
 
     def condense(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group, "day").agg(*(F.sum(name).alias(name) for name in amounts))
 
     rows = log.selectExpr("*", *(f"{value} AS {name}" for name, value in amounts.items()))
-    return over_dates(rows, group, annotate, condense).drop(*amounts)
+    return over_dates(rows, group, annotate, condense, hot).drop(*amounts)
 
 
 def _earlier_dates(*group: str) -> WindowSpec:

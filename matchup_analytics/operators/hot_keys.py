@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchup_analytics.runtime import small_frame
@@ -26,18 +26,26 @@ _MOST_HOT_KEYS = 100_000
 _SIGHTINGS = 100
 
 Transform = Callable[[DataFrame], DataFrame]
+HotKeys = Sequence[Row]
 
 
-def split_hot_keys(rows: DataFrame, key: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
-    """Apply ``hot`` to all rows of hot keys, ``ordinary`` to all others, and return both results together."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """Probe the key columns. Operators do so on their own, unless they are given ``hot_keys`` that are known."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     rate = min(1.0, _SIGHTINGS / hot_rows)
     keys = rows.select(*key)
     frequent = keys.sample(rate, seed=0).groupBy(*key).count().where(F.col("count") >= hot_rows * rate)
-    found = frequent.orderBy(F.desc("count")).select(*key).take(_MOST_HOT_KEYS)
+    return frequent.orderBy(F.desc("count")).select(*key).take(_MOST_HOT_KEYS)
+
+
+def split_hot_keys(
+    rows: DataFrame, key: Sequence[str], ordinary: Transform, hot: Transform, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Apply ``hot`` to all rows of hot keys, ``ordinary`` to all others, and return both results together."""
+    found = find_hot_keys(rows, key) if hot_keys is None else hot_keys
     if not found:
         return ordinary(rows)
-    listed = F.broadcast(small_frame(rows.sparkSession, found, keys.schema))
+    listed = F.broadcast(small_frame(rows.sparkSession, found, rows.select(*key).schema))
     return ordinary(rows.join(listed, list(key), "left_anti").select(*rows.columns)).unionByName(
         hot(rows.join(listed, list(key), "left_semi"))
     )
@@ -52,7 +60,9 @@ def splittable(aggregate: DataFrame, key: str) -> DataFrame:
     return aggregate.withColumn(key, F.greatest(key, key))
 
 
-def over_dates(log: DataFrame, group: Sequence[str], annotate: Transform, condense: Transform) -> DataFrame:
+def over_dates(
+    log: DataFrame, group: Sequence[str], annotate: Transform, condense: Transform, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add columns that depend only on a row's group and ``date``, by windows over the group's history.
 
     ``annotate`` adds them, and may order by ``day``, the date as a number. For a hot group it runs on what
@@ -70,4 +80,4 @@ def over_dates(log: DataFrame, group: Sequence[str], annotate: Transform, conden
         annotated = ordinary(days).drop(*(name for name in days.columns if name not in group_day))
         return rows.join(annotated.dropDuplicates(group_day), group_day)
 
-    return split_hot_keys(log.withColumn("day", F.unix_date("date")), group, ordinary, hot).drop("day")
+    return split_hot_keys(log.withColumn("day", F.unix_date("date")), group, ordinary, hot, hot_keys).drop("day")

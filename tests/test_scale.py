@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics import runtime
+from matchup_analytics.models.win_models import result_features
 from matchup_analytics.operators.hot_keys import over_dates, split_hot_keys, splittable
 from matchup_analytics.operators.repeats import one_row_per_key, with_origin
 from matchup_analytics.operators.sequences import runs, with_previous
@@ -67,6 +68,14 @@ def test_plans_stay_in_the_jvm_and_shuffle_sparingly(plan_of, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_short_and_long_form_share_one_probe_for_hot_teams(spark, awkward_dir, hot_keys, monkeypatch):
+    games = read_input(spark, awkward_dir, "games")
+    expected = result_features(games).collect()
+    monkeypatch.setattr("matchup_analytics.operators.hot_keys.find_hot_keys", lambda *_: pytest.fail("A second probe"))
+    with hot_keys(HOT_FROM["upcoming_game_form"]):
+        assert_rows(result_features(games), expected)
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(game_id,7)" in plan_of("game_lookup", game_id="7")
     assert "Or(EqualTo(home_team,X),EqualTo(away_team,X))" in plan_of("rolling_form", team="X")
