@@ -105,7 +105,8 @@ def test_thousands_of_teams_around_a_hub_get_the_same_ratings_by_joins_as_inside
     rows = [("s", "hub", f"t{number}", 3, (-3, -1, 1, 3)[number % 4]) for number in range(3000)]
     pairings = small_frame(spark, rows, "season string, team string, opponent string, meetings bigint, net bigint")
     inside_a_task = solve(pairings, ["net"], saturating=False).collect()
-    with configured({BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    spark_defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": False, "spark.sql.shuffle.partitions": 200}
+    with configured({**spark_defaults, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_rows(solve(pairings, ["net"], saturating=False, pairings_per_task=100), inside_a_task, tolerance=1e-6)
 
 
