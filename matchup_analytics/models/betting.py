@@ -14,7 +14,7 @@ from matchup_analytics.models.win_models import RESULT_FEATURES, result_features
 from matchup_analytics.operators.games import completed, results_until
 from matchup_analytics.operators.odds import best_prices, in_time
 from matchup_analytics.operators.quotes import closing_consensus
-from matchup_analytics.runtime import checkpoint
+from matchup_analytics.runtime import checkpoint, spread
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ def upcoming_bets(games: DataFrame, odds: DataFrame, as_of: str | None = None) -
     return (
         score(rows.where(to_come), fit(completed(rows), TrainingSet(RESULT_FEATURES)))
         .withColumnRenamed("home_win_prob", "model_prob")
-        .join(best_prices(in_time(odds, games.where(to_come))), "game_id")
+        .join(_best_lines(odds, games.where(to_come)), "game_id")
         .transform(with_best_bet)
         .where("bet_side <> 'none'")
         .selectExpr(
@@ -113,6 +113,12 @@ def upcoming_bets(games: DataFrame, odds: DataFrame, as_of: str | None = None) -
     )
 
 
+def _best_lines(odds: DataFrame, games: DataFrame) -> DataFrame:
+    """The best prices that were offered in time for these games."""
+    # Games compress so well that Spark would otherwise broadcast millions of them.
+    return best_prices(in_time(spread(odds, ["game_id"], odds.count() + games.count()), games.hint("merge")))
+
+
 def _edges(home_chance: Column) -> tuple[Column, Column]:
     """The expected profit per unit staked on either side at its best line."""
     return home_chance * (1 + gain("best_home_ml")) - 1, (1 - home_chance) * (1 + gain("best_away_ml")) - 1

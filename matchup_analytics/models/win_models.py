@@ -47,13 +47,14 @@ def result_features(games: DataFrame) -> DataFrame:
     """Each game, finished or not, with ten-game and long-run form, both from strictly earlier dates."""
     belief = f"history_games / (history_games + {GAMES_TO_HALF_BELIEF})"
     team_games = appearances(games)
-    hot_teams = find_hot_keys(team_games, ["team"])
-    forms = with_decayed_form(with_form(team_games, hot_teams=hot_teams), LONG_HALF_LIFE_DAYS, hot_teams).selectExpr(
+    hot_teams, log_rows = find_hot_keys(team_games, ["team"]), team_games.count()
+    recent = with_form(team_games, hot_teams=hot_teams, log_rows=log_rows)
+    forms = with_decayed_form(recent, LONG_HALF_LIFE_DAYS, hot_teams, log_rows).selectExpr(
         "*",
         f"(decayed_win_pct - 0.5) * {belief} AS long_win_pct",
         f"(decayed_gf_per_game - decayed_ga_per_game) * {belief} AS long_goal_margin",
     )
-    paired = pair_up(forms, (*_LABELLED, "date", "home_team", "away_team"), _RESULT_METRICS)
+    paired = pair_up(forms, (*_LABELLED, "date", "home_team", "away_team"), _RESULT_METRICS, log_rows)
     return with_diffs(paired, _RESULT_METRICS)
 
 

@@ -25,7 +25,11 @@ FORM_DIFFS = tuple(diff_columns(FORM_RATES))
 
 
 def with_forms(
-    log: DataFrame, windows: Sequence[int], by: Sequence[str] = ("team",), hot_keys: HotKeys | None = None
+    log: DataFrame,
+    windows: Sequence[int],
+    by: Sequence[str] = ("team",),
+    hot_keys: HotKeys | None = None,
+    log_rows: int | None = None,
 ) -> DataFrame:
     """Add to each appearance ``forms``: for each window size, its group's form before that date.
 
@@ -59,12 +63,14 @@ def with_forms(
         return _last_games(rows, [*by, "day", "finished"], max(windows))
 
     marked = log.withColumn("finished", F.isnotnull("team_win"))
-    return over_dates(marked, by, annotate, condense, hot_keys).drop("finished")
+    return over_dates(marked, by, annotate, condense, hot_keys, log_rows).drop("finished")
 
 
-def with_form(log: DataFrame, window: int = FORM_WINDOW, hot_teams: HotKeys | None = None) -> DataFrame:
+def with_form(
+    log: DataFrame, window: int = FORM_WINDOW, hot_teams: HotKeys | None = None, log_rows: int | None = None
+) -> DataFrame:
     """Add to each appearance the columns of its team's form before that date."""
-    forms = with_forms(log, [window], hot_keys=hot_teams)
+    forms = with_forms(log, [window], hot_keys=hot_teams, log_rows=log_rows)
     return forms.selectExpr(*log.columns, *(f"forms[0].{name} AS {name}" for name in FORM_COLUMNS))
 
 
@@ -85,7 +91,9 @@ def form_variants(games: DataFrame, windows: Sequence[int] = (5, 10, 20)) -> Dat
 
 def both_forms(log: DataFrame, game_columns: Sequence[str], window: int = FORM_WINDOW) -> DataFrame:
     """One row per game of an appearance log, with both teams' form and its differences."""
-    return with_diffs(pair_up(with_form(log, window), game_columns, FORM_COLUMNS), FORM_RATES)
+    log_rows = log.count()
+    forms = with_form(log, window, log_rows=log_rows)
+    return with_diffs(pair_up(forms, game_columns, FORM_COLUMNS, log_rows), FORM_RATES)
 
 
 def matchup_form(games: DataFrame, window: int = FORM_WINDOW) -> DataFrame:

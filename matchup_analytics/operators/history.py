@@ -41,7 +41,9 @@ def season_to_date(games: DataFrame) -> DataFrame:
     return annotated.select(*_APPEARANCE, "season", *values)
 
 
-def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS, hot_teams: HotKeys | None = None) -> DataFrame:
+def with_decayed_form(
+    log: DataFrame, half_life: float = HALF_LIFE_DAYS, hot_teams: HotKeys | None = None, log_rows: int | None = None
+) -> DataFrame:
     """Add to each appearance its team's means over earlier results, whose weight halves every ``half_life`` days.
 
     Only ratios of weights matter, so fading the past equals inflating the present, and a running sum does
@@ -75,7 +77,7 @@ def with_decayed_form(log: DataFrame, half_life: float = HALF_LIFE_DAYS, hot_tea
             .drop("era", "weight")
         )
 
-    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate, hot_teams)
+    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate, hot_teams, log_rows)
 
 
 def decayed_form(games: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
@@ -150,7 +152,12 @@ def streaks(games: DataFrame) -> DataFrame:
 
 
 def _over_amounts(
-    log: DataFrame, group: Sequence[str], amounts: Mapping[str, str], annotate: Transform, hot: HotKeys | None = None
+    log: DataFrame,
+    group: Sequence[str],
+    amounts: Mapping[str, str],
+    annotate: Transform,
+    hot: HotKeys | None = None,
+    log_rows: int | None = None,
 ) -> DataFrame:
     """Annotate by windows that only add up ``amounts``, for which a day's sums can stand in for its rows."""
 
@@ -158,7 +165,7 @@ def _over_amounts(
         return rows.groupBy(*group, "day").agg(*(F.sum(name).alias(name) for name in amounts))
 
     rows = log.selectExpr("*", *(f"{value} AS {name}" for name, value in amounts.items()))
-    return over_dates(rows, group, annotate, condense, hot).drop(*amounts)
+    return over_dates(rows, group, annotate, condense, hot, log_rows).drop(*amounts)
 
 
 def _earlier_dates(*group: str) -> WindowSpec:
