@@ -14,7 +14,7 @@ from matchup_analytics.functions.prices import (
 )
 from matchup_analytics.functions.times import seconds_between
 from matchup_analytics.operators.sequences import latest, running_totals, runs, with_previous
-from matchup_analytics.runtime import checkpoint
+from matchup_analytics.runtime import checkpoint, spread
 
 # A bookmaker's prices for a game form one series, ordered by event time and never by arrival.
 SERIES = ("game_id", "bookmaker")
@@ -61,9 +61,11 @@ def closing_consensus(quotes: DataFrame, games: DataFrame) -> DataFrame:
     """Per game, the mean and median of each bookmaker's last fair price up to the end of the game's date."""
     # Only a day's last quote can close, which leaves the join a calendar's worth of even the hottest game.
     polls = usable_quotes(quotes).selectExpr(*SERIES, "CAST(fetched_at AS date) AS day", *QUOTE_ORDER, *LINES)
+    # Games compress so well that Spark would otherwise broadcast millions of them.
+    dates = games.select("game_id", "date").hint("merge")
     in_time = (
-        latest(polls, [*SERIES, "day"], QUOTE_ORDER)
-        .join(games.select("game_id", "date"), "game_id")
+        spread(latest(polls, [*SERIES, "day"], QUOTE_ORDER), ["game_id"], quotes.count() + games.count())
+        .join(dates, "game_id")
         .where("day <= date")
         .drop("day", "date")
     )

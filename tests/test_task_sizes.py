@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics.models import betting, win_models
-from matchup_analytics.operators import form
+from matchup_analytics.operators import form, quotes
 from tests import builders
 from tests.builders import frame, game
 from tests.compare import assert_rows
@@ -64,3 +64,10 @@ def test_form_is_computed_and_paired_in_bounded_tasks(games, in_small_tasks):
 def test_upcoming_bets_take_as_many_tasks_as_the_histories_need(games, odds, in_small_tasks):
     tasks, _ = in_small_tasks(lambda: betting.upcoming_bets(games, odds))
     assert tasks >= 8 * GAMES / TASK_ROWS
+
+
+def test_closing_prices_are_found_and_valued_in_bounded_tasks(spark, games, odds, in_small_tasks):
+    feed = frame(spark, "odds_quotes", [builders.quote(n, n % 7, 110 + n, -120, str(n % GAMES)) for n in range(1200)])
+    for job in (lambda: quotes.closing_consensus(feed, games), lambda: betting.closing_line_value(games, odds, feed)):
+        _, largest = in_small_tasks(job)
+        assert largest <= TASK_ROWS
