@@ -71,3 +71,9 @@ def test_closing_prices_are_found_and_valued_in_bounded_tasks(spark, games, odds
     for job in (lambda: quotes.closing_consensus(feed, games), lambda: betting.closing_line_value(games, odds, feed)):
         _, largest = in_small_tasks(job)
         assert largest <= TASK_ROWS
+
+
+def test_explanations_are_worked_out_in_bounded_tasks(spark, games, in_small_tasks):
+    stats = frame(spark, "team_game_stats", [])
+    tasks, _ = in_small_tasks(lambda: win_models.explain_forecasts(games, stats))
+    assert tasks >= 8 * PLAYED / TASK_ROWS
