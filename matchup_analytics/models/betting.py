@@ -42,7 +42,7 @@ def edge_backtest(games: DataFrame, odds: DataFrame, first_season: str = FIRST_B
         (training.before_season,): model
         for training, model in fit_per_season(examples, [RESULT_FEATURES], first_season).items()
     }
-    lines = best_prices(in_time(odds, games.where(F.col("season") >= first_season)))
+    lines = _best_lines(odds, games.where(F.col("season") >= first_season))
     side, home_won = F.col("bet_side"), F.col("home_win") == 1
     profit = (
         F.when(side == "none", 0.0)

@@ -77,3 +77,8 @@ def test_explanations_are_worked_out_in_bounded_tasks(spark, games, in_small_tas
     stats = frame(spark, "team_game_stats", [])
     tasks, _ = in_small_tasks(lambda: win_models.explain_forecasts(games, stats))
     assert tasks >= 8 * PLAYED / TASK_ROWS
+
+
+def test_the_backtest_settles_its_bets_in_bounded_tasks(games, odds, in_small_tasks):
+    _, largest = in_small_tasks(lambda: betting.edge_backtest(games, odds))
+    assert largest <= TASK_ROWS
