@@ -23,7 +23,7 @@ from matchup_analytics.operators.season import (
     season_rows,
     with_chance_share,
 )
-from matchup_analytics.runtime import checkpoint
+from matchup_analytics.runtime import checkpoint, spread
 from matchup_analytics.settings import FIRST_TEST_SEASON, FORM_WINDOW
 from matchup_analytics.store.table import Table, save
 
@@ -89,8 +89,9 @@ def pregame_forecasts(
 ) -> DataFrame:
     """Forecast the test seasons from what was known before each game, beside the bookmakers' consensus."""
     _, scored = _train_and_score(pregame_features(games, stats), TrainingSet(PREGAME_FEATURES, first_test_season))
+    consensus = fair_consensus(spread(odds, ["game_id"], odds.count() + games.count()))
     forecasts = checkpoint(
-        scored.join(fair_consensus(odds), "game_id", "left").select(*_LABELLED, "home_win_prob", "consensus_prob")
+        scored.join(consensus.hint("merge"), "game_id", "left").select(*_LABELLED, "home_win_prob", "consensus_prob")
     )
     scores = [
         F.avg(measure(F.col(column), F.col("home_win"))).alias(f"{forecaster}_{name}")

@@ -82,3 +82,10 @@ def test_explanations_are_worked_out_in_bounded_tasks(spark, games, in_small_tas
 def test_the_backtest_settles_its_bets_in_bounded_tasks(games, odds, in_small_tasks):
     _, largest = in_small_tasks(lambda: betting.edge_backtest(games, odds))
     assert largest <= TASK_ROWS
+
+
+def test_forecasts_meet_the_consensus_in_bounded_tasks(spark, games, odds, in_small_tasks):
+    stats = frame(spark, "team_game_stats", [])
+    priced = odds.fillna({"home_implied_prob": 0.6, "away_implied_prob": 0.5})
+    _, largest = in_small_tasks(lambda: win_models.pregame_forecasts(games, stats, priced, "20232024"))
+    assert largest <= TASK_ROWS
