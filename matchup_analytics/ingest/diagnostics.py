@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchup_analytics.operators.hot_keys import split_hot_keys
+from matchup_analytics.runtime import snapshot, spread
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources import schedules, summaries
 from matchup_analytics.sources.directory import SOURCE, expected_sources
@@ -56,15 +58,21 @@ def invalid_records(fetches: DataFrame, files: DataFrame) -> DataFrame:
 
 def copy_conflicts(fetches: DataFrame) -> DataFrame:
     """Games whose final copies disagree within one run, where a load keeps one without a word."""
-    return (
-        schedules.read_entries(fetches)
-        .where("eligible AND game_id IS NOT NULL")
-        .groupBy("run_no", "game_id")
-        .agg(
+    game, result = ("run_no", "game_id"), ("home_score", "away_score", "went_to_ot")
+    entries = schedules.read_entries(fetches).where("eligible AND game_id IS NOT NULL")
+    # How many copies there are shows only once the bodies are parsed, which should not happen twice.
+    copies = snapshot(entries.select(*game, *result, "home_win", "src_team"))
+
+    def tally(rows: DataFrame, count_distinct: Callable[[Column], Column] = F.count_distinct) -> DataFrame:
+        return rows.groupBy(*game).agg(
             F.count("*").alias("copies"),
-            F.count_distinct(F.struct("home_score", "away_score", "went_to_ot")).alias("distinct_results"),
-            F.count_distinct("src_team").alias("reporting_teams"),
+            count_distinct(F.struct(*result)).alias("distinct_results"),
+            count_distinct(F.col("src_team")).alias("reporting_teams"),
             F.expr("coalesce(min(home_win) < max(home_win), false) AS winner_disputed"),
         )
-        .where("distinct_results > 1")
-    )
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        # Spark's distinct counts triple the rows and shuffle them twice, which pays only for a hot game.
+        return tally(spread(rows, game, copies.count()), lambda value: F.size(F.collect_set(value)).cast("bigint"))
+
+    return split_hot_keys(copies, game, ordinary, tally).where("distinct_results > 1")

@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from matchup_analytics.ingest.diagnostics import copy_conflicts
 from matchup_analytics.models import betting, win_models
 from matchup_analytics.operators import form, quotes
 from tests import builders
@@ -89,3 +90,17 @@ def test_forecasts_meet_the_consensus_in_bounded_tasks(spark, games, odds, in_sm
     priced = odds.fillna({"home_implied_prob": 0.6, "away_implied_prob": 0.5})
     _, largest = in_small_tasks(lambda: win_models.pregame_forecasts(games, stats, priced, "20232024"))
     assert largest <= TASK_ROWS
+
+
+def test_copies_are_compared_in_bounded_tasks_and_hot_games_alike(spark, in_small_tasks, hot_keys):
+    def schedule(number, home_score, game_ids):
+        return builders.fetch(number, *(builders.entry(n, home_score) for n in game_ids), src_team=f"T{number}")
+
+    rows = [schedule(0, 3, range(GAMES)), schedule(1, 1, range(GAMES)), *(schedule(n, None, [0]) for n in range(2, 20))]
+    fetches = frame(spark, "schedule_fetches", rows)
+    _, largest = in_small_tasks(lambda: copy_conflicts(fetches))
+    assert largest <= TASK_ROWS
+    expected = [(1, "0", 20, 3, 20, True), *((1, str(n), 2, 2, 2, True) for n in range(1, GAMES))]
+    for hot_from in (10, 100):
+        with hot_keys(hot_from):
+            assert_rows(copy_conflicts(fetches), expected)
