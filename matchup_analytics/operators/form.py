@@ -82,8 +82,10 @@ def rolling_form(games: DataFrame, window: int = FORM_WINDOW, team: str | None =
 def form_variants(games: DataFrame, windows: Sequence[int] = (5, 10, 20)) -> DataFrame:
     """Form for several window sizes, over all games and over those on the same side, home or away."""
     appearance = ("game_id", "team", "perspective")
+    log = results(games)
+    log_rows = log.count()
     overall, same_side = (
-        with_forms(results(games), windows, by).selectExpr(*appearance, f"'{scope}' AS scope", "inline(forms)")
+        with_forms(log, windows, by, log_rows=log_rows).selectExpr(*appearance, f"'{scope}' AS scope", "inline(forms)")
         for scope, by in (("all", ["team"]), ("same_side", ["team", "perspective"]))
     )
     return overall.union(same_side).select(*appearance, "window_size", "scope", *FORM_COLUMNS)

@@ -104,3 +104,9 @@ def test_copies_are_compared_in_bounded_tasks_and_hot_games_alike(spark, in_smal
     for hot_from in (10, 100):
         with hot_keys(hot_from):
             assert_rows(copy_conflicts(fetches), expected)
+
+
+def test_form_variants_are_computed_in_bounded_tasks(games, in_small_tasks):
+    windows = (5, 10, 20)
+    _, largest = in_small_tasks(lambda: form.form_variants(games, windows))
+    assert largest <= len(windows) * TASK_ROWS
