@@ -3,6 +3,10 @@
 Expected points are exact. Chances of finishing first come from playing the rest of the season many times over. A
 game's random numbers are seeded by its id, so its two teams see the same outcomes in whichever tasks they are
 added up, and neither a league nor a team has to fit one task.
+
+A team's playouts are far larger than its fixtures, so it is the fixtures that are shuffled, and a league is played
+and ranked where they arrive. A very large league is split into lots that are played twice: once to find the most
+points in each playout, and once to see who reaches them.
 """
 
 from __future__ import annotations
@@ -10,15 +14,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchup_analytics.operators.games import appearances, completed, unfinished
+from matchup_analytics.operators.hot_keys import splittable
 from matchup_analytics.operators.standings import POINTS_PER_OVERTIME_LOSS, POINTS_PER_WIN
 from matchup_analytics.runtime import checkpoint, ship_with_tasks, shuffle_tasks
 from matchup_analytics.sources.directory import with_league
@@ -29,6 +36,12 @@ ship_with_tasks(__name__)
 PLAYOUTS = 10_000
 
 _GAMES_PER_LOT = 1000
+_TEAMS_PER_LOT = 100
+
+_PROJECTION_SCHEMA = """team string, league string, points bigint, games_left bigint,
+    expected_points double, first_place_prob double"""
+
+Record = dict[str, Any]
 
 
 def project_season(
@@ -56,36 +69,72 @@ def project_season(
     )
     teams = checkpoint(with_league(totals, directory))
 
-    def play(side: Any) -> np.ndarray:
-        winner, extra = np.random.default_rng(side.seed % 2**64).random((2, playouts), np.float32)
-        return points((winner < side.home_win_prob) == side.at_home, extra < overtime)
-
-    to_play = (
-        unfinished(sides)
-        .join(teams, "team")
-        .selectExpr("*", "xxhash64(game_id) AS seed", "perspective = 'home' AS at_home")
-        .withColumn("lot", F.expr(f"pmod(seed, ceil(games_left / {_GAMES_PER_LOT}))"))
-        .repartition(shuffle_tasks(games.sparkSession), "team", "lot")
+    def play(side: Record) -> np.ndarray:
+        winner, extra = np.random.default_rng(side["seed"] % 2**64).random((2, playouts), np.float32)
+        wins = (winner < side["home_win_prob"]) == side["at_home"]
+        return points(wins.astype(np.int32), extra < overtime)
+
+    def final_points(team: Record) -> np.ndarray:
+        gains = _unpacked(team["gains"]) if team["gains"] else np.zeros(playouts, np.int32)
+        return team["points"] + sum(map(play, team["fixtures"] or ()), gains)
+
+    def standings(lot: Record) -> np.ndarray:
+        return np.array([final_points(team) for team in lot["teams"]])
+
+    def chances_in(lot: Record) -> Iterator[Record]:
+        table = standings(lot)
+        most, sharers = (_unpacked(lot["folded"]) if lot["is_split"] else _top_of(table)).reshape(2, -1)
+        for team, final in zip(lot["teams"], table):
+            yield {**team, "first_place_prob": np.mean((final == most) / sharers)}
+
+    schema = StructType.fromDDL(_PROJECTION_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def with_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _records(batches):
+            yield pa.RecordBatch.from_pylist(list(chances_in(lot)), arrow_schema)
+
+    lots = checkpoint(_league_lots(_with_remaining_games(teams, unfinished(sides), play)))
+    tops = _fold(lots.where("is_split"), "league", lambda lot: _top_of(standings(lot)), _top)
+    return _dealt(lots.join(tops, "league", "left"), "league").mapInArrow(with_chances, schema)
+
+
+def _with_remaining_games(teams: DataFrame, sides: DataFrame, play: Callable[[Record], np.ndarray]) -> DataFrame:
+    """Give each team its ``fixtures`` or, if they are too many for one row, its ``gains`` from them in each playout."""
+    fixture = ("seed", "at_home", "home_win_prob")
+    to_play = sides.join(teams, "team").selectExpr(
+        "team",
+        "xxhash64(game_id) AS seed",
+        "perspective = 'home' AS at_home",
+        "home_win_prob",
+        f"ceil(games_left / {_GAMES_PER_LOT}) AS lots",
+    )
+    fixtures = to_play.where("lots = 1").groupBy("team").agg(F.collect_list(F.struct(*fixture)).alias("fixtures"))
+    crowded = _dealt(to_play.where("lots > 1").withColumn("lot", F.pmod("seed", "lots")), "team")
+    gains = _fold(crowded, "team", play, np.add).withColumnRenamed("folded", "gains")
+    return teams.join(fixtures, "team", "left").join(gains, "team", "left")
+
+
+def _league_lots(teams: DataFrame) -> DataFrame:
+    """One row per league with its ``teams``, or several if there are so many that the league ``is_split``."""
+    leagues = teams.groupBy("league").agg(F.ceil(F.count("*") / _TEAMS_PER_LOT).alias("lots"))
+    placed = teams.join(splittable(leagues, "league"), "league").withColumn("lot", F.pmod(F.xxhash64("team"), "lots"))
+    return (
+        _dealt(placed, "league")
+        .groupBy("league", "lot")
+        .agg(F.expr("max(lots) > 1 AS is_split"), F.collect_list(F.struct(*teams.columns)).alias("teams"))
     )
-    gains = _fold(to_play.select("team", "seed", "at_home", "home_win_prob"), "team", play, np.add)
-    finals = checkpoint(teams.join(gains.withColumnRenamed("folded", "gains"), "team", "left"))
-
-    def final_points(team: Any) -> np.ndarray:
-        return team.points + (_unpacked(team.gains) if team.gains else np.zeros(playouts, np.int32))
 
-    tops = _fold(finals, "league", lambda team: np.append(final_points(team), np.ones(playouts, np.int32)), _top)
 
-    def first_place_chance(team: Any) -> float:
-        most, sharers = _unpacked(team.folded).reshape(2, -1)
-        return np.mean((final_points(team) == most) / sharers)
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Lots are few bytes but much work, so their tasks are not left for Spark to merge."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), key, "lot")
 
-    def with_chances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            shown = batch.drop(columns=["gains", "folded"])
-            yield shown.assign(first_place_prob=[first_place_chance(team) for team in batch.itertuples()])
 
-    columns = "team string, league string, points bigint, games_left bigint, expected_points double"
-    return finals.join(checkpoint(tops), "league").mapInPandas(with_chances, f"{columns}, first_place_prob double")
+def _top_of(table: np.ndarray) -> np.ndarray:
+    """From a row of final points per team, the most points per playout, followed by how many teams reach them."""
+    most = table.max(axis=0)
+    return np.append(most, (table == most).sum(axis=0))
 
 
 def _top(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -95,19 +144,26 @@ def _top(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.append(best, sharers * (most == best) + other_sharers * (other_most == best))
 
 
-def _fold(rows: DataFrame, key: str, value: Callable[[Any], np.ndarray], combine: Callable) -> DataFrame:
+def _fold(rows: DataFrame, key: str, value: Callable[[Record], np.ndarray], combine: Callable) -> DataFrame:
     """Combine the rows' arrays into one per key, ``folded``: first inside each task, and then across them."""
 
-    def run(batches: Iterator[pd.DataFrame], array_of: Callable[[Any], np.ndarray]) -> Iterator[pd.DataFrame]:
-        for name, group in groupby((row for batch in batches for row in batch.itertuples()), attrgetter(key)):
+    def run(batches: Iterator[pa.RecordBatch], array_of: Callable[[Record], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, group in groupby(_records(batches), itemgetter(key)):
             folded = reduce(combine, map(array_of, group))
-            yield pd.DataFrame({key: [name], "folded": [folded.astype(np.int32).tobytes()]})
+            yield pa.record_batch({key: [name], "folded": [folded.astype(np.int32).tobytes()]})
 
-    def within_tasks(part: DataFrame, array_of: Callable[[Any], np.ndarray]) -> DataFrame:
+    def within_tasks(part: DataFrame, array_of: Callable[[Record], np.ndarray]) -> DataFrame:
         schema = f"{key} string, folded binary"
-        return part.sortWithinPartitions(key).mapInPandas(partial(run, array_of=array_of), schema)
+        return part.sortWithinPartitions(key).mapInArrow(partial(run, array_of=array_of), schema)
+
+    return within_tasks(within_tasks(rows, value).repartition(key), lambda row: _unpacked(row["folded"]))
+
 
-    return within_tasks(within_tasks(rows, value).repartition(key), lambda row: _unpacked(row.folded))
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    """The rows one at a time, because a whole batch of lots would be large as Python objects."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:

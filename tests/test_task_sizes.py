@@ -1,12 +1,13 @@
 """More rows must mean more tasks, not larger ones, and the same results."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.diagnostics import copy_conflicts
-from matchup_analytics.models import betting, win_models
+from matchup_analytics.models import betting, projection, win_models
 from matchup_analytics.operators import form, quotes
 from tests import builders
 from tests.builders import frame, game
@@ -110,3 +111,26 @@ def test_form_variants_are_computed_in_bounded_tasks(games, in_small_tasks):
     windows = (5, 10, 20)
     _, largest = in_small_tasks(lambda: form.form_variants(games, windows))
     assert largest <= len(windows) * TASK_ROWS
+
+
+def project(spark, games):
+    forecasts = games.selectExpr("game_id", "0.6D AS home_win_prob")
+    listed = [{"list_pos": n, "abbr": f"T{n}", "league": f"L{n % 10}"} for n in range(TEAMS)]
+    return projection.project_season(games, forecasts, frame(spark, "team_directory", listed), builders.SEASON)
+
+
+def test_a_projection_stores_fixtures_rather_than_playouts(spark, games):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    projected = project(spark, games)
+    assert len(projected.collect()) == TEAMS
+    stored = sum(file.stat().st_size for folder in set(shared.glob("*/rdd-*")) - before for file in folder.iterdir())
+    assert 0 < stored < TEAMS * projection.PLAYOUTS / 4
+
+
+def test_splitting_leagues_and_schedules_leaves_a_projection_as_it_is(spark, games, monkeypatch):
+    whole = project(spark, games).collect()
+    monkeypatch.setattr(projection, "_TEAMS_PER_LOT", 6)
+    monkeypatch.setattr(projection, "_GAMES_PER_LOT", 1)
+    assert any(team.games_left > 1 for team in whole)
+    assert_rows(project(spark, games), whole)
