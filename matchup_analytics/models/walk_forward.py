@@ -64,6 +64,8 @@ def tune_window(games: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS) ->
 def _diffs_for_all_windows(games: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Each completed game's season, label and ``<rate>_<window>_diff`` columns, from one pass over the histories."""
     rates = {f"{rate}_{size}": f"forms[{place}].{rate}" for place, size in enumerate(windows) for rate in FORM_RATES}
-    forms = with_forms(results(games), windows).withColumns({name: F.expr(value) for name, value in rates.items()})
-    paired = pair_up(forms, ("game_id", "season", "home_win"), list(rates))
+    log = results(games)
+    log_rows = log.count()
+    forms = with_forms(log, windows, log_rows=log_rows).withColumns({name: F.expr(of) for name, of in rates.items()})
+    paired = pair_up(forms, ("game_id", "season", "home_win"), list(rates), log_rows)
     return with_diffs(paired, list(rates)).select("season", "home_win", *diff_columns(list(rates)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.diagnostics import copy_conflicts
-from matchup_analytics.models import betting, projection, win_models
+from matchup_analytics.models import betting, projection, walk_forward, win_models
 from matchup_analytics.operators import form, quotes
 from tests import builders
 from tests.builders import frame, game
@@ -134,3 +134,8 @@ def test_splitting_leagues_and_schedules_leaves_a_projection_as_it_is(spark, gam
     monkeypatch.setattr(projection, "_GAMES_PER_LOT", 1)
     assert any(team.games_left > 1 for team in whole)
     assert_rows(project(spark, games), whole)
+
+
+def test_tuning_takes_as_many_tasks_as_the_histories_need(games, in_small_tasks):
+    tasks, _ = in_small_tasks(lambda: walk_forward.tune_window(games, (1, 3)))
+    assert tasks >= 8 * PLAYED / TASK_ROWS
