@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchup_analytics.operators.hot_keys import split_hot_keys
+from matchup_analytics.runtime import spread
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
 
@@ -27,14 +29,14 @@ class FeedLog:
         """Append the rows not seen before, and return all logged rows within the batch's span of time."""
         spec = self.table.spec
         if self.table.is_empty():
-            self.table.append(batch.distinct())
+            self.table.append(self._distinct(batch))
             return self.table.read()
         ends = (F.min(self._time).cast("string"), F.max(self._time).cast("string"))
         months, *span = batch.agg(F.collect_set(spec.period()), *ends).first()
         in_span = F.col(self._time).between(*(F.lit(end).cast(spec.columns[self._time]) for end in span))
         if months:
             seen = self.table.read(months).where(in_span)
-            self.table.append(batch.distinct().join(seen, list(spec.key), "left_anti"))
+            self.table.append(self._distinct(batch).join(seen, list(spec.key), "left_anti"))
         return self.table.read(months).where(in_span)
 
     def complete_groups(self, batch: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -46,3 +48,8 @@ class FeedLog:
         if self.table.is_empty():
             return self.record(batch)
         return self.record(batch).join(batch.select(*group).distinct(), list(group), "left_semi")
+
+    def _distinct(self, batch: DataFrame) -> DataFrame:
+        """Nearly all rows differ, so only the copies of a hot key are worth thinning out before the shuffle."""
+        key, size = self.table.spec.key, batch.count()
+        return split_hot_keys(batch, key, lambda rows: spread(rows, key, size).distinct(), lambda rows: rows.distinct())

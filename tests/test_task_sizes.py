@@ -3,12 +3,14 @@
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.diagnostics import copy_conflicts
 from matchup_analytics.models import betting, projection, walk_forward, win_models
 from matchup_analytics.operators import form, quotes
+from matchup_analytics.plans.streams import stream_feed_sessions
 from tests import builders
 from tests.builders import frame, game
 from tests.compare import assert_rows
@@ -139,3 +141,13 @@ def test_splitting_leagues_and_schedules_leaves_a_projection_as_it_is(spark, gam
 def test_tuning_takes_as_many_tasks_as_the_histories_need(games, in_small_tasks):
     tasks, _ = in_small_tasks(lambda: walk_forward.tune_window(games, (1, 3)))
     assert tasks >= 8 * PLAYED / TASK_ROWS
+
+
+def test_a_backlog_of_quotes_is_logged_in_bounded_tasks(spark, configured, hot_keys, tmp_path):
+    polls = [builders.quote(n, n, 110, -120) for n in range(1000)]
+    data_dir = builders.write_folder(tmp_path / "in", odds_quotes=polls * 2 + polls[:1] * 300)
+    with configured(SMALL_TASKS), hot_keys(100):
+        sessions = stream_feed_sessions(spark, data_dir, str(tmp_path / "out"))
+    assert_rows(sessions, [("book", builders.minute(0), builders.minute(999), 1000)])
+    logged = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/feed_session_log/data/**/*.parquet")]
+    assert sum(logged) == 1000 and max(logged) <= TASK_ROWS
