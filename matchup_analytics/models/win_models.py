@@ -67,7 +67,7 @@ def pregame_features(games: DataFrame, stats: DataFrame) -> DataFrame:
         *(f"if({name} > 1, {name} / 100, {name}) AS prior_{name}" for name in _SHARES),
     )
     rows = result_features(completed(games)).withColumn("prior_season", prior_season())
-    sides = attach_sides(rows, shares, ["prior_season"], _PRIOR_METRICS)
+    sides = attach_sides(rows, shares, ["prior_season"], _PRIOR_METRICS, fixtures=completed(games))
     return with_diffs(sides, _PRIOR_METRICS).select(*_LABELLED, *PREGAME_FEATURES)
 
 

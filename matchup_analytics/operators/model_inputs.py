@@ -18,7 +18,7 @@ from matchup_analytics.runtime import small_frame
 def game_model_inputs(games: DataFrame, stats: DataFrame, odds: DataFrame, market_odds: DataFrame) -> DataFrame:
     """One row per completed game with season strength, recent form and what the markets expected."""
     metrics = team_metrics(games, season_rows(stats))
-    features = attach_sides(matchup_form(games), metrics, ["season"], METRICS)
+    features = attach_sides(matchup_form(games), metrics, ["season"], METRICS, fixtures=games)
     prices = ("home_implied_prob", "away_implied_prob", "num_bookmakers", "market_home_prob", "num_markets")
     return (
         with_diffs(features, METRICS)

@@ -1,6 +1,7 @@
 """More rows must mean more tasks, not larger ones, and the same results."""
 
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.diagnostics import copy_conflicts
 from matchup_analytics.models import betting, projection, walk_forward, win_models
-from matchup_analytics.operators import form, quotes
+from matchup_analytics.operators import form, matchups, quotes
+from matchup_analytics.operators.games import SIDES
+from matchup_analytics.operators.season import prior_season_features, season_features
 from matchup_analytics.plans.streams import stream_feed_sessions
 from tests import builders
 from tests.builders import frame, game
@@ -17,6 +20,7 @@ from tests.compare import assert_rows
 
 TASK_ROWS = 160
 SMALL_TASKS = {"spark.matchup.taskRows": TASK_ROWS, "spark.sql.shuffle.partitions": 2}
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 GAMES, PLAYED, TEAMS = 600, 540, 200
 
 
@@ -151,3 +155,55 @@ def test_a_backlog_of_quotes_is_logged_in_bounded_tasks(spark, configured, hot_k
     assert_rows(sessions, [("book", builders.minute(0), builders.minute(999), 1000)])
     logged = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/feed_session_log/data/**/*.parquet")]
     assert sum(logged) == 1000 and max(logged) <= TASK_ROWS
+
+
+@pytest.fixture
+def stats(spark):
+    rows = [
+        {"game_id": f"{name}_T{n}", "team": f"T{n}", "season": name, "goals_for": n, "cf_pct": 30.0 + (n + year) % 40}
+        for year, name in enumerate(("20222023", "20232024", "20242025"))
+        for n in range(TEAMS - 10)
+    ]
+    return frame(spark, "team_game_stats", rows).coalesce(1)
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_game"),
+    [
+        (partial(win_models.explain_forecasts, first_test_season="20232024"), len(win_models.PREGAME_FEATURES)),
+        (season_features, 1),
+        (prior_season_features, 1),
+    ],
+    ids=["explanations", "season", "prior_season"],
+)
+def test_games_meet_team_statistics_in_bounded_tasks(games, stats, configured, in_small_tasks, job, rows_per_game):
+    with configured(NO_AUTOMATIC_BROADCAST):
+        _, largest = in_small_tasks(lambda: job(games, stats))
+    assert largest <= rows_per_game * TASK_ROWS
+
+
+@pytest.mark.parametrize("hub", ["T0", None])
+def test_a_hot_teams_games_meet_its_values_in_bounded_tasks(games, stats, configured, hot_keys, in_small_tasks, hub):
+    crowded = games.withColumn("away_team", F.when(F.expr("int(game_id) % 10 = 0"), F.col("away_team")).otherwise(hub))
+    values = stats.where("season = '20222023' OR team = 'T1'")
+    expected = crowded
+    for side in SIDES:
+        expected = expected.join(matchups.for_side(values, side, [], ["cf_pct"]), f"{side}_team", "left")
+    attach = partial(matchups.attach_sides, crowded, values, [], ["cf_pct"])
+    with configured(NO_AUTOMATIC_BROADCAST), hot_keys(100):
+        _, largest = in_small_tasks(attach)
+        with configured(SMALL_TASKS):
+            assert attach().columns == expected.columns
+            assert_rows(attach(), expected.collect())
+    assert largest <= 2 * TASK_ROWS
+
+
+def test_team_values_are_broadcast_only_while_a_task_can_hold_them(games, stats, configured, capsys):
+    def plan(settings):
+        with configured(settings):
+            matchups.attach_sides(games, stats, ["season"], ["cf_pct"]).explain()
+        return capsys.readouterr().out
+
+    assert plan({}).count("BroadcastHashJoin") == 2
+    assert "Broadcast" not in plan(SMALL_TASKS)
+    assert "Broadcast" not in plan({"spark.matchup.broadcastRows": 100})
