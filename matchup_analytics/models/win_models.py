@@ -13,7 +13,7 @@ from matchup_analytics.models.logistic import LogisticModel, TrainingSet
 from matchup_analytics.operators.form import FORM_DIFFS, FORM_RATES, both_forms, with_form
 from matchup_analytics.operators.games import appearances, completed, unfinished
 from matchup_analytics.operators.history import with_decayed_form
-from matchup_analytics.operators.hot_keys import find_hot_keys
+from matchup_analytics.operators.hot_keys import find_hot_keys, with_day
 from matchup_analytics.operators.matchups import attach_sides, diff_columns, pair_up, with_diffs
 from matchup_analytics.operators.odds import fair_consensus
 from matchup_analytics.operators.season import (
@@ -48,8 +48,9 @@ def result_features(games: DataFrame) -> DataFrame:
     belief = f"history_games / (history_games + {GAMES_TO_HALF_BELIEF})"
     team_games = appearances(games)
     hot_teams, log_rows = find_hot_keys(team_games, ["team"]), team_games.count()
-    recent = with_form(team_games, hot_teams=hot_teams, log_rows=log_rows)
-    forms = with_decayed_form(recent, LONG_HALF_LIFE_DAYS, hot_teams, log_rows).selectExpr(
+    hot_days = find_hot_keys(with_day(team_games), ["team", "day"]) if hot_teams else []
+    recent = with_form(team_games, hot_teams=hot_teams, log_rows=log_rows, hot_days=hot_days)
+    forms = with_decayed_form(recent, LONG_HALF_LIFE_DAYS, hot_teams, log_rows, hot_days).selectExpr(
         "*",
         f"(decayed_win_pct - 0.5) * {belief} AS long_win_pct",
         f"(decayed_gf_per_game - decayed_ga_per_game) * {belief} AS long_goal_margin",

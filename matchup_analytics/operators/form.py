@@ -30,6 +30,7 @@ def with_forms(
     by: Sequence[str] = ("team",),
     hot_keys: HotKeys | None = None,
     log_rows: int | None = None,
+    hot_days: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each appearance ``forms``: for each window size, its group's form before that date.
 
@@ -63,14 +64,18 @@ def with_forms(
         return _last_games(rows, [*by, "day", "finished"], max(windows))
 
     marked = log.withColumn("finished", F.isnotnull("team_win"))
-    return over_dates(marked, by, annotate, condense, hot_keys, log_rows).drop("finished")
+    return over_dates(marked, by, annotate, condense, hot_keys, log_rows, hot_days).drop("finished")
 
 
 def with_form(
-    log: DataFrame, window: int = FORM_WINDOW, hot_teams: HotKeys | None = None, log_rows: int | None = None
+    log: DataFrame,
+    window: int = FORM_WINDOW,
+    hot_teams: HotKeys | None = None,
+    log_rows: int | None = None,
+    hot_days: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each appearance the columns of its team's form before that date."""
-    forms = with_forms(log, [window], hot_keys=hot_teams, log_rows=log_rows)
+    forms = with_forms(log, [window], hot_keys=hot_teams, log_rows=log_rows, hot_days=hot_days)
     return forms.selectExpr(*log.columns, *(f"forms[0].{name} AS {name}" for name in FORM_COLUMNS))
 
 

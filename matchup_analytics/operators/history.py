@@ -42,7 +42,11 @@ def season_to_date(games: DataFrame) -> DataFrame:
 
 
 def with_decayed_form(
-    log: DataFrame, half_life: float = HALF_LIFE_DAYS, hot_teams: HotKeys | None = None, log_rows: int | None = None
+    log: DataFrame,
+    half_life: float = HALF_LIFE_DAYS,
+    hot_teams: HotKeys | None = None,
+    log_rows: int | None = None,
+    hot_days: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each appearance its team's means over earlier results, whose weight halves every ``half_life`` days.
 
@@ -77,7 +81,7 @@ def with_decayed_form(
             .drop("era", "weight")
         )
 
-    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate, hot_teams, log_rows)
+    return _over_amounts(log, ["team"], _RESULT_AMOUNTS, annotate, hot_teams, log_rows, hot_days)
 
 
 def decayed_form(games: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
@@ -158,6 +162,7 @@ def _over_amounts(
     annotate: Transform,
     hot: HotKeys | None = None,
     log_rows: int | None = None,
+    hot_days: HotKeys | None = None,
 ) -> DataFrame:
     """Annotate by windows that only add up ``amounts``, for which a day's sums can stand in for its rows."""
 
@@ -165,7 +170,7 @@ def _over_amounts(
         return rows.groupBy(*group, "day").agg(*(F.sum(name).alias(name) for name in amounts))
 
     rows = log.selectExpr("*", *(f"{value} AS {name}" for name, value in amounts.items()))
-    return over_dates(rows, group, annotate, condense, hot, log_rows).drop(*amounts)
+    return over_dates(rows, group, annotate, condense, hot, log_rows, hot_days).drop(*amounts)
 
 
 def _earlier_dates(*group: str) -> WindowSpec:

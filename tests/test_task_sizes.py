@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.diagnostics import copy_conflicts
 from matchup_analytics.models import betting, projection, walk_forward, win_models
-from matchup_analytics.operators import form, matchups, quotes
+from matchup_analytics.operators import form, history, matchups, quotes
 from matchup_analytics.operators.games import SIDES
 from matchup_analytics.operators.season import prior_season_features, season_features
 from matchup_analytics.plans.streams import stream_feed_sessions
@@ -207,3 +207,28 @@ def test_team_values_are_broadcast_only_while_a_task_can_hold_them(games, stats,
     assert plan({}).count("BroadcastHashJoin") == 2
     assert "Broadcast" not in plan(SMALL_TASKS)
     assert "Broadcast" not in plan({"spark.matchup.broadcastRows": 100})
+
+
+@pytest.fixture
+def games_of_eight_teams(games):
+    teams = {"home_team": "int(game_id) % 8", "away_team": "(int(game_id) + 3) % 8"}
+    return games.withColumns({name: F.expr(f"concat('T', {number})") for name, number in teams.items()})
+
+
+@pytest.mark.parametrize("job", [form.rolling_form, history.decayed_form])
+def test_hot_teams_get_their_form_in_bounded_tasks(games_of_eight_teams, configured, hot_keys, in_small_tasks, job):
+    with configured(NO_AUTOMATIC_BROADCAST), hot_keys(100):
+        _, largest = in_small_tasks(lambda: job(games_of_eight_teams))
+    assert largest <= 2 * TASK_ROWS
+
+
+def test_hot_teams_and_a_hot_day_leave_the_features_as_they_are(games_of_eight_teams, configured, hot_keys):
+    on_hot_day = F.expr("int(game_id) BETWEEN 200 AND 319")
+    shared = {"date": F.lit(games_of_eight_teams.where("game_id = '200'").first().date), "home_team": F.lit("T0")}
+    crowded = games_of_eight_teams.withColumns(
+        {name: F.when(on_hot_day, value).otherwise(F.col(name)) for name, value in shared.items()}
+    )
+    expected = win_models.result_features(crowded).collect()
+    assert len(expected) == GAMES
+    with configured({**SMALL_TASKS, "spark.matchup.broadcastRows": 10}), hot_keys(100):
+        assert_rows(win_models.result_features(crowded), expected)
