stream_line_move_alerts: read the quotes three times instead of six

Symptom: A first batch scanned the feed three times and the quote log three times; later batches also ran the window twice.
Evidence: On 3,665,028 quotes the job read 21,325,462 rows. The count, two hot-key probes and the bookends each had a scan of their own, and the bookends a 70 MB shuffle too.
Fix: Share the passes. One counts the batch and finds its hot series for both the log and the window, and one sort gives both the alerts and the bookends. The tables hold the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1076 -> 802 s, shuffle 3.91 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3752 -> 3025 s, shuffle 26.76 -> 19.55 GB, spill 0.00 -> 0.00 GB, read 27.18 -> 20.95 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 852 -> 875 s, shuffle 4.49 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.56 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,8 +9,9 @@ gets decides the time a job takes, never its result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchup_analytics.runtime import broadcast_limit, checkpoint, small_frame, spread, tasks_for
@@ -32,13 +33,32 @@ Transform = Callable[[DataFrame], DataFrame]
 HotKeys = Sequence[Row]
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Probe the key columns. Operators do so on their own, unless they are given ``hot_keys`` that are known."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    rate = min(1.0, _SIGHTINGS / hot_rows)
-    keys = rows.select(*key)
-    frequent = keys.sample(rate, seed=0).groupBy(*key).count().where(F.col("count") >= hot_rows * rate)
-    return frequent.orderBy(F.desc("count")).select(*key).take(_MOST_HOT_KEYS)
+class Probe(NamedTuple):
+    """How many rows there are, and which of their keys are hot."""
+
+    size: int
+    hot_keys: HotKeys
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str], sightings: DataFrame | None = None) -> HotKeys:
+    """Probe the key columns. Operators do so on their own, unless they are given ``hot_keys`` that are known.
+
+    The rows are not read if a pass over them has already taken the ``count`` of each key's ``sightings``.
+    """
+    rate, enough = _probe_settings(rows.sparkSession)
+    if sightings is None:
+        sightings = rows.select(*key).sample(rate, seed=0).groupBy(*key).count()
+    return sightings.where(F.col("count") >= enough).orderBy(F.desc("count")).select(*key).take(_MOST_HOT_KEYS)
+
+
+def count_and_probe(rows: DataFrame, key: Sequence[str]) -> Probe:
+    """Count all rows in the same pass that finds their hot keys."""
+    rate, _ = _probe_settings(rows.sparkSession)
+    # The rows that the probe passes over are counted together, under a null.
+    sighted = F.when(F.rand(seed=0) < rate, F.struct(*key)).alias("sighted")
+    counts = checkpoint(rows.select(sighted).groupBy("sighted").count())
+    (size,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+    return Probe(size, find_hot_keys(rows, key, counts.where("sighted IS NOT NULL").select("sighted.*", "count")))
 
 
 def split_hot_keys(
@@ -123,5 +143,12 @@ def _join_back(rows: DataFrame, values: DataFrame, key: list[str], size: int, ho
     return split_hot_keys(rows, key, ordinary, hot, hot_keys)
 
 
+def _probe_settings(spark: SparkSession) -> tuple[float, float]:
+    """The share of rows whose keys a probe looks at, and the number of sightings that makes a key hot."""
+    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    rate = min(1.0, _SIGHTINGS / hot_rows)
+    return rate, hot_rows * rate
+
+
 def _listed(rows: DataFrame, key: Sequence[str], hot_keys: HotKeys) -> DataFrame:
     return F.broadcast(small_frame(rows.sparkSession, hot_keys, rows.select(*key).schema))

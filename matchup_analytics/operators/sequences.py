@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.hot_keys import split_hot_keys
+from matchup_analytics.operators.hot_keys import HotKeys, split_hot_keys
 from matchup_analytics.runtime import checkpoint, shuffle_tasks
 
 
@@ -25,26 +25,39 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return newest.select(*(name if name in key else f"newest.{name}" for name in rows.columns))
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Add ``previous``, a struct of the preceding row's ``carry`` columns or null, and the flag ``is_last``."""
+def with_previous(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    last_per: str | None = None,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
+    """Add ``previous``, a struct of the preceding row's ``carry`` columns or null, and the flag ``is_last``.
+
+    The flag marks a key's last row. If ``last_per`` names a column of periods, which are never null and follow
+    the order, it marks the key's last row in each of them.
+    """
     carried, key_slice = F.struct(*carry), [*key, "slice"]
+    period = F.col(last_per) if last_per else F.lit(True)
 
     def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
         in_order = _in_order(group, order)
-        is_last = F.lead(F.lit(False), default=True).over(in_order)
+        is_last = ~period.eqNullSafe(F.lead(period).over(in_order))
         return part.withColumns({"previous": F.lag(carried).over(in_order), "is_last": is_last})
 
     def across(sliced: DataFrame, inside: DataFrame) -> DataFrame:
         by_slice = _in_order(key, ["slice"])
         slices = sliced.groupBy(*key_slice).agg(
             F.lag(F.max_by(carried, F.struct(*order))).over(by_slice).alias("handed_over"),
-            F.lead("slice").over(by_slice).alias("next_slice"),
+            F.lead(F.min(period)).over(by_slice).alias("next_period"),
         )
-        return inside.join(slices, key_slice).selectExpr(
-            *rows.columns, "coalesce(previous, handed_over) AS previous", "is_last AND next_slice IS NULL AS is_last"
+        is_last = F.col("is_last") & ~period.eqNullSafe(F.col("next_period"))
+        return inside.join(slices, key_slice).select(
+            *rows.columns, F.coalesce("previous", "handed_over").alias("previous"), is_last.alias("is_last")
         )
 
-    return _by_key(rows, key, order, within, across)
+    return _by_key(rows, key, order, within, across, hot_keys)
 
 
 def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -143,6 +156,7 @@ def _by_key(
     order: Sequence[str],
     within: Callable[[DataFrame, Sequence[str]], DataFrame],
     across: Callable[[DataFrame, DataFrame], DataFrame],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Run ``within`` per key or, for a hot key, per slice; ``across`` gets the slices and those results to mend."""
 
@@ -159,7 +173,7 @@ def _by_key(
         sliced = checkpoint(ranges.withColumn("slice", F.spark_partition_id()))
         return across(sliced, within(sliced.repartitionById(tasks, "slice"), [*key, "slice"]))
 
-    return split_hot_keys(rows, key, ordinary, hot)
+    return split_hot_keys(rows, key, ordinary, hot, hot_keys)
 
 
 def _in_order(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.prices import fair_home_probability
+from matchup_analytics.operators.hot_keys import count_and_probe, find_hot_keys
 from matchup_analytics.operators.quotes import QUOTE_ORDER, SERIES, usable_quotes
 from matchup_analytics.operators.sequences import with_previous
+from matchup_analytics.runtime import checkpoint
 from matchup_analytics.settings import STREAM_PERIOD
 from matchup_analytics.store.spec import ByPeriod, TableSpec
 from matchup_analytics.store.table import Table
@@ -19,6 +21,7 @@ MIN_MOVE = 0.03
 
 _LAYOUT = ByPeriod("fetched_at", STREAM_PERIOD)
 _SERIES_PERIOD = [*SERIES, "period"]
+_CARRIED = ["quote_id", "fair_prob", "period", "fresh"]
 
 ALERTS = TableSpec(
     name="line_move_alerts",
@@ -50,26 +53,33 @@ def follow_line_moves(quotes: DataFrame, root: str, min_move: float = MIN_MOVE)
     log = FeedLog(polls, root, "line_move_log", ("quote_id",), "period")
     bookends = Table.for_rows(polls, root, "line_move_bookends", ("quote_id",), _LAYOUT)
     alerts = Table(quotes.sparkSession, root, ALERTS)
+    jumped = F.round(F.abs(F.col("fair_prob") - F.col("previous_prob")), 9) >= min_move
 
     def apply(batch: DataFrame) -> None:
+        is_first, probe = log.table.is_empty(), count_and_probe(batch, SERIES)
         touched = batch.select(*_SERIES_PERIOD).distinct()
-        fresh = log.complete_groups(batch, _SERIES_PERIOD)
+        fresh = log.complete_groups(batch, _SERIES_PERIOD, probe)
+        hot_series = probe.hot_keys if is_first else find_hot_keys(fresh, SERIES)
         context = bookends.read().join(touched, list(SERIES), "left_semi").join(touched, _SERIES_PERIOD, "left_anti")
         timeline = fresh.withColumn("fresh", F.lit(True)).unionByName(context.withColumn("fresh", F.lit(False)))
         moves = (
-            with_previous(timeline, SERIES, QUOTE_ORDER, ["quote_id", "fair_prob", "fresh"])
+            with_previous(timeline, SERIES, QUOTE_ORDER, _CARRIED, last_per="period", hot_keys=hot_series)
             .where("fresh OR previous.fresh")
-            .selectExpr("*", "previous.quote_id AS previous_quote_id", "previous.fair_prob AS previous_prob")
+            .selectExpr(
+                *timeline.columns,
+                "previous.quote_id AS previous_quote_id",
+                "previous.fair_prob AS previous_prob",
+                "is_last OR period IS DISTINCT FROM previous.period AS is_bookend",
+            )
         )
-        jumped = F.round(F.abs(F.col("fair_prob") - F.col("previous_prob")), 9) >= min_move
+        # Both tables come from this one sort. A first batch has nothing to withdraw, so it keeps only what it adds.
+        moves = checkpoint(moves.where(jumped | F.col("is_bookend")) if is_first else moves)
         alerts.replace(moves.select(*QUOTE_ORDER), moves.where(jumped))
-        bookends.replace(fresh.select(*QUOTE_ORDER), _bookends(fresh))
+        bookends.replace(moves.where("fresh").select(*QUOTE_ORDER), _bookends(moves))
 
     drain(polls, alerts, apply)
     return alerts.read()
 
 
-def _bookends(polls: DataFrame) -> DataFrame:
-    poll = F.struct(*QUOTE_ORDER, "fair_prob")
-    ends = polls.groupBy(*_SERIES_PERIOD).agg(F.array_distinct(F.array(F.min(poll), F.max(poll))).alias("ends"))
-    return ends.select(*_SERIES_PERIOD, F.inline("ends"))
+def _bookends(moves: DataFrame) -> DataFrame:
+    return moves.where("fresh AND is_bookend").select(*_SERIES_PERIOD, *QUOTE_ORDER, "fair_prob")

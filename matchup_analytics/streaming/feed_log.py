@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup_analytics.operators.hot_keys import split_hot_keys
+from matchup_analytics.operators.hot_keys import Probe, split_hot_keys
 from matchup_analytics.runtime import spread
 from matchup_analytics.store.spec import ByPeriod
 from matchup_analytics.store.table import Table
@@ -25,31 +25,38 @@ class FeedLog:
         self.table = Table.for_rows(stream, root, name, key, ByPeriod(time, "month"))
         self._time = time
 
-    def record(self, batch: DataFrame) -> DataFrame:
-        """Append the rows not seen before, and return all logged rows within the batch's span of time."""
+    def record(self, batch: DataFrame, probe: Probe | None = None) -> DataFrame:
+        """Append the rows not seen before, and return all logged rows within the batch's span of time.
+
+        A ``probe`` of the batch, by any of its columns, spares the passes that count it and look for hot keys.
+        """
         spec = self.table.spec
         if self.table.is_empty():
-            self.table.append(self._distinct(batch))
+            self.table.append(self._distinct(batch, probe))
             return self.table.read()
         ends = (F.min(self._time).cast("string"), F.max(self._time).cast("string"))
         months, *span = batch.agg(F.collect_set(spec.period()), *ends).first()
         in_span = F.col(self._time).between(*(F.lit(end).cast(spec.columns[self._time]) for end in span))
         if months:
             seen = self.table.read(months).where(in_span)
-            self.table.append(self._distinct(batch).join(seen, list(spec.key), "left_anti"))
+            self.table.append(self._distinct(batch, probe).join(seen, list(spec.key), "left_anti"))
         return self.table.read(months).where(in_span)
 
-    def complete_groups(self, batch: DataFrame, group: Sequence[str]) -> DataFrame:
+    def complete_groups(self, batch: DataFrame, group: Sequence[str], probe: Probe | None = None) -> DataFrame:
         """Record a batch, and return all rows ever seen of the groups that it touches.
 
         The group includes the time column. Working a group out afresh from its rows is safe to repeat and
         indifferent to the order of arrival.
         """
         if self.table.is_empty():
-            return self.record(batch)
-        return self.record(batch).join(batch.select(*group).distinct(), list(group), "left_semi")
+            return self.record(batch, probe)
+        return self.record(batch, probe).join(batch.select(*group).distinct(), list(group), "left_semi")
 
-    def _distinct(self, batch: DataFrame) -> DataFrame:
+    def _distinct(self, batch: DataFrame, probe: Probe | None) -> DataFrame:
         """Nearly all rows differ, so only the copies of a hot key are worth thinning out before the shuffle."""
-        key, size = self.table.spec.key, batch.count()
-        return split_hot_keys(batch, key, lambda rows: spread(rows, key, size).distinct(), lambda rows: rows.distinct())
+        key, size = self.table.spec.key, probe.size if probe else batch.count()
+        # Copies agree in every column, so a hot key would have made the probed columns hot too.
+        hot_keys = [] if probe and not probe.hot_keys else None
+        return split_hot_keys(
+            batch, key, lambda rows: spread(rows, key, size).distinct(), lambda rows: rows.distinct(), hot_keys
+        )

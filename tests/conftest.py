@@ -59,6 +59,29 @@ def hot_keys(configured):
     return from_rows
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch, capsys):
+    """Call a function, and return the plan of every frame that it counts, collects, checkpoints or writes."""
+    frames = type(spark.range(0))
+
+    def explained(method):
+        def call(rows, *arguments, **options):
+            rows.explain()
+            return method(rows, *arguments, **options)
+
+        return call
+
+    def run(action):
+        with monkeypatch.context() as patch:
+            for name in ("count", "collect", "checkpoint"):
+                patch.setattr(frames, name, explained(getattr(frames, name)))
+            patch.setattr(frames, "write", property(explained(frames.write.fget)))
+            action()
+        return capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A generated data set of a few thousand games, dirty in all the usual ways."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchup_analytics import runtime
 from matchup_analytics.models.win_models import result_features
-from matchup_analytics.operators.hot_keys import over_dates, split_hot_keys, splittable
+from matchup_analytics.operators.hot_keys import count_and_probe, over_dates, split_hot_keys, splittable
 from matchup_analytics.operators.repeats import one_row_per_key, with_origin
 from matchup_analytics.operators.sequences import runs, with_previous
 from matchup_analytics.plans.catalog import JOBS
@@ -117,6 +117,12 @@ def test_a_key_with_a_third_of_the_rows_is_found_by_default(spark):
     assert_rows(counts, [("hot", 200_000), ("ordinary", 400_000)])
 
 
+def test_a_probe_counts_every_row_exactly(spark):
+    rows = spark.range(600_001).selectExpr("if(id % 3 = 0, -1, nullif(id % 1000, 1)) AS key")
+    assert count_and_probe(rows, ["key"]) == (600_001, [(-1,)])
+    assert count_and_probe(rows.limit(0), ["key"]) == (0, [])
+
+
 def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_instant(spark, hot_keys):
     rows = spark.range(8000).selectExpr("'hot' AS key", "0 AS at", "id", "id DIV 3000 AS value")
     with hot_keys(100):

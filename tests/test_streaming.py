@@ -1,5 +1,7 @@
 """Streams end with the same table however their input is split, ordered, repeated or interrupted."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -108,6 +110,41 @@ def test_a_quote_out_of_order_withdraws_and_raises_alerts_weeks_away(spark, tmp_
     assert_rows(alerts(), [(3, 2), (7, 4), (5, 7)])
 
 
+def test_first_alerts_take_three_scans_and_later_ones_a_single_sort(spark, tmp_path, plans_run):
+    data_dir, output_dir = write_folder(tmp_path / "data"), str(tmp_path / "output")
+
+    def land(name, *quotes):
+        write_file(f"{data_dir}/odds_quotes.parquet/{name}.parquet", "odds_quotes", quotes)
+        return plans_run(lambda: streams.stream_line_move_alerts(spark, data_dir, output_dir))
+
+    first = "".join(land("early", quote(1, 0, 100, 100), quote(2, 1, 150, -150)))
+    feed_scans, log_scans = re.findall(r"ExistingRDD\[.*,period#\d+\]", first), re.findall("FileScan", first)
+    assert (len(feed_scans), len(log_scans)) == (2, 1)
+    assert sum("Window" in plan for plan in land("late", quote(3, 2, 100, 100))) == 1
+
+
+@pytest.mark.parametrize("hot_from", [10, 50_000])
+def test_bookends_are_each_weeks_first_and_last_quote_despite_odd_rows(spark, tmp_path, hot_keys, hot_from):
+    weeks = [quote(n, n, 100, 100) for n in range(20)] + [quote(20, WEEK, -200, 200)]
+    weeks += [quote(n, 2 * WEEK, 100, 100) for n in range(21, 30)] + [quote(30, 0, 100, 100, game_id="")]
+    # Made-up quotes, each broken on purpose.
+    broken = ("game_id", "bookmaker", "home_ml", "fetched_at", "received_at")
+    unusable = [{**quote(40 + n, 30, -900, 900), name: None} for n, name in enumerate(broken)]
+    data_dir, output_dir = write_folder(tmp_path / "data"), str(tmp_path / "output")
+
+    def land(name, quotes, alerts, bookends):
+        write_file(f"{data_dir}/odds_quotes.parquet/{name}.parquet", "odds_quotes", quotes)
+        with hot_keys(hot_from):
+            found = streams.stream_line_move_alerts(spark, data_dir, output_dir)
+        assert_rows(found.select("quote_id", "previous_quote_id"), alerts)
+        assert_rows(Table.load(spark, output_dir, "line_move_bookends").select("quote_id"), zip(bookends))
+
+    land("unusable", unusable, [], [])
+    land("weeks", weeks * 2 + weeks[:1] * 20 + unusable, [(20, 19), (21, 20)], [0, 19, 20, 21, 29, 30])
+    late = [quote(31, WEEK + 1, 100, 100), quote(32, 25, -200, 200), weeks[0]]
+    land("late", late, [(32, 19), (31, 20)], [0, 32, 20, 31, 21, 29, 30])
+
+
 def test_a_late_quote_joins_two_sessions_in_a_later_micro_batch(spark, tmp_path):
     data_dir = write_folder(tmp_path / "data", odds_quotes=[quote(at, at, None, None) for at in (0, 60, 91)])
     write_file(f"{data_dir}/odds_quotes.parquet/second.parquet", "odds_quotes", [quote(30, 30, None, None)])
