@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchup_analytics.ingest.staging import COUNTS, STEP, stage_games, stage_team_stats, tally
-from matchup_analytics.operators.sequences import latest
 from matchup_analytics.runtime import checkpoint, concurrently, small_frame, snapshot
 from matchup_analytics.settings import SEASONS
 from matchup_analytics.sources.directory import SOURCE, expected_sources
@@ -214,7 +213,7 @@ class _Load:
         spec = self.table.spec
         season_no = F.array_position(F.lit(self.seasons), F.col("src_season")).alias("season_no")
         rows = self._rows(steps).select("run_no", season_no, *spec.columns)
-        self._upsert(latest(rows, spec.key, ["run_no", "season_no"]), steps[-1])
+        self._upsert(rows, steps[-1], order=["run_no", "season_no"])
 
     def _commit_each(self, steps: Sequence[Step]) -> None:
         """Write valid steps one by one, each from its own staged files, so that a failure loses at most one."""
@@ -225,8 +224,8 @@ class _Load:
         chosen = F.concat_ws("/", *STEP).isin([f"{run_no}/{season}" for run_no, season in steps])
         return self.staged.where(chosen).where("rows_merged > 0")
 
-    def _upsert(self, rows: DataFrame, last: Step) -> None:
-        self.table.upsert(rows, progress=list(last))
+    def _upsert(self, rows: DataFrame, last: Step, order: Sequence[str] = ()) -> None:
+        self.table.upsert(rows, progress=list(last), order=order)
         log.info("Committed %s up to run %d, season %s", self.target, *last)
 
 

@@ -11,7 +11,7 @@ from matchup_analytics.runtime import snapshot
 from matchup_analytics.sources import schedules, summaries
 from matchup_analytics.store.database import Store
 from matchup_analytics.store.table import Table
-from tests.builders import HEADER, SEASON, directory, entry, fetch, frame, summary, write_folder
+from tests.builders import HEADER, SEASON, directory, entry, fetch, frame, game, summary, write_folder
 from tests.compare import assert_rows
 
 EARLY, MIDDLE, LATE = "20222023", "20232024", SEASON
@@ -167,6 +167,27 @@ CORRECTING_RUNS = [
 ]
 
 
+def test_loaded_games_meet_the_stored_ones_in_the_shuffle_that_picks_them(spark, store, teams, configured, plans_run):
+    games, fetches = store["games"], frame(spark, "schedule_fetches", CORRECTING_RUNS)
+    games.append(frame(spark, "games", [game("1", 0, "AAA", "BBB"), game("7", 0, "AAA", "BBB")]))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plans = plans_run(lambda: load_games(games, fetches, teams))
+    (picking,) = [plan for plan in plans if "max(struct(run_no" in plan]
+    assert "LeftOuter" in picking and picking.count("Exchange") == 2
+    assert_rows(games.read().select("game_id", "home_score"), [("1", 4), ("2", 2), ("3", 2), ("7", None)])
+
+
+def test_a_load_copes_with_stored_copies_null_values_and_repeated_files(spark, store):
+    stats = store["team_game_stats"]
+    stored = [{"game_id": f"{SEASON}_{team}", "team": team, "season": SEASON} for team in ("AAA", "BBB")]
+    stats.append(frame(spark, "team_game_stats", stored * 2))
+    files = [summary(1, "AAA,all,1,1,1,1,,,,", "CCC,all,2,2,2,2,,,,", ",all,3,3,3,3,,,,"), summary(2, body=None)]
+    for _ in range(2):
+        load_team_stats(stats, frame(spark, "summary_files", files * 2))
+        assert_rows(stats.read().select("team", "goals_for"), [("AAA", 1), ("BBB", None)] * 2 + [("CCC", 2)])
+        assert stats.version == 2
+
+
 @pytest.mark.parametrize("commits_before_the_crash", [0, 1, 2])
 def test_a_load_that_crashes_resumes_to_the_same_table(spark, store, teams, monkeypatch, commits_before_the_crash):
     fetches, upsert = frame(spark, "schedule_fetches", CORRECTING_RUNS), Table.upsert

@@ -127,6 +127,18 @@ def test_upsert_refuses_repeated_keys_and_required_nulls(spark, games, rows):
     assert games.version == 1
 
 
+@pytest.mark.parametrize("missing", ["game_id", "date"])
+def test_an_ordered_upsert_takes_each_keys_last_row_and_refuses_it_if_incomplete(spark, games, missing):
+    incomplete, last = {**NEW, "home_score": 8, missing: None}, {**NEW, "home_score": 7}
+    with pytest.raises(ConstraintError):
+        games.upsert(frame(spark, "games", [NEW, incomplete]), order=["home_score"])
+    games.upsert(frame(spark, "games", []), order=["home_score"])
+    assert games.version == 1
+    actions = games.upsert(frame(spark, "games", [OLD, last, last, {**NEW, "date": None}]), order=["home_score"])
+    assert_rows(actions, [("new", "updated")])
+    assert_holds(games.read(), OLD, last)
+
+
 def test_append_refuses_required_nulls(spark, games):
     with pytest.raises(Exception, match="requires game_id"):
         games.append(frame(spark, "games", [game("third", 1, None, "AAA")]))
