@@ -1,6 +1,7 @@
 """Keyed tables: what a change does, and that a failed one does nothing."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,35 @@ def test_a_game_that_changes_season_leaves_its_old_one(spark, games):
     assert_holds(games.read(), moved, NEW)
 
 
+def test_an_upsert_rewrites_its_partitions_in_one_shuffle_without_a_join(spark, games, plans_run):
+    corrected = {**NEW, "home_score": 9}
+    *_, writing = plans_run(lambda: games.upsert(frame(spark, "games", [corrected])))
+    assert writing.count("Exchange") == 1 and "Join" not in writing
+    assert_holds(games.read(), OLD, corrected)
+
+
+@pytest.mark.parametrize("spec", [GAMES, replace(GAMES, layout=None), replace(GAMES, spread_by=None)])
+def test_an_upsert_keeps_stored_copies_and_moves_rows_between_odd_seasons(spark, tmp_path, spec):
+    twice, odd, blank = (game(name, 0, "", "BBB", season=name) for name in ("twice", "odd", ""))
+    table = Table(spark, str(tmp_path), spec)
+    table.append(frame(spark, "games", [OLD, OLD, NEW, twice, twice, odd, blank]))
+    seasons = [(OLD, SEASON), (NEW, OLD["season"]), (odd, "other"), (blank, SEASON)]
+    moved = [{**row, "season": season} for row, season in seasons]
+    table.upsert(frame(spark, "games", moved))
+    assert_holds(table.read(), *moved, moved[0], twice, twice)
+
+
+def test_a_large_partition_is_rewritten_by_several_tasks(spark, tmp_path, configured):
+    season = [game(str(number), 0, "AAA", "BBB") for number in range(1000)]
+    changed = [{**row, "home_score": 1} for row in season[:100]]
+    with configured({BUCKETS_SETTING: 1, "spark.sql.files.maxPartitionBytes": "2k"}):
+        table = Table(spark, str(tmp_path), GAMES)
+        table.append(frame(spark, "games", season))
+        table.upsert(frame(spark, "games", changed))
+    assert len(table.read().inputFiles()) > 1
+    assert_holds(table.read(), *changed, *season[100:])
+
+
 def test_deleting_can_empty_a_season_and_the_table(spark, games):
     games.delete(frame(spark, "games", [OLD]).select("game_id"))
     assert_holds(games.read(), NEW)
